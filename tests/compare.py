@@ -54,7 +54,8 @@ def _equal(found, expected):
 
 def assert_same_rows(found, expected):
     """Require the same rows, repeats included. Either side is a DataFrame or a list of rows."""
-    found, expected = (side if isinstance(side, list) else rows_of(side) for side in (found, expected))
+    found = found if isinstance(found, list) else rows_of(found)
+    expected = expected if isinstance(expected, list) else rows_of(expected)
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     if not found:
         return
@@ -68,3 +69,8 @@ def assert_same_rows(found, expected):
     for left, right in zip(ordered(found), ordered(expected)):
         differing = [name for name in columns if not _equal(left[name], right[name])]
         assert not differing, f"{differing} differ:\nfound    {left}\nexpected {right}"
+
+
+def data_files(folder):
+    """The Parquet files below a folder with their times of change, to tell what a job touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.builders import ZONES, write_table, zone_rows
 from tripmill.session import local_session
+from tripmill.sinks.sql_store import SqlStore
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,23 @@ def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     write_empty_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def make_data_dir(tmp_path):
+    """A function that writes raw records and a mapping of zones to boroughs as a data folder."""
+
+    def make(records, boroughs=None, resent=()):
+        folder = tmp_path / f"data-{len(list(tmp_path.iterdir()))}"
+        write_table(folder / "raw_trips.parquet", records)
+        write_table(folder / "raw_trips_resent.parquet", resent)
+        write_table(folder / "zone_lookup.parquet", zone_rows(boroughs or {}), ZONES)
+        return str(folder)
+
+    return make
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """An empty SQL store inside the test's own process."""
+    return SqlStore.embedded(spark, str(tmp_path / "sql"))

@@ -22,20 +22,18 @@ DAYS_PER_WEEK = 7
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def epoch_micros(time: ColumnOrName) -> Column:
+def epoch_micros(time: str) -> Column:
     """Wall-clock microseconds since 1970."""
-    elapsed = as_column(time) - F.expr(_EPOCH)
-    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.expr(f"({time} - {_EPOCH}) div INTERVAL '0.000001' SECOND")
 
 
-def epoch_seconds(time: ColumnOrName) -> Column:
+def epoch_seconds(time: str) -> Column:
     """Wall-clock seconds since 1970, with the fraction of the second cut off.
 
-    `unix_timestamp` is the fast way, but it moves fractions before 1970 up instead of down.
+    `unix_timestamp` alone would move fractions before 1970 up instead of down.
     """
-    return F.when(as_column(time) >= F.expr(_EPOCH), F.unix_timestamp(time)).otherwise(
-        floor_div(epoch_micros(time), MICROS_PER_SECOND)
-    )
+    moved_up = f"{time} < {_EPOCH} AND extract(SECOND FROM {time}) > second({time})"
+    return F.expr(f"unix_timestamp({time}) - if({moved_up}, 1, 0)")
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:

@@ -35,8 +35,10 @@ _FEATURES = {
 # The model has a weight for at most this many categories, the most widespread ones.
 _MAX_WEIGHTS = 1000
 
-# The ridge penalty weighs as much as this many trips, so it fades as data grows.
-_PRIOR_TRIPS = 10
+# The ridge penalty weighs as much as this many trips. It fades as data grows, down to a floor
+# that keeps overlapping features from slowing the fit.
+_PRIOR_TRIPS = 100
+_MIN_PENALTY = 0.003
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,9 @@ def fit_tip_model(trips: DataFrame, zones: DataFrame) -> TipModel | None:
         cells = cells.withColumn("terms", terms).withMetadata("label", two_classes)
         encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_WEIGHTS)
         encoding = encoder.fit(cells)
-        fitted = LogisticRegression(
-            weightCol="trips", regParam=_PRIOR_TRIPS / measured["trips"], standardization=False
-        ).fit(encoding.transform(cells))
+        penalty = max(_PRIOR_TRIPS / measured["trips"], _MIN_PENALTY)
+        regression = LogisticRegression(weightCol="trips", regParam=penalty)
+        fitted = regression.fit(encoding.transform(cells))
     weights = defaultdict(dict)
     for term, weight in sorted(zip(encoding.vocabulary, fitted.coefficients.toArray().tolist())):
         feature, _, category = term.partition("=")

@@ -7,18 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.errors import RepeatedKeyError
 from tripmill.functions.columns import quoted
 from tripmill.operators.metrics import recorded_columns
 from tripmill.operators.relational import null_safe_join, union_all
 
 
-def require_unique_key(update: DataFrame, key: Sequence[str]) -> None:
-    """Refuse an update in which a key has several rows."""
-    repeated = update.groupBy(*key).count().where(F.col("count") > 1).first()
-    if repeated:
-        values = ", ".join(f"{name}={repeated[name]}" for name in key)
-        raise RepeatedKeyError(f"the update has {repeated['count']} rows for {values}")
+def one_row_per_key(update: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, with `key_rows` saying how often it came; where that is 1, the row is as is.
+
+    This checks an update on its way by. A rollup is already partitioned by its key, so for one
+    of those it adds no shuffle.
+    """
+    others = [quoted(name) for name in update.columns if name not in key]
+    values = [F.expr(f"any_value({name}) AS {name}") for name in others]
+    return update.groupBy(*key).agg(*values, F.count("*").alias("key_rows"))
 
 
 def upsert(stored: DataFrame, update: DataFrame, key: Sequence[str]) -> DataFrame:

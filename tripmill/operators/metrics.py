@@ -5,18 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import any_of, quoted
-from tripmill.functions.wallclock import date_of, epoch_seconds
+from tripmill.functions.columns import quoted
+from tripmill.functions.wallclock import SECONDS_PER_MINUTE, epoch_seconds
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, clean, valid_records
 from tripmill.operators.normalize import normalize
-from tripmill.schema import AIRPORT_ZONES, DERIVED_COLUMNS, ROUTE
+from tripmill.schema import AIRPORT_ZONES, ROUTE
 
 ORDINARY_MINUTES = (1, 180)
 
-
-def _per(amount: str, unit: Column) -> Column:
-    """`amount / unit`, or null unless the unit is positive."""
-    return F.when(unit > 0, F.col(amount) / unit)
+# Derived column -> its SQL, given the record and its duration. A ratio is null unless its
+# divisor is positive, except that a free ride has a tip share of 0.
+_METRICS = {
+    "speed_mph": (
+        "if(trip_duration_minutes > 0, trip_distance / (trip_duration_minutes / 60), NULL)"
+    ),
+    "fare_per_mile": "if(trip_distance > 0, fare_amount / trip_distance, NULL)",
+    "fare_per_minute": "if(trip_duration_minutes > 0, fare_amount / trip_duration_minutes, NULL)",
+    "tip_pct": "if(fare_amount > 0, tip_amount / fare_amount * 100, 0)",
+    "is_airport_trip": " OR ".join(f"{end} IN {AIRPORT_ZONES}" for end in ROUTE),
+    "pickup_hour": "hour(pickup_datetime)",
+    "pickup_date": "date(pickup_datetime)",
+    "pickup_year": "year(pickup_datetime)",
+    "pickup_month": "month(pickup_datetime)",
+    "pickup_day": "day(pickup_datetime)",
+}
+
+DERIVED_COLUMNS = ("trip_duration_minutes", *_METRICS)
 
 
 def duration_seconds() -> Column:
@@ -25,29 +39,14 @@ def duration_seconds() -> Column:
 
 
 def add_metrics(records: DataFrame) -> DataFrame:
-    """Append the eleven derived columns, or recompute them where they exist. Drops no row."""
-    minutes = F.col("trip_duration_minutes")
-    fare = F.col("fare_amount")
-    day = date_of("pickup_datetime")
-    return records.withColumn("trip_duration_minutes", duration_seconds() / 60).withColumns(
-        {
-            "speed_mph": _per("trip_distance", minutes / 60),
-            "fare_per_mile": _per("fare_amount", F.col("trip_distance")),
-            "fare_per_minute": _per("fare_amount", minutes),
-            "tip_pct": F.when(fare > 0, F.col("tip_amount") / fare * 100).otherwise(0.0),
-            "is_airport_trip": any_of(F.col(end).isin(*AIRPORT_ZONES) for end in ROUTE),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "pickup_date": day,
-            "pickup_year": F.year(day),
-            "pickup_month": F.month(day),
-            "pickup_day": F.dayofmonth(day),
-        }
-    )
+    """Append the eleven derived columns to normalized records. Drops no row."""
+    timed = records.withColumn("trip_duration_minutes", duration_seconds() / SECONDS_PER_MINUTE)
+    return timed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _METRICS.items()))
 
 
 def has_plausible_speed(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The speed rule. A trip within one second has no speed and passes. Never null."""
-    return F.coalesce(F.col("speed_mph") <= limits.max_speed_mph, F.lit(True))
+    return F.expr(f"coalesce(speed_mph <= {limits.max_speed_mph}, true)")
 
 
 def has_ordinary_duration() -> Column:

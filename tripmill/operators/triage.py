@@ -9,10 +9,10 @@ from tripmill.functions.columns import added, as_rows, named, quoted
 from tripmill.functions.numbers import percent, sum_or_zero
 from tripmill.functions.wallclock import week_start
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, is_valid, rule_failures
-from tripmill.operators.metrics import add_metrics, has_plausible_speed
+from tripmill.operators.metrics import DERIVED_COLUMNS, add_metrics, has_plausible_speed
 from tripmill.operators.normalize import normalize
 from tripmill.operators.relational import count_copies, expand_copies
-from tripmill.schema import DERIVED_COLUMNS, SOURCE_FILE
+from tripmill.schema import SOURCE_FILE
 
 
 def count_rule_failures(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -103,7 +103,7 @@ def _cell(position: int, field: StructField) -> dict[str, object]:
     elif isinstance(field.dataType, FractionalType):
         filled = {"real": value}
     elif isinstance(field.dataType, TimestampNTZType):
-        filled = {"whole": epoch_micros(value)}
+        filled = {"whole": epoch_micros(quoted(field.name))}
     else:
         filled = {"text": value}
     values = {slot: filled.get(slot, F.lit(None)).cast(kind) for slot, kind in slots.items()}

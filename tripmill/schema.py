@@ -50,23 +50,6 @@ INTEGER_RAW_COLUMNS = (
     "payment_type",
 )
 
-RECORD_COLUMNS = tuple(STANDARD_NAMES.get(name, name) for name in RAW_TYPES)
-
-# The columns that a trip has on top of its record.
-DERIVED_COLUMNS = (
-    "trip_duration_minutes",
-    "speed_mph",
-    "fare_per_mile",
-    "fare_per_minute",
-    "tip_pct",
-    "is_airport_trip",
-    "pickup_hour",
-    "pickup_date",
-    "pickup_year",
-    "pickup_month",
-    "pickup_day",
-)
-
 # The charges that should add up to total_amount.
 CHARGE_COLUMNS = (
     "fare_amount",

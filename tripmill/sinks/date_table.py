@@ -12,33 +12,41 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.dates import distinct_dates
-from tripmill.errors import MissingInputError, SchemaError
+from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
 from tripmill.filesystem import Location
+from tripmill.functions.columns import named, quoted
 from tripmill.operators import merge
-from tripmill.session import cached, shuffle_partitions
+from tripmill.scratch import Scratch
+from tripmill.session import estimated_bytes
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_WRITE_BYTES = 16 * 2**20
+_MAX_SMALL_WRITERS = 366
 
 Layout = Callable[[DataFrame, str], DataFrame]
 
 
 def even_files(rows: DataFrame, date_column: str) -> DataFrame:
-    """Layout for trips: a busy date is split over many tasks, and quiet dates share one."""
+    """Layout for trips: a busy date is split over many tasks, and quiet dates share one.
+
+    Rebalancing goes by bytes alone and would leave all files of a small write to one task.
+    """
+    if estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        return one_file_per_date(rows, date_column)
     return rows.hint("rebalance", date_column)
 
 
 def one_file_per_date(rows: DataFrame, date_column: str) -> DataFrame:
     """Layout for summaries, whose size per date does not grow with the number of trips."""
-    spark = rows.sparkSession
-    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, date_column)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_WRITERS)
+    return rows.repartitionById(tasks, F.expr(f"unix_date({date_column})"))
 
 
 def as_computed(rows: DataFrame, _date_column: str) -> DataFrame:
@@ -121,12 +129,20 @@ class DateTable:
         """
         if self.date_column not in key:
             raise SchemaError(f"a merge key must include the date column {self.date_column}")
-        with cached(rows) as update:
-            merge.require_unique_key(update, key)
-            if not self.exists():
-                return self.replace_dates(update)
-            stored = self.read(distinct_dates(update, self.date_column))
-            return self.replace_dates(merge.upsert(stored, update, key))
+        with Scratch(self.spark, "upsert") as scratch:
+            update, seen = scratch.keep_measured(
+                merge.one_row_per_key(rows, key),
+                repeated_keys=F.expr("count_if(key_rows > 1)"),
+                **self._date_measures(F.lit(True)),
+            )
+            if seen["repeated_keys"]:
+                raise RepeatedKeyError(
+                    f"{seen['repeated_keys']} values of ({', '.join(key)}) repeat in the update"
+                )
+            update = update.select(*map(quoted, rows.columns))
+            if self.exists():
+                update = merge.upsert(self.read(_dates_of(seen)), update, key)
+            return self.replace_dates(update)
 
     def _write(self, rows: DataFrame, mode: str, keep: Column | None = None) -> Written:
         self.create(rows.schema)
@@ -137,14 +153,18 @@ class DateTable:
             observation,
             F.count("*").alias("offered"),
             F.count_if(keep).alias("kept"),
-            F.collect_set(F.when(keep, F.col(self.date_column))).alias("dates"),
-            F.count_if(keep & F.isnull(self.date_column)).alias("undated"),
+            *named(self._date_measures(keep)),
         )
         writer = observed.where(keep).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.path)
         seen = observation.get
-        dates = sorted(seen["dates"]) + ([None] if seen["undated"] else [])
-        return Written(seen["offered"], seen["kept"], dates)
+        return Written(seen["offered"], seen["kept"], _dates_of(seen))
+
+    def _date_measures(self, condition: Column) -> dict[str, Column]:
+        return {
+            "dates": F.collect_set(F.when(condition, F.col(self.date_column))),
+            "undated": F.count_if(condition & F.isnull(self.date_column)),
+        }
 
     def _partitions(self) -> set[str]:
         return {name for name in self._root.children() if name.startswith(f"{self.date_column}=")}
@@ -157,3 +177,7 @@ class DateTable:
         if self._partitions():
             return self.spark.read.parquet(self._root.literal, mergeSchema=True).schema
         return None
+
+
+def _dates_of(measured: dict[str, Any]) -> list[date | None]:
+    return sorted(measured["dates"]) + ([None] if measured["undated"] else [])

@@ -11,21 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.filesystem import Location
 from tripmill.scratch import Scratch
 from tripmill.sources.raw import stream_raw, with_declared_types
+from tripmill.streaming.ingest import await_all
 
 StreamingJob = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, the others are stopped."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
     """Land all rows of `raw` in `batches` parts, running the job to completion after each.
 
