@@ -9,7 +9,7 @@ from tests.builders import DAY, NAN, ZONES, frame, later, record, trips_of, writ
 from tests.compare import assert_same_rows, rows_of, values_of
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.schema import RAW_TYPES
-from tripmill.sinks.date_table import DateTable
+from tripmill.sinks.trips_table import TripsTable
 from tripmill.sources.raw import stream_raw
 from tripmill.streaming.ingest import await_all, ingest_batch, start_ingest
 from tripmill.streaming.rejects import RejectMonitor
@@ -26,7 +26,7 @@ MIDNIGHT = datetime(2024, 1, 16)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return DateTable(spark, str(tmp_path / "trips"))
+    return TripsTable(spark, str(tmp_path / "trips"))
 
 
 @pytest.fixture

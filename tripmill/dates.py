@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -76,6 +77,19 @@ class Period:
         return offsets.select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias(column))
 
 
+def count_per_date(rows: DataFrame, column: str = "pickup_date") -> dict[date | None, int]:
+    """The number of rows on each date. The calendar bounds the result, not the row count."""
+    return dict(rows.groupBy(column).count().collect())
+
+
 def distinct_dates(rows: DataFrame, column: str = "pickup_date") -> list[date | None]:
-    """The dates that occur in `rows`. The calendar bounds the list, not the row count."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+    """The dates that occur in `rows`."""
+    return list(count_per_date(rows, column))
+
+
+def is_among(dates: Iterable[date | None], column: str = "pickup_date") -> Column:
+    """Whether a date column holds one of `dates`; prunes date partitions."""
+    dates = set(dates)
+    literals = [f"DATE '{day}'" for day in sorted(dates - {None})]
+    listed = F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(False)
+    return listed | F.isnull(column) if None in dates else listed

@@ -26,7 +26,7 @@ class RepeatedKeyError(TripmillError, ValueError):
 
 
 class UnsafeFileNameError(TripmillError, ValueError):
-    """A file name would lead out of the folder meant for that file."""
+    """A file name does not give its file a place of its own."""
 
 
 class PublishError(TripmillError):

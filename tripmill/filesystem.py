@@ -22,6 +22,16 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last piece of the path."""
+        return self.uri.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this location."""
+        return Location(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
     @cached_property
     def hadoop_path(self) -> JavaObject:
         """The location as a Hadoop `Path`."""
@@ -43,9 +53,8 @@ class Location:
 
     def children(self) -> list[str]:
         """The names directly inside this folder; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path)]
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
 
     def version(self) -> str:
         """A text that changes when the files matching this location are replaced."""
@@ -60,6 +69,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a place where nothing is yet."""
+        target.parent.make_folder()
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 

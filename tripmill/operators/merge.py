@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import quoted
-from tripmill.operators.metrics import recorded_columns
-from tripmill.operators.relational import null_safe_join, union_all
+from tripmill.operators.metrics import add_metrics, recorded_columns
+from tripmill.operators.relational import union_all
 
 
 def one_row_per_key(update: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -31,15 +31,20 @@ def upsert(stored: DataFrame, update: DataFrame, key: Sequence[str]) -> DataFram
     return union_all([stored.join(update, list(key), "left_anti"), update])
 
 
-def unseen_trips(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived trips that are not stored yet. Both sides must be free of repeats.
+def compare_trips(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each trip of either side once, without derived columns but with `in_old` and `in_new`.
 
     Trips are compared on every recorded column of either side; one that a side lacks is null.
-    The stored side is first cut down to its matches: when few trips arrive, the planner can
-    then broadcast them and merely scan the stored ones, which an anti join alone never does.
+    Both sides may hold repeats: the one shuffle that compares them also collapses those.
     """
-    arrived = union_all([arrived, stored.limit(0)])
-    stored = union_all([stored, arrived.limit(0)])
-    compared = recorded_columns(arrived)
-    seen = null_safe_join(stored.select(*map(quoted, compared)), arrived, compared, "left_semi")
-    return null_safe_join(arrived, seen, compared, "left_anti")
+    both = union_all([old, new.withColumn("is_new", F.lit(True))])
+    record = [quoted(name) for name in recorded_columns(both) if name != "is_new"]
+    return both.groupBy(*record).agg(
+        F.expr("bool_or(is_new IS NULL) AS in_old"), F.expr("bool_or(is_new IS TRUE) AS in_new")
+    )
+
+
+def unseen_trips(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived trips that are not stored yet, each once."""
+    unseen = compare_trips(stored, arrived).where("NOT in_old")
+    return add_metrics(unseen.drop("in_old", "in_new"))

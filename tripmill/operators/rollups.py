@@ -2,70 +2,150 @@
 
 Means are plain means of the trips' values (means of ratios, not ratios of sums). They skip
 nulls, while a NaN makes its sum or mean NaN, so a bad amount stays visible.
+
+Trips are first reduced to totals, which are sums and counts only. Totals add up to coarser
+ones, so a job that needs both summaries reads its trips once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.columns import ColumnOrName
+from tripmill.functions.numbers import floor_div
 from tripmill.schema import DAILY_KEY, ZONE_HOUR_KEY
 
-# Measures of both rollups, in table order. The daily table has no avg_tip.
+_AVERAGED = (
+    "trip_distance",
+    "trip_duration_minutes",
+    "fare_amount",
+    "tip_amount",
+    "tip_pct",
+    "speed_mph",
+)
+
+# Total -> SQL over trips.
+_TOTALS = {
+    "trips": "count(*)",
+    "passengers": "sum(passenger_count)",
+    "revenue": "sum(total_amount)",
+    "at_airports": "count_if(is_airport_trip)",
+    **{f"{name}_sum": f"sum({name})" for name in _AVERAGED},
+    **{f"{name}_count": f"count({name})" for name in _AVERAGED},
+}
+
+
+def _mean(name: str) -> str:
+    return f"try_divide({name}_sum, {name}_count)"
+
+
+# Measure -> SQL over totals, in table order. The daily table has no avg_tip.
 _MEASURES = {
-    "total_passengers": "sum(passenger_count)",
-    "avg_distance_miles": "avg(trip_distance)",
-    "avg_duration_minutes": "avg(trip_duration_minutes)",
-    "avg_fare": "avg(fare_amount)",
-    "avg_tip": "avg(tip_amount)",
-    "avg_tip_pct": "avg(tip_pct)",
-    "total_revenue": "sum(total_amount)",
-    "avg_speed_mph": "avg(speed_mph)",
-    "airport_trips": "count_if(is_airport_trip)",
+    "total_passengers": "passengers",
+    "avg_distance_miles": _mean("trip_distance"),
+    "avg_duration_minutes": _mean("trip_duration_minutes"),
+    "avg_fare": _mean("fare_amount"),
+    "avg_tip": _mean("tip_amount"),
+    "avg_tip_pct": _mean("tip_pct"),
+    "total_revenue": "revenue",
+    "avg_speed_mph": _mean("speed_mph"),
+    "airport_trips": "at_airports",
 }
 
+# A bitmap of five 64-bit words has room for all of the city's zones.
+_WORD_BITS = 64
+_BITMAP_WORDS = 5
 
-def _summarize(trips: DataFrame, key: tuple[str, ...], measures: dict[str, str]) -> DataFrame:
-    return trips.groupBy(*key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
+class Rollups(NamedTuple):
+    """Both summaries of the same trips."""
 
-def _stamped(rollup: DataFrame, column: str, run_date: date | None) -> DataFrame:
-    return rollup.withColumn(column, F.lit(run_date.isoformat())) if run_date else rollup
+    zone_hour: DataFrame
+    daily: DataFrame
 
 
 def roll_up_zone_hours(trips: DataFrame, run_date: date | None = None) -> DataFrame:
-    """One row per pickup date, zone and hour; `report_date` is the run date, if one is given.
+    """One row per pickup date, zone and hour; `report_date` is the run date, if one is given."""
+    return _zone_hour_rows(_zone_hour_totals(trips), run_date)
 
-    Destinations are counted exactly. Spark does so by aggregating per destination first, so a
-    crowded zone-hour is combined in every task before it meets in one.
+
+def roll_up_days(
+    trips: DataFrame, run_date: date | None = None, exact_zones: bool = False
+) -> DataFrame:
+    """One row per pickup date; `metric_date` is the run date, if one is given.
+
+    `active_pickup_zones` is a HyperLogLog++ estimate with a standard error of at most 5%, or
+    with `exact_zones` the exact number.
     """
-    measures = {
-        "trip_count": "count(*)",
-        **_MEASURES,
-        "unique_destinations": "count(DISTINCT do_location_id)",
-    }
-    return _stamped(_summarize(trips, ZONE_HOUR_KEY, measures), "report_date", run_date)
+    zone_days = _aggregate(trips, [*DAILY_KEY, "pu_location_id"], _TOTALS)
+    return _daily_rows(zone_days, run_date, exact_zones)
+
+
+@contextmanager
+def both_rollups(trips: DataFrame, run_date: date | None = None) -> Iterator[Rollups]:
+    """Both summaries from one pass over `trips`. Their totals stay cached within the block."""
+    totals = _zone_hour_totals(trips).persist()
+    try:
+        yield Rollups(_zone_hour_rows(totals, run_date), _daily_rows(totals, run_date))
+    finally:
+        totals.unpersist()
 
 
 def count_zone_hours(trips: DataFrame) -> DataFrame:
     """The zone-hour rollup with `trip_count` as its only measure."""
-    return _summarize(trips, ZONE_HOUR_KEY, {"trip_count": "count(*)"})
+    return _aggregate(trips, ZONE_HOUR_KEY, {"trip_count": "count(*)"})
 
 
-def roll_up_days(
-    trips: DataFrame, run_date: date | None = None, exact_zones: bool = False
-) -> DataFrame:
-    """One row per pickup date; `metric_date` is the run date, if one is given.
+def _zone_hour_totals(trips: DataFrame) -> DataFrame:
+    """The totals of each zone-hour, with the exact number of its `destinations`.
 
-    `active_pickup_zones` is a HyperLogLog++ estimate with a standard error of at most 5%.
-    `exact_zones` counts them instead, at the price of one more small shuffle.
+    `count(DISTINCT ...)` would shuffle one row per destination, which is nearly one per trip.
+    Here a destination sets one bit of a bitmap that each task combines before the shuffle. Ids
+    beyond the bitmap get further bitmaps in rows of their own, so any id is counted.
     """
+    word = f"pmod(do_location_id, {_WORD_BITS * _BITMAP_WORDS}) div {_WORD_BITS}"
+    bit = f"shiftleft(1L, int(pmod(do_location_id, {_WORD_BITS})))"
+    bits_set = " + ".join(
+        f"bit_count(bit_or(if({word} = {number}, {bit}, 0)))" for number in range(_BITMAP_WORDS)
+    )
+    bitmap = floor_div(F.col("do_location_id").cast("bigint"), _WORD_BITS * _BITMAP_WORDS)
+    per_bitmap = _aggregate(trips, [*ZONE_HOUR_KEY, bitmap], {**_TOTALS, "destinations": bits_set})
+    return _aggregate(per_bitmap, ZONE_HOUR_KEY, _sums(*_TOTALS, "destinations"))
+
+
+def _zone_hour_rows(totals: DataFrame, run_date: date | None) -> DataFrame:
+    measures = {"trip_count": "trips", **_MEASURES, "unique_destinations": "destinations"}
+    return _select(totals, ZONE_HOUR_KEY, measures | _stamp("report_date", run_date))
+
+
+def _daily_rows(totals: DataFrame, run_date: date | None, exact_zones: bool = False) -> DataFrame:
+    """The daily summary from any totals that keep date and pickup zone apart."""
     zones = "count(DISTINCT {})" if exact_zones else "approx_count_distinct({}, 0.05)"
-    measures = {
-        "total_trips": "count(*)",
-        **{name: sql for name, sql in _MEASURES.items() if name != "avg_tip"},
-        "active_pickup_zones": zones.format("pu_location_id"),
-    }
-    return _stamped(_summarize(trips, DAILY_KEY, measures), "metric_date", run_date)
+    per_day = _aggregate(
+        totals, DAILY_KEY, {**_sums(*_TOTALS), "zones": zones.format("pu_location_id")}
+    )
+    measures = {"total_trips": "trips", **_MEASURES, "active_pickup_zones": "zones"}
+    del measures["avg_tip"]
+    return _select(per_day, DAILY_KEY, measures | _stamp("metric_date", run_date))
+
+
+def _sums(*columns: str) -> dict[str, str]:
+    return {name: f"sum({name})" for name in columns}
+
+
+def _stamp(column: str, run_date: date | None) -> dict[str, str]:
+    return {column: f"'{run_date.isoformat()}'"} if run_date else {}
+
+
+def _aggregate(rows: DataFrame, key: Sequence[ColumnOrName], sql: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.expr(f"{value} AS {name}") for name, value in sql.items()))
+
+
+def _select(rows: DataFrame, key: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*key, *(f"{value} AS {name}" for name, value in sql.items()))

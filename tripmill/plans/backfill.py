@@ -6,7 +6,6 @@ record that comes in several files counts once.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from datetime import date
 
@@ -14,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.dates import parse_run_date
-from tripmill.operators.merge import unseen_trips
-from tripmill.operators.metrics import to_trips
+from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits
+from tripmill.operators.metrics import to_trips_with_repeats
 from tripmill.scratch import Scratch
-from tripmill.sinks.journal import StepHook, read_record, write_record
+from tripmill.sinks.journal import Journal, StepHook
+from tripmill.sinks.trips_table import Arrival
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.raw import conform, read_with_file_names, split_by_file
+from tripmill.sources.files import DeliveredFiles, name_digest
+from tripmill.sources.raw import read_raw
 
 logger = logging.getLogger(__name__)
 
-_STARTED = "_backfill/started"
-_FINISHED = "_backfill/finished"
+_JOURNALS = "_backfill"
+_JOURNAL_SCHEMA = "run_key string, finished boolean, results struct<trips: array<date>>"
 
 
 def run_backfill(
@@ -33,6 +34,7 @@ def run_backfill(
     output_folder: str,
     run_date: str | date | None = None,
     before_step: StepHook | None = None,
+    limits: Limits = DEFAULT_LIMITS,
 ) -> list[str]:
     """Load the files of `source` in name order and return the names loaded by this call.
 
@@ -41,49 +43,45 @@ def run_backfill(
     `rollups:<name>`.
     """
     day = parse_run_date(run_date)
-    raw = conform(read_with_file_names(spark, source))
+    files = DeliveredFiles(spark, source)
     warehouse = Warehouse(spark, output_folder)
-    warehouse.create(to_trips(raw), day)
-    (warehouse.root / _FINISHED).make_folder()
-    loaded = []
+    warehouse.create()
+    (warehouse.root / _JOURNALS).make_folder()
+    journals = {name: _journal(warehouse, name, before_step) for name in files.names}
+    pending = [name for name, journal in journals.items() if not journal.was_finished]
+    logger.info("%d of %d files are still to be loaded", len(pending), len(journals))
     with Scratch(spark, "backfill") as scratch:
-        for name, rows in split_by_file(raw, scratch).items():
-            if read_record(warehouse.root / _FINISHED / _record_name(name)):
-                logger.info("%s is already loaded", name)
-                continue
-            _load_file(name, rows, warehouse, day, before_step or (lambda _step: None))
-            loaded.append(name)
-    return loaded
+        for name, file in files.locate(pending, scratch).items():
+            trips = to_trips_with_repeats(read_raw(spark, file.literal), limits)
+            _load_file(trips, warehouse, day, journals[name])
+    return pending
 
 
 def dates_gained(spark: SparkSession, output_folder: str) -> DataFrame:
     """One row per finished `source_file` and `pickup_date` to which it added a trip."""
-    finished = Warehouse(spark, output_folder).root / _FINISHED
-    records = spark.read.schema("source_file string, dates array<date>").json(finished.literal)
-    return records.select("source_file", F.explode("dates").alias("pickup_date"))
-
-
-def _record_name(file_name: str) -> str:
-    return hashlib.sha256(file_name.encode()).hexdigest() + ".json"
-
-
-def _load_file(
-    name: str, raw: DataFrame, warehouse: Warehouse, run_date: date, before_step: StepHook
-) -> None:
-    before_step(f"trips:{name}")
-    started = warehouse.root / _STARTED / _record_name(name)
-    dates = F.collect_set("pickup_date")
-    with Scratch(warehouse.spark, "backfill-file") as scratch:
-        trips, delivered = scratch.keep_measured(to_trips(raw), dates=dates)
-        stored = warehouse.trips.read(delivered["dates"])
-        new_trips, gained = scratch.keep_measured(unseen_trips(trips, stored), dates=dates)
-        # Recorded before the append: once the trips are in, a retry finds nothing new and
-        # could no longer tell which rollups are out of date.
-        record = read_record(started)
-        if record is None:
-            record = {"source_file": name, "dates": sorted(map(str, gained["dates"]))}
-            write_record(started, record)
-        warehouse.trips.append(new_trips)
-    before_step(f"rollups:{name}")
-    warehouse.rebuild_rollups({*map(date.fromisoformat, record["dates"]), *gained["dates"]}, run_date)
-    write_record(warehouse.root / _FINISHED / _record_name(name), record)
+    journals = Warehouse(spark, output_folder).root / _JOURNALS
+    finished = spark.read.schema(_JOURNAL_SCHEMA).json(journals.literal).where("finished")
+    return finished.select(
+        F.col("run_key").alias("source_file"), F.explode("results.trips").alias("pickup_date")
+    )
+
+
+def _journal(warehouse: Warehouse, name: str, before_step: StepHook | None) -> Journal:
+    hook = (lambda step: before_step(f"{step}:{name}")) if before_step else None
+    return Journal(warehouse.root / _JOURNALS / f"{name_digest(name)}.json", name, hook)
+
+
+def _load_file(trips: DataFrame, warehouse: Warehouse, run_date: date, journal: Journal) -> None:
+    def add_trips() -> list[str]:
+        arrival = Arrival.of(trips)
+        gained = warehouse.trips.add_unseen(arrival).dates
+        if journal.was_interrupted:
+            # The attempt before may have stored the trips and died before it could say where.
+            gained = warehouse.outdated_dates(arrival.dates)
+        return [day.isoformat() for day in gained]
+
+    dates = [date.fromisoformat(text) for text in journal.step("trips", add_trips)]
+    journal.step(
+        "rollups", lambda: [written.rows for written in warehouse.rebuild_rollups(dates, run_date)]
+    )
+    journal.finish()

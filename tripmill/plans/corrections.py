@@ -7,67 +7,72 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.dates import distinct_dates
-from tripmill.functions.columns import quoted
+from tripmill.dates import distinct_dates, is_among
 from tripmill.functions.numbers import sum_skipping_nan
-from tripmill.operators.metrics import recorded_columns
+from tripmill.functions.wallclock import date_of
+from tripmill.operators.merge import compare_trips
 from tripmill.operators.relational import null_safe_join, union_all
 from tripmill.schema import TRIP_IDENTITY
 from tripmill.scratch import Scratch, materialize
+from tripmill.sinks.trips_table import Arrival
 from tripmill.sinks.warehouse import Warehouse
 
+_DATED_IDENTITY = (*TRIP_IDENTITY, "pickup_date")
+
 
 def merge_corrections(warehouse: Warehouse, update: DataFrame, run_date: date) -> DataFrame:
     """Replace the stored trips of every identity in `update`, then recompute their rollups.
 
     A trip's identity is its vendor, times and zones. All other trips of the touched days stay,
     so a few stragglers cannot wipe out a day. Returns each identity of the update with its
-    `merge_action`, 'replaced' or 'inserted'.
+    `pickup_date` and its `merge_action`, 'replaced' or 'inserted'.
     """
-    warehouse.create(update, run_date)
+    table = warehouse.trips
+    table.create(update.schema)
     with Scratch(warehouse.spark, "corrections") as scratch:
-        update, delivered = scratch.keep_measured(update, dates=F.collect_set("pickup_date"))
-        stored = warehouse.trips.read(delivered["dates"])
-        identities = scratch.keep(update.select(*TRIP_IDENTITY).distinct())
-        actions = materialize(_merge_actions(stored, identities), "merge-actions")
-        kept = null_safe_join(stored, identities, TRIP_IDENTITY, "left_anti")
-        warehouse.trips.replace_dates(union_all([kept, update]))
-    warehouse.rebuild_rollups(delivered["dates"], run_date)
+        arrival = Arrival.of(scratch.keep(update))
+        actions = materialize(_merge_actions(table.candidates(arrival), arrival.trips), "actions")
+        replaced = actions.where("merge_action = 'replaced'")
+        kept = null_safe_join(table.read(arrival.dates), replaced, _DATED_IDENTITY, "left_anti")
+        table.replace_dates(union_all([kept, arrival.trips]))
+    warehouse.rebuild_rollups(arrival.dates, run_date)
     return actions
 
 
-def _merge_actions(stored: DataFrame, identities: DataFrame) -> DataFrame:
-    matched = null_safe_join(stored.select(*TRIP_IDENTITY), identities, TRIP_IDENTITY, "left_semi")
-    action = F.when(F.count("was_stored") > 0, "replaced").otherwise("inserted")
-    both = union_all([identities, matched.withColumn("was_stored", F.lit(True))])
-    return both.groupBy(*TRIP_IDENTITY).agg(action.alias("merge_action"))
+def _merge_actions(stored: DataFrame, update: DataFrame) -> DataFrame:
+    """Grouping rather than joining lets the rows of one identity collapse before the shuffle."""
+    both = union_all(
+        rows.selectExpr(*_DATED_IDENTITY, f"{is_stored} AS is_stored")
+        for rows, is_stored in ((stored, True), (update, False))
+    )
+    action = "if(bool_or(is_stored), 'replaced', 'inserted') AS merge_action"
+    return (
+        both.groupBy(*_DATED_IDENTITY)
+        .agg(F.expr(action), F.expr("bool_and(is_stored) AS untouched"))
+        .where("NOT untouched")
+        .drop("untouched")
+    )
 
 
 def with_merge_actions(trips: DataFrame, actions: DataFrame) -> DataFrame:
-    """Label merged trips with the result of `merge_corrections`; all others were 'kept'."""
-    labelled = null_safe_join(trips, actions, TRIP_IDENTITY, "left")
-    return labelled.fillna({"merge_action": "kept"})
+    """Label merged trips with the result of `merge_corrections`; all others were 'kept'.
+
+    Only the trips of the dates that the merge touched take part in the join.
+    """
+    touched = is_among(distinct_dates(actions))
+    labelled = null_safe_join(trips.where(touched), actions, _DATED_IDENTITY, "left")
+    return union_all([labelled, trips.where(~touched)]).fillna({"merge_action": "kept"})
 
 
 def diff_deliveries(old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
     """Per date of `new_trips`: how many trips stay, go and come if that day is replaced.
 
     `shrinks` warns of a day that would lose more than half of its trips. Both sides may hold
-    repeats: the one shuffle that compares them also counts each trip once.
+    repeats, which count once.
     """
-    touched = F.col("pickup_date").isin(distinct_dates(new_trips))
-    both = union_all(
-        [
-            old_trips.where(touched).withColumn("is_new", F.lit(False)),
-            new_trips.withColumn("is_new", F.lit(True)),
-        ]
-    )
-    trip = [quoted(name) for name in recorded_columns(both.drop("is_new"))]
-    sides = both.groupBy("pickup_date", *trip).agg(
-        F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
-    )
+    sides = compare_trips(old_trips.where(is_among(distinct_dates(new_trips))), new_trips)
     old, new, total = F.col("in_old"), F.col("in_new"), F.col("total_amount")
-    per_date = sides.groupBy("pickup_date").agg(
+    per_date = sides.groupBy(date_of("pickup_datetime").alias("pickup_date")).agg(
         F.count_if(old).alias("old_trips"),
         F.count_if(new).alias("new_trips"),
         F.count_if(old & new).alias("unchanged"),

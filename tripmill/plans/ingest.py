@@ -16,6 +16,7 @@ from tripmill.operators.triage import accepted_trips, rejected_rows, triage
 from tripmill.scratch import Scratch
 from tripmill.session import run_together
 from tripmill.sinks.date_table import DateTable, Written, as_computed
+from tripmill.sinks.trips_table import TripsTable
 from tripmill.sources.raw import read_raw, read_with_file_names
 
 
@@ -43,7 +44,7 @@ def load_with_quarantine(
         return run_together(
             spark,
             [
-                lambda: DateTable(spark, trips_path).replace_dates(accepted_trips(triaged)),
+                lambda: TripsTable(spark, trips_path).replace_dates(accepted_trips(triaged)),
                 lambda: quarantine_table(spark, quarantine_path).replace_dates(rejected),
             ],
         )

@@ -24,6 +24,7 @@ RAW_TYPES = {
     "congestion_surcharge": "double",
     "airport_fee": "double",
 }
+RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
 
 # Charges that older layouts do not have.
 OPTIONAL_RAW_COLUMNS = ("congestion_surcharge", "airport_fee")

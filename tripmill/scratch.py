@@ -32,14 +32,15 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 class Scratch:
-    """A newly made, uniquely named folder in the shared folder.
+    """A newly made, uniquely named folder in the shared folder, or hidden `inside` another.
 
     It is removed when the application ends, or at the end of the block when used with `with`.
     """
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    def __init__(self, spark: SparkSession, label: str, inside: Location | None = None) -> None:
         self.spark = spark
-        self._folder = shared_folder(spark) / f"tripmill-{label}-{uuid.uuid4().hex}"
+        name = f"tripmill-{label}-{uuid.uuid4().hex}"
+        self._folder = inside / f"_{name}" if inside else shared_folder(spark) / name
         self._folder.make_folder()
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
 
@@ -50,9 +51,13 @@ class Scratch:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
         self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
 
+    def location(self, name: str) -> Location:
+        """The place of `name` inside the folder."""
+        return self._folder / name
+
     def path(self, name: str) -> str:
         """The URI of `name` inside the folder."""
-        return (self._folder / name).uri
+        return self.location(name).uri
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a table without lineage."""

@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -71,6 +72,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in running]
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame without rows, which the planner knows to be empty."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """Turn a few report rows into a DataFrame without starting Python workers."""
     text = json.dumps(list(rows), default=str)

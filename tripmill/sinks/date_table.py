@@ -23,11 +23,11 @@ from tripmill.filesystem import Location
 from tripmill.functions.columns import named, quoted
 from tripmill.operators import merge
 from tripmill.scratch import Scratch
-from tripmill.session import estimated_bytes
+from tripmill.session import empty_frame, estimated_bytes
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_BYTES = 2 * 2**20
 _MAX_SMALL_WRITERS = 366
 
 Layout = Callable[[DataFrame, str], DataFrame]
@@ -80,6 +80,11 @@ class DateTable:
         """Whether the table has been created, with or without rows."""
         return (self._root / _SCHEMA_FILE).exists() or bool(self._partitions())
 
+    def dates(self) -> list[date | None]:
+        """The dates that have a folder. No data is read."""
+        values = sorted(name.partition("=")[2] for name in self._partitions())
+        return [None if text == _NULL_PARTITION else date.fromisoformat(text) for text in values]
+
     def create(self, columns: StructType) -> None:
         """Create the table without rows, or add the columns that it lacks; types cannot change.
 
@@ -106,8 +111,7 @@ class DateTable:
         wanted = {f"{self.date_column}={day or _NULL_PARTITION}" for day in dates}
         folders = [(self._root / name).literal for name in sorted(wanted & self._partitions())]
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_frame(self.spark, schema)
         return reader.parquet(*folders).to(schema)
 
     def append(self, rows: DataFrame) -> Written:

@@ -39,6 +39,15 @@ _LEDGER_TABLE = "load_ledger"
 _STAGING_ATTEMPTS = 3
 _MIN_ROWS_PER_READER = 100_000
 
+# Settings of the embedded database for bulk loads: large pages, and writers that take turns
+# instead of each holding a lock on every row it has inserted.
+_DERBY_SETTINGS = {
+    "derby.storage.pageSize": "32768",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
+}
+
 
 @dataclass(frozen=True)
 class SqlStore:
@@ -86,7 +95,8 @@ class SqlStore:
             )
         path = location.hadoop_path.toUri().getPath()
         properties = spark._jvm.java.lang.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.file", f"{path}.log")
+        for name, value in {**_DERBY_SETTINGS, "derby.stream.error.file": f"{path}.log"}.items():
+            properties.putIfAbsent(name, value)
         return cls(spark, f"jdbc:derby:{path};create=true")
 
     def exists(self, table: str) -> bool:
@@ -106,8 +116,8 @@ class SqlStore:
         if not self.exists(table):
             raise MissingInputError(f"the SQL store has no table {self._name(table)}")
         options = {**self._login(), "preferTimestampNTZ": "true", "fetchsize": str(self.batch_rows)}
-        ranges = self._date_ranges(table, period)
-        return self.spark.read.jdbc(self.url, self._name(table), predicates=ranges, properties=options)
+        name, ranges = self._name(table), self._date_ranges(table, period)
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
 
     def append(self, rows: DataFrame, table: str, load_id: str | None = None) -> None:
         """Add rows to a table, creating it if missing.

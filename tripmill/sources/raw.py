@@ -4,27 +4,36 @@ from __future__ import annotations
 
 from collections import Counter
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError, SchemaError
-from tripmill.filesystem import Location
 from tripmill.functions.columns import quoted
-from tripmill.schema import OPTIONAL_RAW_COLUMNS, RAW_TYPES, SOURCE_FILE
-from tripmill.scratch import Scratch
+from tripmill.schema import OPTIONAL_RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, SOURCE_FILE
+
+# How Spark names the pieces of a file that it writes as a folder.
+PART_PREFIX = "part-"
 
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, folder or glob with its own schema; refuse a missing one."""
+def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame:
+    """Read a Parquet file, folder or glob with its own schema; refuse a missing one.
+
+    The schema is that of one file, or with `merge_schemas` has the columns of all of them.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(path, mergeSchema=merge_schemas)
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
             raise MissingInputError(f"no Parquet data at {path}") from error
         raise
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            raise SchemaError(f"the files at {path} differ in their column types") from error
+        raise
 
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
@@ -61,45 +70,36 @@ def with_declared_types(raw: DataFrame) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read one delivery, whose files share a layout, against the declared schema."""
-    return conform(read_parquet(spark, path))
-
-
-def read_with_file_names(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivery as it is. Rows without a `source_file` column get their file's name."""
-    rows = read_parquet(spark, path)
-    if SOURCE_FILE in map(str.lower, rows.columns):
-        return rows
-    return rows.withColumn(SOURCE_FILE, _own_file_name())
-
+    """Read one delivery against the declared schema. Its files must agree in their types."""
+    return conform(read_parquet(spark, path, merge_schemas=True))
 
-def _own_file_name() -> Column:
-    """Spark reports file names percent-encoded, but with `+` standing for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
+def has_source_file(rows: DataFrame) -> bool:
+    """Whether the rows name the files that they were delivered in."""
+    return SOURCE_FILE in map(str.lower, rows.columns)
 
-def split_by_file(raw: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-    """The rows of each `source_file`, in code point order of the names.
 
-    One pass without a shuffle sorts the rows into a folder per file, so working through the
-    files one by one reads every row once rather than once per file.
-    """
-    spark = raw.sparkSession
-    folder = Location(spark, scratch.path("by_file"))
-    slotted = raw.withColumn("file_slot", F.sha2(SOURCE_FILE, 256))
-    slotted.write.partitionBy("file_slot").parquet(folder.uri)
-    files = raw.select(SOURCE_FILE).distinct().select(SOURCE_FILE, F.sha2(SOURCE_FILE, 256))
-    return {
-        name: spark.read.schema(raw.schema).parquet((folder / f"file_slot={slot}").literal)
-        for name, slot in sorted(files.collect())
-    }
+def read_with_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """Read a delivery as it is. Rows without a `source_file` column get their file's name."""
+    rows = read_parquet(spark, path, merge_schemas=True)
+    return rows if has_source_file(rows) else rows.withColumn(SOURCE_FILE, _own_file_name())
 
 
 def stream_raw(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the raw files that arrive anywhere below `folder`, with the declared schema."""
-    columns = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
-    reader = spark.readStream.schema(f"{columns}, {SOURCE_FILE} string")
+    reader = spark.readStream.schema(f"{RAW_SCHEMA}, {SOURCE_FILE} string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(folder, recursiveFileLookup=True)
     return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, _own_file_name()))
+
+
+def _own_file_name() -> Column:
+    """The name of a row's file, or of its folder if that file is only a part.
+
+    Spark reports paths percent-encoded, but with `+` standing for itself.
+    """
+    file = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.when(file.startswith(PART_PREFIX), folder).otherwise(file)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -14,29 +14,30 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits
-from tripmill.operators.merge import unseen_trips
-from tripmill.operators.metrics import to_trips
-from tripmill.scratch import Scratch
+from tripmill.operators.metrics import to_trips_with_repeats
 from tripmill.session import run_together
-from tripmill.sinks.date_table import DateTable
+from tripmill.sinks.trips_table import Arrival, TripsTable
 
 
 @dataclass(frozen=True)
 class TripBatch:
     """A batch after its trips were stored.
 
-    `arrived` and `dates` cover all of the batch's trips, not only the new ones: on a replay
-    none is new, yet the views may still have to catch up.
+    `arrival` covers all of the batch's trips, not only the new ones: on a replay none is new,
+    yet the views may still have to catch up.
     """
 
     batch_id: int
-    arrived: DataFrame
-    dates: list[date]
-    table: DateTable
+    arrival: Arrival
+    table: TripsTable
+
+    @property
+    def dates(self) -> list[date]:
+        """The dates on which the batch has trips."""
+        return self.arrival.dates
 
     def stored(self) -> DataFrame:
         """All trips seen so far on the batch's dates."""
@@ -55,7 +56,7 @@ class TripView(Protocol):
 
 def start_ingest(
     raw_stream: DataFrame,
-    table: DateTable,
+    table: TripsTable,
     checkpoint: str,
     views: Sequence[TripView] = (),
     *,
@@ -74,18 +75,15 @@ def start_ingest(
 def ingest_batch(
     raw: DataFrame,
     batch_id: int,
-    table: DateTable,
+    table: TripsTable,
     views: Sequence[TripView] = (),
     limits: Limits = DEFAULT_LIMITS,
 ) -> None:
     """Store the unseen trips of one batch of raw records, then refresh the views."""
-    with Scratch(table.spark, "batch") as scratch:
-        arrived, seen = scratch.keep_measured(
-            to_trips(raw, limits), dates=F.collect_set("pickup_date")
-        )
-        batch = TripBatch(batch_id, arrived, seen["dates"], table)
-        table.append(unseen_trips(arrived, batch.stored()) if table.exists() else arrived)
-        run_together(table.spark, [partial(view.refresh, batch) for view in views])
+    arrival = Arrival.of(to_trips_with_repeats(raw, limits))
+    table.add_unseen(arrival)
+    batch = TripBatch(batch_id, arrival, table)
+    run_together(table.spark, [partial(view.refresh, batch) for view in views])
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

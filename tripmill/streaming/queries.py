@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators.relational import union_all
 from tripmill.scratch import Scratch
-from tripmill.sinks.date_table import DateTable
+from tripmill.sinks.trips_table import TripsTable
 from tripmill.sources.tables import DataFolder
 from tripmill.streaming.ingest import TripView, start_ingest
 from tripmill.streaming.rejects import RejectMonitor
@@ -27,9 +27,9 @@ from tripmill.streaming.views import (
 )
 
 
-def _ingest(raw: DataFrame, views: Sequence[TripView] = ()) -> DateTable:
+def _ingest(raw: DataFrame, views: Sequence[TripView] = ()) -> TripsTable:
     scratch = Scratch(raw.sparkSession, "stream")
-    table = DateTable(raw.sparkSession, scratch.path("trips"))
+    table = TripsTable(raw.sparkSession, scratch.path("trips"))
     replay(raw, lambda stream: [start_ingest(stream, table, scratch.path("checkpoint"), views)])
     return table
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.filesystem import Location
 from tripmill.scratch import Scratch
 from tripmill.sources.raw import stream_raw, with_declared_types
 from tripmill.streaming.ingest import await_all
@@ -26,7 +25,7 @@ def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
     spark = raw.sparkSession
     raw = with_declared_types(raw)
     with Scratch(spark, "replay") as scratch:
-        waiting, landing = (Location(spark, scratch.path(name)) for name in ("waiting", "landing"))
+        waiting, landing = scratch.location("waiting"), scratch.location("landing")
         landing.make_folder()
         turn = F.pmod(F.monotonically_increasing_id(), batches)
         raw.withColumn("part", turn).write.partitionBy("part").parquet(waiting.uri)

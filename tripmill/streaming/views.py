@@ -7,11 +7,13 @@ the batch to running totals. Late rows and replays are then ordinary cases.
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.dates import is_among
 from tripmill.functions.wallclock import date_of
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.operators.time_windows import daily_pickup_runs, join_runs, sliding_demand
@@ -22,7 +24,11 @@ from tripmill.streaming.ingest import TripBatch
 
 logger = logging.getLogger(__name__)
 
-_ONE_DAY = timedelta(days=1)
+
+def _with_neighbours(dates: Collection[date], days: int) -> set[date]:
+    """The dates and those `days` later, as far as the calendar goes."""
+    shifted = (day.toordinal() + days for day in dates)
+    return {*dates, *(date.fromordinal(n) for n in shifted if 1 <= n <= date.max.toordinal())}
 
 
 class ZoneHourView:
@@ -34,7 +40,7 @@ class ZoneHourView:
     def refresh(self, batch: TripBatch) -> None:
         """Upsert the zone-hours in which the batch has trips."""
         with Scratch(self.table.spark, "zone-hours") as scratch:
-            changed = scratch.keep(batch.arrived.select(*ZONE_HOUR_KEY).distinct())
+            changed = scratch.keep(batch.arrival.trips.select(*ZONE_HOUR_KEY).distinct())
             trips = batch.stored().join(changed, list(ZONE_HOUR_KEY), "left_semi")
             self.table.upsert(roll_up_zone_hours(trips), ZONE_HOUR_KEY)
 
@@ -71,7 +77,7 @@ class DuplicateAlerts:
     def refresh(self, batch: TripBatch) -> None:
         """Raise the alerts that the log does not have yet."""
         conflicts = (
-            batch.stored()
+            batch.table.candidates(batch.arrival)
             .groupBy("pickup_date", *DUPLICATE_KEY)
             .agg(
                 F.count("*").alias("versions"),
@@ -109,11 +115,11 @@ class SlidingDemandView:
 
     def refresh(self, batch: TripBatch) -> None:
         """Recompute the windows that start on the batch's dates or reach into them."""
-        window_dates = {start for day in batch.dates for start in (day - _ONE_DAY, day)}
-        trips = batch.table.read({end for day in window_dates for end in (day, day + _ONE_DAY)})
+        window_dates = _with_neighbours(batch.dates, -1)
+        trips = batch.table.read(_with_neighbours(window_dates, 1))
         windows = sliding_demand(trips, self._zones)
         dated = windows.withColumn("window_date", date_of("window_start"))
-        self.table.replace_dates(dated.where(F.col("window_date").isin(window_dates)))
+        self.table.replace_dates(dated.where(is_among(window_dates, "window_date")))
 
     def read(self) -> DataFrame:
         """One row per window and borough with pickups."""
