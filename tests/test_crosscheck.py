@@ -1,8 +1,10 @@
 """Every named query that SQL can state returns what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tripmill.catalog import crosscheck_sql, named_queries
 
 QUERIES = {name: query for name, query in named_queries().items() if crosscheck_sql(query)}
@@ -10,14 +12,31 @@ QUERIES = {name: query for name, query in named_queries().items() if crosscheck_
 # The full chain refuses a delivery without rows, which a test of its own covers.
 CASES = [
     (tables, name)
-    for tables in ("awkward_dir", "empty_dir", "sample_dir")
     for name in QUERIES
+    for tables in ("awkward_dir", "empty_dir", "sample_dir")
     if (tables, name) != ("empty_dir", "land_load_validate_job")
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future rows of each selected case. A small job leaves most cores idle, so several run."""
+
+    def run(name, data_dir):
+        return rows_of(QUERIES[name](spark, data_dir))
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    query = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, crosscheck_sql(query)))
+def test_query_matches_its_sql(request, results, tables, name):
+    expected = run_sql(request.getfixturevalue(tables), crosscheck_sql(QUERIES[name]))
+    assert_same_rows(results.pop((tables, name)).result(), expected)

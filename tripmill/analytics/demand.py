@@ -117,15 +117,19 @@ def count_trips_under_way(trips: DataFrame, period: Period, step_minutes: int =
         "active_airport_trips": F.col("is_airport_trip").cast("int"),
     }
 
-    def change(time: str, sign: int) -> dict[str, Column]:
+    def first_step_from(time: str) -> Column:
         until_start = period.start_second * MICROS_PER_SECOND - epoch_micros(time)
-        step = -floor_div(until_start, step_seconds * MICROS_PER_SECOND)
-        return {
-            "step": F.greatest(step, F.lit(0)),
-            **{name: weight * sign for name, weight in weights.items()},
-        }
+        return F.greatest(-floor_div(until_start, step_seconds * MICROS_PER_SECOND), F.lit(0))
 
-    changes = trips.select(as_rows([change("pickup_datetime", 1), change("dropoff_datetime", -1)]))
+    spans = trips.withColumns(
+        {"start": first_step_from("pickup_datetime"), "end": first_step_from("dropoff_datetime")}
+    )
+    changes = spans.select(
+        as_rows(
+            {"step": F.col(step), **{name: weight * sign for name, weight in weights.items()}}
+            for step, sign in (("start", 1), ("end", -1))
+        )
+    )
     every_step = trips.sparkSession.range(steps).toDF("step")
     per_step = side_by_side(["step"], [every_step, changes.where(F.col("step") < steps)])
     so_far = Window.orderBy("step")

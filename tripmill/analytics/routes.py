@@ -9,7 +9,7 @@ from tripmill.functions.columns import as_rows, most_frequent
 from tripmill.functions.numbers import sum_skipping_nan
 from tripmill.functions.wallclock import date_of, is_weekend, month_start
 from tripmill.operators.metrics import has_ordinary_duration
-from tripmill.operators.quantiles import exact_quantiles, summarize_histogram
+from tripmill.operators.quantiles import summarize_histogram, with_quantiles
 from tripmill.operators.zones import with_borough
 from tripmill.schema import AIRPORT_ZONES, ROUTE
 
@@ -91,23 +91,32 @@ def measure_congestion(trips: DataFrame, zones: DataFrame, min_night_trips: int
 
     A route's night time is the lower median of its night trips. Comparing each trip with its
     own route keeps the index from rising merely because people travel further at some hours.
+    One aggregation serves both ends: it counts night trips per duration and the others in bulk.
     """
-    minutes = F.col("trip_duration_minutes")
-    timed = trips.where(has_ordinary_duration())
-    at_night = timed.withColumn("minutes", F.when(F.col("pickup_hour").isin(*NIGHT_HOURS), minutes))
-    night_times = exact_quantiles(at_night, ROUTE, "minutes", {"night_minutes": 50})
+    minutes, trips_in = F.col("trip_duration_minutes"), F.col("trips")
+    at_night = F.when(F.col("pickup_hour").isin(*NIGHT_HOURS), minutes)
+    cells = (
+        trips.where(has_ordinary_duration())
+        .withColumns({"is_weekend": is_weekend("pickup_date"), "at_night": at_night})
+        .groupBy(*ROUTE, "is_weekend", "pickup_hour", "at_night")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(minutes).alias("minutes"),
+            F.count("at_night").alias("frequency"),
+        )
+    )
     route_hours = (
-        timed.groupBy(*ROUTE, is_weekend("pickup_date").alias("is_weekend"), "pickup_hour")
-        .agg(F.count("*").alias("trips"), F.sum(minutes).alias("minutes"))
-        .join(night_times.where(F.col("value_count") >= min_night_trips), list(ROUTE))
+        with_quantiles(cells, ROUTE, "at_night", {"night_minutes": 50})
+        .where(F.col("value_count") >= min_night_trips)
+        .groupBy(*ROUTE, "is_weekend", "pickup_hour", "night_minutes")
+        .agg(F.sum(trips_in).alias("trips"), F.sum("minutes").alias("minutes"))
     )
-    free_flow_minutes = F.sum(F.col("trips") * F.col("night_minutes"))
     return (
         with_borough(route_hours, zones, "pu_location_id", "borough")
         .groupBy("borough", "is_weekend", "pickup_hour")
         .agg(
-            F.sum("trips").alias("trip_count"),
+            F.sum(trips_in).alias("trip_count"),
             F.count("*").alias("route_count"),
-            (F.sum("minutes") / free_flow_minutes).alias("delay_index"),
+            (F.sum("minutes") / F.sum(trips_in * F.col("night_minutes"))).alias("delay_index"),
         )
     )

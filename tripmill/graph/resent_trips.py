@@ -11,21 +11,22 @@ pair by pair. The plane of (pickup, dropoff) is cut into cells as wide as the to
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import any_of, as_rows
 from tripmill.functions.numbers import floor_div
-from tripmill.functions.wallclock import MICROS_PER_SECOND, epoch_micros
+from tripmill.functions.wallclock import MICROS_PER_SECOND, epoch_micros, epoch_seconds
 from tripmill.graph.components import connected_components
 from tripmill.operators.metrics import drop_repeats
-from tripmill.operators.relational import null_safe_join
+from tripmill.operators.relational import equal_in, null_safe_join
 from tripmill.schema import ROUTE, TRIP_TIMES
 from tripmill.scratch import Scratch, materialize
 
 RIDE = ("vendor_id", *ROUTE, "trip_distance", "fare_amount")
 
-_CELL = (*RIDE, "cell_x", "cell_y")
+_AXES = ("cell_x", "cell_y")
+_CELL = (*_AXES, *RIDE)
 _NEIGHBOUR_STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
 _TILE_CELLS = 256
 _SLICE_MICROS = 8192
@@ -33,15 +34,19 @@ _SLICE_MICROS = 8192
 
 def cluster_resent_trips(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """One row per cluster of two or more trips. Exact repeats in `trips` count once."""
+    cell_x, cell_y = (floor_div(epoch_seconds(time), tolerance_seconds) for time in TRIP_TIMES)
     width = tolerance_seconds * MICROS_PER_SECOND
-    x, y = map(epoch_micros, TRIP_TIMES)
-    placed = trips.withColumns({"cell_x": floor_div(x, width), "cell_y": floor_div(y, width)})
+    x, y = (F.pmod(epoch_micros(time), width) for time in TRIP_TIMES)
+    placed = trips.withColumns({"cell_x": cell_x, "cell_y": cell_y})
     with Scratch(trips.sparkSession, "resent-trips") as scratch:
-        cells = _crowded_cells(placed).withColumn("node", F.monotonically_increasing_id())
-        members = drop_repeats(null_safe_join(placed, scratch.keep(cells), _CELL, "inner"))
-        offsets = [F.pmod(x, width).alias("offset_x"), F.pmod(y, width).alias("offset_y")]
-        members = scratch.keep(members.select(*_CELL, "node", *TRIP_TIMES, *offsets))
-        components = connected_components(_links(members), scratch)
+        numbered = _crowded_cells(placed).withColumn("node", F.monotonically_increasing_id())
+        cells = scratch.keep(numbered)
+        members = scratch.keep(
+            drop_repeats(null_safe_join(placed, cells, _CELL, "inner")).select(
+                "node", *RIDE, *TRIP_TIMES, x.alias("offset_x"), y.alias("offset_y")
+            )
+        )
+        components = connected_components(_links(_touching(cells), members), scratch)
         return materialize(_summarize(members.join(components, "node", "left")), "resent-clusters")
 
 
@@ -52,79 +57,64 @@ def _crowded_cells(placed: DataFrame) -> DataFrame:
     spread over many tasks. Cells on a tile's border are kept without looking.
     """
     column = F.col("cell_x")
-    axes = ("cell_x", "cell_y")
-    tile = Window.partitionBy(*RIDE, *(floor_div(axis, _TILE_CELLS) for axis in axes))
+    tile = equal_in(*RIDE, *(floor_div(axis, _TILE_CELLS) for axis in _AXES)).orderBy(column)
     reasons = [
         F.col("count") > 1,
-        column - F.lag(column).over(tile.orderBy(column)) <= 1,
-        F.lead(column).over(tile.orderBy(column)) - column <= 1,
-        *(F.pmod(axis, _TILE_CELLS).isin(0, _TILE_CELLS - 1) for axis in axes),
+        column - F.lag(column).over(tile) <= 1,
+        F.lead(column).over(tile) - column <= 1,
+        *(F.pmod(axis, _TILE_CELLS).isin(0, _TILE_CELLS - 1) for axis in _AXES),
     ]
     cells = placed.groupBy(*_CELL).count()
     return cells.withColumn("crowded", any_of(reasons)).where("crowded").select(*_CELL)
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """The pairs (`a`, `b`) of touching cells that hold two linked trips.
+def _touching(cells: DataFrame) -> DataFrame:
+    """Each pair (`a`, `b`) of touching cells once, with the step that leads from a to b."""
+    steps = as_rows({"step_x": step_x, "step_y": step_y} for step_x, step_y in _NEIGHBOUR_STEPS)
+    reached = cells.select("*", steps).withColumns(
+        {"cell_x": F.expr("cell_x + step_x"), "cell_y": F.expr("cell_y + step_y")}
+    )
+    pairs = null_safe_join(reached, cells.withColumnRenamed("node", "b"), _CELL, "inner")
+    return pairs.selectExpr("node AS a", "b", "step_x", "step_y")
+
 
-    Let `u` and `v` be a trip's offsets in its cell, signed by the direction from cell a to
-    cell b. A trip of b is then within tolerance of a trip of a exactly if neither its `u` nor
-    its `v` is larger. Going up in `u`, that compares a's largest `v` with b's smallest so far.
-    The sweep runs within thin slices of `u` and then across them, so its windows stay small
-    however many trips two cells hold.
+def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of touching cells that hold two linked trips.
+
+    Let `u` and `v` be a trip's offsets in its cell, signed by the step from cell a to cell b.
+    A trip of b is then within tolerance of a trip of a exactly if neither its `u` nor its `v`
+    is larger. Going up in `u`, that compares a's largest `v` with b's smallest so far. The
+    sweep runs within thin slices of `u` and then across them, so its windows stay small however
+    many trips two cells hold.
     """
-    pair = (*_CELL, "step_x", "step_y")
-    by_u = (
-        _sides_of_pairs(members)
-        .groupBy(*pair, "u")
-        .agg(*_extremes())
-        .withColumn("slice", floor_div("u", _SLICE_MICROS))
-    )
-    up_to_here = Window.partitionBy(*pair, "slice").orderBy("u")
-    by_slice = (
-        by_u.withColumn("linked", F.min("b_v").over(up_to_here) <= F.col("a_v"))
-        .groupBy(*pair, "slice")
-        .agg(*_extremes(), F.bool_or("linked").alias("linked"))
+    sides = pairs.withColumn("node", F.explode(F.array("a", "b")))
+    points = members.join(sides, "node").selectExpr(
+        "a",
+        "b",
+        "offset_x * step_x AS u",
+        "if(node = a, offset_y * step_y, NULL) AS a_v",
+        "if(node = b, offset_y * step_y, NULL) AS b_v",
     )
-    earlier = Window.partitionBy(*pair).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    across_slices = F.min("b_v").over(earlier) <= F.col("a_v")
+    extremes = F.max("a_v").alias("a_v"), F.min("b_v").alias("b_v")
+    up_to_here = Window.partitionBy("a", "b", "slice").orderBy("u")
+    slices = Window.partitionBy("a", "b").orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        by_slice.withColumn("linked", F.col("linked") | across_slices)
-        .groupBy(*pair)
-        .agg(*_extremes(), F.bool_or("linked").alias("linked"))
-        .where("linked")
+        points.groupBy("a", "b", "u")
+        .agg(*extremes)
+        .withColumn("slice", floor_div("u", _SLICE_MICROS))
+        .withColumn("within", F.min("b_v").over(up_to_here) <= F.col("a_v"))
+        .groupBy("a", "b", "slice")
+        .agg(*extremes, F.bool_or("within").alias("within"))
+        .withColumn("across", F.min("b_v").over(earlier) <= F.col("a_v"))
+        .where("within OR across")
         .select("a", "b")
+        .distinct()
     )
 
 
-def _sides_of_pairs(members: DataFrame) -> DataFrame:
-    """Each trip as side a of four pairs of cells and side b of four; a pair goes by its cell a."""
-    roles = as_rows(
-        {"step_x": step_x, "step_y": step_y, "is_b": is_b}
-        for step_x, step_y in _NEIGHBOUR_STEPS
-        for is_b in (False, True)
-    )
-    return members.select("*", roles).selectExpr(
-        *RIDE,
-        "if(is_b, cell_x - step_x, cell_x) AS cell_x",
-        "if(is_b, cell_y - step_y, cell_y) AS cell_y",
-        "step_x",
-        "step_y",
-        "offset_x * step_x AS u",
-        "if(is_b, NULL, node) AS a",
-        "if(is_b, node, NULL) AS b",
-        "if(is_b, NULL, offset_y * step_y) AS a_v",
-        "if(is_b, offset_y * step_y, NULL) AS b_v",
-    )
-
-
-def _extremes() -> list[Column]:
-    """Aggregates that merge rows of a pair: both cells, and the `v` of each that links best."""
-    return [F.expr(sql) for sql in ("max(a) a", "max(b) b", "max(a_v) a_v", "min(b_v) b_v")]
-
-
 def _summarize(members: DataFrame) -> DataFrame:
-    clusters = members.groupBy(*RIDE, F.coalesce("component", "node")).agg(
+    clusters = members.groupBy(F.coalesce("component", "node"), *RIDE).agg(
         F.min(F.struct(*TRIP_TIMES)).alias("first"),
         F.max("pickup_datetime").alias("last_pickup"),
         F.count("*").alias("trip_count"),

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import as_rows
+from tripmill.functions.columns import as_rows, quoted
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.schema import CHARGE_COLUMNS, ROUTE, TRIP_TIMES
 from tripmill.scratch import materialize
@@ -25,17 +25,20 @@ class Signal(NamedTuple):
     min_spread: float
 
 
-_MILES = "floor(log2(1 + trip_distance) * 4)"
-_MINUTES = "floor(log2(1 + trip_duration_minutes) * 2)"
+# Distance and duration in bands that widen with the value.
+_BANDS = {
+    "miles_band": "floor(log2(1 + trip_distance) * 4)",
+    "minutes_band": "floor(log2(1 + trip_duration_minutes) * 2)",
+}
 _ZONE_PAIR = "least(pu_location_id, do_location_id), greatest(pu_location_id, do_location_id)"
 _CHARGES = " + ".join(f"coalesce({name}, 0)" for name in CHARGE_COLUMNS)
 
 SIGNALS = {
     "fare": Signal(
-        "ln(1 + fare_amount)", (f"rate_code_id, {_MILES}, {_MINUTES}", "rate_code_id"), 0.08
+        "log1p(fare_amount)", ("rate_code_id, miles_band, minutes_band", "rate_code_id"), 0.08
     ),
-    "distance": Signal("ln(1 + trip_distance)", (_ZONE_PAIR, "is_airport_trip"), 0.15),
-    "duration": Signal("ln(1 + trip_duration_minutes)", (_MILES, "is_airport_trip"), 0.2),
+    "distance": Signal("log1p(trip_distance)", (_ZONE_PAIR, "is_airport_trip"), 0.15),
+    "duration": Signal("log1p(trip_duration_minutes)", ("miles_band", "is_airport_trip"), 0.2),
     "tip": Signal("asinh(tip_pct / 100)", ("payment_type",), 0.1),
     "total": Signal(f"asinh(total_amount - ({_CHARGES}))", ("vendor_id",), 0.4),
 }
@@ -49,31 +52,40 @@ _STEPS_PER_UNIT = 100
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 
-def _peer_group(columns: str) -> Column:
-    """A 64-bit id of the trips that are equal in the SQL expressions `columns`."""
-    return F.xxhash64(F.lit(columns), F.expr(f"struct({columns})"))
+def _peer_columns(name: str) -> dict[str, str]:
+    """The columns that identify a signal's peer groups, with the SQL that peers are equal in."""
+    return {f"{name}_peers_{level}": sql for level, sql in enumerate(SIGNALS[name].peers)}
+
+
+def _with_signals(trips: DataFrame) -> DataFrame:
+    """Add each signal's value, and its peer groups as 64-bit ids that no other signal shares."""
+    values = [f"{signal.value} AS {name}_value" for name, signal in SIGNALS.items()]
+    groups = [
+        f"xxhash64(xxhash64('{column}'), {sql}) AS {column}"
+        for name in SIGNALS
+        for column, sql in _peer_columns(name).items()
+    ]
+    banded = trips.withColumns({name: F.expr(sql) for name, sql in _BANDS.items()})
+    return banded.selectExpr("*", *values, *groups)
 
 
 def learn_norms(trips: DataFrame, min_peers: int = 20) -> DataFrame:
-    """Per signal and peer group with enough trips: the `median` and `spread` of the signal.
+    """Per `peer_group` with enough trips: the `median` and `spread` of its signal.
 
     Values are counted on a grid of about 1%, so the largest group is a few thousand rows.
     """
     observations = as_rows(
         {
-            "signal": name,
-            "peer_group": _peer_group(columns),
-            "step": F.rint(F.expr(signal.value) * _STEPS_PER_UNIT).try_cast("int"),
+            "peer_group": F.col(column),
+            "step": F.expr(f"try_cast(rint({name}_value * {_STEPS_PER_UNIT}) AS int)"),
         }
-        for name, signal in SIGNALS.items()
-        for columns in signal.peers
-    )
-    quartiles = exact_quantiles(
-        trips.select(observations), ["signal", "peer_group"], "step", {"q1": 25, "q2": 50, "q3": 75}
+        for name in SIGNALS
+        for column in _peer_columns(name)
     )
+    observed = _with_signals(trips).select(observations)
+    quartiles = exact_quantiles(observed, ["peer_group"], "step", {"q1": 25, "q2": 50, "q3": 75})
     spread = (F.col("q3") - F.col("q1")) / _QUARTILE_RANGE_IN_SIGMAS
     return quartiles.where(F.col("value_count") >= min_peers).select(
-        "signal",
         "peer_group",
         (F.col("q2") / _STEPS_PER_UNIT).alias("median"),
         (spread / _STEPS_PER_UNIT).alias("spread"),
@@ -87,35 +99,34 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     spreads; positive means too high. It is 0 without a value or without peers. The trip's
     score is the largest in size, and the reason names that signal and its direction.
     """
-    for name, signal in SIGNALS.items():
-        trips = _score_signal(trips, norms.where(F.col("signal") == name), name, signal)
-    candidates = [
-        F.expr(
-            f"struct(abs({name}_score) AS score,"
-            f" if({name}_score > 0, '{name}_high', '{name}_low') AS reason)"
-        )
-        for name in SIGNALS
+    rows = _with_signals(trips)
+    for name in SIGNALS:
+        for column in _peer_columns(name):
+            norm = norms.toDF(column, f"{column}_median", f"{column}_spread")
+            rows = rows.join(norm, column, "left")
+    scores = {name: F.col(f"{name}_score") for name in SIGNALS}
+    worst = F.col("anomaly_score")
+    reasons = [
+        F.when(score == worst, f"{name}_high").when(score == -worst, f"{name}_low")
+        for name, score in scores.items()
     ]
-    worst = F.greatest(*candidates)
-    return trips.withColumns(
-        {
-            "anomaly_score": worst["score"],
-            "reason": F.when(worst["score"] > 0, worst["reason"]),
-            "is_anomaly": worst["score"] >= ANOMALY_THRESHOLD,
-        }
+    return (
+        rows.selectExpr(*map(quoted, trips.columns), *map(_score, SIGNALS))
+        .withColumn("anomaly_score", F.greatest(*map(F.abs, scores.values())))
+        .withColumn("reason", F.when(worst > 0, F.coalesce(*reasons)))
+        .withColumn("is_anomaly", worst >= ANOMALY_THRESHOLD)
     )
 
 
-def _score_signal(trips: DataFrame, norms: DataFrame, name: str, signal: Signal) -> DataFrame:
-    column = f"{name}_score"
-    value = F.expr(signal.value)
-    deviation = (value - F.col("median")) / F.greatest("spread", F.lit(signal.min_spread))
-    trips = trips.withColumn(column, F.when(F.isnan(value), MAX_SCORE))
-    for columns in signal.peers:
-        compared = trips.join(norms, _peer_group(columns) == F.col("peer_group"), "left")
-        trips = compared.withColumn(column, F.coalesce(column, deviation)).drop(*norms.columns)
-    score = F.coalesce(column, F.lit(0.0))
-    return trips.withColumn(column, F.least(F.greatest(score, F.lit(-MAX_SCORE)), F.lit(MAX_SCORE)))
+def _score(name: str) -> str:
+    """SQL for a signal's score, given its value and the norms of its peer groups."""
+    value, min_spread = f"{name}_value", SIGNALS[name].min_spread
+    deviations = ", ".join(
+        f"({value} - {column}_median) / greatest({column}_spread, {min_spread})"
+        for column in _peer_columns(name)
+    )
+    score = f"if(isnan({value}), {MAX_SCORE}, coalesce({deviations}, 0))"
+    return f"least(greatest({score}, -{MAX_SCORE}), {MAX_SCORE}) AS {name}_score"
 
 
 def find_anomalies(trips: DataFrame) -> DataFrame:

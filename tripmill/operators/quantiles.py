@@ -1,8 +1,11 @@
 """Exact quantiles per group, read off a histogram.
 
+The p% quantile is the smallest value with at least p% of the group at or below it, so the 50%
+quantile is the lower median.
+
 Rows are first counted per value, so a group costs one row per distinct value however many
 trips it has. That suits values on a grid, such as cents or whole seconds; for continuous
-values use a sketch (`percentile_approx`).
+values use a sketch.
 """
 
 from __future__ import annotations
@@ -25,21 +28,19 @@ def summarize_histogram(
     """Reduce rows of (`key`, `value`, `frequency`) to one row per key.
 
     The result has `value_count`, a column for each entry of `percents`, and any further
-    aggregates in `measures`. The p% quantile is the smallest value with at least p% of the
-    group at or below it, so the 50% quantile is the lower median.
+    aggregates in `measures`.
     """
-    ordered = Window.partitionBy(*key).orderBy(value)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histogram.withColumns(
-        {"_at_or_below": F.sum("frequency").over(so_far), "_size": F.sum("frequency").over(whole)}
-    )
-    quantiles = [
-        F.min(F.when(F.col("_at_or_below") * 100 >= F.col("_size") * pct, F.col(value))).alias(name)
-        for name, pct in percents.items()
-    ]
-    value_count = F.sum("frequency").alias("value_count")
-    return ranked.groupBy(*key).agg(value_count, *quantiles, *named(measures or {}))
+    columns = {**_quantiles(value, percents), **(measures or {})}
+    return _accumulate(histogram, key, value).groupBy(*key).agg(*named(columns))
+
+
+def with_quantiles(
+    histogram: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Like `summarize_histogram`, but add the columns to every row of their key."""
+    group = Window.partitionBy(*key)
+    columns = {name: column.over(group) for name, column in _quantiles(value, percents).items()}
+    return _accumulate(histogram, key, value).select(*histogram.columns, *named(columns))
 
 
 def exact_quantiles(
@@ -48,3 +49,21 @@ def exact_quantiles(
     """Per key, the `value_count` of non-null values and the quantiles named in `percents`."""
     histogram = rows.groupBy(*key, value).agg(F.count(value).alias("frequency"))
     return summarize_histogram(histogram, key, value, percents)
+
+
+def _accumulate(histogram: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    ordered = Window.partitionBy(*key).orderBy(value)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns(
+        {"_at_or_below": F.sum("frequency").over(so_far), "_size": F.sum("frequency").over(whole)}
+    )
+
+
+def _quantiles(value: str, percents: Mapping[str, int]) -> dict[str, Column]:
+    """Aggregates over an accumulated histogram."""
+    quantiles = {
+        name: F.expr(f"min(if(_at_or_below * 100 >= _size * {pct}, {value}, NULL))")
+        for name, pct in percents.items()
+    }
+    return {"value_count": F.sum("frequency"), **quantiles}

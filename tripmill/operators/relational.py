@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import quoted
+from tripmill.functions.columns import ColumnOrName, quoted
 from tripmill.functions.numbers import sum_or_zero
 from tripmill.session import shuffle_partitions
 
@@ -38,6 +38,15 @@ def side_by_side(key: Sequence[str], tallies: Iterable[DataFrame]) -> DataFrame:
     return united.groupBy(*key).agg(*sums)
 
 
+def equal_in(*columns: ColumnOrName) -> WindowSpec:
+    """A window over the rows that are equal in many columns.
+
+    Spark sorts by a prefix of the first key and compares whole rows only on a tie, so leading
+    with a hash of all columns makes the sort cheap without changing the groups.
+    """
+    return Window.partitionBy(F.xxhash64(*columns), *columns)
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of `copies`."""
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import added, as_rows, named, quoted
@@ -11,7 +11,7 @@ from tripmill.functions.wallclock import week_start
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, is_valid, rule_failures
 from tripmill.operators.metrics import DERIVED_COLUMNS, add_metrics, has_plausible_speed
 from tripmill.operators.normalize import normalize
-from tripmill.operators.relational import count_copies, expand_copies
+from tripmill.operators.relational import count_copies, equal_in, expand_copies
 from tripmill.schema import SOURCE_FILE
 
 
@@ -98,7 +98,7 @@ def triage(raw: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """
     records = normalize(raw, keep_source_file=True)
     record = [quoted(name) for name in records.columns if name != SOURCE_FILE]
-    position = F.row_number().over(Window.partitionBy(*record).orderBy(SOURCE_FILE))
+    position = F.row_number().over(equal_in(*record).orderBy(SOURCE_FILE))
     return judge_records(records, limits).withColumn("is_first_file", position == 1)
 
 

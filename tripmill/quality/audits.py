@@ -110,4 +110,5 @@ def match_reversals(records: DataFrame, trips: DataFrame) -> DataFrame:
         F.count("*").alias("matched_trips"),
         sum_skipping_nan("total_amount").alias("matched_revenue"),
     )
-    return side_by_side(key, [reversals, matches]).withColumn("fare_amount", -fare)
+    reported = ["vendor_id", *TRIP_TIMES, *ROUTE, "fare_amount"]
+    return side_by_side(reported, [reversals, matches]).withColumn("fare_amount", -fare)

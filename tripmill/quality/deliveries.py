@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    FractionalType,
-    IntegralType,
-    NumericType,
-    StructField,
-    TimestampNTZType,
-)
+from pyspark.sql.types import NumericType
 
 from tripmill.functions.columns import as_rows, named, quoted
 from tripmill.functions.numbers import nan_to_null, sum_or_zero
 from tripmill.functions.paths import file_run_date
-from tripmill.functions.wallclock import epoch_micros, month_start
-from tripmill.operators.relational import count_copies, union_all
+from tripmill.functions.wallclock import month_start
+from tripmill.operators.relational import count_copies, equal_in, union_all
 from tripmill.schema import INTEGER_RAW_COLUMNS, OPTIONAL_RAW_COLUMNS, RAW_TYPES, SOURCE_FILE
 from tripmill.sources.raw import lower_case_columns
 
@@ -69,45 +64,34 @@ def _column_status(name: str, delivered_type: str | None) -> str:
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Per file and column: nulls and exact distinct values; for numbers also NaN, sign and range.
 
-    All columns are counted by value in one scan, and every measure is read off those counts.
+    The columns of each type are counted by value together, and every measure is read off those
+    counts. Each column is read once.
     """
-    fields = [field for field in raw.schema if field.name != SOURCE_FILE]
-    cells = raw.select(SOURCE_FILE, as_rows(_cell(*entry) for entry in enumerate(fields)))
-    number = F.coalesce("real", "whole")
-    present = number.isNotNull() | F.isnotnull("text")
-    copies = F.col("copies")
-    numeric_measures = {
-        "nan_count": sum_or_zero(F.when(F.isnan(number), copies)),
-        "negative_count": sum_or_zero(F.when(number < 0, copies)),
-        "min_value": F.min(nan_to_null(number)),
-        "max_value": F.max(nan_to_null(number)),
+    by_type = defaultdict(list)
+    for field in raw.drop(SOURCE_FILE).schema:
+        by_type[field.dataType].append(quoted(field.name))
+    return union_all(
+        _profile(raw, columns, isinstance(kind, NumericType)) for kind, columns in by_type.items()
+    )
+
+
+def _profile(raw: DataFrame, columns: list[str], numeric: bool) -> DataFrame:
+    value, copies = F.col("value"), F.col("copies")
+    measures = {
+        "row_count": F.sum(copies),
+        "null_count": sum_or_zero(F.when(value.isNull(), copies)),
+        "distinct_count": F.count(value),
     }
-    position = F.col("position")
-    is_numeric = F.lit([isinstance(field.dataType, NumericType) for field in fields])[position]
-    profile = count_copies(cells).groupBy(SOURCE_FILE, "position")
-    return profile.agg(
-        F.lit([field.name for field in fields])[position].alias("column_name"),
-        F.sum(copies).alias("row_count"),
-        sum_or_zero(F.when(~present, copies)).alias("null_count"),
-        F.count_if(present).alias("distinct_count"),
-        *(F.when(is_numeric, measure).alias(name) for name, measure in numeric_measures.items()),
-    ).drop("position")
-
-
-def _cell(position: int, field: StructField) -> dict[str, object]:
-    """A value in the one of three slots that holds it exactly, so all columns share one shape."""
-    slots = {"whole": "bigint", "real": "double", "text": "string"}
-    value = F.col(quoted(field.name))
-    if isinstance(field.dataType, IntegralType):
-        filled = {"whole": value}
-    elif isinstance(field.dataType, FractionalType):
-        filled = {"real": value}
-    elif isinstance(field.dataType, TimestampNTZType):
-        filled = {"whole": epoch_micros(quoted(field.name))}
-    else:
-        filled = {"text": value}
-    values = {slot: filled.get(slot, F.lit(None)).cast(kind) for slot, kind in slots.items()}
-    return {"position": position, **values}
+    if numeric:
+        number = value.cast("double")
+        measures |= {
+            "nan_count": sum_or_zero(F.when(F.isnan(number), copies)),
+            "negative_count": sum_or_zero(F.when(number < 0, copies)),
+            "min_value": F.min(nan_to_null(number)),
+            "max_value": F.max(nan_to_null(number)),
+        }
+    cells = raw.unpivot(SOURCE_FILE, columns, "column_name", "value")
+    return count_copies(cells).groupBy(SOURCE_FILE, "column_name").agg(*named(measures))
 
 
 def count_late_rows(raw: DataFrame) -> DataFrame:
@@ -117,7 +101,7 @@ def count_late_rows(raw: DataFrame) -> DataFrame:
     file first, so the window that looks for other files holds one row per file.
     """
     record = [quoted(name) for name in raw.columns if name != SOURCE_FILE]
-    shared = F.count("*").over(Window.partitionBy(*record)) > 1
+    shared = F.count("*").over(equal_in(*record)) > 1
     per_month = (
         count_copies(raw)
         .withColumn("shared_copies", F.when(shared, F.col("copies")))

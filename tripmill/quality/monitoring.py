@@ -84,8 +84,9 @@ def find_demand_spikes(
 ) -> DataFrame:
     """Zone-hours with far more trips than the same hour of the preceding `weeks` weeks.
 
-    Takes a zone-hour rollup. A date is judged only if all those earlier dates have trips
-    somewhere, so neither the start of the data nor a missing day looks like a spike.
+    Takes a stored zone-hour rollup, which it reads twice. A date is judged only if all those
+    earlier dates have trips somewhere, so neither the start of the data nor a missing day looks
+    like a spike.
     """
     day = F.unix_date(F.col("pickup_date"))
 

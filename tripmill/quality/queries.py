@@ -9,6 +9,7 @@ from tripmill.operators.normalize import normalize
 from tripmill.operators.queries import trip_metrics
 from tripmill.operators.rollups import count_zone_hours
 from tripmill.quality import audits, deliveries, landed, loaded, monitoring, suites
+from tripmill.scratch import materialize
 from tripmill.sources.tables import (
     DELIVERED_PERIOD,
     RAW_TABLES,
@@ -135,4 +136,5 @@ def monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone-hours with far more pickups than the same hour of the four weeks before."""
-    return monitoring.find_demand_spikes(count_zone_hours(trip_metrics(spark, data_dir)))
+    zone_hours = materialize(count_zone_hours(trip_metrics(spark, data_dir)), "zone-hours")
+    return monitoring.find_demand_spikes(zone_hours)

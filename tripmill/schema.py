@@ -102,5 +102,5 @@ DAILY_KEY = ("pickup_date",)
 
 # Trips have no id. A correction names its trip by the first set of columns; rows equal in
 # the second set count as duplicates in the quality checks.
-TRIP_IDENTITY = ("vendor_id", *TRIP_TIMES, *ROUTE)
+TRIP_IDENTITY = (*TRIP_TIMES, *ROUTE, "vendor_id")
 DUPLICATE_KEY = (*TRIP_TIMES, *ROUTE, "fare_amount")

@@ -14,12 +14,15 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Adaptive execution is what splits hot dates in writes and hot keys in joins.
+# Adaptive execution is what splits hot dates in writes and hot keys in joins. Backfills and
+# streams run the same plans over and over, and more of them than the code cache holds by default.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -37,8 +40,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Return a session for one machine, where opening files and listing folders is cheap."""
     local = {
         "spark.master": f"local[{cores}]",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
