@@ -13,14 +13,16 @@ from tripmill.sinks.sql_store import SqlStore
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so any dependence on the zone fails a test."""
+    """A session that retries tasks, in a zone whose daylight saving exposes any use of it."""
+    cores = min(os.cpu_count(), 8)
     settings = {
+        "spark.master": f"local[{cores},2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = local_session(min(os.cpu_count(), 8), settings)
+    session = local_session(cores, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -22,8 +22,10 @@ from tripmill.plans.corrections import merge_corrections
 from tripmill.plans.ingest import load_with_quarantine, quarantine_table
 from tripmill.plans.load import run_load
 from tripmill.plans.repair import keep_best_version
+from tripmill.schema import RAW_TYPES
 from tripmill.sinks.date_table import DateTable
 from tripmill.sinks.journal import stop_before
+from tripmill.sinks.trips_table import TripsTable
 from tripmill.sinks.warehouse import Warehouse
 
 NEXT_DAY = later(days=1).date()
@@ -56,6 +58,33 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_file(spark, tmp_path, st
     assert gained == [("a", DAY), ("b", DAY), ("b", NEXT_DAY)]
 
 
+def test_a_crash_between_an_append_and_its_record_loses_no_rollup(spark, tmp_path, monkeypatch):
+    source, output = write_table(tmp_path / "a.parquet", HISTORY[:1]), str(tmp_path / "tables")
+    add_unseen = TripsTable.add_unseen
+
+    def add_and_crash(self, arrival):
+        add_unseen(self, arrival)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(TripsTable, "add_unseen", add_and_crash)
+        run_backfill(spark, source, output, RUN_DATE)
+    assert run_backfill(spark, source, output, RUN_DATE) == ["a"]
+    assert_tables_hold(Warehouse(spark, output), trips_of(spark, HISTORY[:1]))
+    assert values_of(dates_gained(spark, output), "source_file", "pickup_date") == [("a", DAY)]
+
+
+def test_a_history_of_plain_files_may_change_its_layout(spark, tmp_path):
+    old_layout = {**RAW_TYPES, "vendorid": "double", "passenger_count": "int"}
+    records = [record(passenger_count=1), record(pu=7)]
+    write_table(tmp_path / "history" / "2019.parquet", records[:1], old_layout)
+    write_table(tmp_path / "history" / "2024.parquet", records, RAW_TYPES)
+    source, output = str(tmp_path / "history"), str(tmp_path / "tables")
+    assert run_backfill(spark, source, output, RUN_DATE) == ["2019.parquet", "2024.parquet"]
+    assert run_backfill(spark, source, output, RUN_DATE) == []
+    assert_tables_hold(Warehouse(spark, output), trips_of(spark, records))
+
+
 def test_a_file_that_adds_nothing_rewrites_nothing(spark, tmp_path):
     source, output = write_table(tmp_path / "history.parquet", HISTORY), str(tmp_path / "tables")
     with pytest.raises(LoadInterrupted):

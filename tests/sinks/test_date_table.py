@@ -3,13 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import data_files, values_of
 from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
-from tripmill.sinks.date_table import DateTable
+from tripmill.sinks.date_table import DateTable, one_file_per_date
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 TYPES = {"pickup_date": "date", "zone": "int", "note": "string"}
@@ -99,6 +100,33 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert values_of(table.read(), *TYPES) == STORED
 
 
+def test_tasks_that_fail_and_run_again_write_and_count_their_rows_once(spark, table):
+    @F.udf("boolean")
+    def fails_once(zone):
+        if zone == 2999 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return True
+
+    def failing_layout(update, date_column):
+        arranged = one_file_per_date(update, date_column)
+        return arranged.where(fails_once.asNondeterministic()("zone"))
+
+    update = rows(spark, *((FIRST, zone, "new") for zone in range(3000)))
+    written = DateTable(spark, table.path, failing_layout).replace_dates(update)
+    assert written.offered_rows == written.rows == table.read([FIRST]).count() == 3000
+
+
+def test_a_busy_date_is_written_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "500k")
+    day = F.when(F.col("id") < 10, SECOND).otherwise(FIRST)
+    table = DateTable(session, str(tmp_path / "busy"))
+    table.append(session.range(0, 1_000_000, 1, 8).withColumn("pickup_date", day))
+    assert table.dates() == [FIRST, SECOND]
+    assert len(table.read([FIRST]).inputFiles()) >= 4
+    assert len(table.read([SECOND]).inputFiles()) == 1
+
+
 def test_a_new_column_is_null_in_older_rows_and_survives_upserts(spark, table):
     table.upsert(rows(spark, (FIRST, 1, "new")).withColumn("extra", F.lit(7)), KEY)
     table.upsert(rows(spark, (FIRST, 2, "new")), KEY)

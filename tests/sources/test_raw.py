@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import RAW, record, write_table
+from tests.builders import RAW, frame, record, write_table
 from tests.compare import values_of
 from tripmill.errors import MissingInputError, SchemaError
 from tripmill.schema import RAW_TYPES
@@ -46,6 +46,25 @@ def test_rows_without_a_file_column_get_their_file_name(spark, tmp_path):
     assert values_of(read_with_file_names(spark, str(tmp_path)), "source_file") == names
 
 
+def test_the_parts_of_a_written_folder_go_by_its_name(spark, tmp_path):
+    frame(spark, [record()], RAW_TYPES).write.parquet(str(tmp_path / "a b.parquet"))
+    named = read_with_file_names(spark, str(tmp_path / "a b.parquet"))
+    assert values_of(named, "source_file") == ["a b.parquet"]
+
+
+def test_a_column_that_only_some_files_have_is_kept(spark, tmp_path):
+    write_table(tmp_path / "a.parquet", [record()], without("airport_fee"))
+    write_table(tmp_path / "b.parquet", [record(airport_fee=1.75)])
+    assert values_of(read_raw(spark, str(tmp_path)), "airport_fee") == [None, 1.75]
+
+
+def test_files_that_differ_in_types_are_refused_as_one_delivery(spark, tmp_path):
+    write_table(tmp_path / "a.parquet", [record()])
+    write_table(tmp_path / "b.parquet", [record()], {**RAW, "vendorid": "double"})
+    with pytest.raises(SchemaError, match="column types"):
+        read_raw(spark, str(tmp_path))
+
+
 def test_listing_names_objects_relative_to_their_container(spark, tmp_path):
     landed = tmp_path / "raw zone" / "trips" / "2024" / "dépôt 1.parquet"
     write_table(landed, [record()])

@@ -118,6 +118,12 @@ def test_windows_across_midnight_count_both_days(spark, tmp_path, arrive, minute
     ]
 
 
+def test_a_clock_at_the_end_of_the_calendar_still_gets_its_windows(spark, tmp_path, table):
+    demand = SlidingDemandView(spark, str(tmp_path / "demand"), frame(spark, [], ZONES))
+    ingest_batch(frame(spark, [record(datetime(9999, 12, 31, 12))]), 0, table, [demand])
+    assert values_of(demand.read(), "trip_count") == [1] * 4
+
+
 def test_the_reject_monitor_counts_and_quarantines_across_restarts(spark, tmp_path):
     undated = record(tpep_pickup_datetime=None)
     batches = [[record()] * 9 + [record(fare_amount=None), undated], [record(minutes=0), undated]]

@@ -55,6 +55,28 @@ def test_backfill_diff_and_correct(spark, paths, tmp_path, capsys):
     assert values_of(Warehouse(spark, tables).daily.read(), "total_trips") == [13]
 
 
+def test_quarantine_unite_and_compact(spark, paths, tmp_path):
+    source, _, table = paths
+    invalid = write_table(tmp_path / "invalid.parquet", [record(fare_amount=-1.0)])
+    rejects, united = str(tmp_path / "rejects"), str(tmp_path / "united")
+    assert main(["quarantine", invalid, table, rejects, *DATE], spark) == 0
+    assert values_of(spark.read.parquet(rejects), "reason") == ["fare_min"]
+    assert main(["unite", source, invalid, united], spark) == 0
+    assert main(["compact", united], spark) == 0
+    assert spark.read.parquet(united).count() == 12
+
+
+def test_repaired_tables_pass_the_duplicate_check(spark, paths, tmp_path):
+    source, _, tables = paths
+    versions = [record(datetime(2024, 1, 1), tip_amount=tip) for tip in (1.0, 2.0)]
+    repaired = str(tmp_path / "repaired")
+    assert main(["load", source, tables, *DATE], spark) == 0
+    assert main(["correct", write_table(tmp_path / "v.parquet", versions), tables], spark) == 0
+    assert main(["quality", "--tables", tables, *DATE], spark) == 1
+    assert main(["repair", repaired, "--tables", tables], spark) == 0
+    assert main(["quality", "--tables", repaired, *DATE], spark) == 0
+
+
 def test_the_stream_picks_up_landed_files(spark, paths):
     source, landing, tables = paths
     assert main(["land", source, landing], spark) == 0

@@ -18,16 +18,20 @@ from tripmill.errors import ConfigurationError, TripmillError
 from tripmill.operators.metrics import to_trips, to_trips_with_repeats
 from tripmill.plans.backfill import run_backfill
 from tripmill.plans.chain import land_load_validate
+from tripmill.plans.compaction import compact
 from tripmill.plans.corrections import diff_deliveries, merge_corrections
+from tripmill.plans.ingest import ingest_layouts, load_with_quarantine
 from tripmill.plans.landing import land_files, landing_report
 from tripmill.plans.load import run_load
 from tripmill.plans.publish import SqlMode, publish_delivery, read_published
+from tripmill.plans.repair import repair_tables
 from tripmill.quality.landed import PROCESSED_CONTAINER, RAW_CONTAINER, check_inputs
 from tripmill.quality.loaded import describe_tables
 from tripmill.quality.suites import MIN_TRIPS_PER_DATE, check_rollups, check_trips, validate_load
 from tripmill.quality.verdict import Verdict
 from tripmill.schema import TABLE_NAMES
 from tripmill.session import build_session
+from tripmill.sinks.date_table import DateTable
 from tripmill.sinks.sql_store import SETTING_PREFIX, SqlStore
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.listing import list_objects
@@ -47,8 +51,11 @@ _SHOWN_ROWS = 100
 
 _ARGUMENTS = {
     "source": {"help": "Parquet file, folder or glob with raw trip records"},
+    "sources": {"nargs": "+", "help": "one Parquet file, folder or glob per layout"},
     "landing": {"help": "folder of the landed raw files"},
     "output": {"help": "folder of the three file tables"},
+    "table": {"help": "folder of one date-partitioned table"},
+    "rejects": {"help": "folder of the quarantine table"},
     "name": {"help": "a name that the queries command lists"},
     "data_dir": {"help": "folder that holds each input table as <table>.parquet"},
     "--run-date": {"help": "YYYY-MM-DD (default: today in UTC)"},
@@ -138,9 +145,36 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_delivery(read_raw(spark, args.source), store, run_date, args.sql_mode)
 
 
-def _loaded_tables(spark: SparkSession, args: Namespace, period: Period | None) -> LoadedTables:
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Write a delivery's trips to one table and its rejected rows, with reasons, to another."""
+    trips, rejects = load_with_quarantine(
+        spark, args.source, args.table, args.rejects, args.run_date
+    )
+    logger.info("accepted %d trips and rejected %d rows", trips.rows, rejects.rows)
+
+
+def _unite(spark: SparkSession, args: Namespace) -> None:
+    """Clean deliveries of different layouts into one table."""
+    logger.info("wrote %d records", ingest_layouts(spark, args.sources, args.table).rows)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write the loaded trips without duplicates, and rollups that match them, to a new folder."""
+    trips = _loaded_tables(spark, args).trips
+    repaired = repair_tables(trips, args.output, parse_run_date(args.run_date))
+    _show(describe_tables(spark, repaired.read().by_name()))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table, date by date."""
+    logger.info("rewrote %d dates", len(compact(DateTable(spark, args.table)).dates))
+
+
+def _loaded_tables(
+    spark: SparkSession, args: Namespace, period: Period | None = None
+) -> LoadedTables:
     if args.tables:
-        return Warehouse(spark, args.tables).read()
+        return Warehouse(spark, args.tables).read(period.dates() if period else None)
     return read_published(_required_store(spark), period)
 
 
@@ -154,7 +188,8 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
 def _quality(spark: SparkSession, args: Namespace) -> int:
     """Run the data-quality checks on a date's trips and rollups."""
     period = Period.of(args.run_date, args.until)
-    trips, zone_hour, daily = _loaded_tables(spark, args, None)
+    # Others write to the SQL store too, so there a trip's date may not match its pickup time.
+    trips, zone_hour, daily = _loaded_tables(spark, args, period if args.tables else None)
     reports = check_trips(trips, period), check_rollups(zone_hour, daily, period)
     return Verdict.of(*reports).exit_status
 
@@ -214,6 +249,10 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "diff": (_diff, "source output"),
     "correct": (_correct, "source output --run-date"),
     "publish": (_publish, "source --run-date --sql-mode"),
+    "quarantine": (_quarantine, "source table rejects --run-date"),
+    "unite": (_unite, "sources table"),
+    "repair": (_repair, "output --tables --run-date"),
+    "compact": (_compact, "table"),
     "validate": (_validate, "--tables --run-date --until --min-trips"),
     "quality": (_quality, "--tables --run-date --until"),
     "overview": (_overview, "--tables"),

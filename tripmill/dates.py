@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +56,16 @@ class Period:
         """The period's first midnight, in wall-clock seconds since 1970."""
         return int((self.first - date(1970, 1, 1)).total_seconds())
 
+    def dates(self) -> list[date]:
+        """The dates of the period, in order."""
+        return [self.first + timedelta(days=offset) for offset in range(self.days)]
+
     def contains(self, column: str) -> Column:
         """Whether a date column lies in the period; prunes date partitions."""
         return F.col(column).between(F.lit(self.first), F.lit(self.last))
 
     def contains_time(self, column: str) -> Column:
-        """Whether a wall-clock time column lies in the period; reaches the file scan."""
+        """Whether a wall-clock time column lies in the period."""
         start = F.lit(self.first).cast("timestamp_ntz")
         end = F.date_add(F.lit(self.last), 1).cast("timestamp_ntz")
         return (F.col(column) >= start) & (F.col(column) < end)

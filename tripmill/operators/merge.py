@@ -12,15 +12,10 @@ from tripmill.operators.metrics import add_metrics, recorded_columns
 from tripmill.operators.relational import union_all
 
 
-def one_row_per_key(update: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key once, with `key_rows` saying how often it came; where that is 1, the row is as is.
-
-    This checks an update on its way by. A rollup is already partitioned by its key, so for one
-    of those it adds no shuffle.
-    """
-    others = [quoted(name) for name in update.columns if name not in key]
-    values = [F.expr(f"any_value({name}) AS {name}") for name in others]
-    return update.groupBy(*key).agg(*values, F.count("*").alias("key_rows"))
+def repeated_keys(update: DataFrame, key: Sequence[str], by: str) -> DataFrame:
+    """Per value of the key column `by`: how many keys have more than one row in the update."""
+    per_key = update.groupBy(*key).agg(F.count("*").alias("key_rows"))
+    return per_key.groupBy(by).agg(F.expr("count_if(key_rows > 1) AS repeated_keys"))
 
 
 def upsert(stored: DataFrame, update: DataFrame, key: Sequence[str]) -> DataFrame:

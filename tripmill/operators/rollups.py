@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.columns import ColumnOrName
 from tripmill.functions.numbers import floor_div
 from tripmill.schema import DAILY_KEY, ZONE_HOUR_KEY
+from tripmill.session import cached
 
 _AVERAGED = (
     "trip_distance",
@@ -90,11 +91,8 @@ def roll_up_days(
 @contextmanager
 def both_rollups(trips: DataFrame, run_date: date | None = None) -> Iterator[Rollups]:
     """Both summaries from one pass over `trips`. Their totals stay cached within the block."""
-    totals = _zone_hour_totals(trips).persist()
-    try:
+    with cached(_zone_hour_totals(trips)) as totals:
         yield Rollups(_zone_hour_rows(totals, run_date), _daily_rows(totals, run_date))
-    finally:
-        totals.unpersist()
 
 
 def count_zone_hours(trips: DataFrame) -> DataFrame:

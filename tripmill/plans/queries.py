@@ -21,19 +21,21 @@ from tripmill.operators.relational import union_all
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.plans.backfill import dates_gained, run_backfill
 from tripmill.plans.chain import land_load_validate
+from tripmill.plans.compaction import compact, files_per_date
 from tripmill.plans.corrections import diff_deliveries, merge_corrections, with_merge_actions
 from tripmill.plans.ingest import ingest_layouts, load_with_quarantine, quarantine_table
 from tripmill.plans.landing import land_files, landing_report
 from tripmill.plans.load import run_load
-from tripmill.plans.publish import SqlMode, publish_delivery, read_published
+from tripmill.plans.publish import SqlMode, publish_delivery, published_trips, read_published
 from tripmill.plans.repair import repair_tables, repair_trips
 from tripmill.quality.loaded import contents_per_date, reconcile_rollups, trips_accounted_for
 from tripmill.quality.suites import validate_load
 from tripmill.schema import DAILY_KEY, TRIPS_TABLE, ZONE_HOUR_KEY, ZONE_HOUR_TABLE
-from tripmill.scratch import Scratch
+from tripmill.scratch import Scratch, materialize
 from tripmill.sinks.date_table import DateTable
 from tripmill.sinks.journal import stop_before
-from tripmill.sinks.sql_store import SqlStore
+from tripmill.sinks.sql_store import SqlStore, storable
+from tripmill.sinks.trips_table import Arrival
 from tripmill.sinks.warehouse import Warehouse
 from tripmill.sources.tables import DELIVERED_PERIOD, FIRST_RUN_DATE, SECOND_RUN_DATE, DataFolder
 
@@ -200,6 +202,22 @@ def stored_rollups_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_rollups(warehouse.read())
 
 
+def trips_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add both deliveries to one trips table, compact it, and show each date's files."""
+    table = Warehouse(spark, _new_path(spark, "warehouse")).trips
+    for raw, _ in _both_deliveries(spark, data_dir):
+        table.add_unseen(Arrival.of(to_trips_with_repeats(raw)))
+    before = files_per_date(table).selectExpr("pickup_date", "file_count AS files_before")
+    before = materialize(before, "files")
+    compact(table)
+    return files_per_date(table).join(before, "pickup_date")
+
+
+def sql_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips as the SQL store would receive them, to check or export without a store."""
+    return storable(published_trips(to_trips(DataFolder(spark, data_dir).raw())))
+
+
 def sql_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the main delivery to three new SQL tables and read the trips back."""
     store = _new_store(spark)

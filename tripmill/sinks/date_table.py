@@ -12,7 +12,6 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,8 @@ from pyspark.sql.types import StructType
 
 from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
 from tripmill.filesystem import Location
-from tripmill.functions.columns import named, quoted
 from tripmill.operators import merge
-from tripmill.scratch import Scratch
-from tripmill.session import empty_frame, estimated_bytes
+from tripmill.session import cached, empty_frame, estimated_bytes
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -133,42 +130,32 @@ class DateTable:
         """
         if self.date_column not in key:
             raise SchemaError(f"a merge key must include the date column {self.date_column}")
-        with Scratch(self.spark, "upsert") as scratch:
-            update, seen = scratch.keep_measured(
-                merge.one_row_per_key(rows, key),
-                repeated_keys=F.expr("count_if(key_rows > 1)"),
-                **self._date_measures(F.lit(True)),
-            )
-            if seen["repeated_keys"]:
-                raise RepeatedKeyError(
-                    f"{seen['repeated_keys']} values of ({', '.join(key)}) repeat in the update"
-                )
-            update = update.select(*map(quoted, rows.columns))
+        with cached(rows) as update:
+            per_date = dict(merge.repeated_keys(update, key, self.date_column).collect())
+            if repeated := sum(per_date.values()):
+                raise RepeatedKeyError(f"{repeated} keys ({', '.join(key)}) repeat in the update")
             if self.exists():
-                update = merge.upsert(self.read(_dates_of(seen)), update, key)
+                update = merge.upsert(self.read(per_date.keys()), update, key)
             return self.replace_dates(update)
 
     def _write(self, rows: DataFrame, mode: str, keep: Column | None = None) -> Written:
         self.create(rows.schema)
         keep = F.lit(True) if keep is None else keep
+        day = F.col(self.date_column)
         # Observed in the writing stage, whose tasks report once however often they are retried.
         observation = Observation()
         observed = self.layout(rows, self.date_column).observe(
             observation,
             F.count("*").alias("offered"),
             F.count_if(keep).alias("kept"),
-            *named(self._date_measures(keep)),
+            F.count_if(keep & day.isNull()).alias("undated"),
+            F.collect_set(F.when(keep, day)).alias("dates"),
         )
         writer = observed.where(keep).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.date_column).parquet(self.path)
         seen = observation.get
-        return Written(seen["offered"], seen["kept"], _dates_of(seen))
-
-    def _date_measures(self, condition: Column) -> dict[str, Column]:
-        return {
-            "dates": F.collect_set(F.when(condition, F.col(self.date_column))),
-            "undated": F.count_if(condition & F.isnull(self.date_column)),
-        }
+        dates = sorted(seen["dates"]) + ([None] if seen["undated"] else [])
+        return Written(seen["offered"], seen["kept"], dates)
 
     def _partitions(self) -> set[str]:
         return {name for name in self._root.children() if name.startswith(f"{self.date_column}=")}
@@ -181,7 +168,3 @@ class DateTable:
         if self._partitions():
             return self.spark.read.parquet(self._root.literal, mergeSchema=True).schema
         return None
-
-
-def _dates_of(measured: dict[str, Any]) -> list[date | None]:
-    return sorted(measured["dates"]) + ([None] if measured["undated"] else [])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
@@ -9,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.dates import count_per_date, is_among
+from tripmill.dates import is_among
 from tripmill.operators.merge import unseen_trips
 from tripmill.operators.metrics import DERIVED_COLUMNS, add_metrics
 from tripmill.schema import ROUTE, TRIP_TIMES
@@ -21,21 +22,30 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 @dataclass(frozen=True)
 class Arrival:
-    """Trips on their way into the table, repeats allowed, with their number per date."""
+    """Trips on their way into the table, repeats allowed, with the dates and hours they span."""
 
     trips: DataFrame
-    per_date: dict[date, int]
+    per_date: Counter[date]
+    hours: set[int]
 
     @classmethod
     def of(cls, trips: DataFrame) -> Arrival:
         """Count `trips`. They are read again later, so they should be cheap to compute."""
-        return cls(trips, count_per_date(trips))
+        per_date, hours = Counter(), set()
+        for day, hour, count in trips.groupBy("pickup_date", "pickup_hour").count().collect():
+            per_date[day] += count
+            hours.add(hour)
+        return cls(trips, per_date, hours)
 
     @property
     def dates(self) -> list[date]:
         """The dates that have arriving trips."""
         return sorted(self.per_date)
 
+    def in_hours(self, stored: DataFrame) -> DataFrame:
+        """The stored trips of the arrival's hours. For a live feed that skips most of a day."""
+        return stored.where(F.col("pickup_hour").isin(self.hours))
+
 
 def _derive_after_shuffle(trips: DataFrame, date_column: str) -> DataFrame:
     """Derived columns would add two thirds to the shuffle, so they are recomputed behind it."""
@@ -65,9 +75,9 @@ class TripsTable(DateTable):
         keys_so_far = accumulate(arrival.per_date[day] for day in stored_dates)
         fitting = sum(keys <= MAX_BROADCAST_KEYS for keys in keys_so_far)
         sparse, dense = stored_dates[:fitting], stored_dates[fitting:]
-        if not sparse:
-            return self.read(dense)
-        key = F.xxhash64(*TRIP_TIMES, *ROUTE)
-        keys = arrival.trips.where(is_among(sparse)).select(key.alias("_key"))
-        narrowed = self.read(sparse).join(F.broadcast(keys), key == F.col("_key"), "left_semi")
-        return narrowed.union(self.read(dense)) if dense else narrowed
+        stored = self.read(dense)
+        if sparse:
+            key = F.xxhash64(*TRIP_TIMES, *ROUTE)
+            keys = F.broadcast(arrival.trips.where(is_among(sparse)).select(key.alias("_key")))
+            stored = stored.union(self.read(sparse).join(keys, key == F.col("_key"), "left_semi"))
+        return arrival.in_hours(stored)

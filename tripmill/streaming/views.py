@@ -18,7 +18,6 @@ from tripmill.functions.wallclock import date_of
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.operators.time_windows import daily_pickup_runs, join_runs, sliding_demand
 from tripmill.schema import DUPLICATE_KEY, ZONE_HOUR_KEY
-from tripmill.scratch import Scratch
 from tripmill.sinks.date_table import DateTable, one_file_per_date
 from tripmill.streaming.ingest import TripBatch
 
@@ -38,11 +37,9 @@ class ZoneHourView:
         self.table = DateTable(spark, path, one_file_per_date)
 
     def refresh(self, batch: TripBatch) -> None:
-        """Upsert the zone-hours in which the batch has trips."""
-        with Scratch(self.table.spark, "zone-hours") as scratch:
-            changed = scratch.keep(batch.arrival.trips.select(*ZONE_HOUR_KEY).distinct())
-            trips = batch.stored().join(changed, list(ZONE_HOUR_KEY), "left_semi")
-            self.table.upsert(roll_up_zone_hours(trips), ZONE_HOUR_KEY)
+        """Upsert the zone-hours of the dates and hours in which the batch has trips."""
+        trips = batch.arrival.in_hours(batch.stored())
+        self.table.upsert(roll_up_zone_hours(trips), ZONE_HOUR_KEY)
 
     def read(self) -> DataFrame:
         """One row per pickup date, zone and hour."""
