@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, frame
 from tests.compare import values_of
 from tripmill.operators.quantiles import exact_quantiles
-from tripmill.operators.relational import count_copies, expand_copies, null_safe_join
+from tripmill.operators.relational import (
+    broadcast_if_small,
+    count_copies,
+    expand_copies,
+    null_safe_join,
+)
 
 
 def test_null_safe_join_matches_null_nan_and_both_zeros(spark):
@@ -18,6 +23,14 @@ def test_null_safe_join_matches_null_nan_and_both_zeros(spark):
     assert values_of(null_safe_join(left, right, ["key"], "inner"), "tag") == [0, 1, 2]
 
 
+def test_only_small_tables_are_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size, expected in ((1000, True), (10**7, False)):
+        session.range(10**9).join(broadcast_if_small(session.range(size)), "id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == expected
+
+
 def test_many_copies_of_one_row_are_expanded_by_several_tasks(spark):
     counts = [{"id": 1, "copies": 80_001}, {"id": 2, "copies": 1}, {"id": 3, "copies": 0}]
     expanded = expand_copies(frame(spark, counts, {"id": "int", "copies": "bigint"}))
@@ -30,7 +43,8 @@ def test_exact_quantiles_match_sorting(spark):
     groups = {size: [rng.randrange(-5, 9) for _ in range(size)] for size in (1, 2, 3, 10, 40, 101)}
     rows = [{"size": size, "x": x} for size, values in groups.items() for x in [*values, None]]
     percents = {"q25": 25, "q50": 50, "q90": 90}
-    found = exact_quantiles(frame(spark, rows, {"size": "int", "x": "int"}), ["size"], "x", percents)
+    table = frame(spark, rows, {"size": "int", "x": "int"})
+    found = exact_quantiles(table, ["size"], "x", percents)
     assert values_of(found, "value_count", *percents) == [
         (size, *(sorted(values)[math.ceil(size * pct / 100) - 1] for pct in percents.values()))
         for size, values in groups.items()

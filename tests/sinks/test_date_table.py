@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import data_files, values_of
 from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
-from tripmill.sinks.date_table import DateTable, one_file_per_date
+from tripmill.sinks.date_table import FORMAT_SETTING, DateTable, one_file_per_date
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 TYPES = {"pickup_date": "date", "zone": "int", "note": "string"}
@@ -143,3 +143,17 @@ def test_a_table_written_by_plain_spark_is_merged_into(spark, tmp_path):
     table = DateTable(spark, str(tmp_path / "plain"))
     table.upsert(rows(spark, (FIRST, 1, "new")), KEY)
     assert values_of(table.read(), "note") == ["new", "old", "old"]
+
+
+def test_another_data_source_can_hold_the_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(FORMAT_SETTING, "orc")
+    table = DateTable(session, str(tmp_path / "table"))
+    table.upsert(rows(session), KEY)
+    assert table.dates() == []
+    table.append(rows(session, *STORED, (None, 1, "old")))
+    table.upsert(rows(session, (FIRST, 1, "new")).withColumn("extra", F.lit(7)), KEY)
+    assert table.dates() == [FIRST, SECOND, None]
+    found = values_of(table.read([FIRST, None]), "note", "extra")
+    assert found == [("new", 7), ("old", None), ("old", None)]
+    assert all(name.endswith(".orc") for name in table.read().inputFiles())

@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import ColumnOrName, as_column
-from tripmill.functions.numbers import floor_div
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_MINUTE = 60

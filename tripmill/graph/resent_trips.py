@@ -19,7 +19,7 @@ from tripmill.functions.numbers import floor_div
 from tripmill.functions.wallclock import MICROS_PER_SECOND, epoch_micros, epoch_seconds
 from tripmill.graph.components import connected_components
 from tripmill.operators.metrics import drop_repeats
-from tripmill.operators.relational import equal_in, null_safe_join
+from tripmill.operators.relational import broadcast_if_small, equal_in, null_safe_join
 from tripmill.schema import ROUTE, TRIP_TIMES
 from tripmill.scratch import Scratch, materialize
 
@@ -41,13 +41,13 @@ def cluster_resent_trips(trips: DataFrame, tolerance_seconds: int = 60) -> DataF
     with Scratch(trips.sparkSession, "resent-trips") as scratch:
         numbered = _crowded_cells(placed).withColumn("node", F.monotonically_increasing_id())
         cells = scratch.keep(numbered)
+        members = drop_repeats(null_safe_join(placed, broadcast_if_small(cells), _CELL, "inner"))
         members = scratch.keep(
-            drop_repeats(null_safe_join(placed, cells, _CELL, "inner")).select(
-                "node", *RIDE, *TRIP_TIMES, x.alias("offset_x"), y.alias("offset_y")
-            )
+            members.select("node", *RIDE, *TRIP_TIMES, x.alias("offset_x"), y.alias("offset_y"))
         )
-        components = connected_components(_links(_touching(cells), members), scratch)
-        return materialize(_summarize(members.join(components, "node", "left")), "resent-clusters")
+        components = connected_components(_links(scratch.keep(_touching(cells)), members), scratch)
+        labelled = members.join(broadcast_if_small(components), "node", "left")
+        return materialize(_summarize(labelled), "resent-clusters")
 
 
 def _crowded_cells(placed: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _links(pairs: DataFrame, members: DataFrame) -> DataFrame:
     sweep runs within thin slices of `u` and then across them, so its windows stay small however
     many trips two cells hold.
     """
-    sides = pairs.withColumn("node", F.explode(F.array("a", "b")))
+    sides = broadcast_if_small(pairs).withColumn("node", F.explode(F.array("a", "b")))
     points = members.join(sides, "node").selectExpr(
         "a",
         "b",

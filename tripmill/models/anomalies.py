@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.columns import as_rows, quoted
 from tripmill.operators.quantiles import exact_quantiles
+from tripmill.operators.relational import broadcast_if_small
 from tripmill.schema import CHARGE_COLUMNS, ROUTE, TRIP_TIMES
 from tripmill.scratch import materialize
 
@@ -99,7 +100,7 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     spreads; positive means too high. It is 0 without a value or without peers. The trip's
     score is the largest in size, and the reason names that signal and its direction.
     """
-    rows = _with_signals(trips)
+    rows, norms = _with_signals(trips), broadcast_if_small(norms)
     for name in SIGNALS:
         for column in _peer_columns(name):
             norm = norms.toDF(column, f"{column}_median", f"{column}_spread")

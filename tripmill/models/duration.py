@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.wallclock import is_weekend
 from tripmill.operators.metrics import has_ordinary_duration
-from tripmill.operators.relational import null_safe_join
+from tripmill.operators.relational import broadcast_if_small, null_safe_join
 from tripmill.operators.zones import with_route_areas
 from tripmill.schema import ROUTE, TRIP_TIMES
 from tripmill.scratch import Scratch
@@ -82,7 +82,7 @@ def _with_features(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _add_effect(rows: DataFrame, effect: DataFrame) -> DataFrame:
-    joined = null_safe_join(rows, effect, effect.columns[:-1], "left")
+    joined = null_safe_join(rows, broadcast_if_small(effect), effect.columns[:-1], "left")
     return joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
 
 

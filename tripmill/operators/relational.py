@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.columns import ColumnOrName, quoted
 from tripmill.functions.numbers import sum_or_zero
-from tripmill.session import shuffle_partitions
+from tripmill.session import estimated_bytes, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 _COPIES_PER_CHUNK = 10_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small enough.
+
+    The other side of the join then stays where it is, so its hot keys do no harm. A larger
+    table is joined in a shuffle, whose hot keys adaptive execution splits.
+    """
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null equals null. The key columns of the result are the left ones."""
     renamed = {name: f"_right_{position}" for position, name in enumerate(on)}

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.relational import broadcast_if_small
+
 UNKNOWN_BOROUGH = "Unknown"
 
 
 def with_zone(rows: DataFrame, zones: DataFrame, zone_id: str, **attributes: str) -> DataFrame:
     """Add attributes of the zone in column `zone_id`, given as `new_name="lookup column"`.
 
-    They are null for a zone that the lookup does not list. There is no broadcast hint: the
-    planner broadcasts the lookup after checking its file size, and shuffles it otherwise.
+    They are null for a zone that the lookup does not list.
     """
     wanted = [F.col(source).alias(name) for name, source in attributes.items()]
-    lookup = zones.select(F.col("location_id").alias("_zone"), *wanted)
+    lookup = broadcast_if_small(zones).select(F.col("location_id").alias("_zone"), *wanted)
     return rows.join(lookup, F.col(zone_id) == F.col("_zone"), "left").drop("_zone")
 
 

@@ -11,7 +11,7 @@ from tripmill.dates import distinct_dates, is_among
 from tripmill.functions.numbers import sum_skipping_nan
 from tripmill.functions.wallclock import date_of
 from tripmill.operators.merge import compare_trips
-from tripmill.operators.relational import null_safe_join, union_all
+from tripmill.operators.relational import broadcast_if_small, null_safe_join, union_all
 from tripmill.schema import TRIP_IDENTITY
 from tripmill.scratch import Scratch, materialize
 from tripmill.sinks.trips_table import Arrival
@@ -32,7 +32,7 @@ def merge_corrections(warehouse: Warehouse, update: DataFrame, run_date: date) -
     with Scratch(warehouse.spark, "corrections") as scratch:
         arrival = Arrival.of(scratch.keep(update))
         actions = materialize(_merge_actions(table.candidates(arrival), arrival.trips), "actions")
-        replaced = actions.where("merge_action = 'replaced'")
+        replaced = broadcast_if_small(actions).where("merge_action = 'replaced'")
         kept = null_safe_join(table.read(arrival.dates), replaced, _DATED_IDENTITY, "left_anti")
         table.replace_dates(union_all([kept, arrival.trips]))
     warehouse.rebuild_rollups(arrival.dates, run_date)
@@ -60,6 +60,7 @@ def with_merge_actions(trips: DataFrame, actions: DataFrame) -> DataFrame:
     Only the trips of the dates that the merge touched take part in the join.
     """
     touched = is_among(distinct_dates(actions))
+    actions = broadcast_if_small(actions)
     labelled = null_safe_join(trips.where(touched), actions, _DATED_IDENTITY, "left")
     return union_all([labelled, trips.where(~touched)]).fillna({"merge_action": "kept"})
 

@@ -23,7 +23,8 @@ def keep_best_version(trips: DataFrame) -> DataFrame:
     others = [name for name in PUBLISHED_TRIP_COLUMNS if name not in decisive]
     best = F.max(F.struct("total_amount", *others, "fare_amount")).alias("best")
     groups = trips.groupBy(*DUPLICATE_KEY).agg(best, F.count("*").alias("copies"))
-    return groups.drop("fare_amount").select("*", "best.*").select(*PUBLISHED_TRIP_COLUMNS, "copies")
+    unpacked = groups.drop("fare_amount").select("*", "best.*")
+    return unpacked.select(*PUBLISHED_TRIP_COLUMNS, "copies")
 
 
 def repair_trips(trips: DataFrame, table_path: str) -> Written:

@@ -14,7 +14,7 @@ from tripmill.functions.columns import added, all_of, any_of, named
 from tripmill.functions.numbers import cents, sum_or_zero, sum_skipping_nan
 from tripmill.operators.metrics import drop_repeats
 from tripmill.operators.quantiles import exact_quantiles
-from tripmill.operators.relational import null_safe_join, side_by_side
+from tripmill.operators.relational import broadcast_if_small, null_safe_join, side_by_side
 from tripmill.schema import CHARGE_COLUMNS, ROUTE, TRIP_IDENTITY, TRIP_TIMES, ZONE_RANGE
 from tripmill.scratch import materialize
 
@@ -61,7 +61,8 @@ def find_fare_outliers(
     quartiles = exact_quantiles(
         drop_repeats(trips).withColumns(grid), peers, "fare_cents", {"q1_cents": 25, "q3_cents": 75}
     )
-    quartiles = materialize(quartiles.where(F.col("value_count") >= min_peers), "fare-quartiles")
+    quartiles = quartiles.where(F.col("value_count") >= min_peers)
+    quartiles = broadcast_if_small(materialize(quartiles, "fare-quartiles"))
 
     fare, q1, q3 = F.col("fare_cents"), F.col("q1_cents"), F.col("q3_cents")
     reach = F.greatest(q3 - q1, F.lit(min_spread_cents)) * spreads
@@ -105,7 +106,7 @@ def match_reversals(records: DataFrame, trips: DataFrame) -> DataFrame:
     fare = F.col("fare_amount")
     reversals = records.where(fare < 0).groupBy(*key).agg(F.count("*").alias("reversal_rows"))
     reversals = materialize(reversals.withColumn("fare_amount", -fare), "reversals")
-    cancelled = drop_repeats(null_safe_join(trips, reversals, key, "left_semi"))
+    cancelled = drop_repeats(null_safe_join(trips, broadcast_if_small(reversals), key, "left_semi"))
     matches = cancelled.groupBy(*key).agg(
         F.count("*").alias("matched_trips"),
         sum_skipping_nan("total_amount").alias("matched_revenue"),

@@ -15,17 +15,21 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Adaptive execution is what splits hot dates in writes and hot keys in joins. Backfills and
-# streams run the same plans over and over, and more of them than the code cache holds by default.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that are fixed when a session starts. Backfills and streams run the same plans over
+# and over, and more of them than the code cache holds by default.
+_START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Settings that apply unless the application was given others. A task removes the repeats of its
+# input in memory, where records are ten times as large as in Parquet; larger inputs would spill.
+DEFAULT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -33,8 +37,13 @@ def build_session(
     app_name: str = "tripmill", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the library's defaults; the master comes from `spark-submit`."""
-    options = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**_START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in options and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,9 +1,10 @@
-"""A Parquet table partitioned by date, changed one date at a time.
+"""A table partitioned by date, changed one date at a time.
 
 Every change is a single Spark write that reads and rewrites only the dates it touches. Old
 files stay in place until that write commits, so lost executors and failed jobs leave the table
-as it was. The commit itself swaps one date folder after another and is not atomic across
-them; a table takes one writer at a time.
+as it was. With plain Parquet the commit swaps one date folder after another and is not atomic
+across them; `FORMAT_SETTING` can name a transactional format instead. Either way a table takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmill.dates import distinct_dates, is_among
 from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
 from tripmill.filesystem import Location
 from tripmill.operators import merge
 from tripmill.session import cached, empty_frame, estimated_bytes
 
+# Names the Spark data source of the tables. It must support dynamic partition overwrite.
+FORMAT_SETTING = "spark.tripmill.tableFormat"
+
+_PARQUET = "parquet"
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 2 * 2**20
@@ -62,24 +68,22 @@ class Written:
 
 @dataclass(frozen=True)
 class DateTable:
-    """The table at `path`, with one folder per value of `date_column`."""
+    """The table at `path`, with one partition per value of `date_column`."""
 
     spark: SparkSession
     path: str
     layout: Layout = even_files
     date_column: str = "pickup_date"
 
-    @property
-    def _root(self) -> Location:
-        return Location(self.spark, self.path)
-
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return (self._root / _SCHEMA_FILE).exists() or bool(self._partitions())
+        return (self._root / _SCHEMA_FILE).exists() or self._has_data()
 
     def dates(self) -> list[date | None]:
-        """The dates that have a folder. No data is read."""
-        values = sorted(name.partition("=")[2] for name in self._partitions())
+        """The dates that have rows, in order and with the null date last."""
+        if self._format != _PARQUET:
+            return sorted(distinct_dates(self.read(), self.date_column), key=self._folder_name)
+        values = sorted(name.partition("=")[2] for name in self._folder_names())
         return [None if text == _NULL_PARTITION else date.fromisoformat(text) for text in values]
 
     def create(self, columns: StructType) -> None:
@@ -98,18 +102,14 @@ class DateTable:
             (self._root / _SCHEMA_FILE).write_text(StructType([*stored, *added]).json())
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """All rows, or those of `dates`. Other dates' folders are not even listed."""
+        """All rows, or those of `dates`."""
         schema = self._schema()
         if schema is None:
             raise MissingInputError(f"no table at {self.path}")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        if dates is None:
-            return reader.parquet(self._root.literal).to(schema)
-        wanted = {f"{self.date_column}={day or _NULL_PARTITION}" for day in dates}
-        folders = [(self._root / name).literal for name in sorted(wanted & self._partitions())]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return reader.parquet(*folders).to(schema)
+        if self._format == _PARQUET:
+            return self._read_folders(schema, dates).to(schema)
+        rows = self._load().to(schema) if self._has_data() else empty_frame(self.spark, schema)
+        return rows if dates is None else rows.where(is_among(dates, self.date_column))
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows to their dates, creating the table if it is missing."""
@@ -138,6 +138,14 @@ class DateTable:
                 update = merge.upsert(self.read(per_date.keys()), update, key)
             return self.replace_dates(update)
 
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    @property
+    def _format(self) -> str:
+        return self.spark.conf.get(FORMAT_SETTING, _PARQUET)
+
     def _write(self, rows: DataFrame, mode: str, keep: Column | None = None) -> Written:
         self.create(rows.schema)
         keep = F.lit(True) if keep is None else keep
@@ -151,20 +159,36 @@ class DateTable:
             F.count_if(keep & day.isNull()).alias("undated"),
             F.collect_set(F.when(keep, day)).alias("dates"),
         )
-        writer = observed.where(keep).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.date_column).parquet(self.path)
+        options = {"partitionOverwriteMode": "dynamic", "mergeSchema": True}
+        observed.where(keep).write.save(self.path, self._format, mode, self.date_column, **options)
         seen = observation.get
         dates = sorted(seen["dates"]) + ([None] if seen["undated"] else [])
         return Written(seen["offered"], seen["kept"], dates)
 
-    def _partitions(self) -> set[str]:
+    def _read_folders(self, schema: StructType, dates: Collection[date | None] | None) -> DataFrame:
+        """Name the wanted folders, as a filter would prune the others only after listing them."""
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        if dates is None:
+            return reader.parquet(self._root.literal)
+        names = sorted(set(map(self._folder_name, dates)) & self._folder_names()) if dates else []
+        folders = [(self._root / name).literal for name in names]
+        return reader.parquet(*folders) if folders else empty_frame(self.spark, schema)
+
+    def _load(self) -> DataFrame:
+        return self.spark.read.load(self._root.literal, self._format, mergeSchema=True)
+
+    def _folder_name(self, day: date | None) -> str:
+        return f"{self.date_column}={day or _NULL_PARTITION}"
+
+    def _folder_names(self) -> set[str]:
         return {name for name in self._root.children() if name.startswith(f"{self.date_column}=")}
 
+    def _has_data(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self._root.children())
+
     def _schema(self) -> StructType | None:
         """The recorded columns; a table that another tool wrote is inspected instead."""
         recorded = self._root / _SCHEMA_FILE
         if recorded.exists() and (text := recorded.read_text()):
             return StructType.fromJson(json.loads(text))
-        if self._partitions():
-            return self.spark.read.parquet(self._root.literal, mergeSchema=True).schema
-        return None
+        return self._load().schema if self._has_data() else None

@@ -16,6 +16,10 @@ from tripmill.schema import OPTIONAL_RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, SOURCE_
 # How Spark names the pieces of a file that it writes as a folder.
 PART_PREFIX = "part-"
 
+# Write options for raw records. A row group is the least that a task can read, and one of the
+# default size holds more records than a task can free of repeats in memory.
+RAW_WRITE_OPTIONS = {"parquet.block.size": str(32 * 2**20)}
+
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 

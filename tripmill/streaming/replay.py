@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.scratch import Scratch
-from tripmill.sources.raw import stream_raw, with_declared_types
+from tripmill.sources.raw import RAW_WRITE_OPTIONS, stream_raw, with_declared_types
 from tripmill.streaming.ingest import await_all
 
 StreamingJob = Callable[[DataFrame], Sequence[StreamingQuery]]
@@ -28,7 +28,8 @@ def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
         waiting, landing = scratch.location("waiting"), scratch.location("landing")
         landing.make_folder()
         turn = F.pmod(F.monotonically_increasing_id(), batches)
-        raw.withColumn("part", turn).write.partitionBy("part").parquet(waiting.uri)
+        dealt = raw.withColumn("part", turn)
+        dealt.write.options(**RAW_WRITE_OPTIONS).partitionBy("part").parquet(waiting.uri)
         for part in range(batches):
             files, landed = waiting / f"part={part}", landing / str(part)
             if files.exists():
