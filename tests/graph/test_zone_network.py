@@ -92,7 +92,7 @@ def modularity(weights, labels):
     labels = np.array(labels, dtype=object)
     shares = weights / weights.sum()
     members = [labels == label for label in set(labels)]
-    return sum(shares[np.ix_(inside, inside)].sum() - shares[inside].sum() ** 2 for inside in members)
+    return sum(shares[np.ix_(own, own)].sum() - shares[own].sum() ** 2 for own in members)
 
 
 @pytest.mark.parametrize("tables", TABLES)

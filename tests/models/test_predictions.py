@@ -62,7 +62,8 @@ def scored_trips(spark, data_dir, model):
     found, predicted = rows_of(model(spark, data_dir)), MODELS[model][1]
     own_columns = [name for name in found[0] if name != predicted]
     sides = found, used_trips(data_dir, model, ">=")
-    assert_same_rows(*([{name: row[name] for name in own_columns} for row in side] for side in sides))
+    narrowed = ([{name: row[name] for name in own_columns} for row in side] for side in sides)
+    assert_same_rows(*narrowed)
     assert all(math.isfinite(row[predicted]) and row[predicted] >= 0 for row in found)
     return pd.DataFrame(found)
 

@@ -25,7 +25,8 @@ def daily_pickups(zone, hour, days=91, per_day=1):
 
 def commuter_records(days=91):
     """A morning zone, a night zone, a zone without trips and one that is not listed."""
-    records = daily_pickups(1, 8, days, 6) + daily_pickups(2, 2, days, 3) + daily_pickups(99, 5, days)
+    records = daily_pickups(1, 8, days, 6) + daily_pickups(2, 2, days, 3)
+    records += daily_pickups(99, 5, days)
     return [*records, *records[:30], record(datetime(2001, 1, 1), pu=1), record(pu=None)]
 
 
@@ -93,7 +94,9 @@ def test_zone_clusters_are_a_k_means_optimum(spark, request, tables):
     assert list(found.peak_hour) == list(counts.idxmax(axis=1))
 
     means = profiles.groupby(found.cluster_id).mean()
-    distances = pd.DataFrame({c: ((profiles - mean) ** 2).sum(axis=1) for c, mean in means.iterrows()})
+    distances = pd.DataFrame(
+        {cluster: ((profiles - mean) ** 2).sum(axis=1) for cluster, mean in means.iterrows()}
+    )
     own = [distances.at[zone, cluster] for zone, cluster in found.cluster_id.items()]
     assert list(means.index) == sorted(found.cluster_id.drop_duplicates().index)
     assert len(means) == 4

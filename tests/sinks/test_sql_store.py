@@ -58,6 +58,21 @@ def test_a_load_id_is_appended_once_per_table(spark, store):
     assert (store.read("a").count(), store.read("b").count()) == (3, 1)
 
 
+def test_a_dropped_table_takes_its_load_again(spark, store):
+    store.append(rows(spark, (FIRST, 1.0)), "trips", "first")
+    store._commit("DROP TABLE trips")
+    store.append(rows(spark, (FIRST, 1.0)), "trips", "first")
+    assert store.read("trips").count() == 1
+
+
+def test_writes_keep_to_the_connection_limit(spark, store):
+    tracker = spark.sparkContext.statusTracker()
+    store.append(spark.range(0, 500, 1, 50).withColumn("pickup_date", F.lit(FIRST)), "trips")
+    [writing_stage] = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(writing_stage).numTasks == 20
+    assert store.read("trips").count() == 500
+
+
 def test_overwrite_keeps_the_table_and_forgets_its_loads(spark, store):
     store.append(rows(spark, (FIRST, 1.0)), "trips", "first")
     before = table_ids(store)

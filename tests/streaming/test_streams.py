@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import DAY, NAN, ZONES, frame, later, record, trips_of, write_table, zone_rows
 from tests.compare import assert_same_rows, rows_of, values_of
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
+from tripmill.operators.time_windows import sliding_demand
 from tripmill.schema import RAW_TYPES
 from tripmill.sinks.trips_table import TripsTable
 from tripmill.sources.raw import stream_raw
@@ -118,6 +119,18 @@ def test_windows_across_midnight_count_both_days(spark, tmp_path, arrive, minute
     ]
 
 
+def test_hours_that_a_batch_does_not_touch_are_carried_over(spark, tmp_path, table):
+    zones = frame(spark, [], ZONES)
+    demand = SlidingDemandView(spark, str(tmp_path / "demand"), zones)
+    periods = BusyPeriodsView(spark, str(tmp_path / "periods"))
+    records = [record(later(minutes=minute)) for minute in range(0, 360, 10)]
+    late = records[15:16]
+    for batch_id, batch in enumerate([records[:15] + records[16:], late]):
+        ingest_batch(frame(spark, batch), batch_id, table, [demand, periods])
+    assert_same_rows(demand.read(), sliding_demand(trips_of(spark, records), zones))
+    assert values_of(periods.read(), "first_pickup", "trip_count") == [(later(), len(records))]
+
+
 def test_a_clock_at_the_end_of_the_calendar_still_gets_its_windows(spark, tmp_path, table):
     demand = SlidingDemandView(spark, str(tmp_path / "demand"), frame(spark, [], ZONES))
     ingest_batch(frame(spark, [record(datetime(9999, 12, 31, 12))]), 0, table, [demand])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.numbers import floor_div
 from tripmill.functions.wallclock import SECONDS_PER_MINUTE, epoch_seconds, from_epoch_seconds
 from tripmill.operators.zones import with_borough
+from tripmill.schema import ZONE_HOUR_KEY
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
@@ -47,19 +48,18 @@ def sliding_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def daily_pickup_runs(trips: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
-    """Per zone and date: the runs of pickups with no longer wait than the gap, cut at midnight.
+def hourly_pickup_runs(trips: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Per zone: the runs of pickups with no longer wait than the gap, cut at each full hour.
 
     A slot is as long as the gap, so all its pickups belong to one run.
     """
-    key = ["pu_location_id", "pickup_date"]
-    slots = trips.groupBy(*key, _pickup_slot(max_gap_minutes)).agg(
+    slots = trips.groupBy(*ZONE_HOUR_KEY, _pickup_slot(max_gap_minutes)).agg(
         F.min("pickup_datetime").alias("first_pickup"),
         F.max("pickup_datetime").alias("last_pickup"),
         F.count("*").alias("trip_count"),
         F.sum("passenger_count").alias("total_passengers"),
     )
-    return join_runs(slots, key, max_gap_minutes)
+    return join_runs(slots, ZONE_HOUR_KEY, max_gap_minutes)
 
 
 def join_runs(

@@ -130,6 +130,8 @@ class SqlStore:
             return
         ledger, load, target = self._name(_LEDGER_TABLE), _text(load_id), _text(table)
         self._create_ledger()
+        if not self.exists(table):
+            self._commit(self._forget_loads(table))
         with self._connect() as connection:
             entry = f"SELECT 1 FROM {ledger} WHERE load_id = {load} AND table_name = {target}"
             if _query(connection, entry):
@@ -141,8 +143,7 @@ class SqlStore:
         """Make `rows` the whole content of a table, keeping its definition, indexes and grants."""
         statements = [f"TRUNCATE TABLE {self._name(table)}"]
         if self.exists(_LEDGER_TABLE):
-            ledger = self._name(_LEDGER_TABLE)
-            statements.append(f"DELETE FROM {ledger} WHERE table_name = {_text(table)}")
+            statements.append(self._forget_loads(table))
         self._publish(rows, table, statements)
 
     def replace_dates(self, rows: DataFrame, table: str, dates: Collection[date | None]) -> None:
@@ -175,10 +176,13 @@ class SqlStore:
         raise PublishError(f"{table} did not receive the rows sent in {_STAGING_ATTEMPTS} attempts")
 
     def _stage(self, rows: DataFrame, staging: str) -> int:
-        """Write `rows` over a bounded number of connections and return how many they are."""
-        writers = min(self.max_connections, self.spark.sparkContext.defaultParallelism)
+        """Write `rows` over a bounded number of connections and return how many they are.
+
+        The store sets the pace, so the rows are not shuffled to the writers but read by them.
+        """
         observation = Observation()
-        self._save(rows.repartition(writers).observe(observation, F.count("*").alias("n")), staging)
+        counted = rows.coalesce(self.max_connections).observe(observation, F.count("*").alias("n"))
+        self._save(counted, staging)
         return observation.get["n"]
 
     def _save(self, rows: DataFrame, table: str) -> None:
@@ -203,6 +207,10 @@ class SqlStore:
                 " table_name VARCHAR(200) NOT NULL, PRIMARY KEY (load_id, table_name))"
             )
 
+    def _forget_loads(self, table: str) -> str:
+        """The statement that clears the ledger for a table whose rows are gone."""
+        return f"DELETE FROM {self._name(_LEDGER_TABLE)} WHERE table_name = {_text(table)}"
+
     def _date_ranges(self, table: str, period: Period | None) -> list[str]:
         """Conditions that cut a table into parts of about equal size.
 

@@ -2,7 +2,7 @@
 
 A record may come again, or for the first time, months late, so no watermark could ever release
 it from a state store. The trips table is the state instead: each batch is compared with the
-stored trips of its own dates only. The same comparison makes a replayed batch harmless.
+stored trips of its own dates and hours only. The same comparison makes a replayed batch harmless.
 """
 
 from __future__ import annotations

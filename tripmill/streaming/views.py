@@ -1,7 +1,8 @@
 """Tables that the streaming ingest keeps current.
 
-Each view recomputes, from the trips table, the part that a batch touched, rather than adding
-the batch to running totals. Late rows and replays are then ordinary cases.
+Each view recomputes, from the trips table, the hours or dates that a batch touched and carries
+the rest over, rather than adding the batch to running totals. Late rows and replays are then
+ordinary cases.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.dates import is_among
-from tripmill.functions.wallclock import date_of
+from tripmill.functions.wallclock import HOURS_PER_DAY, date_of
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
-from tripmill.operators.time_windows import daily_pickup_runs, join_runs, sliding_demand
+from tripmill.operators.time_windows import hourly_pickup_runs, join_runs, sliding_demand
 from tripmill.schema import DUPLICATE_KEY, ZONE_HOUR_KEY
 from tripmill.sinks.date_table import DateTable, one_file_per_date
 from tripmill.streaming.ingest import TripBatch
@@ -24,12 +25,28 @@ from tripmill.streaming.ingest import TripBatch
 logger = logging.getLogger(__name__)
 
 
-def _with_neighbours(dates: Collection[date], days: int) -> set[date]:
-    """The dates and those `days` later, as far as the calendar goes."""
-    shifted = (day.toordinal() + days for day in dates)
+def _with_adjacent_dates(dates: Collection[date], step: int) -> set[date]:
+    """The dates and those `step` later, as far as the calendar goes."""
+    shifted = (day.toordinal() + step for day in dates)
     return {*dates, *(date.fromordinal(n) for n in shifted if 1 <= n <= date.max.toordinal())}
 
 
+def _with_adjacent_hours(hours: Collection[int], step: int) -> set[int]:
+    """The hours of the day and those `step` later."""
+    return {*hours, *((hour + step) % HOURS_PER_DAY for hour in hours)}
+
+
+def _replace_hours(
+    table: DateTable, rows: DataFrame, time: str, dates: Collection[date], hours: set[int]
+) -> None:
+    """Where the column `time` lies in `dates` and `hours`, make the table hold `rows` instead."""
+    table.create(rows.schema)
+    in_hours = F.hour(time).isin(hours)
+    carried = table.read(dates if len(hours) < HOURS_PER_DAY else []).where(~in_hours)
+    recomputed = rows.where(is_among(dates, table.date_column) & in_hours)
+    table.replace_dates(carried.unionByName(recomputed))
+
+
 class ZoneHourView:
     """The zone-hour rollup of all trips seen so far."""
 
@@ -111,12 +128,14 @@ class SlidingDemandView:
         self._zones = zones
 
     def refresh(self, batch: TripBatch) -> None:
-        """Recompute the windows that start on the batch's dates or reach into them."""
-        window_dates = _with_neighbours(batch.dates, -1)
-        trips = batch.table.read(_with_neighbours(window_dates, 1))
+        """Recompute the windows that start in the batch's hours or reach into them."""
+        dates = _with_adjacent_dates(batch.dates, -1)
+        hours = _with_adjacent_hours(batch.arrival.hours, -1)
+        covered = F.col("pickup_hour").isin(_with_adjacent_hours(hours, 1))
+        trips = batch.table.read(_with_adjacent_dates(dates, 1)).where(covered)
         windows = sliding_demand(trips, self._zones)
         dated = windows.withColumn("window_date", date_of("window_start"))
-        self.table.replace_dates(dated.where(is_among(window_dates, "window_date")))
+        _replace_hours(self.table, dated, "window_start", dates, hours)
 
     def read(self) -> DataFrame:
         """One row per window and borough with pickups."""
@@ -127,8 +146,8 @@ class BusyPeriodsView:
     """Unbroken runs of pickups in each zone.
 
     The table carries every run from batch to batch, also those still too short to report,
-    since a late trip can extend any of them or join two. Runs are stored cut at midnight, so a
-    batch rewrites only its own dates; reading joins them up again.
+    since a late trip can extend any of them or join two. Runs are stored cut at the full hour,
+    so a batch recomputes only its own hours; reading joins them up again.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_trips: int = 3) -> None:
@@ -136,8 +155,9 @@ class BusyPeriodsView:
         self._min_trips = min_trips
 
     def refresh(self, batch: TripBatch) -> None:
-        """Recompute the runs of the batch's dates."""
-        self.table.replace_dates(daily_pickup_runs(batch.stored()))
+        """Recompute the runs of the batch's hours."""
+        runs = hourly_pickup_runs(batch.arrival.in_hours(batch.stored()))
+        _replace_hours(self.table, runs, "first_pickup", batch.dates, batch.arrival.hours)
 
     def read(self) -> DataFrame:
         """One row per period with enough trips, each zone's latest one included."""
