@@ -131,3 +131,8 @@ def test_repair_keeps_the_highest_total_and_then_the_highest_other_values(spark)
     repaired = keep_best_version(frame(spark, [*others, best, best], STORED_TRIPS))
     assert_same_rows(repaired, [{**best, "copies": 5}])
     assert_same_rows(keep_best_version(repaired), [{**best, "copies": 1}])
+
+
+def test_repair_keeps_the_columns_that_only_file_tables_have(spark):
+    trips = trips_of(spark, [record(tolls_amount=toll) for toll in (1.0, 2.0)])
+    assert values_of(keep_best_version(trips), "tolls_amount", "copies") == [(2.0, 2)]

@@ -1,5 +1,6 @@
 """Writes to the SQL store are whole or absent, and never doubled."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -38,6 +39,16 @@ def test_address_and_credentials_come_from_the_settings(spark):
     assert "made-up" not in repr(store)
 
 
+def test_login_class_and_prefix_reach_the_store(spark, store):
+    # The login is made up for the test; the embedded store accepts any.
+    login = {"user": "loader", "password": "made-up"}
+    jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    own = replace(store, jdbc_class=jdbc_class, table_prefix="loader.cab_", **login)
+    own.append(rows(spark, (FIRST, 1.0)), "trips", "first")
+    assert own.read("trips").count() == 1
+    assert sorted(table_ids(store)) == ["CAB_LOAD_LEDGER", "CAB_TRIPS"]
+
+
 def test_a_missing_table_is_told_from_an_unreachable_store(spark, store, tmp_path):
     with pytest.raises(MissingInputError):
         store.read("trips")

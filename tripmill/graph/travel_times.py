@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.frames import literal_frame
 from tripmill.operators.metrics import duration_seconds
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.schema import AIRPORT_ZONES, ROUTE
 from tripmill.scratch import Scratch, materialize
-from tripmill.session import literal_frame
 
 _MIN_LEG_SECONDS = 60
 

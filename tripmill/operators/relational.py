@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripmill.frames import estimated_bytes
 from tripmill.functions.columns import ColumnOrName, quoted
 from tripmill.functions.numbers import sum_or_zero
-from tripmill.session import estimated_bytes, shuffle_partitions
+from tripmill.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 

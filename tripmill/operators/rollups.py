@@ -17,10 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.frames import cached
 from tripmill.functions.columns import ColumnOrName
 from tripmill.functions.numbers import floor_div
 from tripmill.schema import DAILY_KEY, ZONE_HOUR_KEY
-from tripmill.session import cached
 
 _AVERAGED = (
     "trip_distance",

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.columns import quoted
 from tripmill.schema import DUPLICATE_KEY, PUBLISHED_TRIP_COLUMNS
 from tripmill.sinks.date_table import DateTable, Written
 from tripmill.sinks.warehouse import Warehouse
@@ -19,12 +20,13 @@ def keep_best_version(trips: DataFrame) -> DataFrame:
     so the choice never depends on row order. A maximum is combined within each task, which a
     ranking window would not be. The fare rides along because grouping turns -0.0 into 0.0.
     """
-    decisive = ("total_amount", *DUPLICATE_KEY)
-    others = [name for name in PUBLISHED_TRIP_COLUMNS if name not in decisive]
+    further = trips.drop(*PUBLISHED_TRIP_COLUMNS, "copies").columns
+    columns = [*PUBLISHED_TRIP_COLUMNS, *map(quoted, further)]
+    others = [name for name in columns if name not in ("total_amount", *DUPLICATE_KEY)]
     best = F.max(F.struct("total_amount", *others, "fare_amount")).alias("best")
     groups = trips.groupBy(*DUPLICATE_KEY).agg(best, F.count("*").alias("copies"))
     unpacked = groups.drop("fare_amount").select("*", "best.*")
-    return unpacked.select(*PUBLISHED_TRIP_COLUMNS, "copies")
+    return unpacked.select(*columns, "copies")
 
 
 def repair_trips(trips: DataFrame, table_path: str) -> Written:

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.frames import literal_frame
 from tripmill.functions.numbers import sum_or_zero
 from tripmill.functions.paths import DATED_PATH_PIECES, LANDING_PREFIX, path_pieces, path_run_date
 from tripmill.operators.relational import side_by_side, union_all
-from tripmill.session import literal_frame
 from tripmill.sources.tables import LoadedTables
 
 RAW_CONTAINER = "raw"

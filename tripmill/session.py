@@ -1,17 +1,13 @@
-"""Spark sessions, and small helpers for running work on them."""
+"""Build Spark sessions, and run actions on them side by side."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -71,23 +67,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of `rows`, which starts from the sizes of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. What a lost executor held is recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -96,16 +75,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame without rows, which the planner knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def literal_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """Turn a few report rows into a DataFrame without starting Python workers."""
-    text = json.dumps(list(rows), default=str)
-    return spark.range(0, 1, 1, 1).select(
-        F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>"))
-    )

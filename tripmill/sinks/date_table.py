@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from tripmill.dates import distinct_dates, is_among
 from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
 from tripmill.filesystem import Location
+from tripmill.frames import cached, empty_frame, estimated_bytes
 from tripmill.operators import merge
-from tripmill.session import cached, empty_frame, estimated_bytes
 
 # Names the Spark data source of the tables. It must support dynamic partition overwrite.
 FORMAT_SETTING = "spark.tripmill.tableFormat"

@@ -11,13 +11,11 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import pairwise
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from tripmill.errors import ConfigurationError, MissingInputError, PublishError
 from tripmill.filesystem import Location
 from tripmill.functions.numbers import finite_or_null
 from tripmill.session import runs_in_one_process
+from tripmill.sinks.jdbc import Connection, connect, date_literal, quoted_column, text_literal
 
 logger = logging.getLogger(__name__)
 
@@ -39,14 +38,8 @@ _LEDGER_TABLE = "load_ledger"
 _STAGING_ATTEMPTS = 3
 _MIN_ROWS_PER_READER = 100_000
 
-# Settings of the embedded database for bulk loads: large pages, and writers that take turns
-# instead of each holding a lock on every row it has inserted.
-_DERBY_SETTINGS = {
-    "derby.storage.pageSize": "32768",
-    "derby.storage.logBufferSize": "1048576",
-    "derby.storage.rowLocking": "false",
-    "derby.locks.waitTimeout": "3600",
-}
+# Larger pages and log buffers than the embedded database's own, for bulk loads.
+_DERBY_SETTINGS = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
 
 
 @dataclass(frozen=True)
@@ -102,14 +95,7 @@ class SqlStore:
     def exists(self, table: str) -> bool:
         """Whether the store can query a table of that name. An unreachable store is an error."""
         with self._connect() as connection:
-            try:
-                _query(connection, f"SELECT 1 FROM {self._name(table)} WHERE 1 = 0")
-            except Py4JJavaError as error:
-                # SQLSTATE classes 42 and S0: the statement names an object that is not there.
-                if (error.java_exception.getSQLState() or "").startswith(("42", "S0")):
-                    return False
-                raise
-        return True
+            return connection.has_table(self._name(table))
 
     def read(self, table: str, period: Period | None = None) -> DataFrame:
         """A table, or its rows of `period`, fetched in date ranges of about equal size."""
@@ -128,13 +114,13 @@ class SqlStore:
         if load_id is None:
             self._publish(rows, table, [])
             return
-        ledger, load, target = self._name(_LEDGER_TABLE), _text(load_id), _text(table)
+        ledger, load, target = self._name(_LEDGER_TABLE), text_literal(load_id), text_literal(table)
         self._create_ledger()
         if not self.exists(table):
             self._commit(self._forget_loads(table))
         with self._connect() as connection:
             entry = f"SELECT 1 FROM {ledger} WHERE load_id = {load} AND table_name = {target}"
-            if _query(connection, entry):
+            if connection.query(entry):
                 logger.info("load %s is already in %s; not appending it again", load_id, table)
                 return
         self._publish(rows, table, [f"INSERT INTO {ledger} VALUES ({load}, {target})"])
@@ -151,7 +137,7 @@ class SqlStore:
         column = self._quote(_DATE_COLUMN)
         conditions = [f"{column} IS NULL"] if None in dates else []
         if known := sorted(day for day in dates if day):
-            conditions.append(f"{column} IN ({', '.join(map(_date, known))})")
+            conditions.append(f"{column} IN ({', '.join(map(date_literal, known))})")
         deletes = [f"DELETE FROM {self._name(table)} WHERE {where}" for where in conditions]
         self._publish(rows, table, deletes)
 
@@ -167,8 +153,8 @@ class SqlStore:
                 move = f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM "
                 with self._connect() as connection:
                     for statement in preparation:
-                        _execute(connection, statement)
-                    received = _execute(connection, move + self._name(staging))
+                        connection.execute(statement)
+                    received = connection.execute(move + self._name(staging))
                     if received == sent:
                         connection.commit()
                         return
@@ -209,7 +195,7 @@ class SqlStore:
 
     def _forget_loads(self, table: str) -> str:
         """The statement that clears the ledger for a table whose rows are gone."""
-        return f"DELETE FROM {self._name(_LEDGER_TABLE)} WHERE table_name = {_text(table)}"
+        return f"DELETE FROM {self._name(_LEDGER_TABLE)} WHERE table_name = {text_literal(table)}"
 
     def _date_ranges(self, table: str, period: Period | None) -> list[str]:
         """Conditions that cut a table into parts of about equal size.
@@ -220,15 +206,14 @@ class SqlStore:
         column = self._quote(_DATE_COLUMN)
         scope = "1 = 1"
         if period:
-            scope = f"{column} BETWEEN {_date(period.first)} AND {_date(period.last)}"
+            scope = f"{column} BETWEEN {date_literal(period.first)} AND {date_literal(period.last)}"
         with self._connect() as connection:
-            per_date = _query(
-                connection,
+            per_date = connection.query(
                 f"SELECT {column}, COUNT(*) FROM {self._name(table)}"
-                f" WHERE {scope} AND {column} IS NOT NULL GROUP BY {column} ORDER BY {column}",
+                f" WHERE {scope} AND {column} IS NOT NULL GROUP BY {column} ORDER BY {column}"
             )
         counts = [(date.fromisoformat(day[:10]), int(count)) for day, count in per_date]
-        cuts = [_date(day) for day in _range_starts(counts, self.max_connections)]
+        cuts = [date_literal(day) for day in _range_starts(counts, self.max_connections)]
         if not cuts:
             return [scope]
         ranges = [
@@ -238,25 +223,12 @@ class SqlStore:
         ]
         return [f"{scope} AND ({condition})" for condition in ranges]
 
-    @contextmanager
-    def _connect(self) -> Iterator[JavaObject]:
-        """A connection whose uncommitted work is rolled back at the end of the block."""
-        jvm = self.spark._jvm
-        if self.jdbc_class:
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(
-                self.jdbc_class
-            )
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, self.user, self.password)
-        connection.setAutoCommit(False)
-        try:
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
+    def _connect(self) -> AbstractContextManager[Connection]:
+        return connect(self.spark, self.url, self._login())
 
     def _commit(self, statement: str) -> None:
         with self._connect() as connection:
-            _execute(connection, statement)
+            connection.execute(statement)
             connection.commit()
 
     def _login(self) -> dict[str, str]:
@@ -267,8 +239,7 @@ class SqlStore:
         return self.table_prefix + table
 
     def _quote(self, column: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return quoted_column(self.spark, self.url, column)
 
 
 def storable(rows: DataFrame) -> DataFrame:
@@ -287,26 +258,3 @@ def _range_starts(counts: Sequence[tuple[date, int]], max_ranges: int) -> list[d
             filled = 0
         filled += count
     return starts
-
-
-def _execute(connection: JavaObject, statement: str) -> int:
-    return connection.createStatement().executeLargeUpdate(statement)
-
-
-def _query(connection: JavaObject, statement: str) -> list[list[str]]:
-    """The rows of a small result, with every value as text."""
-    result = connection.createStatement().executeQuery(statement)
-    positions = range(1, result.getMetaData().getColumnCount() + 1)
-    rows = []
-    while result.next():
-        rows.append([result.getString(position) for position in positions])
-    return rows
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
-
-
-def _date(day: date) -> str:
-    """A date literal in JDBC's escape syntax, which every store understands."""
-    return f"{{d '{day.isoformat()}'}}"

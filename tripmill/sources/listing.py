@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.filesystem import Location
+from tripmill.frames import empty_frame
 from tripmill.operators.relational import union_all
-from tripmill.session import literal_frame
 
 LISTING_SCHEMA = (
     "object_name string, container_name string, size_bytes bigint, modified_at timestamp_ntz"
@@ -22,7 +22,7 @@ def list_objects(spark: SparkSession, containers: Mapping[str, str]) -> DataFram
     A missing folder lists nothing. Spark's file index does not show empty files, nor those
     whose names start with `_` or `.`; use the store's own inventory where these matter.
     """
-    listings = [literal_frame(spark, [], LISTING_SCHEMA)]
+    listings = [empty_frame(spark, LISTING_SCHEMA)]
     for name, folder in containers.items():
         root = Location(spark, folder)
         if not root.exists():

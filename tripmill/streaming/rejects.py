@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.dates import distinct_dates
 from tripmill.filesystem import Location
+from tripmill.frames import cached
 from tripmill.functions.columns import any_of
 from tripmill.functions.wallclock import date_of
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, is_valid, rule_failures
@@ -15,7 +16,6 @@ from tripmill.operators.normalize import normalize
 from tripmill.operators.relational import null_safe_join, union_all
 from tripmill.operators.triage import failed_rule_names
 from tripmill.schema import SOURCE_FILE
-from tripmill.session import cached
 from tripmill.sinks.date_table import DateTable, one_file_per_date
 from tripmill.streaming.ingest import start_query
 
