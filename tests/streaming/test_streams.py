@@ -156,3 +156,15 @@ def test_the_reject_monitor_counts_and_quarantines_across_restarts(spark, tmp_pa
         "pickup_present,time_order",
         "time_order",
     ]
+
+
+def test_the_reject_monitor_keeps_little_state_in_a_wide_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    write_table(tmp_path / "landing" / "a.parquet", [record()])
+    monitor = RejectMonitor(session, str(tmp_path / "monitor"))
+    queries = monitor.start(stream_raw(session, str(tmp_path / "landing")))
+    await_all(queries)
+    states = [state for query in queries for state in query.lastProgress.stateOperators]
+    assert [(state.numShufflePartitions, state.numRowsTotal) for state in states] == [(8, 1)]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,8 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "tripmill", settings: Mapping[str, str] | None = None
@@ -49,7 +52,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.shuffle.partitions": str(cores),
+        _SHUFFLE_SETTING: str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
@@ -64,7 +67,18 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_SETTING))
+
+
+@contextmanager
+def narrow_shuffles(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the session's shuffle width within a block. A stream started there keeps the limit."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_SETTING, min(before, at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_SETTING, before)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

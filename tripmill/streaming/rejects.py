@@ -16,6 +16,7 @@ from tripmill.operators.normalize import normalize
 from tripmill.operators.relational import null_safe_join, union_all
 from tripmill.operators.triage import failed_rule_names
 from tripmill.schema import SOURCE_FILE
+from tripmill.session import narrow_shuffles
 from tripmill.sinks.date_table import DateTable, one_file_per_date
 from tripmill.streaming.ingest import start_query
 
@@ -30,6 +31,9 @@ _RULE_GROUPS = {
 }
 _KEY = (SOURCE_FILE, "pickup_date")
 
+# Every state partition writes a checkpoint file per batch, and this state is small.
+_STATE_PARTITIONS = 8
+
 
 def count_rejects(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per file and pickup date of normalized records, batch or stream: the invalid ones by kind."""
@@ -69,10 +73,11 @@ class RejectMonitor:
             "quarantine": rejected.writeStream.format("parquet").options(path=self._quarantine.uri),
             "reject_counts": counts.writeStream.outputMode("update").foreachBatch(self._store),
         }
-        return [
-            start_query(writer, (self._root / "_checkpoints" / name).uri, interval)
-            for name, writer in writers.items()
-        ]
+        with narrow_shuffles(raw_stream.sparkSession, _STATE_PARTITIONS):
+            return [
+                start_query(writer, (self._root / "_checkpoints" / name).uri, interval)
+                for name, writer in writers.items()
+            ]
 
     def counts(self) -> DataFrame:
         """One row per file and pickup date seen so far."""
