@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.dates import distinct_dates
 from tripmill.filesystem import Location
-from tripmill.frames import cached
 from tripmill.functions.columns import any_of
 from tripmill.functions.wallclock import date_of
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, is_valid, rule_failures
@@ -16,6 +15,7 @@ from tripmill.operators.normalize import normalize
 from tripmill.operators.relational import null_safe_join, union_all
 from tripmill.operators.triage import failed_rule_names
 from tripmill.schema import SOURCE_FILE
+from tripmill.scratch import Scratch
 from tripmill.session import narrow_shuffles
 from tripmill.sinks.date_table import DateTable, one_file_per_date
 from tripmill.streaming.ingest import start_query
@@ -90,7 +90,9 @@ class RejectMonitor:
     def _store(self, changed: DataFrame, _batch_id: int) -> None:
         """Upsert the totals that a batch changed. Rows without a date are a key of their own."""
         self._counts.create(changed.schema)
-        with cached(changed):
+        # Written out first, as each use of the batch would update the state store again.
+        with Scratch(self._spark, "reject-counts") as scratch:
+            changed = scratch.keep(changed)
             stored = self._counts.read(distinct_dates(changed))
             unchanged = null_safe_join(stored, changed, _KEY, "left_anti")
             self._counts.replace_dates(union_all([unchanged, changed]))
