@@ -58,6 +58,12 @@ def test_replacing_a_date_leaves_other_files_untouched(spark, table):
     assert data_files(f"{table.path}/pickup_date={SECOND}") == other_files
 
 
+def test_dates_from_any_broken_clock_are_reported_as_written(spark, table):
+    days = [date.min, date(1582, 10, 10), date.max]
+    assert table.append(rows(spark, *((day, 1, "new") for day in days))).dates == days
+    assert values_of(table.read(days), "pickup_date") == days
+
+
 def test_a_date_whose_rows_are_all_held_back_is_not_replaced(spark, table):
     written = table.replace_dates(rows(spark, (FIRST, 9, "new")), keep=F.col("zone") < 9)
     assert (written.offered_rows, written.rows, written.dates) == (1, 0, [])

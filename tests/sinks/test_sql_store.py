@@ -100,6 +100,13 @@ def test_replacing_dates_leaves_the_others(spark, store):
     assert values_of(store.read("trips"), *TYPES) == [(FIRST, 1.0), (SECOND, 2.0)]
 
 
+def test_years_of_dates_can_be_replaced_at_once(spark, store):
+    days = Period(date(2015, 1, 1), FIRST).dates()
+    for amount in (1.0, 2.0):
+        store.replace_dates(rows(spark, *((day, amount) for day in days)), "trips", days)
+    assert values_of(store.read("trips"), "amount") == [2.0] * len(days)
+
+
 def test_a_failing_job_changes_nothing_and_leaves_no_staging_table(spark, store):
     store.append(rows(spark, (FIRST, 1.0)), "trips")
     failing = rows(spark, (FIRST, 2.0), (FIRST, 0.0)).withColumn("amount", 1 / F.col("amount"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tripmill.errors import InvalidDateError
 from tripmill.functions.wallclock import DAYS_PER_WEEK
 
+EPOCH = date(1970, 1, 1)
+
 _ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
@@ -54,7 +56,7 @@ class Period:
     @property
     def start_second(self) -> int:
         """The period's first midnight, in wall-clock seconds since 1970."""
-        return int((self.first - date(1970, 1, 1)).total_seconds())
+        return int((self.first - EPOCH).total_seconds())
 
     def dates(self) -> list[date]:
         """The dates of the period, in order."""

@@ -1,9 +1 @@
-SELECT pickup_datetime, dropoff_datetime, vendor_id, passenger_count, trip_distance,
-    pu_location_id, do_location_id, payment_type, fare_amount,
-    if(isfinite(tip_amount), tip_amount, NULL) AS tip_amount,
-    if(isfinite(total_amount), total_amount, NULL) AS total_amount,
-    trip_duration_minutes, speed_mph,
-    if(isfinite(fare_per_mile), fare_per_mile, NULL) AS fare_per_mile,
-    if(isfinite(tip_pct), tip_pct, NULL) AS tip_pct,
-    is_airport_trip, pickup_hour, pickup_date
-FROM trips
+SELECT * FROM published_trips

@@ -12,13 +12,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.dates import distinct_dates, is_among
+from tripmill.dates import EPOCH, distinct_dates, is_among
 from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
 from tripmill.filesystem import Location
 from tripmill.frames import cached, empty_frame, estimated_bytes
@@ -151,19 +151,20 @@ class DateTable:
         keep = F.lit(True) if keep is None else keep
         day = F.col(self.date_column)
         # Observed in the writing stage, whose tasks report once however often they are retried.
+        # Dates travel as day numbers, since an observation would shift some very old ones.
         observation = Observation()
         observed = self.layout(rows, self.date_column).observe(
             observation,
             F.count("*").alias("offered"),
             F.count_if(keep).alias("kept"),
             F.count_if(keep & day.isNull()).alias("undated"),
-            F.collect_set(F.when(keep, day)).alias("dates"),
+            F.collect_set(F.when(keep, F.unix_date(day))).alias("days"),
         )
         options = {"partitionOverwriteMode": "dynamic", "mergeSchema": True}
         observed.where(keep).write.save(self.path, self._format, mode, self.date_column, **options)
         seen = observation.get
-        dates = sorted(seen["dates"]) + ([None] if seen["undated"] else [])
-        return Written(seen["offered"], seen["kept"], dates)
+        dates = [EPOCH + timedelta(days=number) for number in sorted(seen["days"])]
+        return Written(seen["offered"], seen["kept"], dates + ([None] if seen["undated"] else []))
 
     def _read_folders(self, schema: StructType, dates: Collection[date | None] | None) -> DataFrame:
         """Name the wanted folders, as a filter would prune the others only after listing them."""

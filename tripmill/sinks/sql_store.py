@@ -37,6 +37,7 @@ _RUN_STAMP_COLUMNS = ("report_date", "metric_date")
 _LEDGER_TABLE = "load_ledger"
 _STAGING_ATTEMPTS = 3
 _MIN_ROWS_PER_READER = 100_000
+_MAX_LIST_LENGTH = 1000
 
 # Larger pages and log buffers than the embedded database's own, for bulk loads.
 _DERBY_SETTINGS = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
@@ -136,8 +137,10 @@ class SqlStore:
         """Make `rows` the whole content of the pickup dates `dates`; other dates stay."""
         column = self._quote(_DATE_COLUMN)
         conditions = [f"{column} IS NULL"] if None in dates else []
-        if known := sorted(day for day in dates if day):
-            conditions.append(f"{column} IN ({', '.join(map(date_literal, known))})")
+        literals = [date_literal(day) for day in sorted(filter(None, dates))]
+        for start in range(0, len(literals), _MAX_LIST_LENGTH):
+            listed = ", ".join(literals[start : start + _MAX_LIST_LENGTH])
+            conditions.append(f"{column} IN ({listed})")
         deletes = [f"DELETE FROM {self._name(table)} WHERE {where}" for where in conditions]
         self._publish(rows, table, deletes)
 
