@@ -16,6 +16,9 @@ LANDING_DAY = "01"
 # Pieces of a dated path before the file name: prefix, year, month, day.
 DATED_PATH_PIECES = 4
 
+# How Spark names the pieces of a file that it writes as a folder.
+PART_PREFIX = "part-"
+
 
 def _strict_date(text: Column) -> Column:
     """The date written as `YYYY/MM/DD` in ASCII digits from year 1 on, else null."""
@@ -49,3 +52,14 @@ def path_pieces(path: ColumnOrName) -> Column:
 def path_run_date(path: ColumnOrName) -> Column:
     """The date that a path's second to fourth pieces name; null if they name none."""
     return _strict_date(F.array_join(F.slice(path_pieces(path), 2, 3), "/"))
+
+
+def delivered_name(uri: ColumnOrName) -> Column:
+    """The name of the file at a URI, or of its folder if that file is only a part.
+
+    Spark reports URIs percent-encoded, but with `+` standing for itself.
+    """
+    file = F.substring_index(uri, "/", -1)
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    name = F.when(file.startswith(PART_PREFIX), folder).otherwise(file)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

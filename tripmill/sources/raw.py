@@ -6,15 +6,16 @@ from collections import Counter
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError, SchemaError
 from tripmill.functions.columns import quoted
+from tripmill.functions.paths import delivered_name
 from tripmill.schema import OPTIONAL_RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, SOURCE_FILE
 
-# How Spark names the pieces of a file that it writes as a folder.
-PART_PREFIX = "part-"
+# The hidden column in which Spark gives each row the URI of its file.
+FILE_URI = "_metadata.file_path"
 
 # Write options for raw records. A row group is the least that a task can read, and one of the
 # default size holds more records than a task can free of repeats in memory.
@@ -86,7 +87,7 @@ def has_source_file(rows: DataFrame) -> bool:
 def read_with_file_names(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery as it is. Rows without a `source_file` column get their file's name."""
     rows = read_parquet(spark, path, merge_schemas=True)
-    return rows if has_source_file(rows) else rows.withColumn(SOURCE_FILE, _own_file_name())
+    return rows if has_source_file(rows) else rows.withColumn(SOURCE_FILE, delivered_name(FILE_URI))
 
 
 def stream_raw(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -95,15 +96,4 @@ def stream_raw(spark: SparkSession, folder: str, files_per_batch: int | None = N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(folder, recursiveFileLookup=True)
-    return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, _own_file_name()))
-
-
-def _own_file_name() -> Column:
-    """The name of a row's file, or of its folder if that file is only a part.
-
-    Spark reports paths percent-encoded, but with `+` standing for itself.
-    """
-    file = F.col("_metadata.file_name")
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = F.when(file.startswith(PART_PREFIX), folder).otherwise(file)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, delivered_name(FILE_URI)))
