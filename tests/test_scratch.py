@@ -36,6 +36,17 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session).uri == shared_folder(session).uri
+    assert [str(folder) for folder in tmp_path.iterdir()] == chosen[1:]
+
+
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
