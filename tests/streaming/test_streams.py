@@ -1,6 +1,8 @@
 """Streaming jobs with late rows, repeats across batches, failures and restarts."""
 
+import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -168,3 +170,23 @@ def test_the_reject_monitor_keeps_little_state_in_a_wide_session(spark, tmp_path
     states = [state for query in queries for state in query.lastProgress.stateOperators]
     assert [(state.numShufflePartitions, state.numRowsTotal) for state in states] == [(8, 1)]
     assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
+def test_the_split_into_batches_does_not_matter(spark, tmp_path):
+    rng = random.Random(5)
+    pickups = sorted(MIDNIGHT + timedelta(minutes=rng.randrange(-300, 300)) for _ in range(200))
+    records = [record(at, pu=rng.choice([7, 161]), tip_amount=rng.random()) for at in pickups]
+    pieces = [records[start : start + 45] for start in (120, 0, 160, 80, 40)]
+
+    def final_tables(name, batches):
+        table = TripsTable(spark, str(tmp_path / name / "trips"))
+        demand = partial(SlidingDemandView, zones=frame(spark, [], ZONES))
+        kinds = (ZoneHourView, DailyView, DuplicateAlerts, BusyPeriodsView, demand)
+        views = [kind(spark, str(tmp_path / name / str(n))) for n, kind in enumerate(kinds)]
+        for batch_id, batch in enumerate(batches):
+            ingest_batch(frame(spark, batch), batch_id, table, views)
+        return [rows_of(view.read()) for view in (table, *views)]
+
+    for found, expected in zip(final_tables("pieces", pieces), final_tables("whole", [records])):
+        assert expected
+        assert_same_rows(found, expected)
