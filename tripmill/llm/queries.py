@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.llm.embedding_dedup import embedding_groups
 from tripmill.llm.language_id import fit_profiles, identify_languages
+from tripmill.llm.mixing import fit_domains, plan_mixture
 from tripmill.llm.near_dedup import near_duplicate_groups
 from tripmill.llm.quality import fit_quality, score_quality
+from tripmill.llm.secret_scan import DETECTORS, scan_secrets
+from tripmill.llm.sentence_pieces import read_model, sample_segmentations
 from tripmill.llm.suffix_tree import fit_suffix_tree, score_texts
+from tripmill.llm.toxicity import fit_toxicity, score_toxicity
 from tripmill.sources.tables import DataFolder
 
+# The share of a mixture's tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: two-word shingles, 80 % in common."""
@@ -22,6 +30,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(documents, shingle_words=2).drop("n_rows")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from three quarters of the labels."""
+    folder = DataFolder(spark, data_dir)
+    documents, held_out = folder.table("documents"), _in_fold(2, folds=4)
+    labels = folder.table("labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    return _marked(score_toxicity(documents, fit_toxicity(documents, labels)), held_out)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different SentencePiece segmentations of each document, checked by decoding them."""
+    return sample_segmentations(DataFolder(spark, data_dir).table("documents"), read_model())
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from four fifths of the documents."""
     documents = DataFolder(spark, data_dir).table("documents")
@@ -30,6 +51,18 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(found, held_out)
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to take each document for a corpus of the same size with the target shares."""
+    documents = DataFolder(spark, data_dir).table("documents")
+    classifier = fit_domains(documents, documents.selectExpr("doc_id", "lang AS label"))
+    return plan_mixture(documents, classifier, LANGUAGE_WEIGHTS).rows
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, at a cosine of 0.95."""
+    return embedding_groups(DataFolder(spark, data_dir).table("embeddings"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree grown from four fifths of them."""
     documents = DataFolder(spark, data_dir).table("documents")
@@ -41,6 +74,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(scores.select(*columns), held_out)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a checksum of its plain secrets, and the spans of all secrets."""
+    scanned = scan_secrets(DataFolder(spark, data_dir).table("documents"))
+    plain = F.filter("findings", lambda found: found["layers"] == "")
+
+    def count_of(kind: str) -> Column:
+        own = F.filter(plain, lambda found: found["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(count_of(detector.kind) for detector in DETECTORS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        "complete",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from three quarters of the labels."""
     folder = DataFolder(spark, data_dir)
