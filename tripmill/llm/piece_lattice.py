@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -55,7 +56,7 @@ class PieceTable:
         _, ends, data = self.texts.take(known).buffers()
         ends = np.frombuffer(ends, np.int64, len(pieces) + 1)[offsets].tolist()
         data = data.to_pybytes() if data else b""
-        return [data[start:end].removeprefix(b" ") for start, end in zip(ends, ends[1:])]
+        return [data[start:end].removeprefix(b" ") for start, end in pairwise(ends)]
 
     def _build_trie(self, texts: dict[int, bytes]) -> None:
         """`steps[256 * state + byte]` is the next state, or 0; `endings[state]` a piece, or -1."""
@@ -107,14 +108,11 @@ class Lattice:
         self._entries = layers[lengths - 1] + np.argsort(order)[kinds]
 
         self._match_pieces(table, data, bounds[examples[order] + 1][spans] - left, left)
-        sources = owners_of(self.first)
         self.sizes = table.sizes.take(self.pieces)
-        rest = left[sources] - self.sizes
-        self.targets = np.where(rest > 0, layers[rest - 1] + spans[sources], -1)
-        self._weigh(alpha * table.log_probs.take(self.pieces), sources, layers.tolist())
+        self._weigh((alpha * table.log_probs).take(self.pieces), layers)
 
-    def roll_out(self, seeds: np.ndarray) -> np.ndarray:
-        """Draw one segmentation per text: for each byte, the edge that starts there, or -1.
+    def roll_out(self, seeds: np.ndarray) -> list[np.ndarray]:
+        """Draw the edges of one segmentation per text, for all spans at once.
 
         The draw depends on a text and its seed only, and not on the rest of the block.
         """
@@ -124,17 +122,19 @@ class Lattice:
         taken = np.full(self._offsets[-1], -1, np.int32)
         while len(nodes):
             noise = mix(noise + GOLDEN)
-            draws, edges = uniform(noise), self.first[nodes]
-            moving = np.flatnonzero(draws >= self._cumulative[edges])
+            draws, edges = uniform(noise), self.first.take(nodes)
+            moving = np.flatnonzero(draws >= self._cumulative.take(edges))
             while len(moving):
-                edges[moving] += 1
-                moving = moving[draws[moving] >= self._cumulative[edges[moving]]]
+                edges[moving] = moved = edges.take(moving) + 1
+                moving = moving.compress(draws.take(moving) >= self._cumulative.take(moved))
             taken[places] = edges
-            nodes = self.targets[edges]
+            nodes = self.targets.take(edges)
             going = np.flatnonzero(nodes >= 0)
-            places = places[going] + self.sizes[edges[going]]
-            nodes, noise = nodes[going], noise[going]
-        return taken
+            places = places.take(going) + self.sizes.take(edges.take(going))
+            nodes, noise = nodes.take(going), noise.take(going)
+        places = np.flatnonzero(taken >= 0)
+        edges, bounds = taken.take(places).astype(np.int64), places.searchsorted(self._offsets)
+        return [edges[start:end] for start, end in pairwise(bounds.tolist())]
 
     def draw_edge(self, node: int, draw: float) -> int:
         """The edge of `node` that a uniform number selects."""
@@ -155,14 +155,14 @@ class Lattice:
         degrees, found = np.zeros(len(places), np.int64), []
         nodes, states, at, ends = np.arange(len(places)), 0, places, places + left
         while len(nodes):
-            states = table.steps[256 * states + data[at]].astype(np.int64)
-            pieces = table.endings[states]
+            states = table.steps.take(256 * states + data.take(at)).astype(np.int64)
+            pieces = table.endings.take(states)
             whole = np.flatnonzero(pieces >= 0)
-            found.append((nodes[whole], pieces[whole]))
+            found.append((nodes.take(whole), pieces.take(whole)))
             degrees[found[-1][0]] += 1
             at = at + 1
             going = np.flatnonzero((states > 0) & (at < ends))
-            nodes, states, at, ends = nodes[going], states[going], at[going], ends[going]
+            nodes, states, at, ends = (column.take(going) for column in (nodes, states, at, ends))
         bare = np.flatnonzero(degrees == 0)
         found.append((bare, table.byte_pieces[data[places[bare]]]))
         self.first = offsets_of(np.maximum(degrees, 1))
@@ -171,18 +171,23 @@ class Lattice:
             slots = free[nodes]
             self.pieces[slots], free[nodes] = pieces, slots + 1
 
-    def _weigh(self, weights: np.ndarray, sources: np.ndarray, layers: list[int]) -> None:
+    def _weigh(self, weights: np.ndarray, layers: np.ndarray) -> None:
         """Sum over all ways to a span's end, and turn edge weights into probabilities."""
-        onward = np.zeros(len(self.first))
-        for low, high in zip(layers, layers[1:]):
-            edges = slice(self.first[low], self.first[high])
-            weights[edges] += onward[self.targets[edges]]
-            longest = weights[self.first[low:high]]
-            nodes = sources[edges] - low
-            shares = np.exp(weights[edges] - longest[nodes])
-            onward[low:high] = longest + np.log(np.bincount(nodes, shares))
-        self.log_probs = weights - onward[sources]
-        self._cumulative = np.exp(self.log_probs)
+        onward, origins = np.zeros(len(self.first)), np.append(-len(self.first), layers)
+        self.targets, self.log_probs = np.empty(len(weights), np.int64), weights
+        self._cumulative = np.empty(len(weights))
+        for left, (low, high) in enumerate(pairwise(layers.tolist()), start=1):
+            first = self.first[low : high + 1]
+            edges, spans = slice(first[0], first[-1]), owners_of(first)
+            self.targets[edges] = np.maximum(origins[left::-1][self.sizes[edges]] + spans, -1)
+            weights[edges] += onward.take(self.targets[edges])
+            longest = weights.take(first[:-1])
+            shares = np.exp(weights[edges] - longest.take(spans))
+            totals = np.bincount(spans, shares)
+            onward[low:high] = longest + np.log(totals)
+            weights[edges] -= onward[low:high].take(spans)
+            self._cumulative[edges] = shares / totals.take(spans)
+        np.minimum(weights, 0, out=weights)
         edges, last = self.first[:-1] + 1, self.first[1:] - 1
         while len(inner := np.flatnonzero(edges < last)):
             edges, last = edges[inner], last[inner]

@@ -14,8 +14,9 @@ import math
 import os
 import random
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -96,113 +97,112 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 def _segment(block: pa.RecordBatch, table: PieceTable, samples: int, alpha: float) -> Columns:
     data, offsets = text_bytes(block["text"], before=b" ")
     lattice, seeds = Lattice(table, data, offsets, alpha), block["seed"].to_numpy().view(np.uint64)
-    rollouts = [lattice.roll_out(mix(seeds + sample)) for sample in range(samples)]
+    rollouts = zip(*(lattice.roll_out(mix(seeds + sample)) for sample in range(samples)))
     drawn = []
-    for row, (start, end) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
-        text = slice(start, end if end - start > 1 else start)
-        search = _Search(lattice, [rollout[text] for rollout in rollouts], int(seeds[row]))
-        drawn += [(row, sample, *found) for sample, found in enumerate(search.top_paths())]
+    for row, (own, seed) in enumerate(zip(rollouts, seeds.tolist())):
+        is_empty = offsets[row + 1] - offsets[row] == 1
+        found = [(own[0][:0], 0.0, 0.0)] if is_empty else _Search(lattice, seed).top_paths(own)
+        drawn += [(row, sample, *path) for sample, path in enumerate(found)]
     rows, numbers, paths, log_probs, log_inclusions = map(list, zip(*drawn))
     sizes = np.array([len(path) for path in paths])
-    pieces, bounds = lattice.pieces[np.concatenate(paths)], offsets_of(sizes)
+    pieces, bounds = lattice.pieces.take(np.concatenate(paths)), offsets_of(sizes)
     originals = (data[offsets[row] + 1 : offsets[row + 1]].tobytes() for row in rows)
     lossless = [a == b for a, b in zip(table.decode(pieces, bounds), originals)]
     ids = block["doc_id"].take(rows)
     return [ids, numbers, list_column(pieces, bounds), sizes, log_probs, log_inclusions, lossless]
 
 
-@dataclass(frozen=True)
-class _Path:
-    """The edges of a segmentation, and the log probability of those from each step on."""
+class _Path(NamedTuple):
+    """The edges of a segmentation, and the negated log probability of its first 0, 1, ... edges."""
 
     edges: np.ndarray
-    onward: np.ndarray
+    costs: np.ndarray
 
-    def log_prefix(self, step: int) -> float:
-        """The log probability of all paths that follow this one for `step` edges."""
-        return float(self.onward[0] - self.onward[step])
 
+class _Turn(NamedTuple):
+    """All paths that follow `path` for `step` edges and then take `edge`."""
 
-@dataclass(order=True)
-class _Branch:
-    """Paths that follow `path` for `step` edges and take `edge`, or, if None, leave it anywhere.
+    path: _Path
+    step: int
+    edge: int
 
-    `cost` is the largest perturbed log probability among them, negated.
-    """
 
-    cost: float
-    log_mass: float = field(compare=False)
-    path: _Path = field(compare=False)
-    step: int = field(compare=False)
-    edge: int | None = field(compare=False)
+class _Stretch(NamedTuple):
+    """All paths that leave `path` at one of the steps from `start` up to `stop`."""
+
+    path: _Path
+    start: int
+    stop: int
 
 
 class _Search:
-    """Perturbed A* over one text's lattice, for as many paths as it is given rollouts.
+    """Perturbed A* over one text's lattice.
 
-    The best perturbed path of a branch is distributed like a plain sample from it. The search
-    therefore descends in one go, along a rollout that it has not used yet, and leaves all the
-    turns not taken on the agenda as one branch, which is split only when it comes up.
+    The agenda holds sets of paths, each with the largest perturbed log probability in it: Gumbel
+    noise around the set's mass, truncated at the value of the set that it was split from. The best
+    path of a set is distributed like a plain sample from it. The search therefore descends in one
+    go, along a rollout that it has not used yet, and leaves the turns not taken as one stretch.
     """
 
-    def __init__(self, lattice: Lattice, rollouts: Sequence[np.ndarray], seed: int) -> None:
-        self._lattice, self._rollouts, self._random = lattice, rollouts, random.Random(seed)
-
-    def top_paths(self) -> list[tuple[np.ndarray, float, float]]:
-        """Edges, log probability and log inclusion probability of each path drawn."""
-        paths = [self._complete(np.empty(0, np.int64), self._rollouts[0])]
-        agenda = self._perturbed(self._leaving(paths[0], 0), below=self._gumbel())
-        while agenda and len(paths) < len(self._rollouts):
-            best = heapq.heappop(agenda)
-            if best.edge is None:
-                branches = self._split(best)
-            else:
-                paths.append(self._descend(best, self._rollouts[len(paths)]))
-                branches = self._perturbed(self._leaving(paths[-1], best.step + 1), -best.cost)
-            for branch in branches:
-                heapq.heappush(agenda, branch)
-        cutoff = -agenda[0].cost if agenda else -math.inf
-        return [(p.edges, p.onward[0], _log_inclusion(p.onward[0] - cutoff)) for p in paths]
-
-    def _descend(self, branch: _Branch, rollout: np.ndarray) -> _Path:
-        """A path drawn from a branch that has chosen its edge."""
-        turn = [branch.edge]
-        while (node := self._lattice.targets[turn[-1]]) >= 0:
-            turn.append(self._lattice.draw_edge(node, self._random.random()))
-        return self._complete(np.append(branch.path.edges[: branch.step], turn), rollout)
-
-    def _complete(self, whole_spans: np.ndarray, rollout: np.ndarray) -> _Path:
-        rest = rollout[self._lattice.sizes[whole_spans].sum() :]
-        edges = np.concatenate([whole_spans, rest.compress(rest >= 0)])
-        onward = np.zeros(len(edges) + 1)
-        np.cumsum(self._lattice.log_probs[edges][::-1], out=onward[1:])
-        return _Path(edges, onward[::-1])
-
-    def _leaving(self, path: _Path, step: int) -> list[_Branch]:
-        """The branch of all paths that leave `path` at `step` or later, if there are any."""
-        if path.onward[step] >= 0:
-            return []
-        log_mass = path.log_prefix(step) + math.log(-math.expm1(path.onward[step]))
-        return [_Branch(0.0, log_mass, path, step, None)]
-
-    def _split(self, branch: _Branch) -> list[_Branch]:
-        """Part the turns at a branch's first step from later ones. One part keeps its noise."""
-        path, step, log_probs = branch.path, branch.step, self._lattice.log_probs
-        parts = self._leaving(path, step + 1) + [
-            _Branch(0.0, path.log_prefix(step) + log_probs[edge], path, step, edge)
+    def __init__(self, lattice: Lattice, seed: int) -> None:
+        self._lattice, self._random = lattice, random.Random(seed)
+        self._agenda, self._arrivals = [], count()
+        self._ceiling = self._gumbel()
+
+    def top_paths(self, rollouts: Sequence[np.ndarray]) -> list[tuple[np.ndarray, float, float]]:
+        """Edges, log probability and log inclusion probability of up to one path per rollout."""
+        paths = [self._emit(rollouts[0], 0)]
+        while self._agenda and len(paths) < len(rollouts):
+            cost, _, best = heapq.heappop(self._agenda)
+            self._ceiling = -cost
+            turn = self._split(best) if isinstance(best, _Stretch) else best
+            paths.append(self._emit(self._descend(turn, rollouts[len(paths)]), turn.step + 1))
+        cutoff = -self._agenda[0][0] if self._agenda else -math.inf
+        return [(p.edges, -p.costs[-1], _log_inclusion(-p.costs[-1] - cutoff)) for p in paths]
+
+    def _emit(self, edges: np.ndarray, free_from: int) -> _Path:
+        path = _Path(edges, np.zeros(len(edges) + 1))
+        np.cumsum(-self._lattice.log_probs.take(edges), out=path.costs[1:])
+        self._offer_stretch(_Stretch(path, free_from, len(edges)))
+        return path
+
+    def _descend(self, turn: _Turn, rollout: np.ndarray) -> np.ndarray:
+        """Finish the turn's span by fresh draws, and take the later spans from the rollout."""
+        lattice, ending = self._lattice, [turn.edge]
+        while (node := lattice.targets[ending[-1]]) >= 0:
+            ending.append(lattice.draw_edge(node, self._random.random()))
+        head = np.concatenate([turn.path.edges[: turn.step], ending])
+        covered = lattice.sizes[head].sum()
+        replaced = lattice.sizes[rollout[:covered]].cumsum().searchsorted(covered, "right")
+        return np.concatenate([head, rollout[replaced:]])
+
+    def _split(self, stretch: _Stretch) -> _Turn:
+        """Draw the turn that holds a stretch's best path, and put all the rest on the agenda."""
+        path, start, stop = stretch
+        left_by = self._random.random() * math.expm1(path.costs[start] - path.costs[stop])
+        reached = min(path.costs[start] - math.log1p(left_by), math.nextafter(path.costs[stop], 0))
+        step = int(path.costs.searchsorted(reached, "right")) - 1
+        log_masses = {
+            edge: self._lattice.log_probs[edge] - path.costs[step]
             for edge in self._lattice.siblings(path.edges[step])
-        ]
-        heir = max(parts, key=lambda part: part.log_mass + self._gumbel())
-        self._perturbed(parts, below=-branch.cost)
-        heir.cost = branch.cost
-        return parts
-
-    def _perturbed(self, branches: list[_Branch], below: float) -> list[_Branch]:
-        """Give each branch Gumbel noise around its mass, truncated at `below`."""
-        for branch in branches:
-            free = branch.log_mass + self._gumbel()
-            branch.cost = math.log1p(math.exp(-abs(free - below))) - min(free, below)
-        return branches
+        }
+        best = max(log_masses, key=lambda edge: log_masses[edge] + self._gumbel())
+        del log_masses[best]
+        for edge, log_mass in log_masses.items():
+            self._offer(_Turn(path, step, edge), log_mass)
+        self._offer_stretch(_Stretch(path, start, step))
+        self._offer_stretch(_Stretch(path, step + 1, stop))
+        return _Turn(path, step, best)
+
+    def _offer_stretch(self, stretch: _Stretch) -> None:
+        entering, passing = stretch.path.costs[stretch.start], stretch.path.costs[stretch.stop]
+        if passing > entering:
+            self._offer(stretch, math.log(-math.expm1(entering - passing)) - entering)
+
+    def _offer(self, paths: _Turn | _Stretch, log_mass: float) -> None:
+        free = log_mass + self._gumbel()
+        cost = math.log1p(math.exp(-abs(free - self._ceiling))) - min(free, self._ceiling)
+        heapq.heappush(self._agenda, (cost, next(self._arrivals), paths))
 
     def _gumbel(self) -> float:
         return -math.log(self._random.expovariate(1.0) or math.ulp(0.0))

@@ -29,6 +29,7 @@ from tripmill.scratch import Scratch
 FLAG_SCORE = 0.3
 
 _STEM_BYTES = (4, 5, 6, 7, 8, 10)
+_OPENINGS = 2**16
 
 # Log odds by intercept, weight of all clauses and their density, before any label is seen. With
 # them, one plain insult just flags a document.
@@ -55,7 +56,7 @@ class ToxicityModel:
         """A model from lists of words by class, and from learned terms with their weights."""
         lexicon = {term: (Symbol.INSULT, weight) for term, weight in (insults or {}).items()}
         for symbol, listed in words.items():
-            terms = _as_terms(_letter_runs(pa.array([listed])).hashes())
+            *_, (_, terms) = _terms(_letter_runs(pa.array([listed])))
             lexicon |= dict.fromkeys(terms.tolist(), (symbol, 1.0))
         symbols, weights = map(np.array, zip(*lexicon.values()))
         return cls(pd.Index(list(lexicon)), symbols, weights, grammar.compile(), _CALIBRATION_PRIOR)
@@ -77,7 +78,7 @@ class ToxicityModel:
     def _classify(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The class and weight of each word. Longer stems, and then whole words, prevail."""
         symbols, weights = np.zeros(len(words.starts), np.int8), np.ones(len(words.starts))
-        for places, terms in _terms(words):
+        for places, terms in _terms(words, like=self.terms.to_numpy()):
             entries = self.terms.get_indexer(terms)
             known = np.flatnonzero(entries >= 0)
             symbols[places[known]] = self.symbols[entries[known]]
@@ -234,19 +235,26 @@ def _marks(data: np.ndarray, marks: bytes) -> np.ndarray:
     return np.append(-1, np.flatnonzero(np.logical_or.reduce([data == mark for mark in marks])))
 
 
-def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word numbers and terms for the stems of each length, and last for whole words."""
-    places = everywhere = np.arange(len(words.starts))
-    for size in _STEM_BYTES:
-        places = places[words.lengths[places] >= size]
-        stems = span_hashes(words.data, words.starts[places], np.full(len(places), size))
-        yield places, _as_terms(mix(stems))
-    yield everywhere, _as_terms(words.hashes())
+def _terms(words: Words, like: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers and terms for the stems of each length, and last for whole words.
+
+    A term is a hash with room for a label bit. Its low bits depend only on how the word opens, so
+    that the many words which open `like` no given term are passed over at once.
+    """
+    shortest = np.minimum(words.lengths, _STEM_BYTES[0])
+    openings = span_hashes(words.data, words.starts, shortest).view(np.int64) & (_OPENINGS - 1)
+    wanted = np.arange(len(openings))
+    if like is not None:
+        wanted = np.flatnonzero(np.bincount(like % _OPENINGS, minlength=_OPENINGS)[openings] > 0)
 
+    def terms_of(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return places, (hashes // (4 * _OPENINGS)).view(np.int64) * _OPENINGS + openings[places]
 
-def _as_terms(hashes: np.ndarray) -> np.ndarray:
-    """Hashes short enough to be shifted by one bit, for a label."""
-    return (hashes >> 2).view(np.int64)
+    for size in _STEM_BYTES:
+        places = wanted[words.lengths[wanted] >= size]
+        stems = span_hashes(words.data, words.starts[places], np.full(len(places), size))
+        yield terms_of(places, mix(stems))
+    yield terms_of(wanted, span_hashes(words.data, words.starts[wanted], words.lengths[wanted]))
 
 
 def _term_sets(texts: pa.Array) -> list[np.ndarray]:
