@@ -128,7 +128,7 @@ def plan_mixture(
     members = materialize(_memberships(documents, classifier), "memberships")
     domains = classifier.domains
     supply = _expected_tokens(members, _Rates(1.0, 1.0), len(domains))
-    shares = np.array([weights.get(domain, 0.0) for domain in domains]) * (supply > 0)
+    shares = np.array([weights.get(domain, 0.0) for domain in domains], float) * (supply > 0)
     shares = shares if shares.any() else np.maximum(supply, 1e-9)
     shares /= shares.sum()
     if total_tokens is None:
