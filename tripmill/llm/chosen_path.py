@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import GOLDEN, mix, owners_of, ranges, uniform
+from tripmill.llm.arrays import GOLDEN, mix, owners_of, ranges, run_offsets, uniform
 from tripmill.llm.components import EDGES, merge_labels
-from tripmill.llm.tasks import Columns, join_summary, map_batches, map_groups
+from tripmill.llm.tasks import Columns, in_few_files, join_summary, map_batches, map_groups
 from tripmill.llm.texts import text_bytes
-from tripmill.operators.relational import union_all
+from tripmill.operators.relational import broadcast_if_small, union_all
 from tripmill.scratch import Scratch
 
 TOKENS = 128
@@ -40,13 +40,15 @@ class PathSearch:
 
     A pair whose Jaccard similarity is just `threshold` is found with probability `recall` if its
     nodes are small by level `depth`. More similar pairs, and pairs in less crowded parts of the
-    corpus, are missed far more rarely. A node is small up to `leaf_size` members.
+    corpus, are missed far more rarely. A node is small if at most `leaf_size` members are unlike
+    its first one, and fits into a task up to `task_size` members.
     """
 
     threshold: float = 0.8
     recall: float = 0.999
     depth: int = 8
-    leaf_size: int = 256
+    leaf_size: int = 64
+    task_size: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -93,23 +95,27 @@ def matches(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def candidate_edges(sketches: DataFrame, search: PathSearch, scratch: Scratch) -> DataFrame:
     """Edges (`a`, `b`) that connect, directly or not, the sets that may be similar.
 
-    `sketches` is a stored table of `id` and `tokens`. Large nodes are never gathered: their
-    members meet the node's first member in a join, and branch on unless all of them resemble it.
+    `sketches` is a stored table of `id` and `tokens`. A node that fits into a task is finished
+    there. A crowd, which does not, is never gathered: its members meet its first member in a
+    join, and branch on in another shuffle unless all of them resemble it.
     """
     roots = [F.xxhash64(F.lit(search.seed), F.lit(tree)) for tree in range(search.trees)]
     growing = sketches.select("id", "tokens", F.array(*roots).alias("nodes"))
-    leaves, edges = [], []
-    is_large = F.col("size") > search.leaf_size
+    subtrees, edges = [], []
+    is_crowd = F.col("size") > search.task_size
     while True:
-        members, measured = scratch.keep_measured(
-            _shared_nodes(_descend(growing, search), scratch).join(sketches, "id"),
-            large=F.count_if(is_large),
+        members = _descend(growing, search)
+        nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
+        nodes, measured = scratch.keep_measured(
+            in_few_files(nodes.where("size > 1")), crowds=F.count_if(is_crowd)
         )
-        leaves.append(members.where(~is_large).select("node", "id", "tokens"))
-        if not measured["large"]:
+        members = members.join(broadcast_if_small(nodes), "node").join(sketches, "id")
+        subtrees.append(members.where(~is_crowd).select("node", "id", "tokens"))
+        if not measured["crowds"]:
             break
         crowds, measured = scratch.keep_measured(
-            _meet_pivots(members.where(is_large), sketches, search), far=F.count_if(~F.col("near"))
+            in_few_files(_meet_pivots(members.where(is_crowd), sketches, search)),
+            far=F.count_if(~F.col("near")),
         )
         edges.append(crowds.where("near").selectExpr("id AS a", "pivot AS b"))
         if not measured["far"]:
@@ -117,7 +123,25 @@ def candidate_edges(sketches: DataFrame, search: PathSearch, scratch: Scratch) -
         mixed = crowds.where("NOT near").select("node").distinct()
         growing = join_summary(crowds, mixed, "node", scratch)
         growing = growing.select("id", "tokens", F.array("node").alias("nodes"))
-    return union_all([_compare_leaves(union_all(leaves), search), *edges])
+
+    def finish_subtrees(batch: pa.RecordBatch, _offsets: np.ndarray) -> Columns:
+        ids, first, rows = np.unique(batch["id"].to_numpy(), return_index=True, return_inverse=True)
+        tokens, nodes = token_rows(batch["tokens"])[first], batch["node"].to_numpy().view(np.uint64)
+        a, b = map(np.concatenate, zip(*_similar_rows(nodes, rows, tokens, search)))
+        leaders = ids[merge_labels(np.arange(len(ids)), a, b)]
+        return [ids[ids != leaders], leaders[ids != leaders]]
+
+    return union_all([map_groups(union_all(subtrees), "node", finish_subtrees, EDGES), *edges])
+
+
+def _branch(
+    nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move rows of `tokens` from their nodes to the children that the nodes' hashes select."""
+    children = (1 / threshold + uniform(nodes)).astype(np.int64)
+    rows = np.repeat(rows, children)
+    choices = mix(np.repeat(nodes, children) + ranges(1, children).view(np.uint64) * GOLDEN)
+    return mix(choices ^ tokens[rows, (choices % TOKENS).view(np.int64)]), rows
 
 
 def _descend(members: DataFrame, search: PathSearch) -> DataFrame:
@@ -129,22 +153,12 @@ def _descend(members: DataFrame, search: PathSearch) -> DataFrame:
             nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
             rows = batch["nodes"].value_parent_indices().to_numpy()
             for _ in range(_LEVELS_PER_SHUFFLE):
-                children = (1 / search.threshold + uniform(nodes)).astype(np.int64)
-                rows = np.repeat(rows, children)
-                steps = ranges(1, children).astype(np.uint64) * GOLDEN
-                choices = mix(np.repeat(nodes, children) + steps)
-                nodes = mix(choices ^ tokens[rows, (choices % TOKENS).view(np.int64)])
+                nodes, rows = _branch(nodes, rows, tokens, search.threshold)
             yield [nodes.view(np.int64), batch["id"].to_numpy()[rows]]
 
     return map_batches(members, descend_trees, "node bigint, id bigint")
 
 
-def _shared_nodes(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of nodes that hold several sets, with the `size` and first member `pivot`."""
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
-    return join_summary(members, nodes.where("size > 1"), "node", scratch)
-
-
 def _meet_pivots(members: DataFrame, sketches: DataFrame, search: PathSearch) -> DataFrame:
     """Say of each member whether it is `near` its node's pivot."""
 
@@ -159,21 +173,29 @@ def _meet_pivots(members: DataFrame, sketches: DataFrame, search: PathSearch) ->
     return map_batches(members.join(pivots, "pivot"), compare_with_pivots, schema)
 
 
-def _compare_leaves(members: DataFrame, search: PathSearch) -> DataFrame:
-    """Compare all pairs of each small node, except those joined through its first member."""
+def _similar_rows(
+    nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray, search: PathSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grow sorted nodes level by level until all are small, and yield rows that connect.
 
-    def compare_leaves(batch: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        ids, tokens = batch["id"].to_numpy(), token_rows(batch["tokens"])
-        leaf, rows = owners_of(offsets), np.arange(len(ids))
-        near = matches(tokens, tokens[offsets[leaf]]) >= search.min_matches
-        labels = np.where(near, offsets[leaf], rows)
-        for mixed in np.unique(leaf[~near & (np.diff(offsets) > 2)[leaf]]).tolist():
-            start, end = offsets[mixed : mixed + 2]
-            own, far = tokens[start:end], np.flatnonzero(~near[start:end])
-            a, b = np.nonzero(matches(own[far, None], own) >= search.min_matches)
+    Members that resemble their node's first member are connected through it. In a small node,
+    each of the others is compared with every member.
+    """
+    while len(rows):
+        offsets = run_offsets(nodes)
+        node = owners_of(offsets)
+        pivots = rows[offsets[node]]
+        near = matches(tokens[rows], tokens[pivots]) >= search.min_matches
+        yield rows[near], pivots[near]
+        others = np.bincount(node[~near], minlength=len(offsets) - 1)
+        is_open_leaf = (others > 0) & (others <= search.leaf_size) & (np.diff(offsets) > 2)
+        for leaf in np.flatnonzero(is_open_leaf).tolist():
+            own = slice(offsets[leaf], offsets[leaf + 1])
+            members, far = tokens[rows[own]], np.flatnonzero(~near[own])
+            a, b = np.nonzero(matches(members[far, None], members) >= search.min_matches)
             if len(a) > len(far):
-                labels[start:end] = start + merge_labels(labels[start:end] - start, far[a], b)
-        joined = labels != rows
-        return [ids[joined], ids[labels[joined]]]
-
-    return map_groups(members, "node", compare_leaves, EDGES)
+                yield rows[own], rows[own][merge_labels(np.arange(len(members)), far[a], b)]
+        growing = others[node] > search.leaf_size
+        nodes, rows = _branch(nodes[growing], rows[growing], tokens, search.threshold)
+        order = np.argsort(nodes)
+        nodes, rows = nodes[order], rows[order]

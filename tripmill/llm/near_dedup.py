@@ -34,6 +34,7 @@ from tripmill.llm.tasks import (
     Columns,
     binary_column,
     id_and_text,
+    in_few_files,
     join_summary,
     keep_counted,
     map_groups,
@@ -72,15 +73,13 @@ def near_duplicate_groups(
     texts = id_and_text(documents).dropna(subset="doc_id").withColumnRenamed("doc_id", "id")
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.keep(_sketch(texts, shingle_words))
-        sets = scratch.keep(
-            sketches.where("n_shingles > 0")
-            .groupBy("digest", "n_shingles", "tokens")
-            .agg(F.min("id").alias("id"))
-        )
+        equal_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "tokens")
+        sets = scratch.keep(in_few_files(equal_sets.agg(F.min("id").alias("id"))))
         candidates = candidate_edges(sets.select("id", "tokens"), search, scratch)
         check = _ExactCheck(texts, sets, shingle_words, search, chunk_shingles, scratch)
         components = check.components(smallest_reachable(candidates, scratch))
-        return materialize(_per_document(sketches, sets, components), "near-duplicate-groups")
+        groups = in_few_files(_per_document(sketches, sets, components))
+        return materialize(groups, "near-duplicate-groups")
 
 
 def drop_near_duplicates(
@@ -167,7 +166,7 @@ class _ExactCheck:
         ).join(clusters.toDF("id", "cluster"), "id")
         sizes = weighed.groupBy("cluster").agg(self._chunks(F.lit(True)).alias("chunks"))
         members, measured = self.scratch.keep_measured(
-            join_summary(weighed, sizes, "cluster", self.scratch),
+            in_few_files(join_summary(weighed, sizes, "cluster", self.scratch)),
             cut=F.count_if(F.col("chunks") > 1),
         )
         found = smallest_reachable(self._links(_own_chunks(members), members), self.scratch)

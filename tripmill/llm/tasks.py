@@ -30,6 +30,7 @@ BLOCK_BYTES = 2**19
 _ROW_OVERHEAD_BYTES = 64
 _FILE_BYTES_PER_TASK = 32 * 2**20
 _MAX_TASKS_PER_SHUFFLE_PARTITION = 16
+_SHUFFLE_PARTITIONS_PER_NARROW_FILE = 16
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -77,9 +78,16 @@ def task_count(rows: DataFrame) -> int:
     return min(max(width, by_size), width * _MAX_TASKS_PER_SHUFFLE_PARTITION)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal narrow rows evenly to fewer writers than a shuffle that is sized for whole texts has."""
+    spark = rows.sparkSession
+    files = shuffle_partitions(spark) // _SHUFFLE_PARTITIONS_PER_NARROW_FILE
+    return rows.repartition(max(files, spark.sparkContext.defaultParallelism))
+
+
 def keep_counted(scratch: Scratch, rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write `rows` to the shared folder; return them and their number."""
-    kept, measured = scratch.keep_measured(rows, rows_written=F.count("*"))
+    """Write narrow `rows` to the shared folder; return them and their number."""
+    kept, measured = scratch.keep_measured(in_few_files(rows), rows_written=F.count("*"))
     return kept, measured["rows_written"]
 
 
@@ -89,7 +97,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, scratch: Scratch
     Spark cannot split a skewed join that reuses an aggregate's shuffle, so the aggregate is
     written first. It is then broadcast if it is small, and else joined in a shuffle of its own.
     """
-    return rows.join(broadcast_if_small(scratch.keep(summary)), key)
+    return rows.join(broadcast_if_small(scratch.keep(in_few_files(summary))), key)
 
 
 def text_blocks(
