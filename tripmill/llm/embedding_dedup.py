@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmill.frames import empty_frame, literal_frame
 from tripmill.llm.components import merge_labels, smallest_reachable
-from tripmill.llm.tasks import Columns, map_batches, map_groups
+from tripmill.llm.tasks import Columns, in_few_files, map_batches, map_groups
 from tripmill.operators.relational import union_all
 from tripmill.scratch import Scratch, materialize
 
@@ -54,19 +54,17 @@ def embedding_groups(
         raise ValueError("the threshold must lie in (0, 1]")
     spark = vectors.sparkSession
     with Scratch(spark, "embeddings") as scratch:
-        rows = scratch.keep(_usable_vectors(vectors))
-        different = scratch.keep(
-            rows.dropna(subset="vector")
-            .groupBy("vector")
-            .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        )
+        rows = scratch.keep(in_few_files(_usable_vectors(vectors)))
+        equal = rows.dropna(subset="vector").groupBy("vector")
+        different = equal.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        different = scratch.keep(in_few_files(different))
         found = [empty_frame(spark, _LINKS)]
         for (length,) in different.select(F.size("vector")).distinct().collect():
             alike = different.where(F.size("vector") == length)
             space = _Space(_principal_axes(alike, length), threshold)
             meetings = _meetings(alike, space, max(tile_numbers // length, 1), scratch)
             found.append(map_groups(meetings, "meeting", space.compare_tiles, _LINKS))
-        links = scratch.keep(union_all(found))
+        links = scratch.keep(in_few_files(union_all(found)))
         edges = links.where("id != reaches").select("id", "reaches")
         summary = (
             different.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -83,7 +81,7 @@ def embedding_groups(
             "coalesce(component, vec_id) AS component_id",
             "vec_id = component_id AS kept",
         )
-        return materialize(groups, "embedding-groups")
+        return materialize(in_few_files(groups), "embedding-groups")
 
 
 @dataclass(frozen=True)
