@@ -138,7 +138,7 @@ def plan_mixture(
             total_tokens = available * _USABLE_SHARE
     targets, slack = shares * total_tokens, tolerance * total_tokens
 
-    rates = _Rates(min(total_tokens / max(supply.sum(), 1.0), max_rate), max_rate)
+    rates = _Rates(min(total_tokens / supply.sum() if supply.any() else 1.0, max_rate), max_rate)
     expected = ahead = rates.start * supply
     while np.abs(expected - targets).max() > slack and len(rates.steps) < max_steps:
         step = np.divide(ahead - targets, supply, out=np.zeros(len(domains)), where=supply > 0)
