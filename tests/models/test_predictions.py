@@ -7,10 +7,11 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
-from tests.builders import INF, NAN, record, trips_of
+from tests.builders import INF, NAN, ZONES, frame, record, trips_of
 from tests.compare import assert_same_rows, rows_of, stage_rows, values_of
 from tripmill.models.fare import fit_tariff
 from tripmill.models.queries import fare_model, generous_tip_model, trip_duration_model
+from tripmill.models.tips import fit_tip_model
 
 MARCH = datetime(2024, 3, 1)
 BOROUGHS = {1: "North", 2: "North", 3: "South", 4: "South", 5: None}
@@ -91,6 +92,12 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, request, tables):
     assert scored.probability.max() <= 1
 
 
+def test_every_category_gets_a_weight_however_many_there_are(spark):
+    records = [record(vendorid=vendor, tip_amount=5.0 * (vendor % 2)) for vendor in range(1500)]
+    model = fit_tip_model(trips_of(spark, records), frame(spark, [], ZONES))
+    assert len(model.weights["vendor"]) == 1500
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_awkward_trips_all_get_a_prediction(spark, awkward_dir, model):
     assert not scored_trips(spark, awkward_dir, model).empty

@@ -131,7 +131,8 @@ def _score(name: str) -> str:
 
 
 def find_anomalies(trips: DataFrame) -> DataFrame:
-    """Learn the norms from `trips` and score every one of them."""
+    """Learn the norms from `trips` and score every one of them. They are computed once."""
+    trips = materialize(trips, "trips")
     scored = score_trips(trips, materialize(learn_norms(trips), "trip-norms"))
     return scored.select(
         "vendor_id",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,11 +15,12 @@ from tripmill.operators.metrics import has_ordinary_duration
 from tripmill.schema import ROUTE, TRIP_TIMES
 from tripmill.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 STANDARD_RATE_CODE = 1
 MAX_METERED_MILES = 100
 
 _INPUTS = ("trip_distance", "trip_duration_minutes")
-_REWEIGHTINGS = 4
 
 # Errors beyond this amount weigh in by their size instead of their square.
 _ORDINARY_ERROR = 0.5
@@ -45,11 +47,14 @@ def is_metered() -> Column:
     return (F.col("rate_code_id") == STANDARD_RATE_CODE) & in_range
 
 
-def fit_tariff(trips: DataFrame) -> Tariff | None:
+def fit_tariff(
+    trips: DataFrame, tolerance: float = 0.005, max_reweightings: int = 25
+) -> Tariff | None:
     """Fit the tariff to the metered trips, or return None if there are none.
 
     Least squares is reweighted toward Huber's loss, so that overcharged and free rides do not
     bend the line. Trips enter as weighted cells of a quarter mile, a minute and a unit of fare.
+    The fit ends when no part of the tariff moves by `tolerance`, or else with a warning.
     """
     miles, minutes = map(F.col, _INPUTS)
     cells = (
@@ -66,9 +71,12 @@ def fit_tariff(trips: DataFrame) -> Tariff | None:
         if not measured["cells"]:
             return None
         tariff = _least_squares(cells, F.col("trips"))
-        for _ in range(_REWEIGHTINGS):
+        for _ in range(max_reweightings):
             error = F.greatest(F.abs(F.col("fare_amount") - tariff.fare()), F.lit(_ORDINARY_ERROR))
-            tariff = _least_squares(cells, F.col("trips") / error)
+            before, tariff = tariff, _least_squares(cells, F.col("trips") / error)
+            if all(abs(a - b) < tolerance for a, b in zip(astuple(before), astuple(tariff))):
+                return tariff
+        logger.warning("the tariff still moves after %d reweightings", max_reweightings)
         return tariff
 
 

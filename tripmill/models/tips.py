@@ -32,9 +32,6 @@ _FEATURES = {
     "shared_ride": "passenger_count > 1",
 }
 
-# The model has a weight for at most this many categories, the most widespread ones.
-_MAX_WEIGHTS = 1000
-
 # The ridge penalty weighs as much as this many trips. It fades as data grows, down to a floor
 # that keeps overlapping features from slowing the fit.
 _PRIOR_TRIPS = 100
@@ -80,12 +77,13 @@ def fit_tip_model(trips: DataFrame, zones: DataFrame) -> TipModel | None:
     )
     terms = F.array(*(F.concat(F.lit(f"{feature}="), feature) for feature in _FEATURES))
     with Scratch(trips.sparkSession, "tip-model") as scratch:
-        cells, measured = scratch.keep_measured(cells, trips=F.sum("trips"))
+        cells, measured = scratch.keep_measured(cells, trips=F.sum("trips"), cells=F.count("*"))
         if not measured["trips"]:
             return None
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         cells = cells.withColumn("terms", terms).withMetadata("label", two_classes)
-        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_WEIGHTS)
+        all_terms = min(measured["cells"] * len(_FEATURES), 2**31 - 1)
+        encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=all_terms)
         encoding = encoder.fit(cells)
         penalty = max(_PRIOR_TRIPS / measured["trips"], _MIN_PENALTY)
         regression = LogisticRegression(weightCol="trips", regParam=penalty)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,8 +14,9 @@ from tripmill.functions.wallclock import HOURS_PER_DAY
 from tripmill.scratch import materialize
 from tripmill.session import run_together
 
+logger = logging.getLogger(__name__)
+
 _RESTARTS = 4
-_MAX_ITERATIONS = 1000
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
@@ -37,12 +39,14 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     )
 
 
-def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> DataFrame:
+def cluster_zones(
+    trips: DataFrame, clusters: int = 4, min_trips: int = 20, max_iterations: int = 1000
+) -> DataFrame:
     """Per zone: its cluster, named by its smallest zone, and its distance from their mean."""
     profiles = materialize(hourly_profiles(trips, min_trips), "zone-profiles")
     cluster_hour = Window.partitionBy("cluster", "hour")
     return (
-        _assign(profiles, clusters)
+        _assign(profiles, clusters, max_iterations)
         .select("*", F.posexplode("profile").alias("hour", "share"))
         .withColumn("cluster_id", F.min("pu_location_id").over(cluster_hour))
         .withColumn("deviation", F.col("share") - F.avg("share").over(cluster_hour))
@@ -51,7 +55,7 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20) -> D
     )
 
 
-def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, max_iterations: int) -> DataFrame:
     """Add a `cluster`: the best of several k-means runs, each continued until nothing moves."""
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
@@ -60,7 +64,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
             predictionCol="cluster",
             k=clusters,
             initSteps=clusters,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=max_iterations,
             tol=1e-12,
             seed=seed,
         )
@@ -68,7 +72,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     ]
     points = profiles.withColumn("features", array_to_vector("profile"))
     models = run_together(profiles.sparkSession, [partial(run.fit, points) for run in runs])
-    return min(models, key=_cost).transform(points)
+    best = min(models, key=_cost)
+    if best.summary.numIter >= max_iterations:
+        logger.warning("the clusters still move after %d iterations", max_iterations)
+    return best.transform(points)
 
 
 def _cost(model: KMeansModel) -> tuple[int, float]:
