@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, rows_of, values_of
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.operators.time_windows import sliding_demand
 from tripmill.schema import RAW_TYPES
+from tripmill.sinks import trips_table
 from tripmill.sinks.trips_table import TripsTable
 from tripmill.sources.raw import stream_raw
 from tripmill.streaming.ingest import await_all, ingest_batch, start_ingest
@@ -98,6 +99,19 @@ def test_an_alert_is_raised_by_the_batch_with_the_new_version(spark, tmp_path, a
     assert values_of(alerts.read(), "versions", "min_total", "max_total") == [(3, 25.0, 30.0)]
 
 
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_a_batch_raises_no_alert_for_other_stored_trips(
+    spark, tmp_path, table, monkeypatch, max_keys
+):
+    monkeypatch.setattr(trips_table, "MAX_BROADCAST_KEYS", max_keys)
+    stored = [record(pu=zone, tip_amount=tip) for zone in (7, 161) for tip in (1.0, 2.0)]
+    table.append(trips_of(spark, [*stored, record(pu=8)]))
+    alerts = DuplicateAlerts(spark, str(tmp_path / "alerts"))
+    batch = [record(fare_amount=21.0), record(pu=8, tip_amount=9.0)]
+    ingest_batch(frame(spark, batch), 0, table, [alerts])
+    assert values_of(alerts.read(), "pu_location_id") == [8]
+
+
 def test_a_late_trip_joins_two_periods_across_midnight(spark, tmp_path, arrive):
     periods = BusyPeriodsView(spark, str(tmp_path / "periods"))
     gap = timedelta(minutes=10)

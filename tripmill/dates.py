@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import InvalidDateError
-from tripmill.functions.wallclock import DAYS_PER_WEEK
+from tripmill.functions.wallclock import DAYS_PER_WEEK, HOURS_PER_DAY
 
 EPOCH = date(1970, 1, 1)
 
@@ -83,6 +83,42 @@ class Period:
         return offsets.select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias(column))
 
 
+@dataclass(frozen=True)
+class Hours:
+    """Some hours of the calendar, each as its number since 1970."""
+
+    numbers: frozenset[int]
+
+    @classmethod
+    def of(cls, hours: Iterable[tuple[date, int]]) -> Hours:
+        """From pairs of a date and an hour of that day."""
+        return cls(frozenset((day - EPOCH).days * HOURS_PER_DAY + hour for day, hour in hours))
+
+    @classmethod
+    def of_dates(cls, dates: Iterable[date]) -> Hours:
+        """All hours of some dates."""
+        return cls.of((day, hour) for day in dates for hour in range(HOURS_PER_DAY))
+
+    @property
+    def dates(self) -> list[date]:
+        """The dates of these hours in order, as far as the calendar goes."""
+        days = {EPOCH.toordinal() + number // HOURS_PER_DAY for number in self.numbers}
+        return [date.fromordinal(day) for day in sorted(days) if 1 <= day <= date.max.toordinal()]
+
+    def with_adjacent(self, step: int) -> Hours:
+        """These hours and those `step` hours later."""
+        return Hours(self.numbers | {number + step for number in self.numbers})
+
+    def contains(self, day: str = "pickup_date", hour: str = "pickup_hour") -> Column:
+        """Whether two SQL expressions name one of these hours. The hour alone prunes a scan."""
+        if not self.numbers:
+            return F.lit(False)
+        of_day = ", ".join(map(str, sorted({number % HOURS_PER_DAY for number in self.numbers})))
+        exact = ", ".join(map(str, sorted(self.numbers)))
+        number = f"unix_date({day}) * {HOURS_PER_DAY} + {hour}"
+        return F.expr(f"{hour} IN ({of_day}) AND {number} IN ({exact})")
+
+
 def count_per_date(rows: DataFrame, column: str = "pickup_date") -> dict[date | None, int]:
     """The number of rows on each date. The calendar bounds the result, not the row count."""
     return dict(rows.groupBy(column).count().collect())

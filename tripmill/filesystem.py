@@ -47,6 +47,11 @@ class Location:
         """The URI for Spark's readers, which would otherwise take `*` or `[` for a pattern."""
         return _GLOB_CHARACTER.sub(r"\\\1", self.uri)
 
+    @property
+    def qualified(self) -> str:
+        """The full URI, which is the same however the location was spelled."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self.file_system.exists(self.hadoop_path)
@@ -56,6 +61,11 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def has_folders(self) -> bool:
+        """Whether this is a folder with further folders in it."""
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return any(entry.isDirectory() for entry in entries)
+
     def version(self) -> str:
         """A text that changes when the files matching this location are replaced."""
         matches = self.file_system.globStatus(self.hadoop_path) or []
@@ -83,8 +93,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or rewrite a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or rewrite a small file."""
         stream = self.file_system.create(self.hadoop_path, True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()

@@ -65,15 +65,16 @@ _BITMAP_WORDS = 5
 
 
 class Rollups(NamedTuple):
-    """Both summaries of the same trips."""
+    """Both summaries of the same trips, and the totals per zone and hour that they come from."""
 
     zone_hour: DataFrame
     daily: DataFrame
+    totals: DataFrame
 
 
 def roll_up_zone_hours(trips: DataFrame, run_date: date | None = None) -> DataFrame:
     """One row per pickup date, zone and hour; `report_date` is the run date, if one is given."""
-    return _zone_hour_rows(_zone_hour_totals(trips), run_date)
+    return zone_hour_rows(zone_hour_totals(trips), run_date)
 
 
 def roll_up_days(
@@ -85,14 +86,14 @@ def roll_up_days(
     with `exact_zones` the exact number.
     """
     zone_days = _aggregate(trips, [*DAILY_KEY, "pu_location_id"], _TOTALS)
-    return _daily_rows(zone_days, run_date, exact_zones)
+    return daily_rows(zone_days, run_date, exact_zones)
 
 
 @contextmanager
 def both_rollups(trips: DataFrame, run_date: date | None = None) -> Iterator[Rollups]:
     """Both summaries from one pass over `trips`. Their totals stay cached within the block."""
-    with cached(_zone_hour_totals(trips)) as totals:
-        yield Rollups(_zone_hour_rows(totals, run_date), _daily_rows(totals, run_date))
+    with cached(zone_hour_totals(trips)) as totals:
+        yield Rollups(zone_hour_rows(totals, run_date), daily_rows(totals, run_date), totals)
 
 
 def count_zone_hours(trips: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def count_zone_hours(trips: DataFrame) -> DataFrame:
     return _aggregate(trips, ZONE_HOUR_KEY, {"trip_count": "count(*)"})
 
 
-def _zone_hour_totals(trips: DataFrame) -> DataFrame:
+def zone_hour_totals(trips: DataFrame) -> DataFrame:
     """The totals of each zone-hour, with the exact number of its `destinations`.
 
     `count(DISTINCT ...)` would shuffle one row per destination, which is nearly one per trip.
@@ -117,12 +118,13 @@ def _zone_hour_totals(trips: DataFrame) -> DataFrame:
     return _aggregate(per_bitmap, ZONE_HOUR_KEY, _sums(*_TOTALS, "destinations"))
 
 
-def _zone_hour_rows(totals: DataFrame, run_date: date | None) -> DataFrame:
+def zone_hour_rows(totals: DataFrame, run_date: date | None) -> DataFrame:
+    """The zone-hour summary from its totals."""
     measures = {"trip_count": "trips", **_MEASURES, "unique_destinations": "destinations"}
     return _select(totals, ZONE_HOUR_KEY, measures | _stamp("report_date", run_date))
 
 
-def _daily_rows(totals: DataFrame, run_date: date | None, exact_zones: bool = False) -> DataFrame:
+def daily_rows(totals: DataFrame, run_date: date | None, exact_zones: bool = False) -> DataFrame:
     """The daily summary from any totals that keep date and pickup zone apart."""
     zones = "count(DISTINCT {})" if exact_zones else "approx_count_distinct({}, 0.05)"
     per_day = _aggregate(

@@ -36,6 +36,7 @@ def compact(table: DateTable, small_bytes: int = SMALL_FILE_BYTES) -> Written:
 
     A table takes one writer at a time, so run this between loads or while the stream is down.
     """
+    table.recover()
     files = files_per_date(table, small_bytes)
     scattered = files.where("file_count > 1 AND small_files * 2 > file_count")
-    return table.replace_dates(table.read(distinct_dates(scattered, table.date_column)))
+    return table.rewrite(table.read(distinct_dates(scattered, table.date_column)))

@@ -34,7 +34,7 @@ def merge_corrections(warehouse: Warehouse, update: DataFrame, run_date: date) -
         actions = materialize(_merge_actions(table.candidates(arrival), arrival.trips), "actions")
         replaced = broadcast_if_small(actions).where("merge_action = 'replaced'")
         kept = null_safe_join(table.read(arrival.dates), replaced, _DATED_IDENTITY, "left_anti")
-        table.replace_dates(union_all([kept, arrival.trips]))
+        table.rewrite(union_all([kept, arrival.trips]))
     warehouse.rebuild_rollups(arrival.dates, run_date)
     return actions
 

@@ -39,8 +39,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str, inside: Location | None = None) -> None:
         self.spark = spark
-        name = f"tripmill-{label}-{uuid.uuid4().hex}"
-        self._folder = inside / f"_{name}" if inside else shared_folder(spark) / name
+        self.name = f"{'_' if inside else ''}tripmill-{label}-{uuid.uuid4().hex}"
+        self._folder = (inside or shared_folder(spark)) / self.name
         self._folder.make_folder()
         self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
 
@@ -48,7 +48,15 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder now."""
         self._folder.file_system.delete(self._folder.hadoop_path, True)
+        self.outlive_application()
+
+    def outlive_application(self) -> None:
+        """Keep the folder when the application ends, for a later run to resume from."""
         self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
 
     def location(self, name: str) -> Location:

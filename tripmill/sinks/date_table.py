@@ -2,14 +2,15 @@
 
 Every change is a single Spark write that reads and rewrites only the dates it touches. Old
 files stay in place until that write commits, so lost executors and failed jobs leave the table
-as it was. With plain Parquet the commit swaps one date folder after another and is not atomic
-across them; `FORMAT_SETTING` can name a transactional format instead. Either way a table takes
-one writer at a time.
+as it was. With plain Parquet the commit swaps one date folder after another and is not atomic, so
+rows that exist nowhere else are first written to a second place; see `DateTable.rewrite`.
+`FORMAT_SETTING` can name a transactional format. Either way a table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -19,16 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.dates import EPOCH, distinct_dates, is_among
-from tripmill.errors import MissingInputError, RepeatedKeyError, SchemaError
+from tripmill.errors import ConfigurationError, MissingInputError, RepeatedKeyError, SchemaError
 from tripmill.filesystem import Location
 from tripmill.frames import cached, empty_frame, estimated_bytes
 from tripmill.operators import merge
+from tripmill.scratch import Scratch
+
+logger = logging.getLogger(__name__)
 
 # Names the Spark data source of the tables. It must support dynamic partition overwrite.
 FORMAT_SETTING = "spark.tripmill.tableFormat"
 
 _PARQUET = "parquet"
+_FOLDER_FORMATS = (_PARQUET, "orc")
 _SCHEMA_FILE = "_schema.json"
+_REWRITE_FILE = "_open_rewrite.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 2 * 2**20
 _MAX_SMALL_WRITERS = 366
@@ -80,7 +86,7 @@ class DateTable:
         return (self._root / _SCHEMA_FILE).exists() or self._has_data()
 
     def dates(self) -> list[date | None]:
-        """The dates that have rows, in order and with the null date last."""
+        """The dates that have a partition, in order and with the null date last."""
         if self._format != _PARQUET:
             return sorted(distinct_dates(self.read(), self.date_column), key=self._folder_name)
         values = sorted(name.partition("=")[2] for name in self._folder_names())
@@ -90,7 +96,9 @@ class DateTable:
         """Create the table without rows, or add the columns that it lacks; types cannot change.
 
         The columns are recorded beside the data, so no reader has to open every file for them.
+        Every change starts here, so this also finishes a rewrite that was cut off.
         """
+        self.recover()
         stored = self._schema() or StructType()
         types = {field.name: field.dataType for field in stored}
         incoming = columns.toNullable()
@@ -122,6 +130,34 @@ class DateTable:
         """
         return self._write(rows, "overwrite", keep)
 
+    def rewrite(self, rows: DataFrame, dates: Collection[date | None] = ()) -> Written:
+        """Replace dates by rows that were computed from them; `dates` that get none are emptied.
+
+        The rows are written to a hidden folder and noted down before any stored file goes. If
+        the application dies while they are swapped in, the next change of the table finishes that.
+        """
+        self.create(rows.schema)
+        staging = Scratch(self.spark, "rewrite", inside=self._root)
+        staged = DateTable(self.spark, staging.path("rows"), self.layout, self.date_column)
+        written = staged.append(rows)
+        emptied = [self._folder_name(day) for day in set(dates) - set(written.dates)]
+        if emptied and self._format not in _FOLDER_FORMATS:
+            raise ConfigurationError(f"dates cannot be emptied in the format {self._format}")
+        staging.outlive_application()
+        plan = {"staging": staging.name, "emptied": emptied}
+        (self._root / _REWRITE_FILE).write_text(json.dumps(plan))
+        self._swap_in(**plan)
+        staging.remove()
+        return written
+
+    def recover(self) -> None:
+        """Finish a rewrite that an earlier application began, if there is one."""
+        record = self._root / _REWRITE_FILE
+        if record.exists() and (text := record.read_text()).endswith("}"):
+            plan = json.loads(text)
+            self._swap_in(**plan)
+            logger.warning("finished a rewrite; %s/%s may be deleted", self.path, plan["staging"])
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Written:
         """Replace the stored rows that have the same key and insert the others.
 
@@ -134,9 +170,10 @@ class DateTable:
             per_date = dict(merge.repeated_keys(update, key, self.date_column).collect())
             if repeated := sum(per_date.values()):
                 raise RepeatedKeyError(f"{repeated} keys ({', '.join(key)}) repeat in the update")
-            if self.exists():
-                update = merge.upsert(self.read(per_date.keys()), update, key)
-            return self.replace_dates(update)
+            self.create(update.schema)
+            if per_date.keys().isdisjoint(self.dates()):
+                return self.replace_dates(update)
+            return self.rewrite(merge.upsert(self.read(per_date.keys()), update, key))
 
     @property
     def _root(self) -> Location:
@@ -146,6 +183,20 @@ class DateTable:
     def _format(self) -> str:
         return self.spark.conf.get(FORMAT_SETTING, _PARQUET)
 
+    def _swap_in(self, staging: str, emptied: Sequence[str]) -> None:
+        """Copy staged dates over the stored ones. They are laid out already, so nothing shuffles."""
+        folder = self._root / staging / "rows"
+        rows = DateTable(self.spark, folder.uri, date_column=self.date_column).read()
+        self._save(rows, "overwrite")
+        for name in emptied:
+            nothing = rows.limit(0).write.option("partitionOverwriteMode", "static")
+            nothing.save((self._root / name).uri, self._format, "overwrite", self.date_column)
+        (self._root / _REWRITE_FILE).write_text("")
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        options = {"partitionOverwriteMode": "dynamic", "mergeSchema": True}
+        rows.write.save(self.path, self._format, mode, self.date_column, **options)
+
     def _write(self, rows: DataFrame, mode: str, keep: Column | None = None) -> Written:
         self.create(rows.schema)
         keep = F.lit(True) if keep is None else keep
@@ -160,8 +211,7 @@ class DateTable:
             F.count_if(keep & day.isNull()).alias("undated"),
             F.collect_set(F.when(keep, F.unix_date(day))).alias("days"),
         )
-        options = {"partitionOverwriteMode": "dynamic", "mergeSchema": True}
-        observed.where(keep).write.save(self.path, self._format, mode, self.date_column, **options)
+        self._save(observed.where(keep), mode)
         seen = observation.get
         dates = [EPOCH + timedelta(days=number) for number in sorted(seen["days"])]
         return Written(seen["offered"], seen["kept"], dates + ([None] if seen["undated"] else []))

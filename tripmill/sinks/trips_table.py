@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.dates import is_among
+from tripmill.dates import Hours, is_among
 from tripmill.operators.merge import unseen_trips
 from tripmill.operators.metrics import DERIVED_COLUMNS, add_metrics
 from tripmill.schema import ROUTE, TRIP_TIMES
@@ -26,16 +26,16 @@ class Arrival:
 
     trips: DataFrame
     per_date: Counter[date]
-    hours: set[int]
+    hours: Hours
 
     @classmethod
     def of(cls, trips: DataFrame) -> Arrival:
         """Count `trips`. They are read again later, so they should be cheap to compute."""
-        per_date, hours = Counter(), set()
+        per_date, hours = Counter(), []
         for day, hour, count in trips.groupBy("pickup_date", "pickup_hour").count().collect():
             per_date[day] += count
-            hours.add(hour)
-        return cls(trips, per_date, hours)
+            hours.append((day, hour))
+        return cls(trips, per_date, Hours.of(hours))
 
     @property
     def dates(self) -> list[date]:
@@ -44,7 +44,7 @@ class Arrival:
 
     def in_hours(self, stored: DataFrame) -> DataFrame:
         """The stored trips of the arrival's hours. For a live feed that skips most of a day."""
-        return stored.where(F.col("pickup_hour").isin(self.hours))
+        return stored.where(self.hours.contains())
 
 
 def _derive_after_shuffle(trips: DataFrame, date_column: str) -> DataFrame:

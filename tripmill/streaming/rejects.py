@@ -31,9 +31,6 @@ _RULE_GROUPS = {
 }
 _KEY = (SOURCE_FILE, "pickup_date")
 
-# Every state partition writes a checkpoint file per batch, and this state is small.
-_STATE_PARTITIONS = 8
-
 
 def count_rejects(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per file and pickup date of normalized records, batch or stream: the invalid ones by kind."""
@@ -53,11 +50,19 @@ class RejectMonitor:
     """Two queries on one stream, with their tables and checkpoints in `folder`.
 
     One appends invalid rows to the quarantine through Spark's exactly-once file sink. The other
-    is a streaming aggregation whose state is one row per file and date.
+    is a streaming aggregation whose state is one row per file and date. That is little, and each of
+    its `state_partitions` writes a checkpoint file per batch, so a few are best.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        limits: Limits = DEFAULT_LIMITS,
+        state_partitions: int = 8,
+    ) -> None:
         self._spark = spark
+        self._state_partitions = state_partitions
         self._root = Location(spark, folder)
         self._limits = limits
         self._counts = DateTable(spark, (self._root / "reject_counts").uri, one_file_per_date)
@@ -73,7 +78,7 @@ class RejectMonitor:
             "quarantine": rejected.writeStream.format("parquet").options(path=self._quarantine.uri),
             "reject_counts": counts.writeStream.outputMode("update").foreachBatch(self._store),
         }
-        with narrow_shuffles(raw_stream.sparkSession, _STATE_PARTITIONS):
+        with narrow_shuffles(raw_stream.sparkSession, self._state_partitions):
             return [
                 start_query(writer, (self._root / "_checkpoints" / name).uri, interval)
                 for name, writer in writers.items()
@@ -95,4 +100,4 @@ class RejectMonitor:
             changed = scratch.keep(changed)
             stored = self._counts.read(distinct_dates(changed))
             unchanged = null_safe_join(stored, changed, _KEY, "left_anti")
-            self._counts.replace_dates(union_all([unchanged, changed]))
+            self._counts.rewrite(union_all([unchanged, changed]))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmill.functions.paths import file_run_date
+from tripmill.schema import SOURCE_FILE
 from tripmill.scratch import Scratch
-from tripmill.sources.raw import RAW_WRITE_OPTIONS, stream_raw, with_declared_types
+from tripmill.sources.raw import RAW_WRITE_OPTIONS, has_source_file, stream_raw, with_declared_types
 from tripmill.streaming.ingest import await_all
 
 StreamingJob = Callable[[DataFrame], Sequence[StreamingQuery]]
@@ -18,6 +20,8 @@ StreamingJob = Callable[[DataFrame], Sequence[StreamingQuery]]
 def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
     """Land all rows of `raw` in `batches` parts, running the job to completion after each.
 
+    The months in which the rows were delivered go to the parts in turn.
+
     `start` takes the raw stream and returns the started queries. It is called once per part, so
     the job stops and resumes from its checkpoint in between. The landing folder lasts only for
     this call; give the job a new checkpoint for each replay.
@@ -27,8 +31,7 @@ def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
     with Scratch(spark, "replay") as scratch:
         waiting, landing = scratch.location("waiting"), scratch.location("landing")
         landing.make_folder()
-        turn = F.pmod(F.monotonically_increasing_id(), batches)
-        dealt = raw.withColumn("part", turn)
+        dealt = raw.withColumn("part", F.pmod(_month_of_delivery(raw) - 1, batches))
         dealt.write.options(**RAW_WRITE_OPTIONS).partitionBy("part").parquet(waiting.uri)
         for part in range(batches):
             files, landed = waiting / f"part={part}", landing / str(part)
@@ -37,3 +40,9 @@ def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
             else:
                 raw.limit(0).write.parquet(landed.uri)
             await_all(start(stream_raw(spark, landing.literal)))
+
+
+def _month_of_delivery(raw: DataFrame) -> Column:
+    """The month that a row's file is named for, or without file names that of its pickup."""
+    day = file_run_date(SOURCE_FILE) if has_source_file(raw) else "tpep_pickup_datetime"
+    return F.coalesce(F.month(day), F.lit(1))

@@ -8,55 +8,45 @@ ordinary cases.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.dates import is_among
-from tripmill.functions.wallclock import HOURS_PER_DAY, date_of
-from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
+from tripmill.dates import Hours
+from tripmill.functions.wallclock import date_of
+from tripmill.operators.rollups import daily_rows, roll_up_zone_hours
 from tripmill.operators.time_windows import hourly_pickup_runs, join_runs, sliding_demand
 from tripmill.schema import DUPLICATE_KEY, ZONE_HOUR_KEY
 from tripmill.sinks.date_table import DateTable, one_file_per_date
+from tripmill.sinks.hour_totals import HourTotals
 from tripmill.streaming.ingest import TripBatch
 
 logger = logging.getLogger(__name__)
 
+# Gives the run date of a batch. A view that writes to the tables of a load needs one.
+RunDate = Callable[[], date]
 
-def _with_adjacent_dates(dates: Collection[date], step: int) -> set[date]:
-    """The dates and those `step` later, as far as the calendar goes."""
-    shifted = (day.toordinal() + step for day in dates)
-    return {*dates, *(date.fromordinal(n) for n in shifted if 1 <= n <= date.max.toordinal())}
 
-
-def _with_adjacent_hours(hours: Collection[int], step: int) -> set[int]:
-    """The hours of the day and those `step` later."""
-    return {*hours, *((hour + step) % HOURS_PER_DAY for hour in hours)}
-
-
-def _replace_hours(
-    table: DateTable, rows: DataFrame, time: str, dates: Collection[date], hours: set[int]
-) -> None:
-    """Where the column `time` lies in `dates` and `hours`, make the table hold `rows` instead."""
+def _replace_hours(table: DateTable, rows: DataFrame, time: str, hours: Hours) -> None:
+    """Where the column `time` lies in `hours`, make the table hold `rows` instead."""
     table.create(rows.schema)
-    in_hours = F.hour(time).isin(hours)
-    carried = table.read(dates if len(hours) < HOURS_PER_DAY else []).where(~in_hours)
-    recomputed = rows.where(is_among(dates, table.date_column) & in_hours)
-    table.replace_dates(carried.unionByName(recomputed))
+    in_hours = hours.contains(table.date_column, f"hour({time})")
+    table.rewrite(table.read(hours.dates).where(~in_hours).unionByName(rows.where(in_hours)))
 
 
 class ZoneHourView:
-    """The zone-hour rollup of all trips seen so far."""
+    """The zone-hour rollup of all trips seen so far; with a `run_date`, stamped like a load's."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, run_date: RunDate | None = None) -> None:
         self.table = DateTable(spark, path, one_file_per_date)
+        self._run_date = run_date
 
     def refresh(self, batch: TripBatch) -> None:
         """Upsert the zone-hours of the dates and hours in which the batch has trips."""
-        trips = batch.arrival.in_hours(batch.stored())
-        self.table.upsert(roll_up_zone_hours(trips), ZONE_HOUR_KEY)
+        trips, stamp = batch.arrival.in_hours(batch.stored()), self._run_date and self._run_date()
+        self.table.upsert(roll_up_zone_hours(trips, stamp), ZONE_HOUR_KEY)
 
     def read(self) -> DataFrame:
         """One row per pickup date, zone and hour."""
@@ -64,14 +54,16 @@ class ZoneHourView:
 
 
 class DailyView:
-    """The daily metrics of all trips seen so far."""
+    """The daily metrics of all trips seen so far; with a `run_date`, stamped like a load's."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, run_date: RunDate | None = None) -> None:
         self.table = DateTable(spark, path, one_file_per_date)
+        self._run_date = run_date
 
     def refresh(self, batch: TripBatch) -> None:
-        """Upsert the batch's dates. The date is the whole key, so no stored row need be read."""
-        self.table.replace_dates(roll_up_days(batch.stored()))
+        """Sum the batch's hours anew, and upsert their dates from the totals of all hours."""
+        totals = HourTotals(self.table).refresh(batch.table, batch.arrival.hours)
+        self.table.replace_dates(daily_rows(totals, self._run_date and self._run_date()))
 
     def read(self) -> DataFrame:
         """One row per pickup date."""
@@ -89,7 +81,7 @@ class DuplicateAlerts:
         self.log = DateTable(spark, path)
 
     def refresh(self, batch: TripBatch) -> None:
-        """Raise the alerts that the log does not have yet."""
+        """For the batch's own trips, raise the alerts that the log does not have yet."""
         conflicts = (
             batch.table.candidates(batch.arrival)
             .groupBy("pickup_date", *DUPLICATE_KEY)
@@ -100,6 +92,7 @@ class DuplicateAlerts:
                 F.lit(batch.batch_id).cast("bigint").alias("batch_id"),
             )
             .where(F.col("versions") > 1)
+            .join(batch.arrival.trips, ["pickup_date", *DUPLICATE_KEY], "left_semi")
         )
         self.log.create(conflicts.schema)
         known = self.log.read(batch.dates)
@@ -129,13 +122,12 @@ class SlidingDemandView:
 
     def refresh(self, batch: TripBatch) -> None:
         """Recompute the windows that start in the batch's hours or reach into them."""
-        dates = _with_adjacent_dates(batch.dates, -1)
-        hours = _with_adjacent_hours(batch.arrival.hours, -1)
-        covered = F.col("pickup_hour").isin(_with_adjacent_hours(hours, 1))
-        trips = batch.table.read(_with_adjacent_dates(dates, 1)).where(covered)
+        hours = batch.arrival.hours.with_adjacent(-1)
+        covered = hours.with_adjacent(1)
+        trips = batch.table.read(covered.dates).where(covered.contains())
         windows = sliding_demand(trips, self._zones)
         dated = windows.withColumn("window_date", date_of("window_start"))
-        _replace_hours(self.table, dated, "window_start", dates, hours)
+        _replace_hours(self.table, dated, "window_start", hours)
 
     def read(self) -> DataFrame:
         """One row per window and borough with pickups."""
@@ -157,7 +149,7 @@ class BusyPeriodsView:
     def refresh(self, batch: TripBatch) -> None:
         """Recompute the runs of the batch's hours."""
         runs = hourly_pickup_runs(batch.arrival.in_hours(batch.stored()))
-        _replace_hours(self.table, runs, "first_pickup", batch.dates, batch.arrival.hours)
+        _replace_hours(self.table, runs, "first_pickup", batch.arrival.hours)
 
     def read(self) -> DataFrame:
         """One row per period with enough trips, each zone's latest one included."""
