@@ -20,9 +20,11 @@ from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.plans.backfill import dates_gained, run_backfill
 from tripmill.plans.corrections import merge_corrections
 from tripmill.plans.ingest import load_with_quarantine, quarantine_table
+from tripmill.plans.landing import land_files
 from tripmill.plans.load import run_load
 from tripmill.plans.repair import keep_best_version
 from tripmill.schema import RAW_TYPES
+from tripmill.sinks import hour_totals
 from tripmill.sinks.date_table import DateTable
 from tripmill.sinks.journal import stop_before
 from tripmill.sinks.trips_table import TripsTable
@@ -121,6 +123,45 @@ def test_quarantine_and_trips_tables_are_not_doubled_by_a_rerun(spark, tmp_path)
     assert reasons == ["duplicate", "fare_min"]
 
 
+def test_quarantine_replaces_by_delivery_and_not_by_run_date(spark, tmp_path):
+    trips, quarantine = str(tmp_path / "trips"), str(tmp_path / "quarantine")
+    first, second = (
+        write_table(tmp_path / f"{zone}.parquet", [record(pu=zone), record(pu=zone, minutes=0)])
+        for zone in (1, 2)
+    )
+    for source, run_date in [(first, DAY), (second, DAY), (first, NEXT_DAY)]:
+        load_with_quarantine(spark, source, trips, quarantine, run_date)
+    rejects = quarantine_table(spark, quarantine).read()
+    assert values_of(rejects, "pu_location_id", "run_date") == [(1, NEXT_DAY), (2, DAY)]
+    assert values_of(DateTable(spark, trips).read(), "pu_location_id") == [1, 2]
+
+
+def test_a_backfill_of_the_landing_folder_loads_a_file_that_was_sent_anew(spark, tmp_path):
+    name, records = "a_b_2024-01.parquet", [record(), record(later(hours=1))]
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "tables")
+    for count in (1, 2):
+        land_files(spark, write_table(tmp_path / name, records[:count], RAW_TYPES), landing)
+        assert run_backfill(spark, landing, output, RUN_DATE) == [name]
+    assert run_backfill(spark, landing, output, RUN_DATE) == []
+    assert_tables_hold(Warehouse(spark, output), trips_of(spark, records))
+
+
+def test_a_late_trip_is_summed_with_its_own_hour_alone(spark, tmp_path, monkeypatch):
+    records = [record(later(days=day, hours=hour)) for day in (0, 1) for hour in (0, 1)]
+    late = [record(pu=7), record(later(days=1, hours=1), pu=7)]
+    corrected = {**records[1], "tip_amount": 9.0}
+    output = str(tmp_path / "tables")
+    run_backfill(spark, write_table(tmp_path / "a.parquet", records), output, RUN_DATE)
+    merge_corrections(Warehouse(spark, output), trips_of(spark, [corrected]), RUN_DATE)
+    total, summed = hour_totals.zone_hour_totals, []
+    monkeypatch.setattr(hour_totals, "zone_hour_totals", lambda t: summed.append(t) or total(t))
+    run_backfill(spark, write_table(tmp_path / "b.parquet", late), output, RUN_DATE)
+    hours = values_of(*summed, "pickup_date", "pickup_hour")
+    assert hours == [(DAY, 10)] * 2 + [(NEXT_DAY, 11)] * 2
+    expected = [records[0], corrected, *records[2:], *late]
+    assert_tables_hold(Warehouse(spark, output), trips_of(spark, expected))
+
+
 def test_repair_keeps_the_highest_total_and_then_the_highest_other_values(spark):
     best = stored_trip(total_amount=NAN, vendor_id=2, passenger_count=1)
     others = [

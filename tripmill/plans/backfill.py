@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.dates import parse_run_date
+from tripmill.dates import Hours, parse_run_date
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits
 from tripmill.operators.metrics import to_trips_with_repeats
 from tripmill.scratch import Scratch
@@ -25,7 +25,9 @@ from tripmill.sources.raw import read_raw
 logger = logging.getLogger(__name__)
 
 _JOURNALS = "_backfill"
-_JOURNAL_SCHEMA = "run_key string, finished boolean, results struct<trips: array<date>>"
+_JOURNAL_SCHEMA = (
+    "run_key string, finished boolean, results struct<trips: struct<dates: array<date>>>"
+)
 
 
 def run_backfill(
@@ -39,15 +41,18 @@ def run_backfill(
     """Load the files of `source` in name order and return the names loaded by this call.
 
     Finished files are recorded in the output folder and skipped, so after a stop the same call
-    resumes with the first unfinished one. Each file has the steps `trips:<name>` and
-    `rollups:<name>`.
+    resumes with the first unfinished one. A file that has changed since is loaded again. Each
+    file has the steps `trips:<name>` and `rollups:<name>`.
     """
     day = parse_run_date(run_date)
     files = DeliveredFiles(spark, source)
     warehouse = Warehouse(spark, output_folder)
     warehouse.create()
     (warehouse.root / _JOURNALS).make_folder()
-    journals = {name: _journal(warehouse, name, before_step) for name in files.names}
+    journals = {
+        name: _journal(warehouse, name, version, before_step)
+        for name, version in files.versions().items()
+    }
     pending = [name for name, journal in journals.items() if not journal.was_finished]
     logger.info("%d of %d files are still to be loaded", len(pending), len(journals))
     with Scratch(spark, "backfill") as scratch:
@@ -58,30 +63,34 @@ def run_backfill(
 
 
 def dates_gained(spark: SparkSession, output_folder: str) -> DataFrame:
-    """One row per finished `source_file` and `pickup_date` to which it added a trip."""
+    """One row per finished `source_file` and `pickup_date` that its last load added to."""
     journals = Warehouse(spark, output_folder).root / _JOURNALS
     finished = spark.read.schema(_JOURNAL_SCHEMA).json(journals.literal).where("finished")
-    return finished.select(
-        F.col("run_key").alias("source_file"), F.explode("results.trips").alias("pickup_date")
-    )
+    gained = F.explode("results.trips.dates").alias("pickup_date")
+    return finished.select(F.split("run_key", " ", 2)[1].alias("source_file"), gained)
 
 
-def _journal(warehouse: Warehouse, name: str, before_step: StepHook | None) -> Journal:
+def _journal(
+    warehouse: Warehouse, name: str, version: str, before_step: StepHook | None
+) -> Journal:
     hook = (lambda step: before_step(f"{step}:{name}")) if before_step else None
-    return Journal(warehouse.root / _JOURNALS / f"{name_digest(name)}.json", name, hook)
+    key = f"{version} {name}"
+    return Journal(warehouse.root / _JOURNALS / f"{name_digest(name)}.json", key, hook)
 
 
 def _load_file(trips: DataFrame, warehouse: Warehouse, run_date: date, journal: Journal) -> None:
-    def add_trips() -> list[str]:
+    def add_trips() -> dict[str, list]:
         arrival = Arrival.of(trips)
         gained = warehouse.trips.add_unseen(arrival).dates
+        hours = arrival.hours.numbers & Hours.of_dates(gained).numbers
         if journal.was_interrupted:
             # The attempt before may have stored the trips and died before it could say where.
             gained = warehouse.outdated_dates(arrival.dates)
-        return [day.isoformat() for day in gained]
+            hours = Hours.of_dates(gained).numbers
+        return {"dates": [day.isoformat() for day in gained], "hours": sorted(hours)}
 
-    dates = [date.fromisoformat(text) for text in journal.step("trips", add_trips)]
+    hours = Hours(frozenset(journal.step("trips", add_trips)["hours"]))
     journal.step(
-        "rollups", lambda: [written.rows for written in warehouse.rebuild_rollups(dates, run_date)]
+        "rollups", lambda: [written.rows for written in warehouse.refresh_rollups(hours, run_date)]
     )
     journal.finish()

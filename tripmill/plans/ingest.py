@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.dates import parse_run_date
+from tripmill.dates import distinct_dates, parse_run_date
+from tripmill.filesystem import Location
 from tripmill.functions.wallclock import date_of
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, clean
 from tripmill.operators.normalize import unite_layouts
@@ -16,7 +17,7 @@ from tripmill.operators.triage import accepted_trips, rejected_rows, triage
 from tripmill.scratch import Scratch
 from tripmill.session import run_together
 from tripmill.sinks.date_table import DateTable, Written, as_computed
-from tripmill.sinks.trips_table import TripsTable
+from tripmill.sinks.trips_table import Arrival, TripsTable
 from tripmill.sources.raw import read_raw, read_with_file_names
 
 
@@ -35,21 +36,38 @@ def load_with_quarantine(
 ) -> list[Written]:
     """Write a delivery's trips to one table and all its other rows, with reasons, to another.
 
-    Running it again replaces the delivered dates and the rejects of the same run date.
+    Rejects carry their `delivery`, which is the input's path and version. Running the same
+    delivery again, on any date, replaces its own rejects and no others. Trips that are not stored
+    yet are added, so a later delivery takes nothing away there either.
     """
-    stamp = F.lit(parse_run_date(run_date))
+    delivery = f"{input_path} {Location(spark, input_path).version()}"
+    stamps = {"delivery": F.lit(delivery), "run_date": F.lit(parse_run_date(run_date))}
+    quarantine = quarantine_table(spark, quarantine_path)
     with Scratch(spark, "triage") as scratch:
         triaged = scratch.keep(triage(read_with_file_names(spark, input_path), limits))
-        rejected = rejected_rows(triaged, limits).withColumn("run_date", stamp)
+        rejected = rejected_rows(triaged, limits).withColumns(stamps)
         return run_together(
             spark,
             [
-                lambda: TripsTable(spark, trips_path).replace_dates(accepted_trips(triaged)),
-                lambda: quarantine_table(spark, quarantine_path).replace_dates(rejected),
+                lambda: _add_trips(TripsTable(spark, trips_path), accepted_trips(triaged)),
+                lambda: _replace_rejects(quarantine, rejected, delivery),
             ],
         )
 
 
+def _add_trips(table: TripsTable, trips: DataFrame) -> Written:
+    return table.add_unseen(Arrival.of(trips)) if table.exists() else table.append(trips)
+
+
+def _replace_rejects(table: DateTable, rejected: DataFrame, delivery: str) -> Written:
+    table.create(rejected.schema)
+    is_own = F.col("delivery").eqNullSafe(delivery)
+    earlier = distinct_dates(table.read().where(is_own), table.date_column)
+    if earlier:
+        table.rewrite(table.read(earlier).where(~is_own), earlier)
+    return table.append(rejected)
+
+
 def ingest_layouts(
     spark: SparkSession,
     input_paths: Sequence[str],

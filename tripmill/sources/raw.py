@@ -24,13 +24,15 @@ RAW_WRITE_OPTIONS = {"parquet.block.size": str(32 * 2**20)}
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, merge_schemas: bool = False, recursive: bool = False
+) -> DataFrame:
     """Read a Parquet file, folder or glob with its own schema; refuse a missing one.
 
     The schema is that of one file, or with `merge_schemas` has the columns of all of them.
     """
     try:
-        return spark.read.parquet(path, mergeSchema=merge_schemas)
+        return spark.read.parquet(path, mergeSchema=merge_schemas, recursiveFileLookup=recursive)
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
             raise MissingInputError(f"no Parquet data at {path}") from error
