@@ -1,4 +1,4 @@
-"""Writes to the SQL store are whole or absent, and never doubled."""
+"""Chunks written to the SQL store are whole or absent, and never doubled."""
 
 from dataclasses import replace
 from datetime import date, datetime
@@ -13,6 +13,7 @@ from tests.compare import values_of
 from tripmill.dates import Period
 from tripmill.errors import MissingInputError, PublishError
 from tripmill.sinks import sql_store
+from tripmill.sinks.jdbc import Connection
 from tripmill.sinks.sql_store import SqlStore
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -152,3 +153,54 @@ def test_parallel_reads_are_even_despite_stray_dates(spark, store, monkeypatch):
     assert 10 <= len(sizes) <= 20
     assert max(sizes) <= 12
     assert store.read("trips", Period(FIRST, SECOND)).count() == 8
+
+
+def busy_day(spark, count):
+    hours = spark.range(count).selectExpr("id", "nullif(int(id % 25), 24) AS pickup_hour")
+    return hours.withColumn("pickup_date", F.lit(FIRST))
+
+
+def test_one_busy_date_is_read_by_several_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(sql_store, "_MIN_ROWS_PER_READER", 1)
+    store.append(busy_day(spark, 500), "trips")
+    read = store.read("trips", Period.of(FIRST))
+    assert values_of(read, "id") == list(range(500))
+    assert 10 <= len(set(values_of(read, F.spark_partition_id()))) <= 20
+
+
+def test_a_load_that_stops_between_chunks_resumes_with_the_missing_ones(spark, store, monkeypatch):
+    store = replace(store, chunk_rows=100, max_connections=2)
+    stage, sizes = SqlStore._stage, []
+
+    def stage_until_third_chunk(self, rows, staging):
+        if stopping and len(sizes) >= 2:
+            raise ConnectionError
+        sent = stage(self, rows, staging)
+        sizes.append(sent)
+        return sent
+
+    monkeypatch.setattr(SqlStore, "_stage", stage_until_third_chunk)
+    stopping = True
+    with pytest.raises(ConnectionError):
+        store.append(busy_day(spark, 500), "trips", "load")
+    assert 0 < store.read("trips").count() < 500
+    stopping = False
+    replace(store, chunk_rows=30).append(busy_day(spark, 500).repartition(3), "trips", "load")
+    assert values_of(store.read("trips"), "id") == list(range(500))
+    assert (len(sizes), sum(sizes)) == (5, 500)
+    assert max(sizes) < 150
+
+
+def test_a_busy_date_is_replaced_in_small_transactions(spark, store, monkeypatch):
+    store = replace(store, chunk_rows=100)
+    store.append(busy_day(spark, 500), "trips")
+    execute, changed = Connection.execute, []
+
+    def counting(connection, statement):
+        changed.append(count := execute(connection, statement))
+        return count
+
+    monkeypatch.setattr(Connection, "execute", counting)
+    store.replace_dates(busy_day(spark, 300), "trips", [FIRST])
+    assert values_of(store.read("trips"), "id") == list(range(300))
+    assert max(changed) < 150

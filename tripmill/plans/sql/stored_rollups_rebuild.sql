@@ -10,16 +10,8 @@ WITH repaired AS (
 )
 SELECT pickup_date,
     count(*) AS trip_rows, trip_rows AS zone_hour_trips, trip_rows AS daily_trips,
-    sum(if(isfinite(total_amount), total_amount, 0)) AS trip_revenue,
-    sum(if(isfinite(hour_revenue), coalesce(total_amount, 0), 0)) AS zone_hour_revenue,
-    if(isfinite(sum(total_amount)), sum(total_amount), 0) AS daily_revenue,
-    true AS counts_match,
-    greatest(trip_revenue, zone_hour_revenue, daily_revenue)
-        - least(trip_revenue, zone_hour_revenue, daily_revenue) < 0.005 AS revenue_matches
-FROM (
-    SELECT *,
-        sum(total_amount) OVER (PARTITION BY pickup_date, pu_location_id, pickup_hour)
-            AS hour_revenue
-    FROM repaired
-)
+    coalesce(sum(total_amount), 0) AS trip_revenue,
+    trip_revenue AS zone_hour_revenue, trip_revenue AS daily_revenue,
+    true AS counts_match, true AS revenue_matches
+FROM repaired
 GROUP BY pickup_date

@@ -38,6 +38,12 @@ def rollup_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_date_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded table: the rows and dates outside the expected range, and the verdict."""
+    tables = DataFolder(spark, data_dir).stored()
+    return suites.check_date_range(dict(zip(STORED_TABLES, tables)), STORED_PERIOD)
+
+
 def load_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each loaded table exists and has rows, with its size and time span."""
     data = DataFolder(spark, data_dir)

@@ -33,6 +33,12 @@ class Connection:
             rows.append([result.getString(position) for position in positions])
         return rows
 
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's columns."""
+        nothing = f"SELECT * FROM {table} WHERE 1 = 0"
+        described = self._connection.createStatement().executeQuery(nothing).getMetaData()
+        return [described.getColumnName(at + 1) for at in range(described.getColumnCount())]
+
     def has_table(self, name: str) -> bool:
         """Whether a table of that name can be queried."""
         try:

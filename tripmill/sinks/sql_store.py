@@ -1,20 +1,24 @@
 """Read and write tables of an SQL store over JDBC.
 
 Spark's JDBC writer commits task by task, so a failed job leaves some rows behind and a retried
-task can write its rows twice. Every write here therefore goes to a staging table first. One
-transaction in the store then moves the rows into the real table, and commits only if their
-number is the one that Spark sent.
+task can write its rows twice. Rows are therefore cut into chunks of bounded size, and each goes to
+a staging table first. A transaction in the store then moves the chunk into the real table, and
+commits only if it has as many rows as Spark sent; otherwise that chunk alone is sent again.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +26,10 @@ from pyspark.sql import functions as F
 from tripmill.dates import Period
 from tripmill.errors import ConfigurationError, MissingInputError, PublishError
 from tripmill.filesystem import Location
+from tripmill.frames import empty_frame
 from tripmill.functions.numbers import finite_or_null
-from tripmill.session import runs_in_one_process
+from tripmill.scratch import Scratch
+from tripmill.session import MAX_CONCURRENT_ACTIONS, run_together, runs_in_one_process
 from tripmill.sinks.jdbc import Connection, connect, date_literal, quoted_column, text_literal
 
 logger = logging.getLogger(__name__)
@@ -31,8 +37,10 @@ logger = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.tripmill.sql."
 MAX_CONNECTIONS = 20
 BATCH_ROWS = 1000
+CHUNK_ROWS = 50_000
 
 _DATE_COLUMN = "pickup_date"
+_HOUR_COLUMN = "pickup_hour"
 _RUN_STAMP_COLUMNS = ("report_date", "metric_date")
 _LEDGER_TABLE = "load_ledger"
 _STAGING_ATTEMPTS = 3
@@ -43,6 +51,13 @@ _MAX_LIST_LENGTH = 1000
 _DERBY_SETTINGS = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
 
 
+class _Chunk(NamedTuple):
+    """Rows that are committed together, and the statements that go with them."""
+
+    rows: DataFrame
+    statements: Sequence[str]
+
+
 @dataclass(frozen=True)
 class SqlStore:
     """An SQL database whose tables have a `pickup_date` column."""
@@ -55,6 +70,7 @@ class SqlStore:
     table_prefix: str = ""
     max_connections: int = MAX_CONNECTIONS
     batch_rows: int = BATCH_ROWS
+    chunk_rows: int = CHUNK_ROWS
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> SqlStore | None:
@@ -74,6 +90,7 @@ class SqlStore:
             table_prefix=setting("tablePrefix") or "",
             max_connections=int(setting("maxConnections") or MAX_CONNECTIONS),
             batch_rows=int(setting("batchRows") or BATCH_ROWS),
+            chunk_rows=int(setting("chunkRows") or CHUNK_ROWS),
         )
 
     @classmethod
@@ -98,82 +115,156 @@ class SqlStore:
         with self._connect() as connection:
             return connection.has_table(self._name(table))
 
-    def read(self, table: str, period: Period | None = None) -> DataFrame:
-        """A table, or its rows of `period`, fetched in date ranges of about equal size."""
+    def table(self, table: str) -> SqlTable:
+        """A table that stays in the store, to be counted there."""
         if not self.exists(table):
             raise MissingInputError(f"the SQL store has no table {self._name(table)}")
+        with self._connect() as connection:
+            names = connection.columns(self._name(table))
+        return SqlTable(self, self._name(table), {name: self._quote(name) for name in names})
+
+    def read(self, table: str, period: Period | None = None) -> DataFrame:
+        """A table, or its rows of `period`, fetched in stretches of time of about equal size."""
+        stored = self.table(table)
+        scope = stored.quote(_within(_DATE_COLUMN, period)) if period else "1 = 1"
+        ranges = self._time_ranges(stored, scope, _MIN_ROWS_PER_READER, self.max_connections)
+        return self.fetch(stored.source, ranges)
+
+    def fetch(self, source: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a table or named subquery, with one task per condition in `parts`."""
         options = {**self._login(), "preferTimestampNTZ": "true", "fetchsize": str(self.batch_rows)}
-        name, ranges = self._name(table), self._date_ranges(table, period)
-        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
+        return self.spark.read.jdbc(self.url, source, predicates=parts, properties=options)
 
-    def append(self, rows: DataFrame, table: str, load_id: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, table: str, load_id: str | None = None, key: Sequence[str] = ()
+    ) -> None:
         """Add rows to a table, creating it if missing.
 
-        A `load_id` is entered in the store's ledger in the same transaction as the rows, and
-        an append whose id is already there is skipped. That makes retries safe.
+        With a `load_id`, each chunk is entered in the store's ledger in the same transaction as
+        its rows, and chunks that are there already are skipped. That makes retries safe. Chunks
+        go by a hash of `key`, or else of all columns, which must not change between attempts.
         """
-        if load_id is None:
-            self._publish(rows, table, [])
-            return
-        ledger, load, target = self._name(_LEDGER_TABLE), text_literal(load_id), text_literal(table)
-        self._create_ledger()
-        if not self.exists(table):
-            self._commit(self._forget_loads(table))
-        with self._connect() as connection:
-            entry = f"SELECT 1 FROM {ledger} WHERE load_id = {load} AND table_name = {target}"
-            if connection.query(entry):
-                logger.info("load %s is already in %s; not appending it again", load_id, table)
-                return
-        self._publish(rows, table, [f"INSERT INTO {ledger} VALUES ({load}, {target})"])
+        if load_id is not None:
+            self._create_ledger()
+            if not self.exists(table):
+                self._commit(self._forget_loads(table))
+        self._publish(rows, table, load_id=load_id, key=key)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Make `rows` the whole content of a table, keeping its definition, indexes and grants."""
         statements = [f"TRUNCATE TABLE {self._name(table)}"]
         if self.exists(_LEDGER_TABLE):
             statements.append(self._forget_loads(table))
-        self._publish(rows, table, statements)
+        self._publish(rows, table, [statements])
 
     def replace_dates(self, rows: DataFrame, table: str, dates: Collection[date | None]) -> None:
-        """Make `rows` the whole content of the pickup dates `dates`; other dates stay."""
-        column = self._quote(_DATE_COLUMN)
-        conditions = [f"{column} IS NULL"] if None in dates else []
+        """Make `rows` the whole content of the pickup dates `dates`; other dates stay.
+
+        The old rows go in transactions of about one chunk, or of one hour if that is more.
+        """
+        self._create(rows, table)
+        stored, column = self.table(table), self._quote(_DATE_COLUMN)
+        scopes = [f"{column} IS NULL"] if None in dates else []
         literals = [date_literal(day) for day in sorted(filter(None, dates))]
         for start in range(0, len(literals), _MAX_LIST_LENGTH):
-            listed = ", ".join(literals[start : start + _MAX_LIST_LENGTH])
-            conditions.append(f"{column} IN ({listed})")
-        deletes = [f"DELETE FROM {self._name(table)} WHERE {where}" for where in conditions]
+            scopes.append(f"{column} IN ({', '.join(literals[start : start + _MAX_LIST_LENGTH])})")
+        deletes = [
+            [f"DELETE FROM {stored.source} WHERE {part}"]
+            for scope in scopes
+            for part in self._time_ranges(stored, scope, self.chunk_rows)
+        ]
         self._publish(rows, table, deletes)
 
-    def _publish(self, rows: DataFrame, table: str, preparation: Sequence[str]) -> None:
-        """Run `preparation` and insert `rows` in one transaction."""
+    def _publish(
+        self,
+        rows: DataFrame,
+        table: str,
+        clearing: Sequence[Sequence[str]] = (),
+        load_id: str | None = None,
+        key: Sequence[str] = (),
+    ) -> None:
+        """Run the transactions of `clearing`, the last with the first chunk, and insert `rows`."""
         rows = storable(rows)
-        if not self.exists(table):
-            self._save(rows.limit(0), table)
-        columns = ", ".join(map(self._quote, rows.columns))
+        self._create(rows, table)
+        with Scratch(self.spark, "chunks") as scratch:
+            chunks = self._open_chunks(rows, table, load_id, key, scratch)
+            if clearing:
+                for statements in clearing[:-1]:
+                    self._commit(*statements)
+                self._send([_Chunk(chunks.pop(0).rows, clearing[-1])], table)
+            at_once = min(self.max_connections, MAX_CONCURRENT_ACTIONS)
+            for start in range(0, len(chunks), at_once):
+                self._send(chunks[start : start + at_once], table)
+
+    def _open_chunks(
+        self, rows: DataFrame, table: str, load_id: str | None, key: Sequence[str], scratch: Scratch
+    ) -> list[_Chunk]:
+        """The chunks that the ledger lacks. A load that it knows keeps its number of chunks."""
+        entered = self._entered_chunks(table, load_id) if load_id is not None else {}
+        count = max(entered.values(), default=0) or math.ceil(rows.count() / self.chunk_rows) or 1
+        if len(entered) == count:
+            logger.info("load %s is already in %s; not appending it again", load_id, table)
+            return []
+        parts = _cut(rows, count, key or rows.columns, scratch) if count > 1 else {0: rows}
+
+        def entry(number: int) -> list[str]:
+            values = ", ".join(map(text_literal, (f"{load_id} {number}/{count}", table)))
+            return [f"INSERT INTO {self._name(_LEDGER_TABLE)} VALUES ({values})"] if load_id else []
+
+        return [_Chunk(part, entry(at)) for at, part in sorted(parts.items()) if at not in entered]
+
+    def _entered_chunks(self, table: str, load_id: str) -> dict[int, int]:
+        """The numbers of a load's committed chunks, each with the number of all its chunks."""
+        with self._connect() as connection:
+            entries = connection.query(
+                f"SELECT load_id FROM {self._name(_LEDGER_TABLE)} WHERE table_name ="
+                f" {text_literal(table)} AND load_id LIKE {text_literal(load_id + '%')}"
+            )
+        pattern = re.compile(rf"{re.escape(load_id)}(?: (\d+)/(\d+))?")
+        own = filter(None, (pattern.fullmatch(entry) for (entry,) in entries))
+        return {int(match[1] or 0): int(match[2] or 1) for match in own}
+
+    def _send(self, chunks: Sequence[_Chunk], table: str) -> None:
+        """Send a few chunks side by side. Tables are made and dropped while none is under way."""
+        connections = self.max_connections // len(chunks)
         for _ in range(_STAGING_ATTEMPTS):
-            with self._staging_table(table) as staging:
-                sent = self._stage(rows, staging)
-                move = f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM "
-                with self._connect() as connection:
-                    for statement in preparation:
-                        connection.execute(statement)
-                    received = connection.execute(move + self._name(staging))
-                    if received == sent:
-                        connection.commit()
-                        return
-            logger.warning("%s: sent %d rows but %d arrived; starting over", table, sent, received)
+            with ExitStack() as tables:
+                sends = []
+                for chunk in chunks:
+                    staging = tables.enter_context(self._staging_table(table))
+                    self._create(chunk.rows, staging)
+                    sends.append(partial(self._send_chunk, chunk, staging, table, connections))
+                committed = run_together(self.spark, sends)
+            chunks = [chunk for chunk, done in zip(chunks, committed) if not done]
+            if not chunks:
+                return
         raise PublishError(f"{table} did not receive the rows sent in {_STAGING_ATTEMPTS} attempts")
 
-    def _stage(self, rows: DataFrame, staging: str) -> int:
-        """Write `rows` over a bounded number of connections and return how many they are.
+    def _send_chunk(self, chunk: _Chunk, staging: str, table: str, connections: int) -> bool:
+        """Stage a chunk and move it into the table; say whether that was committed."""
+        sent = self._stage(chunk.rows.coalesce(connections), staging)
+        columns = ", ".join(map(self._quote, chunk.rows.columns))
+        move = f"INSERT INTO {self._name(table)} ({columns}) SELECT {columns} FROM "
+        with self._connect() as connection:
+            for statement in chunk.statements:
+                connection.execute(statement)
+            received = connection.execute(move + self._name(staging))
+            if received == sent:
+                connection.commit()
+            else:
+                logger.warning("%s: sent %d rows but %d arrived", table, sent, received)
+        return received == sent
 
-        The store sets the pace, so the rows are not shuffled to the writers but read by them.
-        """
+    def _stage(self, rows: DataFrame, staging: str) -> int:
+        """Write `rows` over one connection per partition and return how many they are."""
         observation = Observation()
-        counted = rows.coalesce(self.max_connections).observe(observation, F.count("*").alias("n"))
-        self._save(counted, staging)
+        self._save(rows.observe(observation, F.count("*").alias("n")), staging)
         return observation.get["n"]
 
+    def _create(self, rows: DataFrame, table: str) -> None:
+        if not self.exists(table):
+            self._save(empty_frame(self.spark, rows.schema), table)
+
     def _save(self, rows: DataFrame, table: str) -> None:
         options = {**self._login(), "batchsize": str(self.batch_rows)}
         if stamps := [name for name in rows.columns if name in _RUN_STAMP_COLUMNS]:
@@ -200,38 +291,51 @@ class SqlStore:
         """The statement that clears the ledger for a table whose rows are gone."""
         return f"DELETE FROM {self._name(_LEDGER_TABLE)} WHERE table_name = {text_literal(table)}"
 
-    def _date_ranges(self, table: str, period: Period | None) -> list[str]:
-        """Conditions that cut a table into parts of about equal size.
+    def _time_ranges(
+        self, table: SqlTable, scope: str, min_rows: int, max_ranges: float = math.inf
+    ) -> list[str]:
+        """Conditions that cut the rows in `scope` into parts of about equal size.
 
-        The store counts its rows per date. Even strides between the smallest and largest date
-        would not do: one stray date puts all real rows into the same stride.
+        The store counts its rows per date, and those of a busy date per hour. Even strides would
+        not do: one stray date puts all real rows into the same stride.
         """
-        column = self._quote(_DATE_COLUMN)
-        scope = "1 = 1"
-        if period:
-            scope = f"{column} BETWEEN {date_literal(period.first)} AND {date_literal(period.last)}"
-        with self._connect() as connection:
-            per_date = connection.query(
-                f"SELECT {column}, COUNT(*) FROM {self._name(table)}"
-                f" WHERE {scope} AND {column} IS NOT NULL GROUP BY {column} ORDER BY {column}"
-            )
-        counts = [(date.fromisoformat(day[:10]), int(count)) for day, count in per_date]
-        cuts = [date_literal(day) for day in _range_starts(counts, self.max_connections)]
-        if not cuts:
+
+        def counted(column: str, condition: str) -> list[tuple[str, int]]:
+            with self._connect() as connection:
+                found = connection.query(
+                    f"SELECT {column}, COUNT(*) FROM {table.source} WHERE {condition}"
+                    f" AND {column} IS NOT NULL GROUP BY {column} ORDER BY {column}"
+                )
+            return [(value, int(count)) for value, count in found]
+
+        day, hour = table.columns[_DATE_COLUMN], table.columns.get(_HOUR_COLUMN)
+        per_date = counted(day, scope)
+        share = max(sum(count for _, count in per_date) / max_ranges, min_rows)
+        stretches = []
+        for text, count in per_date:
+            literal = date_literal(date.fromisoformat(text[:10]))
+            hours = counted(hour, f"{day} = {literal}") if hour and count > share else []
+            stretches += [
+                (f"{day} < {literal} OR {day} = {literal} AND COALESCE({hour}, {at}) < {at}", rows)
+                for at, rows in hours
+            ] or [(f"{day} < {literal}", count)]
+        earlier = _range_starts(stretches, share)
+        if not earlier:
             return [scope]
         ranges = [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
+            f"{earlier[0]} OR {day} IS NULL",
+            *(f"NOT ({start}) AND ({end})" for start, end in pairwise(earlier)),
+            f"NOT ({earlier[-1]})",
         ]
         return [f"{scope} AND ({condition})" for condition in ranges]
 
     def _connect(self) -> AbstractContextManager[Connection]:
         return connect(self.spark, self.url, self._login())
 
-    def _commit(self, statement: str) -> None:
+    def _commit(self, *statements: str) -> None:
         with self._connect() as connection:
-            connection.execute(statement)
+            for statement in statements:
+                connection.execute(statement)
             connection.commit()
 
     def _login(self) -> dict[str, str]:
@@ -245,19 +349,61 @@ class SqlStore:
         return quoted_column(self.spark, self.url, column)
 
 
+@dataclass(frozen=True)
+class SqlTable:
+    """A table or named subquery in a store, with the quoted name of each column."""
+
+    store: SqlStore
+    source: str
+    columns: Mapping[str, str]
+
+    def per_date(
+        self, measures: Mapping[str, str], period: Period | None = None, by: str = _DATE_COLUMN
+    ) -> DataFrame:
+        """SQL aggregates per `pickup_date`, the date of column `by`. Only their rows are fetched."""
+        day = by if by == _DATE_COLUMN else f"CAST({by} AS DATE)"
+        listed = ", ".join(f"{sql} AS c{at}" for at, sql in enumerate([day, *measures.values()]))
+        scope = self.quote(_within(day, period)) if period else "1 = 1"
+        query = f"SELECT {self.quote(listed)} FROM {self.source} WHERE {scope}"
+        fetched = self.store.fetch(f"({query} GROUP BY {self.quote(day)}) per_date")
+        return fetched.toDF(_DATE_COLUMN, *measures)
+
+    def repeated(self, key: Sequence[str]) -> SqlTable:
+        """The values of `key` that several rows share."""
+        listed = self.quote(", ".join(key))
+        query = f"SELECT {listed} FROM {self.source} GROUP BY {listed} HAVING COUNT(*) > 1"
+        return replace(self, source=f"({query}) repeated")
+
+    def quote(self, sql: str) -> str:
+        """SQL with the table's column names quoted for the store."""
+        return re.sub(r"\w+", lambda word: self.columns.get(word[0], word[0]), sql)
+
+
 def storable(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinities, which SQL stores reject, by null."""
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
     return rows.withColumns({name: finite_or_null(name) for name in floating})
 
 
-def _range_starts(counts: Sequence[tuple[date, int]], max_ranges: int) -> list[date]:
-    """The dates at which the second and later ranges start."""
-    share = max(sum(count for _, count in counts) / max_ranges, _MIN_ROWS_PER_READER)
+def _within(day: str, period: Period) -> str:
+    return f"{day} BETWEEN {date_literal(period.first)} AND {date_literal(period.last)}"
+
+
+def _cut(rows: DataFrame, count: int, key: Sequence[str], scratch: Scratch) -> dict[int, DataFrame]:
+    """Sort rows into `count` stored parts by a hash of `key`. Empty parts are left out."""
+    folder, reader = scratch.location("rows"), rows.sparkSession.read.schema(rows.schema)
+    numbered = rows.withColumn("_chunk", F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
+    numbered.repartitionById(count, "_chunk").write.partitionBy("_chunk").parquet(folder.uri)
+    names = (name for name in folder.children() if name.startswith("_chunk="))
+    return {int(name.partition("=")[2]): reader.parquet((folder / name).literal) for name in names}
+
+
+def _range_starts(stretches: Sequence[tuple[str, int]], share: float) -> list[str]:
+    """The stretches at which the second and later ranges start."""
     starts, filled = [], 0
-    for day, count in counts:
+    for stretch, count in stretches:
         if filled >= share:
-            starts.append(day)
+            starts.append(stretch)
             filled = 0
         filled += count
     return starts

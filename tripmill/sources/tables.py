@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.dates import Period
 from tripmill.errors import MissingInputError
 from tripmill.schema import TABLE_NAMES
+from tripmill.sinks.sql_store import SqlTable
 from tripmill.sources.raw import read_parquet, read_raw
 
 # The run dates and periods that the named queries use. Every job takes its own as arguments.
@@ -24,13 +25,13 @@ STORED_TABLES = ("stored_trips", "stored_zone_hour", "stored_daily")
 
 
 class LoadedTables(NamedTuple):
-    """Trips and their two rollups, from files or from an SQL store."""
+    """Trips and their two rollups, as rows or as tables that an SQL store counts itself."""
 
-    trips: DataFrame
-    zone_hour: DataFrame
-    daily: DataFrame
+    trips: DataFrame | SqlTable
+    zone_hour: DataFrame | SqlTable
+    daily: DataFrame | SqlTable
 
-    def by_name(self) -> dict[str, DataFrame]:
+    def by_name(self) -> dict[str, DataFrame | SqlTable]:
         """The tables under their names."""
         return dict(zip(TABLE_NAMES, self))
 
