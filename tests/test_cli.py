@@ -1,13 +1,16 @@
 """The command line, from arguments to exit status."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import record, write_table
+from tests.builders import DAY, later, record, trips_of, write_table
 from tests.compare import values_of
 from tripmill.catalog import named_queries
 from tripmill.cli import main
+from tripmill.sinks.date_table import DateTable
 from tripmill.sinks.warehouse import Warehouse
 
 DATE = ["--run-date", "2024-01-01"]
@@ -49,8 +52,8 @@ def test_backfill_diff_and_correct(spark, paths, tmp_path, capsys):
     source, _, tables = paths
     straggler = write_table(tmp_path / "late.parquet", [record(datetime(2024, 1, 1, 20))])
     assert main(["backfill", source, tables, *DATE], spark) == 0
-    assert main(["diff", straggler, tables], spark) == 0
-    assert "true" in capsys.readouterr().out
+    assert main(["diff", straggler, tables], spark) == 1
+    assert "shrinks=True" in capsys.readouterr().out
     assert main(["correct", straggler, tables, *DATE], spark) == 0
     assert values_of(Warehouse(spark, tables).daily.read(), "total_trips") == [13]
 
@@ -77,11 +80,33 @@ def test_repaired_tables_pass_the_duplicate_check(spark, paths, tmp_path):
     assert main(["quality", "--tables", repaired, *DATE], spark) == 0
 
 
-def test_the_stream_picks_up_landed_files(spark, paths):
+def test_the_stream_adds_landed_files_to_a_load_and_stamps_its_rows(spark, paths):
     source, landing, tables = paths
+    assert main(["load", source, tables, *DATE], spark) == 0
+    write_table(Path(source), [record(datetime(2024, 1, 1, 20))])
     assert main(["land", source, landing], spark) == 0
     assert main(["stream", landing, tables], spark) == 0
-    assert values_of(Warehouse(spark, tables).daily.read(), "total_trips") == [12]
+    _, zone_hour, daily = Warehouse(spark, tables).read()
+    assert values_of(daily, "total_trips") == [13]
+    assert None not in values_of(daily, "metric_date") + values_of(zone_hour, "report_date")
+
+
+def test_diff_reports_a_shrinking_day_however_many_days_come_before(spark, tmp_path, capsys):
+    last_day = [record(later(days=110), pu=zone) for zone in (1, 2, 3)]
+    Warehouse(spark, str(tmp_path / "tables")).trips.append(trips_of(spark, last_day))
+    source = write_table(tmp_path / "long.parquet", [record(later(days=n)) for n in range(111)])
+    assert main(["diff", source, str(tmp_path / "tables")], spark) == 1
+    lines = capsys.readouterr().out.splitlines()
+    assert ["shrinks=True" in line for line in lines] == [False] * 110 + [True]
+
+
+def test_quality_finds_a_trip_that_is_filed_under_another_date(spark, paths):
+    source, _, tables = paths
+    assert main(["load", source, tables, *DATE], spark) == 0
+    faults = {"fare_amount": F.lit(-1.0), "pickup_date": F.lit(DAY)}
+    misfiled = trips_of(spark, [record(datetime(2024, 1, 1, 20))]).withColumns(faults)
+    DateTable(spark, f"{tables}/trips").append(misfiled)
+    assert main(["quality", "--tables", tables, *DATE], spark) == 1
 
 
 def test_refused_input_has_its_own_exit_status(spark, paths):

@@ -8,28 +8,38 @@ from __future__ import annotations
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripmill.catalog import named_queries
 from tripmill.dates import Period, parse_run_date
 from tripmill.errors import ConfigurationError, TripmillError
 from tripmill.operators.metrics import to_trips, to_trips_with_repeats
 from tripmill.plans.backfill import run_backfill
-from tripmill.plans.chain import land_load_validate
+from tripmill.plans.chain import Gate, land_load_validate
 from tripmill.plans.compaction import compact
 from tripmill.plans.corrections import diff_deliveries, merge_corrections
+from tripmill.plans.incremental import add_delivery
 from tripmill.plans.ingest import ingest_layouts, load_with_quarantine
 from tripmill.plans.landing import land_files, landing_report
 from tripmill.plans.load import run_load
-from tripmill.plans.publish import SqlMode, publish_delivery, read_published
+from tripmill.plans.publish import SqlMode, publish_delivery, published_tables
 from tripmill.plans.repair import repair_tables
+from tripmill.plans.rollback import withdraw_file
 from tripmill.quality.landed import PROCESSED_CONTAINER, RAW_CONTAINER, check_inputs
 from tripmill.quality.loaded import describe_tables
-from tripmill.quality.suites import MIN_TRIPS_PER_DATE, check_rollups, check_trips, validate_load
+from tripmill.quality.suites import (
+    MIN_TRIPS_PER_DATE,
+    check_date_range,
+    check_everything,
+    check_rollups,
+    check_trips,
+    validate_load,
+)
 from tripmill.quality.verdict import Verdict
-from tripmill.schema import TABLE_NAMES
+from tripmill.schema import TABLE_NAMES, TRIPS_TABLE
 from tripmill.session import build_session
 from tripmill.sinks.date_table import DateTable
 from tripmill.sinks.sql_store import SETTING_PREFIX, SqlStore
@@ -58,6 +68,15 @@ _ARGUMENTS = {
     "rejects": {"help": "folder of the quarantine table"},
     "name": {"help": "a name that the queries command lists"},
     "data_dir": {"help": "folder that holds each input table as <table>.parquet"},
+    "file": {"help": "name of one of the source's delivered files"},
+    "first": {"help": "first pickup date that the tables should have"},
+    "last": {"help": "last pickup date that the tables should have"},
+    "--add": {"action": "store_true", "help": "add new trips instead of replacing their dates"},
+    "--gate": {
+        "nargs": 2,
+        "metavar": ("FIRST", "LAST"),
+        "help": "run all check suites, in the SQL store if there is one, expecting these dates",
+    },
     "--run-date": {"help": "YYYY-MM-DD (default: today in UTC)"},
     "--until": {"help": "last date of a range that starts at the run date"},
     "--tables": {"help": "folder of the file tables (default: read the SQL store)"},
@@ -74,12 +93,22 @@ _ARGUMENTS = {
     },
     "--interval": {"help": "such as '1 minute' (default: take what has landed, then stop)"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
-    "--save": {"help": "new folder for the whole result as Parquet (default: print its start)"},
+    "--save": {"help": "new folder for the whole result as Parquet"},
 }
 
 
-def _show(report: DataFrame) -> None:
-    report.show(_SHOWN_ROWS, truncate=False)
+def _show(report: DataFrame, save: str | None = None) -> list[Row]:
+    """Print all of a report that has one row per date, file or table, and return its rows."""
+    if save:
+        report.write.parquet(save)
+    rows = report.collect()
+    for row in rows:
+        print(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    return rows
+
+
+def _status(passed: Iterable[bool]) -> int:
+    return 0 if all(passed) else _CHECK_FAILED
 
 
 def _required_store(spark: SparkSession) -> SqlStore:
@@ -91,16 +120,20 @@ def _required_store(spark: SparkSession) -> SqlStore:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land raw files under dated paths."""
-    _show(landing_report(spark, land_files(spark, args.source, args.landing)))
+    _show(landing_report(spark, land_files(spark, args.source, args.landing)), args.save)
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> int:
     """Load a delivery; after a failure, the same command resumes it."""
-    store = SqlStore.from_settings(spark)
-    summary = run_load(
-        spark, args.source, args.output, args.run_date, store=store, sql_mode=args.sql_mode
-    )
+    if args.add:
+        added = add_delivery(
+            spark, args.source, args.output, args.run_date, min_trips=args.min_trips
+        )
+        _show(added.counts)
+        return added.verdict().exit_status
+    summary = run_load(spark, args.source, args.output, args.run_date, sql_mode=args.sql_mode)
     _show(summary.to_frame(spark))
+    return 0
 
 
 def _run(spark: SparkSession, args: Namespace) -> int:
@@ -111,25 +144,32 @@ def _run(spark: SparkSession, args: Namespace) -> int:
         args.landing,
         args.output,
         file_name=args.file_name,
-        store=SqlStore.from_settings(spark),
         sql_mode=args.sql_mode,
+        add=args.add,
+        gate=Gate(Period.of(*args.gate)) if args.gate else None,
         min_trips=args.min_trips,
     )
-    _show(result.summary.to_frame(spark))
+    _show(result.summary.counts if args.add else result.summary.to_frame(spark))
     return result.verdict().exit_status
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a faulty file's trips back out of the file tables."""
+    _show(withdraw_file(spark, args.source, args.output, args.file, args.run_date))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a history file by file, adding only trips that are not stored yet."""
     loaded = run_backfill(spark, args.source, args.output, args.run_date)
     logger.info("loaded %d files", len(loaded))
 
 
-def _diff(spark: SparkSession, args: Namespace) -> None:
-    """Preview what loading a delivery would change per day."""
+def _diff(spark: SparkSession, args: Namespace) -> int:
+    """Preview what replacing dates would change; fail if a day would lose most of its trips."""
     new_trips = to_trips_with_repeats(read_raw(spark, args.source))
     stored_trips = Warehouse(spark, args.output).trips.read()
-    _show(diff_deliveries(stored_trips, new_trips).orderBy("pickup_date"))
+    days = _show(diff_deliveries(stored_trips, new_trips).orderBy("pickup_date"), args.save)
+    return _status(not day.shrinks for day in days)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -141,8 +181,8 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send a delivery to the SQL store only."""
-    store, run_date = SqlStore.from_settings(spark), parse_run_date(args.run_date)
-    publish_delivery(read_raw(spark, args.source), store, run_date, args.sql_mode)
+    store = SqlStore.from_settings(spark)
+    publish_delivery(read_raw(spark, args.source), store, args.run_date, args.sql_mode)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +190,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     trips, rejects = load_with_quarantine(
         spark, args.source, args.table, args.rejects, args.run_date
     )
-    logger.info("accepted %d trips and rejected %d rows", trips.rows, rejects.rows)
+    logger.info("added %d trips and rejected %d rows", trips.rows, rejects.rows)
 
 
 def _unite(spark: SparkSession, args: Namespace) -> None:
@@ -160,7 +200,10 @@ def _unite(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Write the loaded trips without duplicates, and rollups that match them, to a new folder."""
-    trips = _loaded_tables(spark, args).trips
+    if args.tables:
+        trips = Warehouse(spark, args.tables).trips.read()
+    else:
+        trips = _required_store(spark).read(TRIPS_TABLE)
     repaired = repair_tables(trips, args.output, parse_run_date(args.run_date))
     _show(describe_tables(spark, repaired.read().by_name()))
 
@@ -175,7 +218,7 @@ def _loaded_tables(
 ) -> LoadedTables:
     if args.tables:
         return Warehouse(spark, args.tables).read(period.dates() if period else None)
-    return read_published(_required_store(spark), period)
+    return published_tables(_required_store(spark))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> int:
@@ -188,12 +231,26 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
 def _quality(spark: SparkSession, args: Namespace) -> int:
     """Run the data-quality checks on a date's trips and rollups."""
     period = Period.of(args.run_date, args.until)
-    # Others write to the SQL store too, so there a trip's date may not match its pickup time.
-    trips, zone_hour, daily = _loaded_tables(spark, args, period if args.tables else None)
+    # A trip's stored date may not match its pickup time, so no date's folder can be left out.
+    trips, zone_hour, daily = _loaded_tables(spark, args)
     reports = check_trips(trips, period), check_rollups(zone_hour, daily, period)
     return Verdict.of(*reports).exit_status
 
 
+def _date_range(spark: SparkSession, args: Namespace) -> int:
+    """Check that all pickup dates of the three tables lie in a range."""
+    tables, expected = _loaded_tables(spark, args).by_name(), Period.of(args.first, args.last)
+    return _status(row.passed for row in _show(check_date_range(tables, expected)))
+
+
+def _gate(spark: SparkSession, args: Namespace) -> int:
+    """Run the load, trip, rollup and date-range checks on some dates, without loading again."""
+    period, expected = Period.of(args.run_date, args.until), Period.of(args.first, args.last)
+    tables = _loaded_tables(spark, args)
+    checks = check_everything(tables, period, expected, min_trips=args.min_trips)
+    return Verdict.of(checks).exit_status
+
+
 def _overview(spark: SparkSession, args: Namespace) -> int:
     """Check that the three tables exist and have rows, and show their extent."""
     if args.tables:
@@ -201,28 +258,25 @@ def _overview(spark: SparkSession, args: Namespace) -> int:
         found = {name: table.read() if table.exists() else None for name, table in tables.items()}
     else:
         store = _required_store(spark)
-        found = {name: store.read(name) if store.exists(name) else None for name in TABLE_NAMES}
-    return _show_and_judge(describe_tables(spark, found), "has_rows")
+        found = {name: store.table(name) if store.exists(name) else None for name in TABLE_NAMES}
+    return _status(row.has_rows for row in _show(describe_tables(spark, found)))
 
 
 def _check_inputs(spark: SparkSession, args: Namespace) -> int:
     """Check that raw files have landed and that the output folder is in use."""
     folders = {RAW_CONTAINER: args.landing, PROCESSED_CONTAINER: args.output}
-    return _show_and_judge(check_inputs(list_objects(spark, folders)), "passed")
-
-
-def _show_and_judge(report: DataFrame, column: str) -> int:
-    rows = report.collect()
-    for row in rows:
-        print(", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    return 0 if all(row[column] for row in rows) else _CHECK_FAILED
+    return _status(row.passed for row in _show(check_inputs(list_objects(spark, folders))))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the landing folder, keeping trips, rollups and reject counts current."""
     raw = stream_raw(spark, args.landing, args.files_per_batch)
     tables = Warehouse(spark, args.output)
-    views = [ZoneHourView(spark, tables.zone_hour.path), DailyView(spark, tables.daily.path)]
+    today = partial(parse_run_date, None)
+    views = [
+        ZoneHourView(spark, tables.zone_hour.path, today),
+        DailyView(spark, tables.daily.path, today),
+    ]
     checkpoint = (tables.root / "_checkpoint").uri
     ingest = start_ingest(raw, tables.trips, checkpoint, views, interval=args.interval)
     monitor = RejectMonitor(spark, (tables.root / "rejects").uri)
@@ -238,15 +292,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result)
+        result.show(_SHOWN_ROWS, truncate=False)
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "land": (_land, "source landing"),
-    "load": (_load, "source output --run-date --sql-mode"),
-    "run": (_run, "source landing output --file-name --sql-mode --min-trips"),
+    "land": (_land, "source landing --save"),
+    "load": (_load, "source output --run-date --sql-mode --add --min-trips"),
+    "run": (_run, "source landing output --file-name --sql-mode --add --gate --min-trips"),
+    "withdraw": (_withdraw, "source output file --run-date"),
     "backfill": (_backfill, "source output --run-date"),
-    "diff": (_diff, "source output"),
+    "diff": (_diff, "source output --save"),
     "correct": (_correct, "source output --run-date"),
     "publish": (_publish, "source --run-date --sql-mode"),
     "quarantine": (_quarantine, "source table rejects --run-date"),
@@ -255,6 +310,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "compact": (_compact, "table"),
     "validate": (_validate, "--tables --run-date --until --min-trips"),
     "quality": (_quality, "--tables --run-date --until"),
+    "date-range": (_date_range, "first last --tables"),
+    "gate": (_gate, "first last --tables --run-date --until --min-trips"),
     "overview": (_overview, "--tables"),
     "check-inputs": (_check_inputs, "landing output"),
     "stream": (_stream, "landing output --interval --files-per-batch"),

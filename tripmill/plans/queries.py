@@ -15,21 +15,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.dates import Period
 from tripmill.errors import LoadInterrupted
+from tripmill.frames import empty_frame
 from tripmill.operators.metrics import to_trips, to_trips_with_repeats
 from tripmill.operators.relational import union_all
 from tripmill.operators.rollups import roll_up_days, roll_up_zone_hours
 from tripmill.plans.backfill import dates_gained, run_backfill
-from tripmill.plans.chain import land_load_validate
+from tripmill.plans.chain import Gate, land_load_validate
 from tripmill.plans.compaction import compact, files_per_date
 from tripmill.plans.corrections import diff_deliveries, merge_corrections, with_merge_actions
+from tripmill.plans.incremental import add_delivery
 from tripmill.plans.ingest import ingest_layouts, load_with_quarantine, quarantine_table
 from tripmill.plans.landing import land_files, landing_report
 from tripmill.plans.load import run_load
-from tripmill.plans.publish import SqlMode, publish_delivery, published_trips, read_published
+from tripmill.plans.publish import SqlMode, publish_delivery, published_tables, published_trips
 from tripmill.plans.repair import repair_tables, repair_trips
+from tripmill.plans.rollback import withdraw_file
 from tripmill.quality.loaded import contents_per_date, reconcile_rollups, trips_accounted_for
 from tripmill.quality.suites import validate_load
+from tripmill.quality.tallies import per_date
 from tripmill.schema import DAILY_KEY, TRIPS_TABLE, ZONE_HOUR_KEY, ZONE_HOUR_TABLE
 from tripmill.scratch import Scratch, materialize
 from tripmill.sinks.date_table import DateTable
@@ -37,10 +42,24 @@ from tripmill.sinks.journal import stop_before
 from tripmill.sinks.sql_store import SqlStore, storable
 from tripmill.sinks.trips_table import Arrival
 from tripmill.sinks.warehouse import Warehouse
-from tripmill.sources.tables import DELIVERED_PERIOD, FIRST_RUN_DATE, SECOND_RUN_DATE, DataFolder
+from tripmill.sources.files import DeliveredFiles
+from tripmill.sources.tables import (
+    DELIVERED_PERIOD,
+    FIRST_RUN_DATE,
+    SECOND_RUN_DATE,
+    STORED_PERIOD,
+    DataFolder,
+)
 
 logger = logging.getLogger(__name__)
 
+_FEBRUARY_FILE, _MARCH_FILE = "cab_tripdata_2024-02.parquet", "cab_tripdata_2024-03.parquet"
+_ADDITIONS_SCHEMA = (
+    "source_file string, pickup_date date, delivered_trips bigint, added_trips bigint,"
+    " trip_rows bigint, sql_trip_rows bigint, sql_zone_hour_rows bigint,"
+    " sql_zone_hour_trips bigint, sql_daily_trips bigint, sql_revenue double, passed boolean"
+)
+
 
 def _new_path(spark: SparkSession, name: str) -> str:
     return Scratch(spark, name).path(name)
@@ -61,14 +80,15 @@ def _both_deliveries(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame
 def trip_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the main delivery into three new tables and report the run."""
     source = DataFolder(spark, data_dir).path("raw_trips")
-    return run_load(spark, source, _new_path(spark, "warehouse"), FIRST_RUN_DATE).to_frame(spark)
+    summary = run_load(spark, source, _new_path(spark, "warehouse"), FIRST_RUN_DATE, store=None)
+    return summary.to_frame(spark)
 
 
 def trip_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both deliveries into the same tables and show what each date ends up with."""
     data, folder = DataFolder(spark, data_dir), _new_path(spark, "warehouse")
-    run_load(spark, data.path("raw_trips"), folder, FIRST_RUN_DATE)
-    run_load(spark, data.path("raw_trips_resent"), folder, SECOND_RUN_DATE)
+    run_load(spark, data.path("raw_trips"), folder, FIRST_RUN_DATE, store=None)
+    run_load(spark, data.path("raw_trips_resent"), folder, SECOND_RUN_DATE, store=None)
     return contents_per_date(Warehouse(spark, folder).read(), SECOND_RUN_DATE).select(
         "pickup_date",
         "trip_rows",
@@ -94,7 +114,8 @@ def land_load_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
         DataFolder(spark, data_dir).path("raw_trips"),
         _new_path(spark, "landing"),
         _new_path(spark, "warehouse"),
-        file_name="cab_tripdata_2024-03.parquet",
+        file_name=_MARCH_FILE,
+        store=None,
     )
     stamp = F.lit(result.summary.run_date.isoformat()).alias("run_date")
     checks = result.checks.withColumnRenamed("run_date", "check_date")
@@ -111,7 +132,7 @@ def load_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     except LoadInterrupted as failure:
         logger.warning("the first attempt failed (%s); retrying", failure)
         run_load(spark, source, folder, FIRST_RUN_DATE, store=store)
-    targets = {"files": Warehouse(spark, folder).read(), "sql": read_published(store)}
+    targets = {"files": Warehouse(spark, folder).read(), "sql": published_tables(store)}
     return union_all(
         trips_accounted_for(tables).select(F.lit(target).alias("target"), "*")
         for target, tables in targets.items()
@@ -134,12 +155,67 @@ def monthly_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the delivered files in turn to file and SQL tables, and show their dates after each."""
+    files = DeliveredFiles(spark, DataFolder(spark, data_dir).path("raw_trips"))
+    scratch, store = Scratch(spark, "additions"), _new_store(spark)
+    warehouse = Warehouse(spark, scratch.path("warehouse"))
+    reports = [empty_frame(spark, _ADDITIONS_SCHEMA)]
+    for name, file in files.locate(files.names, scratch).items():
+        added = add_delivery(spark, file.literal, warehouse.root.uri, FIRST_RUN_DATE, store=store)
+        in_files = per_date(warehouse.trips.read(added.dates), {"trip_rows": "COUNT(*)"})
+        in_store = contents_per_date(published_tables(store), FIRST_RUN_DATE).selectExpr(
+            "pickup_date",
+            *(f"{n} AS sql_{n}" for n in ("trip_rows", "zone_hour_rows", "zone_hour_trips")),
+            "total_trips AS sql_daily_trips",
+            "total_revenue AS sql_revenue",
+        )
+        outcomes = added.checks.where("check_name = 'row_count'")
+        outcomes = outcomes.selectExpr("run_date AS pickup_date", "run_passed AS passed")
+        report = added.counts.withColumn("source_file", F.lit(name))
+        for more in (in_files, in_store, outcomes):
+            report = report.join(more, "pickup_date", "left")
+        reports.append(scratch.keep(report))
+    return union_all(reports)
+
+
+def publish_quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, load and publish a file onto earlier loads, then run all suites inside the store."""
+    data, store = DataFolder(spark, data_dir), _new_store(spark)
+    for name, rows in data.stored().by_name().items():
+        store.append(rows, name)
+    result = land_load_validate(
+        spark,
+        data.path("raw_trips"),
+        _new_path(spark, "landing"),
+        _new_path(spark, "warehouse"),
+        file_name=_MARCH_FILE,
+        store=store,
+        gate=Gate(Period(STORED_PERIOD.first, DELIVERED_PERIOD.last), required=STORED_PERIOD),
+    )
+    return result.checks.withColumnRenamed("run_date", "check_date")
+
+
+def delivery_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the main delivery, withdraw its February file, and show what each date keeps."""
+    source, folder = DataFolder(spark, data_dir).path("raw_trips"), _new_path(spark, "warehouse")
+    run_load(spark, source, folder, FIRST_RUN_DATE, store=None)
+    withdrawn = withdraw_file(spark, source, folder, _FEBRUARY_FILE, SECOND_RUN_DATE)
+    left = contents_per_date(Warehouse(spark, folder).read(), SECOND_RUN_DATE)
+    counts = ["removed_trips", "shared_trips", "trip_rows", "zone_hour_rows", "zone_hour_trips"]
+    return (
+        withdrawn.join(left, "pickup_date", "full")
+        .fillna(0, counts)
+        .select("pickup_date", *counts, "total_trips", "total_revenue", "metric_date")
+    )
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the main delivery into trips and rejects, and return the rejects with their reasons."""
     source = DataFolder(spark, data_dir).path("raw_trips")
     quarantine = _new_path(spark, "quarantine")
     load_with_quarantine(spark, source, _new_path(spark, "trips"), quarantine, FIRST_RUN_DATE)
-    return quarantine_table(spark, quarantine).read().drop("run_date")
+    return quarantine_table(spark, quarantine).read().drop("delivery", "run_date")
 
 
 def mixed_layout_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +252,7 @@ def daily_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after the second delivery was merged in trip by trip, with each action."""
     data, folder = DataFolder(spark, data_dir), _new_path(spark, "warehouse")
-    run_load(spark, data.path("raw_trips"), folder, FIRST_RUN_DATE)
+    run_load(spark, data.path("raw_trips"), folder, FIRST_RUN_DATE, store=None)
     warehouse = Warehouse(spark, folder)
     actions = merge_corrections(warehouse, to_trips(data.resent()), SECOND_RUN_DATE)
     return with_merge_actions(warehouse.trips.read(), actions)
@@ -199,7 +275,7 @@ def stored_rollups_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the loaded trips, recompute both rollups from them and reconcile the three."""
     trips = DataFolder(spark, data_dir).table("stored_trips")
     warehouse = repair_tables(trips, _new_path(spark, "warehouse"), FIRST_RUN_DATE)
-    return reconcile_rollups(warehouse.read())
+    return reconcile_rollups(warehouse.read(), finite_only=False)
 
 
 def trips_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +319,7 @@ def sql_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_delivery(data.raw(), store, FIRST_RUN_DATE)
     for _ in range(2):
         publish_delivery(data.resent(), store, SECOND_RUN_DATE, SqlMode.REPLACE_DATES)
-    return contents_per_date(read_published(store), SECOND_RUN_DATE).select(
+    return contents_per_date(published_tables(store), SECOND_RUN_DATE).select(
         "pickup_date",
         "trip_rows",
         "zone_hour_rows",
@@ -255,7 +331,7 @@ def sql_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sql_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the main delivery, then validate its quarter by reading the SQL tables back."""
+    """Publish the main delivery, then have the SQL store count the checks of its quarter."""
     store = _new_store(spark)
     publish_delivery(DataFolder(spark, data_dir).raw(), store, FIRST_RUN_DATE)
-    return validate_load(read_published(store, DELIVERED_PERIOD), DELIVERED_PERIOD)
+    return validate_load(published_tables(store), DELIVERED_PERIOD)
