@@ -25,14 +25,16 @@ def draw_examples(
     so it is the same in every run. Copies of a text with the same label count once.
     """
     documents = id_and_text(documents)
-    drawn = (
+    known = (
         labels.where(F.col("label").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    # Hashes far beyond the last one drawn are kept from the one task that takes the first rows.
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    contenders = known.where(place * known.count() <= 2 * max_examples + 100)
+    drawn = contenders.orderBy(place, "doc_id").limit(max_examples)
     return scratch.keep(
         documents.join(F.broadcast(drawn), "doc_id")
         .repartition(max_examples // _EXAMPLES_PER_FILE + 1, "text")
