@@ -55,7 +55,8 @@ def test_likeness_follows_the_shared_part_wherever_it_stands(spark, rarity, word
     assert near == sorted(near)
     assert near[-1] == 1
     assert all(0.45 * share <= value <= share + 0.1 for share, value in zip(shares, near))
-    assert likeness(found[2]["other_fingerprint"], found[2]["fingerprint"]) == pytest.approx(near[2])
+    backwards = likeness(found[2]["other_fingerprint"], found[2]["fingerprint"])
+    assert backwards == pytest.approx(near[2])
 
 
 def test_equal_texts_have_equal_fingerprints_also_if_odd(spark, rarity):

@@ -21,7 +21,7 @@ from tripmill.scratch import Scratch
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAéÉ\x00\x1f\xa0 \t\x0b\r" + "b" * 9, max_size=80), min_size=1))
+@given(st.lists(st.none() | st.text("abAéÉ\x00\x1f\xa0 \t\x0b\r", max_size=80), min_size=1))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     expected = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for text in texts]
     words = Words.split(pa.array(["skipped", *texts], pa.string())[1:])

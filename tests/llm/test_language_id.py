@@ -33,7 +33,7 @@ def test_held_out_documents_get_their_language_at_the_out_of_place_distance(spar
     for at, (text, lang) in enumerate(cases):
         known = ranked_grams([row[1] for row in TRAINING if row[2] == lang], 200)
         own = enumerate(ranked_grams([text], 50))
-        distance = sum(abs(known.index(gram) - rank) if gram in known else 200 for rank, gram in own)
+        distance = sum(abs(known.index(gram) - n) if gram in known else 200 for n, gram in own)
         assert found[at]["lang_pred"] == lang
         assert found[at]["score"] == pytest.approx(1 - distance / (50 * 200))
 

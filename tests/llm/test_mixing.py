@@ -44,7 +44,7 @@ def test_expected_and_drawn_tokens_meet_the_targets(documents, classifier):
     assert values_of(mixed, "doc_id") == [r["doc_id"] for r in rows for _ in range(r["copies"])]
 
 
-def test_without_repeats_the_total_shrinks_to_what_the_scarcest_domain_allows(documents, classifier):
+def test_without_repeats_the_scarcest_domain_sets_the_total(documents, classifier):
     rows = rows_of(plan_mixture(documents, classifier, WEIGHTS, max_rate=1).rows)
     tokens = tokens_per_domain(rows, "rate")
     assert tokens / tokens.sum() == pytest.approx([0.25, 0.25, 0.5], abs=1e-3)

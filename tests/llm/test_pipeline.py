@@ -1,4 +1,4 @@
-"""The pipeline, stage by stage and as a whole. The junk and the password are made up for the test."""
+"""The pipeline, stage by stage and whole. The junk and the password are made up for the test."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""The quality classifier on held-out documents, and its solver against the optimality conditions."""
+"""The quality classifier on held-out documents, and its solver against nearby solutions."""
 
 import numpy as np
 import pytest

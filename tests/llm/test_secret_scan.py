@@ -65,8 +65,8 @@ def test_any_nesting_of_wrappers_is_undone_and_mapped_back():
             wrapped = WRAPPERS[name](wrapped)
         findings, unread = scan_text(f"é🙂 {wrapped} end")
         assert not unread
-        spans = [(f.start, f.end) for f in findings if f.layers == ">".join(names)]
-        assert any(start == 3 and len(wrapped) / 2 < end <= 3 + len(wrapped) for start, end in spans)
+        ends = [f.end for f in findings if (f.start, f.layers) == (3, ">".join(names))]
+        assert any(len(wrapped) / 2 < end <= 3 + len(wrapped) for end in ends)
 
 
 def test_base64_in_lines_and_compressed_bytes_in_a_url():

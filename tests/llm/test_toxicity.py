@@ -1,4 +1,4 @@
-"""The clause grammar, and what labels add to it. All insults and threats are made up for the tests."""
+"""The clause grammar, and what labels add to it. All abuse is made up for the tests."""
 
 import random
 
