@@ -184,7 +184,7 @@ class DateTable:
         return self.spark.conf.get(FORMAT_SETTING, _PARQUET)
 
     def _swap_in(self, staging: str, emptied: Sequence[str]) -> None:
-        """Copy staged dates over the stored ones. They are laid out already, so nothing shuffles."""
+        """Copy staged dates over the stored ones. They are laid out already."""
         folder = self._root / staging / "rows"
         rows = DateTable(self.spark, folder.uri, date_column=self.date_column).read()
         self._save(rows, "overwrite")

@@ -360,7 +360,7 @@ class SqlTable:
     def per_date(
         self, measures: Mapping[str, str], period: Period | None = None, by: str = _DATE_COLUMN
     ) -> DataFrame:
-        """SQL aggregates per `pickup_date`, the date of column `by`. Only their rows are fetched."""
+        """SQL aggregates per `pickup_date`, the date of column `by`. The store computes them."""
         day = by if by == _DATE_COLUMN else f"CAST({by} AS DATE)"
         listed = ", ".join(f"{sql} AS c{at}" for at, sql in enumerate([day, *measures.values()]))
         scope = self.quote(_within(day, period)) if period else "1 = 1"
