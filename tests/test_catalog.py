@@ -1,5 +1,6 @@
 """Every named query is described, and every cross-check statement belongs to one."""
 
+import inspect
 import re
 from pathlib import Path
 
@@ -15,5 +16,6 @@ def test_every_query_has_a_docstring_and_a_line_in_the_guide():
 
 
 def test_no_statement_is_left_without_its_query():
-    statements = {path.stem for path in (REPOSITORY / "tripmill").rglob("*.sql")}
+    packages = {Path(inspect.getfile(query)).parent for query in named_queries().values()}
+    statements = {path.stem for package in packages for path in package.rglob("*.sql")}
     assert statements - named_queries().keys() == {"trip_stages"}
