@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.graph.components import connected_components
-from tripmill.llm.tasks import Columns, join_summary, keep_counted, map_batches
+from tripmill.llm.tasks import Columns, in_few_files, join_summary, map_batches
 from tripmill.scratch import Scratch
 
 EDGES = "a bigint, b bigint"
@@ -25,8 +25,9 @@ def smallest_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
     one more such step if it fits into a task, and by distributed contraction otherwise. The
     result is the same either way.
     """
-    stars, count = keep_counted(scratch, map_batches(edges, _stars, EDGES).distinct())
-    if count <= MAX_EDGES_PER_TASK:
+    stars = map_batches(in_few_files(edges.distinct()), _stars, EDGES)
+    stars, measured = scratch.keep_measured(stars, edges=F.count("*"))
+    if measured["edges"] <= MAX_EDGES_PER_TASK:
         return scratch.keep(map_batches(stars.coalesce(1), _stars, "id bigint, component bigint"))
     labels = connected_components(stars, scratch).toDF("id", "label")
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))

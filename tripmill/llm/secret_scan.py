@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.tasks import Columns, id_and_text, map_texts, ship_library, valid_text
+from tripmill.llm.tasks import Columns, id_and_text, map_texts, prepare_tasks, valid_text
 from tripmill.llm.wrappings import WRAPPING_PATTERN, Span, Unwrapped, unwrap
 
 MASK = "[SECRET]"
@@ -97,7 +97,7 @@ def redact_secrets(
     Overlapping secrets share a mask. A payload too large to unwrap is masked as well. Null texts
     stay null, and texts without secrets stay as they are.
     """
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

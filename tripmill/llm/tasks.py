@@ -27,6 +27,8 @@ Columns = Sequence[Any]
 
 BLOCK_BYTES = 2**19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 _ROW_OVERHEAD_BYTES = 64
 _FILE_BYTES_PER_TASK = 32 * 2**20
 _MAX_TASKS_PER_SHUFFLE_PARTITION = 16
@@ -35,7 +37,18 @@ _SHUFFLE_PARTITIONS_PER_NARROW_FILE = 16
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for this package's Python tasks.
+
+    Spark's default lets a batch of texts grow to 64 MB, of which the JVM and each worker hold
+    several copies outside the heap. A session that has no bound of its own gets a lower one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     context = spark.sparkContext
     if context in _supplied_contexts:
@@ -118,7 +131,7 @@ def map_batches(
     name: str | None = None,
 ) -> DataFrame:
     """`mapInArrow` for a function that yields lists of columns. Plans show it as `name`."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
