@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -34,7 +35,7 @@ _FILE_BYTES_PER_TASK = 32 * 2**20
 _MAX_TASKS_PER_SHUFFLE_PARTITION = 16
 _SHUFFLE_PARTITIONS_PER_NARROW_FILE = 16
 
-_supplied_contexts = weakref.WeakSet()
+_supplied_contexts, _supplying = weakref.WeakSet(), threading.Lock()
 
 
 def prepare_tasks(spark: SparkSession) -> None:
@@ -45,28 +46,23 @@ def prepare_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
+    with _supplying:
+        if spark.sparkContext not in _supplied_contexts:
+            _ship_library(spark)
+            _supplied_contexts.add(spark.sparkContext)
 
 
 def _ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
+    """Make this package importable on the executors, unless it came in an archive already."""
+    package, content = Path(__file__).parents[1], io.BytesIO()
+    if not package.is_dir():
         return
-    package = Path(__file__).parents[1]
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Scratch(spark, "library").location(f"{package.name}-tasks.zip")
-        stream = target.file_system.create(target.hadoop_path)
-        try:
-            stream.write(bytearray(content.getvalue()))
-        finally:
-            stream.close()
-        context.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
-    _supplied_contexts.add(context)
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    target = Scratch(spark, "library").location(f"{package.name}-tasks.zip")
+    target.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(target.qualified)
 
 
 def valid_text(name: str = "text") -> Column:
