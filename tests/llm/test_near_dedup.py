@@ -73,6 +73,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert values_of(kept, "doc_id") == [None, 1, 3, *range(901, 908)]
 
 
+def test_an_id_with_several_texts_counts_by_the_largest(spark):
+    large, small = prose(1, 90), prose(2, 60)
+    rows = [(1, small), (1, large), (2, small), (3, f"{large} more")]
+    found = near_duplicate_groups(documents_of(spark, rows))
+    assert values_of(found, "doc_id", "component_id", "n_rows") == [(1, 1, 2), (2, 2, 1), (3, 1, 1)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents_of(spark, [])).isEmpty()
 

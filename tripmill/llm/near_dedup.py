@@ -51,6 +51,7 @@ CHUNK_SHINGLES = 2_000_000
 # What a document adds to a chunk besides its shingles, which bounds the documents per chunk too.
 _DOCUMENT_WEIGHT = 1_000
 _ONE_BRIDGE_IN = 16
+_SKETCH = ("digest", "tokens")
 
 
 def near_duplicate_groups(
@@ -67,12 +68,11 @@ def near_duplicate_groups(
     to, and that document is `kept`. `chunk_shingles` bounds the memory of a task, not the result.
 
     A null or blank text has no shingles and is linked with nothing. Rows without an id are left
-    out. The `n_rows` rows that share an id are one document, with the links of all its texts and
-    the size of its largest set.
+    out. The `n_rows` rows that share an id are one document, which has the largest of their sets.
     """
     texts = id_and_text(documents).dropna(subset="doc_id").withColumnRenamed("doc_id", "id")
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
-        sketches = scratch.keep(_sketch(texts, shingle_words))
+        sketches = scratch.keep(in_few_files(_sketch(texts, shingle_words)))
         equal_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "tokens")
         sets = scratch.keep(in_few_files(equal_sets.agg(F.min("id").alias("id"))))
         candidates = candidate_edges(sets.select("id", "tokens"), search, scratch)
@@ -115,6 +115,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """One row per id, with the size, digest and tokens of its set."""
+
     def sketch_sets(block: pa.RecordBatch) -> Columns:
         sets = shingle_sets(block["text"], shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
@@ -123,7 +125,9 @@ def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
         return [block["id"], sizes, [xxhash.xxh3_128_digest(s) for s in sets], packed]
 
     schema = "id bigint, n_shingles bigint, digest binary, tokens binary"
-    return map_texts(texts, sketch_sets, schema)
+    largest = F.max(F.struct("n_shingles", "digest", "tokens")).alias("largest")
+    per_id = map_texts(texts, sketch_sets, schema).groupBy("id")
+    return per_id.agg(largest, F.count("*").alias("n_rows")).select("id", "largest.*", "n_rows")
 
 
 def _per_document(sketches: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -131,15 +135,12 @@ def _per_document(sketches: DataFrame, sets: DataFrame, components: DataFrame) -
     named = sets.join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component")
     )
-    return (
-        sketches.join(named, "digest", "left")
-        .groupBy(F.col("id").alias("doc_id"))
-        .agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.min(F.coalesce("component", "id")).alias("component_id"),
-            F.count("*").alias("n_rows"),
-        )
-        .selectExpr("* EXCEPT (n_rows)", "doc_id = component_id AS kept", "n_rows")
+    return sketches.join(named, "digest", "left").selectExpr(
+        "id AS doc_id",
+        "n_shingles",
+        "coalesce(component, id) AS component_id",
+        "id = component_id AS kept",
+        "n_rows",
     )
 
 
@@ -162,7 +163,7 @@ class _ExactCheck:
         Whatever then lies outside the largest component is compared with the entire cluster.
         """
         weighed = self.sets.select(
-            "id", "tokens", (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+            "id", *_SKETCH, (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
         ).join(clusters.toDF("id", "cluster"), "id")
         sizes = weighed.groupBy("cluster").agg(self._chunks(F.lit(True)).alias("chunks"))
         members, measured = self.scratch.keep_measured(
@@ -207,7 +208,7 @@ class _ExactCheck:
             partners, lambda to: F.xxhash64("cluster", F.least(chunk, to), F.greatest(chunk, to))
         )
         return join_summary(placed, layout, "cluster", self.scratch).select(
-            "id", "component", "tokens", tiles.alias("tiles")
+            "id", "component", *_SKETCH, tiles.alias("tiles")
         )
 
     def _links(self, placed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -218,6 +219,9 @@ class _ExactCheck:
             ids, labels = batch["id"].to_numpy(), batch["component"].to_numpy().copy()
             tokens = token_rows(batch["tokens"])
             sets = (s for b in text_blocks([batch]) for s in shingle_sets(b["text"], shingle_words))
+            # Of the texts that share an id, only the one that was sketched may link.
+            sketched = zip(sets, batch["digest"].to_pylist())
+            sets = (s if xxhash.xxh3_128_digest(s) == digest else s[:0] for s, digest in sketched)
             links = []
             for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
                 own = [next(sets) for _ in range(start, end)]
@@ -227,7 +231,7 @@ class _ExactCheck:
 
         wanted = broadcast_if_small(stored.select("id"))
         rows = self.texts.join(wanted, "id", "left_semi").join(placed, "id")
-        tiled = rows.select(F.explode("tiles").alias("tile"), "id", "component", "tokens", "text")
+        tiled = rows.select(F.explode("tiles").alias("tile"), "id", "component", *_SKETCH, "text")
         return map_groups(tiled, "tile", confirm_links, EDGES)
 
 
@@ -237,7 +241,7 @@ def _own_chunks(members: DataFrame) -> DataFrame:
     own, parent = F.xxhash64("cluster", chunk), F.xxhash64("cluster", F.shiftright(chunk, 1))
     is_bridge = (chunk > 0) & (F.pmod(F.hash("id"), F.lit(_ONE_BRIDGE_IN)) == 0)
     tiles = F.when(is_bridge, F.array(own, parent)).otherwise(F.array(own))
-    return members.select("id", F.col("id").alias("component"), "tokens", tiles.alias("tiles"))
+    return members.select("id", F.col("id").alias("component"), *_SKETCH, tiles.alias("tiles"))
 
 
 def _spanning_links(
@@ -255,7 +259,7 @@ def _spanning_links(
                 continue
             both = np.sort(np.concatenate([sets[row], sets[other]]))
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if out_of * shared >= least * (len(both) - shared):
+            if shared and out_of * shared >= least * (len(both) - shared):
                 labels[labels == labels[row]] = labels[other]
                 links.append((row, other))
     return links
