@@ -37,9 +37,9 @@ def draw_examples(
     drawn = contenders.orderBy(place, "doc_id").limit(max_examples)
     return scratch.keep(
         documents.join(F.broadcast(drawn), "doc_id")
-        .repartition(max_examples // _EXAMPLES_PER_FILE + 1, "text")
         .groupBy("text", "label")
         .agg(F.min("doc_id").alias("doc_id"))
+        .repartition(max_examples // _EXAMPLES_PER_FILE + 1)
     )
 
 
