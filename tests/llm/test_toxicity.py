@@ -64,6 +64,26 @@ def test_insults_of_an_unknown_language_are_learned_by_their_stem(spark):
     assert 0 < rows[901]["score"] == rows[902]["score"] == rows[None]["score"] < 0.1
 
 
+def test_a_stem_that_clean_texts_use_in_passing_flags_only_where_it_piles_up(spark):
+    def text(seed):
+        uses = {0: 4, 1: 1}.get(seed % 5, 0)
+        endings = prose(f"endings {seed}", 4).lower().split()[:uses]
+        return " ".join([*(f"grumpf{ending}" for ending in endings), prose(seed, lang="de")])
+
+    documents = documents_of(spark, list(map(text, range(400))))
+    labels = labels_of(spark, [int(seed % 5 == 0) for seed in range(200)])
+    scored = score_toxicity(documents, fit_toxicity(documents, labels))
+    assert values_of(scored.where("predicted = 1"), "doc_id") == list(range(0, 400, 5))
+
+
+def test_an_insult_is_learned_although_another_always_stands_beside_it(spark):
+    texts = [prose(seed) + " Grumpf zorbel." * (seed % 5 == 0) for seed in range(200)]
+    labels = labels_of(spark, [int(seed % 5 == 0) for seed in range(200)])
+    model = fit_toxicity(documents_of(spark, texts), labels)
+    _, clauses, _ = model.read(pa.array(["Grumpf!", "Zorbel!", prose(1)]))
+    assert clauses.tolist() == [1, 1, 0]
+
+
 def test_without_examples_the_word_lists_decide_up_to_the_end_of_a_long_text(spark):
     model = fit_toxicity(documents_of(spark, []), labels_of(spark, []))
     assert score_toxicity(documents_of(spark, []), model).isEmpty()

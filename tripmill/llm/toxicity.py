@@ -7,7 +7,7 @@ summed weight of a document's clauses turns into a probability.
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.arrays import distinct, mix, owners_of, ranges, span_hashes
+from tripmill.llm.arrays import distinct, mix, offsets_of, owners_of, ranges, span_hashes
 from tripmill.llm.clause_grammar import ENGLISH_WORDS, MATCHES, Grammar, Symbol, Transducer
 from tripmill.llm.counting import count_keys
 from tripmill.llm.labelled import MAX_EXAMPLES, draw_examples, fit_logistic, sigmoid
@@ -31,6 +31,12 @@ FLAG_SCORE = 0.3
 _STEM_BYTES = (4, 5, 6, 7, 8, 10)
 _OPENINGS = 2**16
 
+# Abusive texts pile insults up, so one known insult does not yet account for a toxic example.
+_USES_TO_EXPLAIN = 3
+
+# A learned term weighs its precision to this power: a doubtful one must recur to flag a text.
+_DOUBT_EXPONENT = 3
+
 # Log odds by intercept, weight of all clauses and their density, before any label is seen. With
 # them, one plain insult just flags a document.
 _CALIBRATION_PRIOR = np.array([-4.0, 5.0, 0.0])
@@ -113,9 +119,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents whose `label` is 1 (toxic) or 0.
 
-    A word or stem may become an insult if at least `min_precision` of the examples that have it
-    are toxic, with a log-likelihood ratio of `min_evidence` against chance. Without examples, the
-    model is that of the word lists alone.
+    A word or stem may become an insult if at least `min_precision` of its uses are in toxic
+    examples, with a log-likelihood ratio of `min_evidence` against chance. Each different word of
+    a text is one use. Without examples, the model is that of the word lists alone.
     """
     spark = documents.sparkSession
     labels = labels.select("doc_id", (F.col("label").cast("int") > 0).cast("int").alias("label"))
@@ -159,10 +165,10 @@ def score_toxicity(
 def _suspect_terms(
     examples: DataFrame, min_precision: float, min_evidence: float, scratch: Scratch
 ) -> pd.DataFrame:
-    """By term, how many `toxic` and `clean` examples have it, where that is unlikely by chance."""
+    """By term, its uses in `toxic` and in `clean` examples, where these are unlikely by chance."""
 
     def labelled_terms(block: pa.RecordBatch) -> np.ndarray:
-        found = zip(_term_sets(block["text"]), block["label"].to_pylist())
+        found = zip(_term_uses(block["text"]), block["label"].to_pylist())
         return np.concatenate([terms << 1 | label for terms, label in found])
 
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -183,7 +189,7 @@ def _suspect_terms(
 
 
 def _explain_labels(examples: DataFrame, suspects: pd.DataFrame) -> dict[int, float]:
-    """Pick the few terms that account for the toxic examples, each with its precision.
+    """Pick the few terms that account for the toxic examples, each with its weight.
 
     Innocent words that happen to stand in toxic texts look suspect too. A greedy cover leaves
     them out, since by their turn the true insults have explained those texts.
@@ -191,27 +197,29 @@ def _explain_labels(examples: DataFrame, suspects: pd.DataFrame) -> dict[int, fl
     shared = examples.sparkSession.sparkContext.broadcast(suspects.index)
 
     def suspects_per_text(block: pa.RecordBatch) -> Columns:
-        entries = map(shared.value.get_indexer, _term_sets(block["text"]))
+        entries = map(shared.value.get_indexer, _term_uses(block["text"]))
         return [[found[found >= 0] for found in entries]]
 
     listed = map_texts(examples.where("label = 1"), suspects_per_text, "entries array<bigint>")
-    texts_with = defaultdict(set)
-    for text, entries in enumerate(listed.toArrow()["entries"].to_pylist()):
+    toxic_texts = listed.toArrow()["entries"].to_pylist()
+    uses_by_text = defaultdict(Counter)
+    for text, entries in enumerate(toxic_texts):
         for entry in entries:
-            texts_with[entry].add(text)
+            uses_by_text[entry][text] += 1
 
     toxic, clean = suspects["toxic"].tolist(), suspects["clean"].tolist()
-    queue = sorted((clean[entry] - toxic[entry], entry) for entry in texts_with)
-    explained, insults = set(), {}
+    queue = sorted((clean[entry] - toxic[entry], entry) for entry in uses_by_text)
+    unexplained, insults = Counter(dict.fromkeys(range(len(toxic_texts)), _USES_TO_EXPLAIN)), {}
     while queue:
         claimed, entry = heapq.heappop(queue)
-        texts = texts_with[entry]
-        gain = len(texts - explained) - clean[entry]
+        explained = uses_by_text[entry] & unexplained
+        gain = explained.total() - clean[entry]
         if gain < -claimed:
             heapq.heappush(queue, (-gain, entry))
         elif gain > 1:
-            insults[int(suspects.index[entry])] = toxic[entry] / (toxic[entry] + clean[entry] + 1)
-            explained |= texts
+            precision = toxic[entry] / (toxic[entry] + clean[entry] + 1)
+            insults[int(suspects.index[entry])] = precision**_DOUBT_EXPONENT
+            unexplained.subtract(explained)
     return insults
 
 
@@ -257,9 +265,12 @@ def _terms(words: Words, like: np.ndarray | None = None) -> Iterator[tuple[np.nd
     yield terms_of(wanted, span_hashes(words.data, words.starts[wanted], words.lengths[wanted]))
 
 
-def _term_sets(texts: pa.Array) -> list[np.ndarray]:
+def _term_uses(texts: pa.Array) -> list[np.ndarray]:
+    """The terms of each text, once for every different word that has them."""
     words = _letter_runs(texts)
-    places, terms = map(np.concatenate, zip(*_terms(words)))
-    owners = owners_of(words.offsets)[places]
-    ends = np.cumsum(np.bincount(owners, minlength=len(texts)))
-    return [distinct(own) for own in np.split(terms[np.argsort(owners, kind="stable")], ends[:-1])]
+    is_new = ~pd.Index(words.hashes() + owners_of(words.offsets).view(np.uint64)).duplicated()
+    offsets = offsets_of(is_new)[words.offsets]
+    different = Words(words.data, words.starts[is_new], words.lengths[is_new], offsets)
+    places, terms = map(np.concatenate, zip(*_terms(different)))
+    order = np.argsort(places, kind="stable")
+    return np.split(terms[order], places[order].searchsorted(offsets[1:-1]))
