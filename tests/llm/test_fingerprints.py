@@ -59,6 +59,20 @@ def test_likeness_follows_the_shared_part_wherever_it_stands(spark, rarity, word
     assert backwards == pytest.approx(near[2])
 
 
+@pytest.mark.parametrize("length", [8, 20, 60, 120])
+def test_a_short_text_is_nearer_to_its_half_than_to_a_stranger(rarity, length):
+    own, foreign = prose(1, lang="de")[:length], prose(2, lang="es")[:length]
+    texts = pa.array([own, own[: length // 2] + foreign[length // 2 :], foreign])
+    whole, half, stranger = map(str, fingerprints.digests(texts, rarity))
+    assert likeness(whole, stranger) < 0.1 < likeness(whole, half) < 0.6
+
+
+def test_a_short_text_is_still_like_a_slightly_longer_one_without_a_fine_filter(rarity):
+    short, longer = fingerprints.digests(pa.array([prose(1)[:155], prose(1)[:165]]), rarity)
+    assert (len(short.fine), len(longer.fine)) == (1, 0)
+    assert short.likeness(longer) > 0.7
+
+
 def test_equal_texts_have_equal_fingerprints_also_if_odd(spark, rarity):
     documents = with_clashing_columns(documents_of(spark, ODD_ROWS * 2))
     printed = fingerprint_texts(documents, rarity, carry=["score"])

@@ -5,24 +5,29 @@ entropy, and a corpus shows how rare each entropy is. A window becomes a feature
 in enough of the stretches that hold it. That choice is local, so shared passages give shared
 features wherever they stand. The features fill a chain of small Bloom filters in text order, and
 two chains are alike as far as their filters overlap beyond chance.
+
+One edit spoils all the few windows of a short text. Such a text therefore gets a second filter,
+which has room for all its windows of 6 bytes, and two short texts are compared by these.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmill.llm.arrays import offsets_of, run_offsets, span_hashes
+from tripmill.llm.arrays import offsets_of, ranges, run_offsets, span_hashes
 from tripmill.llm.counting import count_buckets
 from tripmill.llm.tasks import Columns, id_and_text, map_texts, valid_text
 from tripmill.llm.texts import text_bytes
 
 WINDOW = 32
+FINE_WINDOW = 6
 MIN_VOTES = 8
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
@@ -44,6 +49,28 @@ _CLASSES = int(_TERMS[-1]) + 1
 _MONOTONOUS_CLASS = _CLASSES * 4 // 5
 
 
+class Digest(NamedTuple):
+    """A text's chains of Bloom filters, one filter per row. Only a short text has a `fine` one."""
+
+    coarse: np.ndarray
+    fine: np.ndarray
+
+    @classmethod
+    def parse(cls, fingerprint: str) -> Digest:
+        """The digest that prints as `fingerprint`."""
+        coarse, _, fine = fingerprint.partition(":")
+        return cls(*(_as_chain(base64.b64decode(chain)) for chain in (coarse, fine)))
+
+    def __str__(self) -> str:
+        return ":".join(base64.b64encode(chain).decode() for chain in self if len(chain))
+
+    def likeness(self, other: Digest) -> float:
+        """The overlap of the finest chains that both digests have."""
+        if len(self.fine) and len(other.fine):
+            return _overlap(self.fine, other.fine)
+        return _overlap(self.coarse, other.coarse)
+
+
 def fit_rarity(documents: DataFrame) -> np.ndarray:
     """The rank of each entropy class by its count over all windows of all texts, rarest first.
 
@@ -73,12 +100,12 @@ def fingerprint_texts(
     def digest_texts(block: pa.RecordBatch) -> Columns:
         texts = pa.concat_arrays(block.select(["text", *versus]).columns)
         texts = texts.fill_null("").dictionary_encode()
-        chains = digests(texts.dictionary, rarity)
-        printed = pa.array([base64.b64encode(chain).decode() for chain in chains])
+        found = digests(texts.dictionary, rarity)
+        printed = pa.array([str(digest) for digest in found])
         own, *others = texts.indices.to_numpy().reshape(-1, len(block))
         columns = [*block.select(["doc_id", *carry]).columns, printed.take(own)]
         for other in others:
-            near = [_overlap(chains[a], chains[b]) for a, b in zip(own, other)]
+            near = [found[a].likeness(found[b]) for a, b in zip(own, other)]
             columns += [printed.take(other), near]
         return columns
 
@@ -90,19 +117,29 @@ def fingerprint_texts(
 
 def likeness(first: str, second: str) -> float:
     """How much two fingerprints have in common, from 0 to 1."""
-    return _overlap(*(_as_chain(base64.b64decode(printed)) for printed in (first, second)))
+    return Digest.parse(first).likeness(Digest.parse(second))
 
 
-def digests(texts: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
-    """The chain of Bloom filters of each text, one filter per row. A feature enters it once."""
+def digests(texts: pa.Array, rarity: np.ndarray) -> list[Digest]:
+    """The digest of each text."""
     data, offsets = _laid_out(texts)
-    places = _select_features(data, rarity)
-    hashes = span_hashes(data, places, np.full(len(places), WINDOW))
+    coarse = _chains(data, offsets, _select_features(data, rarity), WINDOW)
+    sizes = np.diff(offsets) - 2 * _MARGIN
+    fine_counts = np.where(sizes <= FEATURES_PER_FILTER, sizes, 0)
+    around_each_byte = ranges(offsets[:-1] + _MARGIN - FINE_WINDOW // 2, fine_counts)
+    return list(map(Digest, coarse, _chains(data, offsets, around_each_byte, FINE_WINDOW)))
+
+
+def _chains(
+    data: np.ndarray, offsets: np.ndarray, places: np.ndarray, window: int
+) -> list[np.ndarray]:
+    """Per text, the filters that its windows at `places` fill. Equal windows enter once."""
+    hashes = span_hashes(data, places, np.full(len(places), window))
     owners = np.searchsorted(offsets, places, "right") - 1
     is_new = ~pd.Index(hashes + owners.view(np.uint64)).duplicated()
     hashes, owners = hashes[is_new], owners[is_new]
 
-    counts = np.bincount(owners, minlength=len(texts))
+    counts = np.bincount(owners, minlength=len(offsets) - 1)
     first_filters = offsets_of(-(-counts // FEATURES_PER_FILTER))
     numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
     origins = (first_filters[owners] + numbers // FEATURES_PER_FILTER) * FILTER_BITS
