@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -70,15 +70,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_SETTING))
 
 
-@contextmanager
-def narrow_shuffles(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the session's shuffle width within a block. A stream started there keeps the limit."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_SETTING, min(before, at_most))
+def with_narrow_shuffles(rows: DataFrame, at_most: int) -> DataFrame:
+    """The same rows, batch or stream, in a copy of their session with a limited shuffle width.
+
+    Their own session stays as it is, so jobs that share it are not affected.
+    """
+    spark = rows.sparkSession
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    copy.conf.set(_SHUFFLE_SETTING, min(shuffle_partitions(spark), at_most))
+    view = f"tripmill_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_SHUFFLE_SETTING, before)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

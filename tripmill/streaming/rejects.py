@@ -16,7 +16,7 @@ from tripmill.operators.relational import null_safe_join, union_all
 from tripmill.operators.triage import failed_rule_names
 from tripmill.schema import SOURCE_FILE
 from tripmill.scratch import Scratch
-from tripmill.session import narrow_shuffles
+from tripmill.session import with_narrow_shuffles
 from tripmill.sinks.date_table import DateTable, one_file_per_date
 from tripmill.streaming.ingest import start_query
 
@@ -51,7 +51,8 @@ class RejectMonitor:
 
     One appends invalid rows to the quarantine through Spark's exactly-once file sink. The other
     is a streaming aggregation whose state is one row per file and date. That is little, and each of
-    its `state_partitions` writes a checkpoint file per batch, so a few are best.
+    its `state_partitions` writes a checkpoint file per batch, so a few are best. It runs in a
+    session of its own for that, so wait for the queries that `start` returns.
     """
 
     def __init__(
@@ -73,16 +74,15 @@ class RejectMonitor:
         records = normalize(raw_stream, keep_source_file=True)
         invalid = records.where(~is_valid(self._limits))
         rejected = invalid.withColumn("reason", failed_rule_names(self._limits))
-        counts = count_rejects(records, self._limits)
+        counts = count_rejects(with_narrow_shuffles(records, self._state_partitions), self._limits)
         writers = {
             "quarantine": rejected.writeStream.format("parquet").options(path=self._quarantine.uri),
             "reject_counts": counts.writeStream.outputMode("update").foreachBatch(self._store),
         }
-        with narrow_shuffles(raw_stream.sparkSession, self._state_partitions):
-            return [
-                start_query(writer, (self._root / "_checkpoints" / name).uri, interval)
-                for name, writer in writers.items()
-            ]
+        return [
+            start_query(writer, (self._root / "_checkpoints" / name).uri, interval)
+            for name, writer in writers.items()
+        ]
 
     def counts(self) -> DataFrame:
         """One row per file and pickup date seen so far."""
