@@ -129,18 +129,20 @@ class _Search:
     def _propose(self, graph: DataFrame, grouping: DataFrame) -> _Proposals:
         """Score every node in its own and its neighbours' communities.
 
-        Half the sum of the own scores is the modularity, up to a constant of the graph.
+        Half the sum of the own scores is the modularity, up to a constant of the graph. A node has
+        one row per neighbour, however many trips it has, so one shuffle by node serves all steps.
         """
         placed = grouping.selectExpr(
             "node", "degree", "community", "sum(degree) OVER (PARTITION BY community) AS volume"
         )
-        nearby = graph.join(
-            placed.selectExpr("node AS neighbour", "community", "volume"), "neighbour"
-        ).join(grouping.select("node", "degree"), "node")
+        neighbours = placed.selectExpr("node AS neighbour", "community", "volume")
+        at_home = placed.withColumnRenamed("degree", "own_part").withColumn("weight", F.lit(0))
         options = (
-            union_all([nearby, placed.selectExpr("*", "0 AS weight", "degree AS own_part")])
-            .groupBy("node", "degree", "community", "volume")
+            union_all([graph.join(neighbours, "neighbour"), at_home])
+            .repartition("node")
+            .groupBy("node", "community", "volume")
             .agg(F.expr("sum(weight) AS ties"), F.expr("coalesce(max(own_part), 0) AS own_part"))
+            .selectExpr("*", "max(own_part) OVER (PARTITION BY node) AS degree")
         )
         total = f"{self.total_weight}D"
         score = f"2 * (ties / {total} - degree / {total} * (volume - own_part) / {total})"
