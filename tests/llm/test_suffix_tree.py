@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import rows_of, values_of
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, with_clashing_columns
+from tripmill.llm import key_filter
 from tripmill.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 
 SETTINGS = TreeSettings()
@@ -66,7 +67,10 @@ PLAIN = PlainModel(TRAINING)
 
 def test_scores_are_those_of_the_plain_model_and_beat_the_root_on_held_out_texts(spark):
     tree = fit_suffix_tree(with_clashing_columns(documents_of(spark, TRAINING)))
-    assert all(0 < level.is_state.sum() < len(level.is_state) for level in tree.levels)
+    contexts = tree.vocabulary.where(f"count >= {SETTINGS.min_count}")
+    for level in tree.levels:
+        assert 0 < level.states.count() < contexts.count()
+        contexts = level.entries
     rows = [(seed, text(seed)) for seed in range(140, 170)] + ODD_ROWS
     found = rows_of(score_texts(with_clashing_columns(documents_of(spark, rows)), tree))
     assert Counter(row["doc_id"] for row in found) == Counter(doc_id for doc_id, _ in rows)
@@ -79,6 +83,32 @@ def test_scores_are_those_of_the_plain_model_and_beat_the_root_on_held_out_texts
         assert row["doc_id"] not in range(150, 170) or row["score"] > row["base_score"]
 
 
+def assert_plain_scores(spark, tree, plain, **options):
+    texts = [*map(text, range(140, 170)), "never seen before", None]
+    found = rows_of(score_texts(documents_of(spark, texts), tree, **options))
+    assert len(found) == len(texts)
+    for row in found:
+        tokens = tokens_of(texts[row["doc_id"]])
+        assert row["n_known"] == sum((token,) in plain.counts for token in tokens)
+        assert row["base_score"] == pytest.approx(plain.score(tokens, 0), rel=1e-9)
+        assert row["score"] == pytest.approx(plain.score(tokens, SETTINGS.depth), rel=1e-9)
+
+
+def test_three_occurrences_are_enough_among_millions_of_tokens(spark):
+    training = [*TRAINING, *["pad " * 1000] * 3100]
+    tree, plain = fit_suffix_tree(documents_of(spark, training)), PlainModel(training)
+    assert_plain_scores(spark, tree, plain)
+    sizes = Counter(len(gram) for gram, n in plain.counts.items() if n >= SETTINGS.min_count)
+    assert [level.entries.count() for level in tree.levels] == [sizes[2], sizes[3], sizes[4]]
+
+
+def test_scores_depend_neither_on_the_broadcast_nor_on_the_filter_size(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 8)
+    tree = fit_suffix_tree(documents_of(spark, TRAINING))
+    for max_broadcast in (0, 50):
+        assert_plain_scores(spark, tree, PLAIN, max_broadcast=max_broadcast)
+
+
 @pytest.mark.parametrize("context", [b"", b"the", b"old cat", b"my old cat", b"unseen dog"])
 def test_every_distribution_sums_to_one(context):
     chances = [PLAIN.probability(tuple(context.split()), t) for t in [*PLAIN.vocabulary, b"new"]]

@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmill.llm.arrays import mix, run_offsets, sum_by_key, tally
+from tripmill.llm.arrays import GOLDEN, mix, run_offsets, sum_by_key, tally
 from tripmill.llm.tasks import Columns, binary_column, map_batches, task_count, text_blocks
 
 KeysOf = Callable[[pa.RecordBatch], np.ndarray]
 
 _KEYS_AT_A_TIME = 2_000_000
+_PAIRS_AT_A_TIME = _KEYS_AT_A_TIME // 2
 
 
 def count_keys(rows: DataFrame, keys_of: KeysOf) -> DataFrame:
@@ -41,6 +42,43 @@ def count_keys(rows: DataFrame, keys_of: KeysOf) -> DataFrame:
     return map_batches(by_shard, _add_counts, "key bigint, count bigint")
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of keys."""
+    joined = (first.view(np.uint64) + 1) * GOLDEN + second.view(np.uint64)
+    return mix(joined).view(np.int64)
+
+
+def count_pairs(rows: DataFrame, pairs_of: KeysOf, min_count: int) -> DataFrame:
+    """Each pair that `pairs_of` finds at least `min_count` times in all blocks of `rows`.
+
+    It returns two columns of keys. The result has them as `first` and `second`, with their
+    `pair_keys` as `key`, and the `count`.
+    """
+    shards = task_count(rows)
+
+    def pack_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for found in _gathered(map(pairs_of, text_blocks(batches)), _PAIRS_AT_A_TIME):
+            keys, counted = _sum_by_pair(found, np.ones(len(found), np.int64))
+            shard = (keys >> 32) * shards >> 32
+            offsets = run_offsets(shard)
+            yield [shard[offsets[:-1]], binary_column(counted.ravel(), 3 * offsets)]
+
+    def add_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        packed_rows = (row for batch in batches for row in batch.to_pylist())
+        for _, own in groupby(packed_rows, itemgetter("shard")):
+            total = np.empty((0, 3), np.int64)
+            parts = (np.frombuffer(row["pairs"], np.int64).reshape(-1, 3) for row in own)
+            for more in _gathered(parts, _PAIRS_AT_A_TIME):
+                total = np.concatenate([total, more])
+                keys, total = _sum_by_pair(total[:, :2], total[:, 2])
+            frequent = total[:, 2] >= min_count
+            yield [keys[frequent], *total[frequent].T]
+
+    packed = map_batches(rows, pack_pairs, "shard int, pairs binary")
+    by_shard = packed.repartition("shard").sortWithinPartitions("shard")
+    return map_batches(by_shard, add_pairs, "key bigint, first bigint, second bigint, count bigint")
+
+
 def count_buckets(rows: DataFrame, buckets_of: KeysOf, buckets: int) -> np.ndarray:
     """How often each number below `buckets` is found in the blocks of `rows`."""
 
@@ -72,13 +110,22 @@ def _unpack(row: dict) -> np.ndarray:
     return np.column_stack([np.frombuffer(row[name], np.int64) for name in ("keys", "counts")])
 
 
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _sum_by_pair(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the different pairs in ascending order, and each pair with its summed count."""
+    keys = pair_keys(*pairs.T)
+    order = np.argsort(keys)
+    starts = run_offsets(keys[order])[:-1]
+    firsts = order[starts]
+    return keys[firsts], np.column_stack([pairs[firsts], np.add.reduceat(counts[order], starts)])
+
+
+def _gathered(parts: Iterable[np.ndarray], enough: int = _KEYS_AT_A_TIME) -> Iterator[np.ndarray]:
     """Join small arrays into ones that are worth sorting."""
     pending, size = [], 0
     for part in parts:
         pending.append(part)
         size += len(part)
-        if size >= _KEYS_AT_A_TIME:
+        if size >= enough:
             joined, pending, size = np.concatenate(pending), [], 0
             yield joined
     if size:

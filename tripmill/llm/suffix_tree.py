@@ -7,15 +7,19 @@ its own suffix predicts. Each token is scored by the longest state that ends jus
 A state lists its frequent next tokens with discounted probabilities, and leaves the rest of its
 mass to all other tokens in the proportions of its suffix. Every distribution thus sums to 1.
 
-All counts are exact and cover the whole training corpus. The root's vocabulary grows with it and
-stays a distributed table. "Frequent" is a share of the corpus, so each level above the root has at
-most 1 / `min_share` entries and can be broadcast.
+All counts are exact and cover the whole training corpus, and "frequent" means the same count at
+every size. The vocabulary and the levels grow with the corpus and stay distributed tables.
+
+A token's probability is the root's times one factor for each state that ends before it, and one
+more if that state lists it. The logarithm for a whole text is therefore a sum of weights, one for
+each occurrence of a sequence, and these can be looked up in any order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,98 +29,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import offsets_of, slice_sums
-from tripmill.llm.counting import count_keys
-from tripmill.llm.tasks import Columns, id_and_text, list_column, map_texts, valid_text
+from tripmill.llm.counting import count_keys, count_pairs, pair_keys
+from tripmill.llm.key_filter import KeyFilter
+from tripmill.llm.tasks import (
+    Columns,
+    id_and_text,
+    in_few_files,
+    list_column,
+    map_texts,
+    valid_text,
+)
 from tripmill.llm.texts import Words
+from tripmill.operators.relational import broadcast_if_small, union_all
 from tripmill.scratch import Scratch, materialize
 
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 _END_OF_TEXT = 0
 _ROOT_PRIOR = 0.5
-_ID_BITS = 32
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown and smoothed.
 
-    Contexts have at most `depth` tokens. A sequence is frequent from `min_count` occurrences and
-    `min_share` of all tokens on. A context is retained if its count times its Kullback-Leibler
-    divergence from its suffix reaches `min_divergence` nats. Each listed count is lowered by
-    `discount`, and the suffix's distribution weighs as much as `suffix_weight` observations.
+    Contexts have at most `depth` tokens. A sequence is frequent from `min_count` occurrences on.
+    A context is retained if its count times its Kullback-Leibler divergence from its suffix
+    reaches `min_divergence` nats. Each listed count is lowered by `discount`, and the suffix's
+    distribution weighs as much as `suffix_weight` observations.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 3
     min_divergence: float = 8.0
     discount: float = 1.0
     suffix_weight: float = 2.0
 
     def __post_init__(self) -> None:
-        if not (self.min_share > 0 and self.min_count >= self.discount >= 0):
-            raise ValueError("min_share must be positive, and the discount at most min_count")
+        if not self.min_count >= self.discount >= 0:
+            raise ValueError("the discount must lie between 0 and min_count")
 
 
 @dataclass(frozen=True)
 class Level:
     """The contexts of one length, and the tokens that often follow them.
 
-    An entry is a context and a next token. Its key holds the numbers of two entries of the level
-    below: the context, and the entry without its first token. `log_probs` goes by entry.
-    `is_state` and `log_rests`, the factor for unlisted tokens, go by context. A context that is
-    no state repeats the values of its suffix, so the longest state always decides.
+    An entry is a context and a next token. `entries` has its `key`, `count` and `prob`, and, if
+    the context is a state, the log10 `gain` of being listed. A context that is no state repeats
+    the probabilities of its suffix, so the longest state always decides. `states` has each
+    retained `context`, how often it was `seen`, and the factor `rest` for unlisted tokens.
     """
 
-    keys: pd.Index
-    log_probs: np.ndarray
-    log_rests: np.ndarray
-    is_state: np.ndarray
+    entries: DataFrame
+    states: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The stored count of every token (`key`, `count`), the frequent ones, and the levels."""
+    """The stored count of every token (`key`, `count`), the levels, and their weights.
+
+    `weights` has the `key` and `count` of each sequence that bears on a score, and what one
+    occurrence adds to the root's `base` score and to the tree's `score`. Both start from a text
+    of unknown tokens, so `base` is positive just for the single tokens.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    frequent_tokens: pd.Index
-    frequent_counts: np.ndarray
     levels: list[Level]
+    weights: DataFrame
 
     @property
     def root_total(self) -> float:
         """The sum of the root's smoothed counts, with one share for all unknown tokens."""
-        return self.train_tokens + _ROOT_PRIOR * (self.distinct_tokens + 1)
+        return _root_total(self.train_tokens, self.distinct_tokens)
 
 
 def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Grow a tree from every `text`, in one pass per level.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end mark;
-    a null text is the end mark alone. They are told apart by 64-bit hashes. Repeated rows count
-    each time. A level counts only sequences whose two shorter parts were frequent.
+    a null text is the end mark alone. Tokens and sequences are told apart by 64-bit hashes.
+    Repeated rows count each time.
     """
-    texts = documents.select(valid_text().alias("text"))
-    vocabulary, totals = Scratch(documents.sparkSession, "vocabulary").keep_measured(
-        count_keys(texts, lambda block: _tokenize(block["text"])[0]),
+    spark, texts = documents.sparkSession, documents.select(valid_text().alias("text"))
+    model = Scratch(spark, "suffix-tree")
+    vocabulary, totals = model.keep_measured(
+        in_few_files(count_keys(texts, lambda block: _tokenize(block["text"])[0])),
         tokens=F.coalesce(F.sum("count"), F.lit(0)),
         distinct=F.count("*"),
     )
-    at_least = max(settings.min_count, math.ceil(settings.min_share * totals["tokens"]))
-    keys, counts = _collect_frequent(vocabulary, at_least)
-    tree = SuffixTree(vocabulary, totals["tokens"], totals["distinct"], keys, counts, [])
-    indexes, probs = [keys], (counts + _ROOT_PRIOR) / tree.root_total
-    while len(tree.levels) < settings.depth and len(counts):
-        context_counts = counts
-        keys, counts = _collect_frequent(_count_longer(texts, indexes), at_least)
-        level = _fit_level(keys, counts, context_counts, probs, settings)
-        tree.levels.append(level)
-        indexes, probs = [*indexes, keys], 10**level.log_probs
-    return tree
-
-
-def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
+    root_total = _root_total(totals["tokens"], totals["distinct"])
+    shorter = vocabulary.withColumn("prob", (F.col("count") + _ROOT_PRIOR) / root_total)
+    levels, size = [], totals["distinct"]
+    while len(levels) < settings.depth and size:
+        parts = KeyFilter.of(shorter.where(F.col("count") >= settings.min_count), size)
+        with Scratch(spark, "level") as scratch:
+            counts = _count_sequences(texts, len(levels) + 2, parts, settings.min_count)
+            counts, measured = scratch.keep_measured(counts, size=F.count("*"))
+            levels.append(_fit_level(counts, shorter, settings, scratch, model))
+        shorter, size = levels[-1].entries, measured["size"]
+    weights = model.keep(_weights(vocabulary, levels))
+    return SuffixTree(vocabulary, totals["tokens"], totals["distinct"], levels, weights)
+
+
+def score_texts(
+    documents: DataFrame, tree: SuffixTree, max_broadcast: int = MAX_BROADCAST_ENTRIES
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
     `score` is the tree's log10 probability of the whole text, and `base_score` that of the root
@@ -124,44 +143,55 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     Repeated rows get equal results, and a null id is passed on. A tree without training data gives
     every text the score 0.
 
-    Frequent tokens are scored where the text is. Only the others are joined with the vocabulary,
-    so that join has no hot key.
+    The commonest sequences, at most `max_broadcast`, are scored where the text is. All others are
+    joined with the tree's weights, so that join has no hot key and the bound changes no score.
     """
-    context = documents.sparkSession.sparkContext
-    log_total = math.log10(tree.root_total)
-    root = np.log10(tree.frequent_counts + _ROOT_PRIOR) - log_total
-    shared = context.broadcast((tree.frequent_tokens, root, tree.levels))
-
-    def score_frequent_tokens(block: pa.RecordBatch) -> Columns:
-        return [block["doc_id"], *_score_block(block["text"], *shared.value)]
-
-    schema = "doc_id bigint, n_tokens bigint, base double, score double, rare array<bigint>"
-    partial = map_texts(id_and_text(documents), score_frequent_tokens, schema)
+    at_least, n_rare = _broadcast_split(tree.weights, max_broadcast)
+    is_common = F.col("count") >= at_least
+    common = tree.weights.where(is_common).select("key", "base", "score").toArrow()
+    keys, bases, scores = (column.to_numpy() for column in common.columns)
+    rare = tree.weights.where(~is_common)
+    context, longest = documents.sparkSession.sparkContext, len(tree.levels) + 1
+    shared = context.broadcast((pd.Index(keys), bases, scores, KeyFilter.of(rare, n_rare)))
+
+    def score_common_sequences(block: pa.RecordBatch) -> Columns:
+        return [block["doc_id"], *_score_block(block["text"], longest, *shared.value)]
+
+    schema = (
+        "doc_id bigint, n_tokens bigint, known bigint, base double, score double, "
+        "rare array<bigint>"
+    )
+    partial = map_texts(id_and_text(documents), score_common_sequences, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-    known = (
+    joined = (
         partial.select("row", F.explode("rare").alias("key"))
-        .join(tree.vocabulary, "key")
+        .join(rare, "key")
         .groupBy("row")
         .agg(
-            F.count("*").alias("known"),
-            F.sum(F.log10(F.col("count") / _ROOT_PRIOR + 1)).alias("bonus"),
+            F.count_if(F.col("base") > 0).alias("rare_known"),
+            F.sum("base").alias("rare_base"),
+            F.sum("score").alias("rare_score"),
         )
     )
-    as_unknown = F.size("rare") * (math.log10(_ROOT_PRIOR) - log_total)
+    as_unknown = F.col("n_tokens") * math.log10(_ROOT_PRIOR / tree.root_total)
     return (
-        partial.select("*", F.size("rare").alias("n_rare"), as_unknown.alias("as_unknown"))
-        .join(known, "row", "left")
-        .fillna({"known": 0, "bonus": 0.0})
+        partial.withColumn("as_unknown", as_unknown)
+        .join(joined, "row", "left")
+        .fillna(0, ["rare_known", "rare_base", "rare_score"])
         .selectExpr(
             "doc_id",
             "n_tokens",
-            "n_tokens - n_rare + known AS n_known",
-            "base + as_unknown + bonus AS base_score",
-            "score + as_unknown + bonus AS score",
+            "known + rare_known AS n_known",
+            "as_unknown + base + rare_base AS base_score",
+            "as_unknown + score + rare_score AS score",
         )
     )
 
 
+def _root_total(tokens: int, distinct: int) -> float:
+    return tokens + _ROOT_PRIOR * (distinct + 1)
+
+
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each text as a ragged array."""
     words = Words.split(texts)
@@ -169,87 +199,123 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.offsets + np.arange(len(words.offsets))
 
 
-def _preceding(entries: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each token, the entry that ends at the token before it in its text, or -1."""
-    contexts = np.roll(entries, 1)
-    contexts[offsets[:-1]] = -1
-    return contexts
+def _walk(
+    tokens: np.ndarray, offsets: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Length by length, the key of the sequence that ends at each token, and whether one does."""
+    keys, exists = tokens, np.ones(len(tokens), bool)
+    yield keys, exists
+    for _ in range(1, longest):
+        keys, exists = pair_keys(np.roll(keys, 1), keys), _with_preceding(exists, offsets)
+        yield keys, exists
 
 
-def _longer_keys(entries: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two entries overlap to a sequence that is one token longer, and its key."""
-    contexts = _preceding(entries, offsets)
-    places = np.flatnonzero((contexts | entries) >= 0)
-    return places, contexts[places] << _ID_BITS | entries[places]
+def _with_preceding(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether both a token and the one before it in its text are marked."""
+    both = marked & np.roll(marked, 1)
+    both[offsets[:-1]] = False
+    return both
 
 
-def _walk(
-    tokens: np.ndarray, offsets: np.ndarray, indexes: Sequence[pd.Index]
-) -> Iterator[np.ndarray]:
-    """Level by level, the number of the entry that ends at each token, or -1."""
-    entries = indexes[0].get_indexer(tokens)
-    yield entries
-    for index in indexes[1:]:
-        places, keys = _longer_keys(entries, offsets)
-        entries = np.full(len(tokens), -1)
-        entries[places] = index.get_indexer(keys)
-        yield entries
+def _count_sequences(texts: DataFrame, length: int, parts: KeyFilter, min_count: int) -> DataFrame:
+    """The frequent sequences of a length, with the keys of their `context` and their `suffix`.
 
-
-def _count_longer(texts: DataFrame, indexes: Sequence[pd.Index]) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(indexes)
+    Neither part is rarer than the whole, so a sequence is counted only if both pass `parts`.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(parts)
 
     def candidates(block: pa.RecordBatch) -> np.ndarray:
         tokens, offsets = _tokenize(block["text"])
-        *_, entries = _walk(tokens, offsets, shared.value)
-        return _longer_keys(entries, offsets)[1]
-
-    return count_keys(texts, candidates)
+        *_, (keys, exists) = _walk(tokens, offsets, length - 1)
+        places = np.flatnonzero(_with_preceding(exists & shared.value.may_hold(keys), offsets))
+        return np.column_stack([keys[places - 1], keys[places]])
 
-
-def _collect_frequent(counts: DataFrame, at_least: int) -> tuple[pd.Index, np.ndarray]:
-    table = counts.where(F.col("count") >= at_least).toArrow().sort_by("key")
-    return pd.Index(table["key"].to_numpy()), table["count"].to_numpy()
+    return count_pairs(texts, candidates, min_count).toDF("key", "context", "suffix", "count")
 
 
 def _fit_level(
-    keys: pd.Index,
-    counts: np.ndarray,
-    context_counts: np.ndarray,
-    shorter_probs: np.ndarray,
-    settings: TreeSettings,
+    counts: DataFrame, shorter: DataFrame, settings: TreeSettings, scratch: Scratch, model: Scratch
 ) -> Level:
     """Smooth the next-token distribution of each context and test it against its suffix's."""
-    contexts, shorter = np.divmod(keys.to_numpy(), 1 << _ID_BITS)
+    suffixes = broadcast_if_small(shorter).selectExpr("key AS suffix", "prob AS inherited")
+    listed = scratch.keep(counts.join(suffixes, "suffix").drop("suffix"))
+    prior_weight = settings.suffix_weight + settings.discount
+    smoothed = F.col("count") - settings.discount + prior_weight * F.col("inherited")
+    total = F.col("seen") + settings.suffix_weight
+
+    sums = listed.groupBy("context").agg(
+        F.sum(F.col("count") - settings.discount).alias("taken"),
+        F.sum("inherited").alias("covered"),
+        F.sum(smoothed).alias("mass"),
+        F.sum(smoothed * F.log(smoothed / F.col("inherited"))).alias("log_ratios"),
+    )
+    # The rest is derived from counts: where the next token is all but certain, one minus the
+    # listed probabilities would round to zero.
+    uncovered = F.greatest(1 - F.col("covered"), F.lit(sys.float_info.epsilon))
+    rest = ((F.col("seen") - settings.discount - F.col("taken")) / uncovered + prior_weight) / total
+    of_listed = (F.col("log_ratios") - F.col("mass") * F.log(total)) / total
+    divergence = of_listed + rest * uncovered * F.log(rest)
+    states = model.keep(
+        sums.join(shorter.selectExpr("key AS context", "count AS seen"), "context")
+        .where(F.col("seen") * divergence >= settings.min_divergence)
+        .select("context", "seen", rest.alias("rest"))
+    )
+
+    own = smoothed / total
+    entries = listed.join(broadcast_if_small(states), "context", "left").select(
+        "key",
+        "count",
+        F.coalesce(own, "inherited").alias("prob"),
+        F.log10(own / (F.col("rest") * F.col("inherited"))).alias("gain"),
+    )
+    return Level(model.keep(entries), states)
+
+
+def _weights(vocabulary: DataFrame, levels: list[Level]) -> DataFrame:
+    """Add up what each sequence gains as a token or an entry, and its rest as a state."""
+    root = F.log10(F.col("count") / _ROOT_PRIOR + 1)
+    terms = [vocabulary.withColumns({"base": root, "score": root})]
+    for level in levels:
+        terms += [
+            level.entries.where("gain IS NOT NULL").selectExpr("key", "count", "gain AS score"),
+            level.states.selectExpr("context AS key", "seen AS count", "log10(rest) AS score"),
+        ]
+    by_sequence = union_all(terms).fillna(0, "base").groupBy("key", "count")
+    return by_sequence.agg(F.sum("base").alias("base"), F.sum("score").alias("score"))
 
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_counts))
 
-    inherited = shorter_probs[shorter]
-    prior = (settings.suffix_weight + settings.discount) * inherited
-    own = (counts - settings.discount + prior) / (context_counts[contexts] + settings.suffix_weight)
-    unlisted = 1 - per_context(own)
-    rests = unlisted / (1 - per_context(inherited))
-    divergence = per_context(own * np.log(own / inherited)) + unlisted * np.log(rests)
-    is_state = context_counts * divergence >= settings.min_divergence
-    probs = np.where(is_state[contexts], own, inherited)
-    return Level(keys, np.log10(probs), np.log10(np.where(is_state, rests, 1.0)), is_state)
+def _broadcast_split(weights: DataFrame, max_broadcast: int) -> tuple[int, int]:
+    """The lowest count that at most `max_broadcast` weights reach, and how many stay below it."""
+    sizes = sorted(weights.groupBy("count").agg(F.count("*")).collect())
+    at_least, below, total = 0, 0, sum(size for _, size in sizes)
+    for count, size in sizes:
+        if total - below <= max_broadcast:
+            break
+        at_least, below = count + 1, below + size
+    return at_least, below
 
 
 def _score_block(
-    texts: pa.Array, frequent: pd.Index, root: np.ndarray, levels: Sequence[Level]
+    texts: pa.Array,
+    longest: int,
+    common: pd.Index,
+    bases: np.ndarray,
+    scores: np.ndarray,
+    rare: KeyFilter,
 ) -> Columns:
-    """Token counts and both scores, still without the root's part for the listed rare tokens."""
-    tokens, offsets = _tokenize(texts)
-    walk = list(_walk(tokens, offsets, [frequent, *(level.keys for level in levels)]))
-    rare = walk[0] < 0
-    base = np.zeros(len(tokens))
-    base[~rare] = root[walk[0][~rare]]
-    scores = base.copy()
-    for level, shorter, entries in zip(levels, walk, walk[1:]):
-        contexts = _preceding(shorter, offsets)
-        after_context, listed = np.flatnonzero(contexts >= 0), np.flatnonzero(entries >= 0)
-        scores[after_context] += level.log_rests[contexts[after_context]]
-        scores[listed] = level.log_probs[entries[listed]]
-    rare_tokens = list_column(tokens[rare], offsets_of(rare)[offsets])
-    return [np.diff(offsets), slice_sums(base, offsets), slice_sums(scores, offsets), rare_tokens]
+    """Token counts, the sums over the common sequences, and the keys that are left to look up."""
+    tokens, token_offsets = _tokenize(texts)
+    by_length = zip(*_walk(tokens, token_offsets, longest))
+    keys, exists = (np.column_stack(columns).ravel() for columns in by_length)
+    keys, offsets = keys[exists], offsets_of(exists)[token_offsets * longest]
+    entries = common.get_indexer(keys)
+    hits, left = np.flatnonzero(entries >= 0), np.flatnonzero(entries < 0)
+    left = left[rare.may_hold(keys[left])]
+    base, score, by_text = bases[entries[hits]], scores[entries[hits]], hits.searchsorted(offsets)
+    return [
+        np.diff(token_offsets),
+        np.diff(offsets_of(base > 0)[by_text]),
+        slice_sums(base, by_text),
+        slice_sums(score, by_text),
+        list_column(keys[left], left.searchsorted(offsets)),
+    ]
