@@ -77,6 +77,36 @@ def test_base64_in_lines_and_compressed_bytes_in_a_url():
     assert ("access", escaped) in found_in(escaped)
 
 
+COMPRESSORS = [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress]
+
+
+def percent(data):
+    return "".join(f"%{byte:02X}" for byte in data)
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_all_that_follows_a_compressed_stream_is_read(compress):
+    first, key = compress(b"nothing here "), KEY.encode()
+    halves = compress(key[:9]) + compress(key[9:])
+    for rest in (compress(key), bytes(4) + compress(key), key, halves):
+        findings, unread = scan_text(b64(first + rest))
+        assert not unread
+        assert any(f.kind == "access" and f.start >= 4 * len(first) // 3 for f in findings)
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_each_compressed_payload_in_a_text_has_its_own_span(compress):
+    harmless, secret = percent(compress(b"nothing")), percent(compress(f"{KEY} ".encode() * 9))
+    assert ("access", secret) in found_in(f"é🙂 a={harmless} b={secret} end")
+
+
+def test_thousands_of_streams_are_read_to_the_last():
+    members = [gzip.compress(f"line {number} ".encode()) for number in range(3000)]
+    findings, unread = scan_text(b64(b"".join(members) + gzip.compress(KEY.encode())))
+    assert not unread
+    assert [found.kind for found in findings] == ["access"]
+
+
 def test_deep_layers_end_at_a_fixpoint_and_equal_payloads_are_all_found():
     deep = f"token%{'25' * 300}3Dmadeup12"
     assert ("assign", "madeup12") in found_in(deep)

@@ -118,12 +118,16 @@ def scan_text(
     allowance = UNWRAPPED_BYTES + UNWRAPPED_BYTES_PER_CHARACTER * len(text)
     worklist, seen = deque([_Layer(text, ())]), {(text, (0, len(text)))}
     found, unread = {}, []
+
+    def room() -> int:
+        return allowance
+
     while worklist:
         layer = worklist.popleft()
         for rank, detector in enumerate(detectors if isinstance(layer.content, str) else ()):
             for start, end in map(layer.origin, detector.spans(layer.content)):
                 found.setdefault((start, rank, end), Finding(detector.kind, start, end, layer.name))
-        for below in unwrap(layer.content, allowance):
+        for below in unwrap(layer.content, room):
             child = _Layer(below.content, (*layer.steps, below))
             origin = child.origin((0, len(below.content))) if below.content else None
             if not origin or (below.content, origin) in seen:

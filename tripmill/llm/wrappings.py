@@ -5,16 +5,18 @@ from __future__ import annotations
 import binascii
 import bz2
 import html
-import io
 import lzma
 import re
 import sys
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
+from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import zstandard
 
 Span = tuple[int, int]
@@ -43,10 +45,8 @@ _ESCAPE_OPENER = re.compile(rf"[%\\&{_DISGUISES[1:]}")
 _BASE64 = re.compile(rf"{_BASE64_RUN}(?:(?<=[A-Za-z0-9+/]{{60}})\r?\n[A-Za-z0-9+/]+)*")
 _URL_SAFE_DIGITS = str.maketrans("-_", "+/")
 
-# Bytes that are no UTF-8 are kept in texts as lone surrogates. These are the headers of gzip and
-# zlib in that form.
+# Bytes that are no UTF-8 are kept in texts as lone surrogates.
 _RAW = "surrogateescape"
-_PACKED_IN_TEXT = re.compile("\x1f\udc8b|x[\udc9c\udcda]")
 
 # The leading bytes of each compressed format.
 _HEADERS = {
@@ -56,6 +56,10 @@ _HEADERS = {
     "xz": (b"\xfd7zXZ",),
     "zstd": (b"\x28\xb5\x2f\xfd",),
 }
+_HEADER = re.compile(b"|".join(re.escape(header) for own in _HEADERS.values() for header in own))
+
+# The zstd decompressor takes no bound on its output, but makes at most 8 MB of this many bytes.
+_FEED_BYTES = 256
 
 
 class Unwrapped(NamedTuple):
@@ -66,18 +70,20 @@ class Unwrapped(NamedTuple):
     locate: Callable[[int, int], Span]
 
 
-def unwrap(content: str | bytes, max_bytes: int) -> Iterator[Unwrapped]:
-    """All that lies one layer below `content`. Decompression stops just after `max_bytes`."""
+def unwrap(content: str | bytes, room: Callable[[], int]) -> Iterator[Unwrapped]:
+    """All that lies one layer below `content`.
+
+    `room` is asked before each compressed stream, whose decompression stops once it has more bytes.
+    """
     if isinstance(content, bytes):
-        yield _decompressed(content, max_bytes + 1) or _as_text(content)
+        read = yield from _decompressed(content, 0, room, lambda start, end: (start, end))
+        yield _as_text(content[read:], read)
         return
     if _ESCAPE_OPENER.search(content):
         yield from _unescaped(content)
     for run in _BASE64.finditer(content):
         yield from _from_base64(run)
-    if packed := _PACKED_IN_TEXT.search(content):
-        whole = packed.start(), len(content)
-        yield Unwrapped("", content[whole[0] :].encode(errors=_RAW), lambda start, end: whole)
+    yield from _packed_in_text(content, room)
 
 
 def _unescaped(text: str) -> Iterator[Unwrapped]:
@@ -151,33 +157,100 @@ def _from_base64(run: re.Match) -> Iterator[Unwrapped]:
     yield from map(aligned, range(4))
 
 
-def _decompressed(data: bytes, max_bytes: int) -> Unwrapped | None:
-    """The content of compressed data, any part of which comes from all of it."""
-    name = next((name for name, headers in _HEADERS.items() if data.startswith(headers)), None)
-    try:
-        if name in ("gzip", "zlib"):
-            content = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, max_bytes)
-        elif name == "bzip2":
-            content = bz2.BZ2Decompressor().decompress(data, max_bytes)
-        elif name == "xz":
-            content = lzma.LZMADecompressor(memlimit=2**27).decompress(data, max_bytes)
-        elif name == "zstd":
-            content = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data)).read(max_bytes)
-        else:
-            return None
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+def _packed_in_text(text: str, room: Callable[[], int]) -> Iterator[Unwrapped]:
+    """The content of every compressed stream that starts anywhere in a text."""
+    data, read = text.encode(errors=_RAW), 0
+
+    @cache
+    def byte_ends() -> np.ndarray:
+        points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+        return np.cumsum(1 + np.searchsorted([0x7F, 0x7FF, 0xFFFF], points))
+
+    def locate(start: int, end: int) -> Span:
+        return bisect_right(byte_ends(), start), bisect_right(byte_ends(), end - 1) + 1
+
+    while header := _HEADER.search(data, read):
+        # This header of zlib also stands in formulas, so it counts only before a whole stream.
+        whole_only = header[0] == b"x^"
+        end = yield from _decompressed(data, header.start(), room, locate, whole_only)
+        read = max(end, header.start() + 1)
+
+
+def _decompressed(
+    data: bytes,
+    read: int,
+    room: Callable[[], int],
+    locate: Callable[[int, int], Span],
+    whole_only: bool = False,
+) -> Generator[Unwrapped, None, int]:
+    """The streams that follow each other from `read` on; returns where other bytes may start.
+
+    Any part of a stream's content comes from all of the stream. The contents are also given
+    joined, since a secret may lie across two of them.
+    """
+    names, contents, spans = {}, [], []
+    while stream := _read_stream(data, read, room()):
+        name, content, end = stream
+        if end is None and whole_only and not spans:
+            break
+        names[name] = None
+        span, too_large = (read, end or len(data)), len(content) > room()
+        yield Unwrapped(name, content, lambda start, end, span=span: locate(*span))
+        if content and not too_large:
+            contents.append(content)
+            spans.append(span)
+        if end is None:
+            break
+        read = end
+    ends = list(accumulate(map(len, contents)))
+
+    def locate_joined(start: int, end: int) -> Span:
+        return locate(spans[bisect_right(ends, start)][0], spans[bisect_right(ends, end - 1)][1])
+
+    if len(contents) > 1:
+        yield Unwrapped("+".join(names), b"".join(contents), locate_joined)
+    return read
+
+
+def _read_stream(data: bytes, start: int, max_bytes: int) -> tuple[str, bytes, int | None] | None:
+    """The format, content and end of the compressed stream at `start`, if there is one.
+
+    A stream that breaks off has no end. One that exceeds `max_bytes` takes up all the data.
+    """
+    name = next((name for name, own in _HEADERS.items() if data.startswith(own, start)), None)
+    if name in ("gzip", "zlib"):
+        decoder = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    elif name == "bzip2":
+        decoder = bz2.BZ2Decompressor()
+    elif name == "xz":
+        decoder = lzma.LZMADecompressor(memlimit=2**27)
+    elif name == "zstd":
+        decoder = zstandard.ZstdDecompressor().decompressobj()
+    else:
         return None
-    return Unwrapped(name, content, lambda start, end: (0, len(data))) if content else None
+    content = bytearray()
+    for place in range(start, len(data), _FEED_BYTES):
+        fed = data[place : place + _FEED_BYTES]
+        bound = () if name == "zstd" else (max_bytes + 1 - len(content),)
+        try:
+            content += decoder.decompress(fed, *bound)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            return None
+        if len(content) > max_bytes:
+            return name, bytes(content), len(data)
+        if decoder.eof:
+            return name, bytes(content), place + len(fed) - len(decoder.unused_data)
+    return name, bytes(content), None
 
 
-def _as_text(data: bytes) -> Unwrapped:
-    """Bytes as UTF-8, or as UTF-16 if every second one is zero."""
+def _as_text(data: bytes, offset: int) -> Unwrapped:
+    """Bytes that stood at `offset` as UTF-8, or as UTF-16 if every second one is zero."""
     if len(data) > 1 and not any(data[1::2]):
         text = data[0:-1:2].decode("latin-1")
-        return Unwrapped("utf16", text, lambda start, end: (2 * start, 2 * end))
+        return Unwrapped("utf16", text, lambda start, end: (offset + 2 * start, offset + 2 * end))
     text = data.decode(errors=_RAW)
 
     def size_up_to(place: int) -> int:
-        return place if len(text) == len(data) else len(text[:place].encode(errors=_RAW))
+        return offset + (place if len(text) == len(data) else len(text[:place].encode(errors=_RAW)))
 
     return Unwrapped("", text, lambda start, end: (size_up_to(start), size_up_to(end)))
