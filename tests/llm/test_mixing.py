@@ -51,6 +51,12 @@ def test_without_repeats_the_scarcest_domain_sets_the_total(documents, classifie
     assert 0.9 < max(row["rate"] for row in rows) <= 1
 
 
+def test_a_scarce_domain_with_sharp_posteriors_is_used_whole(spark, classifier):
+    mixture = plan_mixture(documents_of(spark, PURE), classifier, WEIGHTS, max_rate=1)
+    assert mixture.reached
+    assert mixture.expected["es"] == pytest.approx(100 * 40, rel=1e-3)
+
+
 def test_targets_out_of_reach_are_reported(documents, classifier):
     mixture = plan_mixture(documents, classifier, {"es": 1}, total_tokens=1e5, max_rate=2)
     assert not mixture.reached

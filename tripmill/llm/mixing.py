@@ -12,7 +12,7 @@ determines every rate, and each step is one pass over a narrow table, with nothi
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -37,8 +37,8 @@ UNKNOWN_DOMAIN = "unknown"
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 
-# Soft members of the scarcest domain also count for others, so not quite all of it can be used.
-_USABLE_SHARE = 0.95
+# A lowered total is at most this share of the full one below a total that was out of reach.
+_SEARCH_PRECISION = 0.005
 
 
 @dataclass(frozen=True)
@@ -120,6 +120,10 @@ def plan_mixture(
     stay as they are. The fit ends when every domain is within `tolerance` of the total, or when
     it no longer moves; if the targets were out of reach, the result says so.
 
+    Where the scarcest domain sets the total, the fit aims at all of its tokens. Its soft members
+    also count for other domains, which can put that out of reach. Only then is the total lowered,
+    with a warning, to the largest that the fit reaches, found to within 0.5 % of the full one.
+
     A null or empty text has no tokens and the prior as its posterior. Copies are drawn by a hash
     of `seed` and the id, so repeated rows get equal results. A null id is passed on.
     """
@@ -131,23 +135,19 @@ def plan_mixture(
     shares = np.array([weights.get(domain, 0.0) for domain in domains], float) * (supply > 0)
     shares = shares if shares.any() else np.maximum(supply, 1e-9)
     shares /= shares.sum()
+    may_lower = False
     if total_tokens is None:
         available = np.min(supply[shares > 0] / shares[shares > 0]) * max_rate
-        total_tokens = supply.sum()
-        if available < total_tokens * (1 - tolerance):
-            total_tokens = available * _USABLE_SHARE
-    targets, slack = shares * total_tokens, tolerance * total_tokens
+        may_lower = available < supply.sum() * (1 - tolerance)
+        total_tokens = available if may_lower else supply.sum()
 
-    rates = _Rates(min(total_tokens / supply.sum() if supply.any() else 1.0, max_rate), max_rate)
-    expected = ahead = rates.start * supply
-    while np.abs(expected - targets).max() > slack and len(rates.steps) < max_steps:
-        step = np.divide(ahead - targets, supply, out=np.zeros(len(domains)), where=supply > 0)
-        rates = replace(rates, steps=(*rates.steps, step))
-        before, expected = expected, _expected_tokens(members, rates, len(domains))
-        ahead = expected + _momentum(len(rates.steps)) * (expected - before)
-        if np.abs(expected - before).max() < slack / 100:
-            break
-    reached = bool(np.abs(expected - targets).max() <= slack)
+    def fit_to(total: float) -> _Fit:
+        return _fit_rates(members, supply, shares, total, max_rate, tolerance, max_steps)
+
+    fit = fit_to(total_tokens)
+    if may_lower and not fit.reached:
+        fit = _lowered(fit, fit_to)
+    rates, targets, expected, reached = fit.rates, fit.targets, fit.expected, fit.reached
     targets, expected = (dict(zip(domains, tokens.tolist())) for tokens in (targets, expected))
     if not reached:
         logger.warning("the mixture misses its targets %s and has %s", targets, expected)
@@ -182,6 +182,60 @@ class _Rates:
         return rates
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """The rates for one total, and how near they come to its targets."""
+
+    total: float
+    rates: _Rates
+    targets: np.ndarray
+    expected: np.ndarray
+    reached: bool
+
+
+def _fit_rates(
+    members: DataFrame,
+    supply: np.ndarray,
+    shares: np.ndarray,
+    total: float,
+    max_rate: float,
+    tolerance: float,
+    max_steps: int,
+) -> _Fit:
+    targets, slack = shares * total, tolerance * total
+    rates = _Rates(min(total / supply.sum() if supply.any() else 1.0, max_rate), max_rate)
+    expected = ahead = rates.start * supply
+    while np.abs(expected - targets).max() > slack and len(rates.steps) < max_steps:
+        step = np.divide(ahead - targets, supply, out=np.zeros(len(supply)), where=supply > 0)
+        rates = replace(rates, steps=(*rates.steps, step))
+        before, expected = expected, _expected_tokens(members, rates, len(supply))
+        ahead = expected + _momentum(len(rates.steps)) * (expected - before)
+        if np.abs(expected - before).max() < slack / 100:
+            break
+    return _Fit(total, rates, targets, expected, bool(np.abs(expected - targets).max() <= slack))
+
+
+def _lowered(full: _Fit, fit_to: Callable[[float], _Fit]) -> _Fit:
+    """A fit that reaches its targets with a lower total, or `full` if lowering does not help.
+
+    The total is cut by the share that the worst served domain lacked. The cut is doubled until
+    it is enough, and then narrowed by bisection.
+    """
+    wanted = full.targets > 0
+    lacking = 1 - np.min(full.expected[wanted] / full.targets[wanted])
+    cut = max(lacking, np.abs(full.expected - full.targets).max() / full.total)
+    best, too_little, enough = full, 0.0, 1.0
+    while enough - too_little > _SEARCH_PRECISION:
+        cut = min(cut, (too_little + enough) / 2)
+        if (fit := fit_to(full.total * (1 - cut))).reached:
+            best, enough = fit, cut
+        else:
+            too_little, cut = cut, 2 * cut
+    if best.reached:
+        logger.warning("the targets allow only %.0f of %.0f tokens", best.total, full.total)
+    return best
+
+
 def _momentum(steps_taken: int) -> float:
     return (steps_taken - 1) / (steps_taken + 2)
 
