@@ -13,6 +13,7 @@ from tripmill.errors import MissingInputError, SchemaError
 from tripmill.functions.columns import quoted
 from tripmill.functions.paths import delivered_name
 from tripmill.schema import OPTIONAL_RAW_COLUMNS, RAW_SCHEMA, RAW_TYPES, SOURCE_FILE
+from tripmill.session import in_small_splits
 
 # The hidden column in which Spark gives each row the URI of its file.
 FILE_URI = "_metadata.file_path"
@@ -88,8 +89,14 @@ def has_source_file(rows: DataFrame) -> bool:
 
 def read_with_file_names(spark: SparkSession, path: str) -> DataFrame:
     """Read a delivery as it is. Rows without a `source_file` column get their file's name."""
-    rows = read_parquet(spark, path, merge_schemas=True)
-    return rows if has_source_file(rows) else rows.withColumn(SOURCE_FILE, delivered_name(FILE_URI))
+
+    def read(session: SparkSession) -> DataFrame:
+        rows = read_parquet(session, path, merge_schemas=True)
+        if has_source_file(rows):
+            return rows
+        return rows.withColumn(SOURCE_FILE, delivered_name(FILE_URI))
+
+    return in_small_splits(spark, read)
 
 
 def stream_raw(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
