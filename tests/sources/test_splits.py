@@ -31,5 +31,13 @@ def tasks_of(rows):
     return len(set(rows.selectExpr("spark_partition_id()").collect()))
 
 
+def test_a_delivery_is_split_finely_and_other_reads_are_not(wide, delivery):
+    raw = read_raw(wide, delivery)
+    assert (tasks_of(raw), raw.count()) == (FILES, FILES)
+    assert raw.sparkSession is wide
+    assert wide.conf.get(SPLIT) == "1g"
+    assert tasks_of(wide.read.parquet(delivery)) == 1
+
+
 def test_a_delivery_with_its_file_names_is_split_finely(wide, delivery):
     assert tasks_of(read_with_file_names(wide, delivery)) == FILES

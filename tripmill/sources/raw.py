@@ -44,6 +44,11 @@ def read_parquet(
         raise
 
 
+def read_records(spark: SparkSession, path: str, **options: bool) -> DataFrame:
+    """Like `read_parquet`, in splits whose records a task can group or sort in memory."""
+    return in_small_splits(spark, lambda session: read_parquet(session, path, **options))
+
+
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     """Spell all column names in lower case; refuse names that differ only by case."""
     names = [name.lower() for name in rows.columns]
@@ -79,7 +84,7 @@ def with_declared_types(raw: DataFrame) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read one delivery against the declared schema. Its files must agree in their types."""
-    return conform(read_parquet(spark, path, merge_schemas=True))
+    return conform(read_records(spark, path, merge_schemas=True))
 
 
 def has_source_file(rows: DataFrame) -> bool:
