@@ -3,6 +3,8 @@
 import pytest
 
 from tests.builders import later, record, write_table
+from tripmill.scratch import Scratch
+from tripmill.sources.files import DeliveredFiles
 from tripmill.sources.raw import read_raw, read_with_file_names, stream_raw
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -41,3 +43,10 @@ def test_a_delivery_is_split_finely_and_other_reads_are_not(wide, delivery):
 
 def test_a_delivery_with_its_file_names_is_split_finely(wide, delivery):
     assert tasks_of(read_with_file_names(wide, delivery)) == FILES
+
+
+def test_a_bundle_is_sorted_into_its_files_split_by_split(wide, delivery):
+    files = DeliveredFiles(wide, delivery)
+    with Scratch(wide, "bundle") as scratch:
+        [folder] = files.locate(files.names, scratch).values()
+        assert len(wide.read.parquet(folder.literal).inputFiles()) == FILES
