@@ -50,3 +50,11 @@ def test_a_bundle_is_sorted_into_its_files_split_by_split(wide, delivery):
     with Scratch(wide, "bundle") as scratch:
         [folder] = files.locate(files.names, scratch).values()
         assert len(wide.read.parquet(folder.literal).inputFiles()) == FILES
+
+
+def test_the_batches_of_a_stream_are_split_finely(wide, delivery, tmp_path):
+    tasks = []
+    writer = stream_raw(wide, delivery).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _: tasks.append(tasks_of(rows)))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert tasks == [FILES]

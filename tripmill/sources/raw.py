@@ -106,8 +106,12 @@ def read_with_file_names(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_raw(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the raw files that arrive anywhere below `folder`, with the declared schema."""
-    reader = spark.readStream.schema(f"{RAW_SCHEMA}, {SOURCE_FILE} string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(folder, recursiveFileLookup=True)
-    return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, delivered_name(FILE_URI)))
+
+    def follow(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(f"{RAW_SCHEMA}, {SOURCE_FILE} string")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        rows = reader.parquet(folder, recursiveFileLookup=True)
+        return rows.withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, delivered_name(FILE_URI)))
+
+    return in_small_splits(spark, follow)
