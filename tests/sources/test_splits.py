@@ -3,7 +3,10 @@
 import pytest
 
 from tests.builders import later, record, write_table
+from tripmill.operators.metrics import to_trips_with_repeats
 from tripmill.scratch import Scratch
+from tripmill.sinks import trips_table
+from tripmill.sinks.trips_table import Arrival, TripsTable
 from tripmill.sources.files import DeliveredFiles
 from tripmill.sources.raw import read_raw, read_with_file_names, stream_raw
 
@@ -58,3 +61,11 @@ def test_the_batches_of_a_stream_are_split_finely(wide, delivery, tmp_path):
     writer = writer.foreachBatch(lambda rows, _: tasks.append(tasks_of(rows)))
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert tasks == [FILES]
+
+
+def test_whole_stored_dates_are_compared_split_by_split(wide, delivery, tmp_path, monkeypatch):
+    monkeypatch.setattr(trips_table, "MAX_BROADCAST_KEYS", 0)
+    table = TripsTable(wide, str(tmp_path / "trips"))
+    arrival = Arrival.of(to_trips_with_repeats(read_raw(wide, delivery)))
+    assert [table.add_unseen(arrival).rows for _ in range(2)] == [FILES, 0]
+    assert tasks_of(table.candidates(arrival)) == FILES

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import accumulate
 
@@ -14,6 +14,7 @@ from tripmill.dates import Hours, is_among
 from tripmill.operators.merge import unseen_trips
 from tripmill.operators.metrics import DERIVED_COLUMNS, add_metrics
 from tripmill.schema import ROUTE, TRIP_TIMES
+from tripmill.session import in_small_splits
 from tripmill.sinks.date_table import DateTable, Layout, Written, even_files
 
 # The most 8-byte keys that are broadcast to narrow the stored trips.
@@ -75,7 +76,7 @@ class TripsTable(DateTable):
         keys_so_far = accumulate(arrival.per_date[day] for day in stored_dates)
         fitting = sum(keys <= MAX_BROADCAST_KEYS for keys in keys_so_far)
         sparse, dense = stored_dates[:fitting], stored_dates[fitting:]
-        stored = self.read(dense)
+        stored = in_small_splits(self.spark, lambda spark: replace(self, spark=spark).read(dense))
         if sparse:
             key = F.xxhash64(*TRIP_TIMES, *ROUTE)
             keys = F.broadcast(arrival.trips.where(is_among(sparse)).select(key.alias("_key")))
