@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import values_of
 from tests.llm.corpus import ODD_ROWS, documents_of, labels_of, prose
 from tripmill.llm import components
-from tripmill.llm.counting import count_keys
+from tripmill.llm.counting import count_keys, sum_weights
 from tripmill.llm.labelled import draw_examples
 from tripmill.llm.tasks import id_and_text, map_groups
 from tripmill.llm.texts import Words
@@ -78,3 +78,21 @@ def test_broken_utf8_is_replaced(spark):
     # The corrupted text is made up for the test.
     broken = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS STRING) AS text")
     assert values_of(id_and_text(broken), "text") == ["a\ufffdb"]
+
+
+def test_weights_are_summed_for_every_listed_key(spark):
+    rng = random.Random(0)
+    keys = [rng.randrange(-(2**63), 2**63) for _ in range(12)]
+    weights = [(key, float(at), 1.0) for at, key in enumerate([*keys[:5], keys[0]])]
+    lists = [(row, rng.choices(keys, k=row % 9)) for row in range(60)]
+    expected = [
+        (row, sum(found), float(len(found)))
+        for row, listed in lists
+        if (found := [size for item in listed for key, size, _ in weights if key == item])
+    ]
+    sums = sum_weights(
+        documents_of(spark, lists, "row bigint, keys array<bigint>").repartition(3),
+        documents_of(spark, weights, "key bigint, size double, hits double"),
+        len(weights),
+    )
+    assert sorted(map(tuple, sums.collect())) == expected

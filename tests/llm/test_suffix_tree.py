@@ -120,3 +120,11 @@ def test_a_tree_without_training_data_scores_zero(spark):
     assert score_texts(documents_of(spark, []), tree).isEmpty()
     scored = score_texts(documents_of(spark, ["two words"]), tree)
     assert values_of(scored, "n_tokens", "n_known", "score") == [(3, 0, 0.0)]
+
+
+def test_rare_sequences_do_not_become_a_row_each(spark, capsys):
+    tree = fit_suffix_tree(documents_of(spark, TRAINING), TreeSettings(depth=0))
+    score_texts(documents_of(spark, TRAINING), tree, max_broadcast=0).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan
+    assert "Join [key" not in plan

@@ -1,8 +1,8 @@
-"""Count 64-bit keys over a whole corpus, exactly.
+"""Count and look up 64-bit keys over a whole corpus, exactly.
 
 A corpus has about as many keys as words, too many to shuffle as a row each. Tasks therefore count
 a few million keys at a time and send each shard one packed row. However frequent a key is, it
-travels once per such row.
+travels once per such row. Keys to look up, and the answers, travel in packed rows too.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ KeysOf = Callable[[pa.RecordBatch], np.ndarray]
 
 _KEYS_AT_A_TIME = 2_000_000
 _PAIRS_AT_A_TIME = _KEYS_AT_A_TIME // 2
+_WEIGHTS_PER_SHARD = _KEYS_AT_A_TIME // 4
 
 
 def count_keys(rows: DataFrame, keys_of: KeysOf) -> DataFrame:
@@ -96,6 +98,87 @@ def count_buckets(rows: DataFrame, buckets_of: KeysOf, buckets: int) -> np.ndarr
     return counts
 
 
+def sum_weights(lists: DataFrame, weights: DataFrame, n_weights: int) -> DataFrame:
+    """For each unique `row` of `lists`, the sums of the weights of all items in its `keys`.
+
+    `weights` has a hash as its first column and then columns of doubles, in `n_weights` rows.
+    Rows none of whose keys has a weight are left out. A task holds the weights of one shard at a
+    time, and adds up what it finds for a row before it answers.
+    """
+    shards = max(task_count(lists), n_weights // _WEIGHTS_PER_SHARD + 1)
+    key, *names = weights.columns
+    weight = np.dtype([("id", np.int64), ("values", np.float64, (len(names),))])
+    request = np.dtype([("id", np.int64), ("row", np.int64)])
+
+    def as_weights(batch: pa.RecordBatch) -> np.ndarray:
+        values = np.column_stack([batch[name].to_numpy() for name in names])
+        return _records(weight, batch[key].to_numpy(), values)
+
+    def as_requests(batch: pa.RecordBatch) -> np.ndarray:
+        rows = np.repeat(batch["row"].to_numpy(), batch["keys"].value_lengths().to_numpy())
+        return _records(request, batch["keys"].flatten().to_numpy(), rows)
+
+    def pack_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for found in _gathered(map(as_weights, batches), _WEIGHTS_PER_SHARD):
+            shard, packed = _pack_by_shard(found, shards)
+            yield [shard, pa.nulls(len(shard)), packed]
+
+    def pack_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for found in _gathered(map(as_requests, batches), _PAIRS_AT_A_TIME):
+            shard, packed = _pack_by_shard(found, shards)
+            yield [shard, np.full(len(shard), found["row"][0]), packed]
+
+    def total_of(packed_rows: Iterable[dict]) -> np.ndarray:
+        found = np.frombuffer(b"".join(row["packed"] for row in packed_rows), weight)
+        return _records(weight, *sum_by_key(found["id"], found["values"]))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        packed_rows = (row for batch in batches for row in batch.to_pylist())
+        for _, in_shard in groupby(packed_rows, itemgetter("shard")):
+            index = None
+            # A shard's weights have no sender, so they are sorted before its requests.
+            for sender, own in groupby(in_shard, itemgetter("sender")):
+                if sender is None:
+                    table = total_of(own)
+                    index = pd.Index(table["id"].copy())
+                elif index is not None:
+                    asked = np.frombuffer(b"".join(row["packed"] for row in own), request)
+                    places = index.get_indexer(asked["id"])
+                    hits = places >= 0
+                    sums = sum_by_key(asked["row"][hits], table["values"][places[hits]])
+                    yield [[sender], [_records(weight, *sums).tobytes()]]
+
+    def add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        packed_rows = (row for batch in batches for row in batch.to_pylist())
+        for _, own in groupby(packed_rows, itemgetter("sender")):
+            total = total_of(own)
+            yield [total["id"], *total["values"].T]
+
+    schema = "shard int, sender bigint, packed binary"
+    packed = map_batches(weights, pack_weights, schema)
+    packed = packed.union(map_batches(lists, pack_requests, schema))
+    by_shard = packed.repartitionById(shards, "shard").sortWithinPartitions("shard", "sender")
+    answers = map_batches(by_shard, look_up, "sender bigint, packed binary")
+    by_sender = answers.repartition(shards, "sender").sortWithinPartitions("sender")
+    sums = ", ".join(f"{name} double" for name in names)
+    return map_batches(by_sender, add_answers, f"row bigint, {sums}")
+
+
+def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    records = np.empty(len(fields[0]), kind)
+    for name, values in zip(kind.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
+def _pack_by_shard(records: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+    """The shards that the records' `id` falls into, and the packed records of each."""
+    shard = (records["id"] % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    offsets = run_offsets(shard[order])
+    return shard[order[offsets[:-1]]], binary_column(records.take(order), offsets)
+
+
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Add up the packed rows of one shard after the other."""
     packed_rows = (row for batch in batches for row in batch.to_pylist())

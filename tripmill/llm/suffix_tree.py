@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.arrays import offsets_of, slice_sums
-from tripmill.llm.counting import count_keys, count_pairs, pair_keys
+from tripmill.llm.counting import count_keys, count_pairs, pair_keys, sum_weights
 from tripmill.llm.key_filter import KeyFilter
 from tripmill.llm.tasks import (
     Columns,
@@ -144,7 +144,7 @@ def score_texts(
     every text the score 0.
 
     The commonest sequences, at most `max_broadcast`, are scored where the text is. All others are
-    joined with the tree's weights, so that join has no hot key and the bound changes no score.
+    looked up in shards of the weights, so no shard has a hot key and the bound changes no score.
     """
     at_least, n_rare = _broadcast_split(tree.weights, max_broadcast)
     is_common = F.col("count") >= at_least
@@ -163,25 +163,19 @@ def score_texts(
     )
     partial = map_texts(id_and_text(documents), score_common_sequences, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-    joined = (
-        partial.select("row", F.explode("rare").alias("key"))
-        .join(rare, "key")
-        .groupBy("row")
-        .agg(
-            F.count_if(F.col("base") > 0).alias("rare_known"),
-            F.sum("base").alias("rare_base"),
-            F.sum("score").alias("rare_score"),
-        )
+    rare_weights = rare.selectExpr(
+        "key", "double(base > 0) AS rare_known", "base AS rare_base", "score AS rare_score"
     )
+    rare_sums = sum_weights(partial.selectExpr("row", "rare AS keys"), rare_weights, n_rare)
     as_unknown = F.col("n_tokens") * math.log10(_ROOT_PRIOR / tree.root_total)
     return (
         partial.withColumn("as_unknown", as_unknown)
-        .join(joined, "row", "left")
+        .join(rare_sums, "row", "left")
         .fillna(0, ["rare_known", "rare_base", "rare_score"])
         .selectExpr(
             "doc_id",
             "n_tokens",
-            "known + rare_known AS n_known",
+            "known + bigint(rare_known) AS n_known",
             "as_unknown + base + rare_base AS base_score",
             "as_unknown + score + rare_score AS score",
         )
