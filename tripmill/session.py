@@ -39,6 +39,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 16
+
 
 def build_session(
     app_name: str = "tripmill", settings: Mapping[str, str] | None = None
@@ -88,6 +91,15 @@ def with_narrow_shuffles(rows: DataFrame, at_most: int) -> DataFrame:
     return _moved(rows, _copy_with(spark, _SHUFFLE_SETTING, width))
 
 
+def with_unsorted_writes(rows: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session whose tasks write to several folders at once.
+
+    By default a task holds all its rows in memory to sort them by folder. Here it keeps a file open
+    for each, and sorts only the rows that are left once `_MAX_OPEN_FILES` are open.
+    """
+    return _moved(rows, _copy_with(rows.sparkSession, _OPEN_FILES_SETTING, _MAX_OPEN_FILES))
+
+
 def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """The files that `read` opens, batch or stream, at most `MAX_RECORD_SPLIT` to a task.
 

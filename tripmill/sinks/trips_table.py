@@ -14,7 +14,7 @@ from tripmill.dates import Hours, is_among
 from tripmill.operators.merge import unseen_trips
 from tripmill.operators.metrics import DERIVED_COLUMNS, add_metrics
 from tripmill.schema import ROUTE, TRIP_TIMES
-from tripmill.session import in_small_splits
+from tripmill.session import in_small_splits, with_unsorted_writes
 from tripmill.sinks.date_table import DateTable, Layout, Written, even_files
 
 # The most 8-byte keys that are broadcast to narrow the stored trips.
@@ -63,7 +63,8 @@ class TripsTable(DateTable):
     def add_unseen(self, arrival: Arrival) -> Written:
         """Append each arriving trip that is not stored yet. Repeating this adds nothing."""
         self.create(arrival.trips.schema)
-        return self.append(unseen_trips(arrival.trips, self.candidates(arrival)))
+        unseen = unseen_trips(arrival.trips, self.candidates(arrival))
+        return self.append(with_unsorted_writes(unseen))
 
     def candidates(self, arrival: Arrival) -> DataFrame:
         """Every stored trip with the times and zones of an arriving one, and maybe others.
