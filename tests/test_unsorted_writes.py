@@ -7,6 +7,7 @@ from tests.builders import later, record, write_table
 from tripmill.operators.metrics import to_trips_with_repeats
 from tripmill.sinks.trips_table import Arrival, TripsTable
 from tripmill.sources.raw import read_raw
+from tripmill.streaming.replay import replay
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MONTHS = 3
@@ -42,3 +43,15 @@ def test_unseen_trips_go_to_their_dates_unsorted(spark, delivery, open_files, tm
     assert (written.rows, len(table.read().inputFiles())) == (2 * MONTHS, MONTHS)
     assert min(open_files) > MONTHS
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_a_replay_deals_its_batches_unsorted(spark, delivery, open_files, tmp_path):
+    sizes = []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        return [writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "seen"))]
+
+    replay(read_raw(spark, delivery), start)
+    assert sizes == [2] * MONTHS
+    assert min(open_files) > MONTHS

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.functions.paths import file_run_date
 from tripmill.schema import SOURCE_FILE
 from tripmill.scratch import Scratch
+from tripmill.session import with_unsorted_writes
 from tripmill.sources.raw import RAW_WRITE_OPTIONS, has_source_file, stream_raw, with_declared_types
 from tripmill.streaming.ingest import await_all
 
@@ -31,7 +32,8 @@ def replay(raw: DataFrame, start: StreamingJob, batches: int = 3) -> None:
     with Scratch(spark, "replay") as scratch:
         waiting, landing = scratch.location("waiting"), scratch.location("landing")
         landing.make_folder()
-        dealt = raw.withColumn("part", F.pmod(_month_of_delivery(raw) - 1, batches))
+        turn = F.pmod(_month_of_delivery(raw) - 1, batches)
+        dealt = with_unsorted_writes(raw.withColumn("part", turn))
         dealt.write.options(**RAW_WRITE_OPTIONS).partitionBy("part").parquet(waiting.uri)
         for part in range(batches):
             files, landed = waiting / f"part={part}", landing / str(part)
