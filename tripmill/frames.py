@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark gives a source of unknown size as 2**63 bytes, or as a fraction of that after a projection.
+_UNKNOWN_BYTES = 2**53
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, which the planner knows to be empty."""
@@ -31,6 +34,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that `rows` are read from; an unknown size counts as 0."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. What a lost executor held is recomputed."""

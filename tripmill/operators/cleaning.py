@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.relational import group_records
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -70,6 +72,6 @@ def clean(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The valid records, each once.
 
     Repeats are compared on all columns. The shuffle hashes whole records, so no zone, day or
-    file can overload a task, and copies of one record collapse before they are shuffled.
+    file can overload a task, and it gets more tasks if the session's are too few for the input.
     """
-    return valid_records(records, limits).distinct()
+    return group_records(valid_records(records, limits), records.columns)

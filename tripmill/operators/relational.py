@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmill.frames import estimated_bytes
+from tripmill.frames import estimated_bytes, source_bytes
 from tripmill.functions.columns import ColumnOrName, quoted
 from tripmill.functions.numbers import sum_or_zero
 from tripmill.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+# The most bytes of files whose records one task groups. In memory they are ten times as large.
+MAX_GROUPED_BYTES = 32 * 2**20
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -59,6 +63,27 @@ def equal_in(*columns: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*columns), *columns)
 
 
+def group_records(rows: DataFrame, record: Sequence[str], *measures: Column) -> DataFrame:
+    """Each distinct value of the columns `record` once, with `measures` over its copies.
+
+    Nearly every record is a group of its own, so a task holds all that it gets. Where the session's
+    shuffle is too narrow for that, the number of tasks follows the size of the input instead.
+    Copies then collapse behind the shuffle and not before it, which takes time but no memory.
+    """
+
+    def grouped(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*key).agg(*measures) if measures else rows.select(*key).distinct()
+
+    key, size = list(map(quoted, record)), source_bytes(rows)
+    if size <= shuffle_partitions(rows.sparkSession) * MAX_GROUPED_BYTES:
+        return grouped(rows, key)
+    # Such a task keeps both the partial and the final groups, so it gets well under half the limit.
+    tasks = math.ceil(4 * size / MAX_GROUPED_BYTES)
+    dealt = rows.withColumn("_record_task", F.pmod(F.xxhash64(*key), tasks).cast("int"))
+    dealt = dealt.repartitionById(tasks, "_record_task")
+    return grouped(dealt, [*key, "_record_task"]).drop("_record_task")
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of `copies`."""
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
