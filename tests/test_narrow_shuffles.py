@@ -11,6 +11,7 @@ from tripmill.sources.tables import DataFolder
 QUERIES = [
     "approx_active_routes",
     "approx_trip_quantiles",
+    "borough_flows",
 ]
 
 # More than the session's cores, and than the files that any step reads.
