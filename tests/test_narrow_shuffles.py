@@ -12,6 +12,7 @@ QUERIES = [
     "approx_active_routes",
     "approx_trip_quantiles",
     "borough_flows",
+    "clean_trips",
 ]
 
 # More than the session's cores, and than the files that any step reads.
