@@ -13,6 +13,7 @@ QUERIES = [
     "approx_trip_quantiles",
     "borough_flows",
     "clean_trips",
+    "daily_trend",
 ]
 
 # More than the session's cores, and than the files that any step reads.
