@@ -14,6 +14,7 @@ QUERIES = [
     "borough_flows",
     "clean_trips",
     "daily_trend",
+    "sql_trip_rows",
 ]
 
 # More than the session's cores, and than the files that any step reads.
