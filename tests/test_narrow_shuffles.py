@@ -15,6 +15,7 @@ QUERIES = [
     "clean_trips",
     "daily_trend",
     "sql_trip_rows",
+    "trip_metrics",
 ]
 
 # More than the session's cores, and than the files that any step reads.
