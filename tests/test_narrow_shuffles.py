@@ -16,6 +16,7 @@ QUERIES = [
     "daily_trend",
     "sql_trip_rows",
     "trip_metrics",
+    "trips_in_progress",
 ]
 
 # More than the session's cores, and than the files that any step reads.
