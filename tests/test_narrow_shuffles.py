@@ -9,6 +9,7 @@ from tripmill.operators import relational
 from tripmill.sources.tables import DataFolder
 
 QUERIES = [
+    "stream_daily_metrics",
     "approx_active_routes",
     "approx_trip_quantiles",
     "borough_flows",

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import quoted
 from tripmill.operators.metrics import add_metrics, recorded_columns
-from tripmill.operators.relational import union_all
+from tripmill.operators.relational import group_records, union_all
 
 
 def repeated_keys(update: DataFrame, key: Sequence[str], by: str) -> DataFrame:
@@ -33,10 +32,9 @@ def compare_trips(old: DataFrame, new: DataFrame) -> DataFrame:
     Both sides may hold repeats: the one shuffle that compares them also collapses those.
     """
     both = union_all([old, new.withColumn("is_new", F.lit(True))])
-    record = [quoted(name) for name in recorded_columns(both) if name != "is_new"]
-    return both.groupBy(*record).agg(
-        F.expr("bool_or(is_new IS NULL) AS in_old"), F.expr("bool_or(is_new IS TRUE) AS in_new")
-    )
+    record = [name for name in recorded_columns(both) if name != "is_new"]
+    sides = F.expr("bool_or(is_new IS NULL) AS in_old"), F.expr("bool_or(is_new IS TRUE) AS in_new")
+    return group_records(both, record, *sides)
 
 
 def unseen_trips(arrived: DataFrame, stored: DataFrame) -> DataFrame:
