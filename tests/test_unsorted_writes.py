@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import later, record, write_table
+from tests.compare import values_of
 from tripmill.operators.metrics import to_trips_with_repeats
+from tripmill.scratch import Scratch
 from tripmill.sinks.trips_table import Arrival, TripsTable
+from tripmill.sources.files import DeliveredFiles
 from tripmill.sources.raw import read_raw
 from tripmill.streaming.replay import replay
 
@@ -55,3 +58,11 @@ def test_a_replay_deals_its_batches_unsorted(spark, delivery, open_files, tmp_pa
     replay(read_raw(spark, delivery), start)
     assert sizes == [2] * MONTHS
     assert min(open_files) > MONTHS
+
+
+def test_a_bundle_is_taken_apart_unsorted(spark, delivery, open_files):
+    files = DeliveredFiles(spark, delivery)
+    with Scratch(spark, "bundle") as scratch:
+        for name, folder in files.locate(files.names, scratch).items():
+            assert values_of(read_raw(spark, folder.literal), "source_file") == [name, name]
+    assert min(open_files) > MONTHS
