@@ -18,6 +18,7 @@ QUERIES = [
     "sql_trip_rows",
     "trip_metrics",
     "trips_in_progress",
+    "stream_busy_periods",
 ]
 
 # More than the session's cores, and than the files that any step reads.
