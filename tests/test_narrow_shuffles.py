@@ -6,6 +6,7 @@ from tests.builders import NAN, later, record
 from tests.compare import assert_same_rows, rows_of
 from tripmill.catalog import named_queries
 from tripmill.operators import relational
+from tripmill.operators.metrics import drop_repeats, to_trips, to_trips_with_repeats
 from tripmill.sources.tables import DataFolder
 
 QUERIES = [
@@ -77,6 +78,14 @@ def test_more_tasks_take_no_further_shuffle(narrow, data_dir, capsys):
     assert distinct.rdd.getNumPartitions() >= MANY_TASKS
 
 
+def test_repeats_that_are_dropped_later_get_more_tasks_too(narrow, data_dir):
+    raw = DataFolder(narrow, data_dir).raw()
+    trips = drop_repeats(to_trips_with_repeats(raw))
+    assert_same_rows(rows_of(trips), rows_of(to_trips(raw)))
+    assert trips.count() == 9
+    assert trips.rdd.getNumPartitions() >= MANY_TASKS
+
+
 def test_rows_of_unknown_size_keep_the_width_of_the_session(narrow):
     rows = narrow.createDataFrame(narrow.sparkContext.parallelize([(1,), (1,), (2,)], 1), "n int")
     distinct = relational.group_records(rows, ["n"])

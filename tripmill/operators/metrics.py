@@ -9,6 +9,7 @@ from tripmill.functions.columns import quoted
 from tripmill.functions.wallclock import SECONDS_PER_MINUTE, epoch_seconds
 from tripmill.operators.cleaning import DEFAULT_LIMITS, Limits, clean, valid_records
 from tripmill.operators.normalize import normalize
+from tripmill.operators.relational import group_records
 from tripmill.schema import AIRPORT_ZONES, ROUTE
 
 ORDINARY_MINUTES = (1, 180)
@@ -70,5 +71,9 @@ def recorded_columns(trips: DataFrame) -> list[str]:
 
 
 def drop_repeats(trips: DataFrame) -> DataFrame:
-    """Each trip once. Derived columns are recomputed afterwards instead of being shuffled."""
-    return add_metrics(trips.select(*map(quoted, recorded_columns(trips))).distinct())
+    """Each trip once. Derived columns are recomputed afterwards instead of being shuffled.
+
+    As in `clean`, the shuffle gets more tasks if the session's are too few for the input.
+    """
+    records = trips.select(*map(quoted, recorded_columns(trips)))
+    return add_metrics(group_records(records, records.columns))
